@@ -1,0 +1,135 @@
+"""Ways to propose the pairs of vectors that are worth scoring."""
+
+from __future__ import annotations
+
+import math
+import random
+from dataclasses import dataclass
+from itertools import count
+from typing import ClassVar, Protocol
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from phrasemill.similarity.buckets import TILE_SIDE, pairs_within, to_postings
+from phrasemill.similarity.unit_vectors import BOUND_SLACK, OUTLINE
+from phrasemill.workspace import materialize
+
+POSTED = ("vector_id", "group", *OUTLINE)
+
+
+class Search(Protocol):
+    """A candidate search. ``needs_term_order`` asks for vectors that list rare terms first."""
+
+    needs_term_order: ClassVar[bool]
+
+    def candidates(
+        self, vectors: DataFrame, min_cosine: float, arena: Column, keep: Column
+    ) -> DataFrame:
+        """Distinct ``vector_id_a < vector_id_b`` with an equal ``arena`` that satisfy ``keep``."""
+
+
+@dataclass(frozen=True)
+class ExactSearch:
+    """Prefix filtering, which misses no pair (Bayardo, Ma and Srikant, 2007).
+
+    The cosine of two vectors is at most the length that either has left from their rarest shared
+    term onwards. So a vector needs posting only under its rarest terms, until what is left of it
+    is shorter than the threshold, and common terms hardly ever form a bucket.
+    """
+
+    tile_side: int = TILE_SIDE
+    needs_term_order: ClassVar[bool] = True
+
+    def candidates(
+        self, vectors: DataFrame, min_cosine: float, arena: Column, keep: Column
+    ) -> DataFrame:
+        """See ``Search``."""
+        postings = to_postings(materialize(prefix_buckets(vectors, min_cosine, arena)))
+        return pairs_within(postings, keep, self.tile_side)
+
+
+def prefix_buckets(vectors: DataFrame, min_cosine: float, arena: Column) -> DataFrame:
+    """Each vector's outline and ``buckets``: one for each term of its prefix."""
+
+    def take(state: Column, weight: Column) -> Column:
+        taken = F.struct((state["left"] - weight * weight).alias("left"), (state.n + 1).alias("n"))
+        return F.when(state["left"] >= min_cosine**2 - BOUND_SLACK, taken).otherwise(state)
+
+    whole = F.struct(F.lit(1.0).alias("left"), F.lit(0).alias("n"))
+    prefix = F.slice(F.map_keys("weights"), 1, F.aggregate(F.map_values("weights"), whole, take).n)
+    buckets = F.transform(prefix, lambda term: F.xxhash64(arena, term))
+    return vectors.select(*POSTED, buckets.alias("buckets"))
+
+
+@dataclass(frozen=True)
+class SampledTermSearch:
+    """Weighted min-hashing, whose recall does not fall as the collection grows.
+
+    Each vector draws ``draws`` of its terms, favouring heavy ones, with random numbers that
+    depend only on the term and the ``seed``, so similar vectors mostly draw alike (Moulton and
+    Jiang, 2018). A *band* is a fixed choice of a few draws, and vectors that agree on a whole
+    band share a bucket.
+
+    ``recall`` is the search effort: there are as many bands as it takes to find that share of the
+    pairs right at the threshold. Closer pairs are found more surely, and copies always.
+    """
+
+    recall: float = 0.9
+    seed: int = 0
+    draws: int = 32
+    band_width: int | None = None
+    tile_side: int = TILE_SIDE
+    needs_term_order: ClassVar[bool] = False
+
+    _MAX_BANDS: ClassVar[int] = 2000
+
+    def __post_init__(self):
+        if not 0 < self.recall < 1:
+            raise ValueError(f"recall must lie between 0 and 1, not {self.recall}.")
+
+    def candidates(
+        self, vectors: DataFrame, min_cosine: float, arena: Column, keep: Column
+    ) -> DataFrame:
+        """See ``Search``."""
+        bands = self.bands(min_cosine, vectors.count())
+        entries = vectors.select(*POSTED, F.explode("weights").alias("term", "weight")).select(
+            *POSTED,
+            F.xxhash64(F.lit(self.seed), arena, "term").alias("key"),
+            F.try_divide(F.lit(1.0), F.col("weight") * F.col("weight")).alias("handicap"),
+        )
+        winners = [
+            F.expr(f"min_by(key, shiftrightunsigned(xxhash64(key, {i}), 1) * handicap) AS draw{i}")
+            for i in sorted(set().union(*bands))
+        ]
+        band_hashes = (f"xxhash64({n}, {', '.join(f'draw{i}' for i in b)})" for n, b in enumerate(bands))
+        buckets = F.expr(f"array({', '.join(band_hashes)})").alias("buckets")
+        drawn = entries.groupBy(*POSTED).agg(*winners).select(*POSTED, buckets)
+        return pairs_within(to_postings(materialize(drawn)), keep, self.tile_side)
+
+    def bands(self, min_cosine: float, n_vectors: int) -> list[list[int]]:
+        """The draws that make up each band.
+
+        Unless ``band_width`` is set, a band gets one more draw for every hundredfold growth of
+        the collection, which keeps chance meetings per vector about level.
+        """
+        width = self.band_width or max(2, round(math.log(n_vectors + 1, 100)))
+        # The chance of an equal draw, for two vectors that have ``min_cosine`` of their mass in common.
+        agree = min_cosine / (2 - min_cosine)
+
+        def missed(n_bands: int) -> float:
+            return sum(
+                math.comb(self.draws, equal)
+                * agree**equal
+                * (1 - agree) ** (self.draws - equal)
+                * (1 - math.comb(equal, width) / math.comb(self.draws, width)) ** n_bands
+                for equal in range(self.draws + 1)
+            )
+
+        while width > 1 and missed(self._MAX_BANDS) > 1 - self.recall:
+            width -= 1
+        if missed(self._MAX_BANDS) > 1 - self.recall:
+            raise ValueError(f"{self.draws} draws cannot reach recall {self.recall} at {min_cosine}.")
+        n_bands = next(n for n in count(1) if missed(n) <= 1 - self.recall)
+        chooser = random.Random(self.seed)
+        return [chooser.sample(range(self.draws), width) for _ in range(n_bands)]

@@ -1,0 +1,60 @@
+"""Vectors of length one, each with a fixed-size outline that rules out most partners.
+
+The outline is a bit mask of the vector's terms, the number of terms ``hidden`` behind another's
+bit, and its ``peak``, the root of the sum of fourth powers. Two vectors that share ``s`` terms
+have ``cosine² <= s * peak_a * peak_b`` by the Cauchy-Schwarz inequality, and the masks bound
+``s`` from above. The test takes a few instructions and never rejects a similar pair, so searches
+move outlines around and fetch the weights only for the pairs that pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MASKS = tuple(f"mask{word}" for word in range(4))
+OUTLINE = (*_MASKS, "hidden", "peak")
+
+# Keeps rounding errors in a bound from losing a pair that lies right on the threshold.
+BOUND_SLACK = 1e-6
+
+
+def pack(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Gather ``(term, weight)`` rows into one unit vector per ``keys``, with its outline.
+
+    ``weights`` is a map whose terms ascend by the column ``order``, then by term. Zero weights
+    stay in it, but a vector that has no others is left out.
+    """
+    bit = F.pmod(F.xxhash64("term"), F.lit(64 * len(_MASKS)))
+    masks = [
+        F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, int(bit % 64)), 0L))").alias(name)
+        for word, name in enumerate(_MASKS)
+    ]
+    square = F.col("weight") * F.col("weight")
+    gathered = (
+        entries.withColumn("bit", bit)
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(order, "term", "weight"))).alias("entries"),
+            F.sum(square).alias("squares"),
+            F.sum(square * square).alias("fourth_powers"),
+            *masks,
+        )
+    )
+    scaled = F.transform("entries.weight", lambda weight: weight / F.sqrt("squares"))
+    return gathered.where(F.col("squares") > 0).select(
+        *keys,
+        F.map_from_arrays("entries.term", scaled).alias("weights"),
+        *_MASKS,
+        (F.size("entries") - sum(map(F.bit_count, _MASKS))).alias("hidden"),
+        (F.sqrt("fourth_powers") / F.col("squares")).alias("peak"),
+    )
+
+
+def may_reach(min_cosine: float) -> Column:
+    """Whether the outlines with suffixes ``_a`` and ``_b`` allow a cosine of ``min_cosine``."""
+    common_bits = F.expr(" + ".join(f"bit_count({mask}_a & {mask}_b)" for mask in _MASKS))
+    most_shared = common_bits + F.least("hidden_a", "hidden_b")
+    return most_shared * F.col("peak_a") * F.col("peak_b") >= min_cosine**2 - BOUND_SLACK
