@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.workspace import materialize
+
+# Keys travel as 8-byte hashes, so this many make a broadcast of well under 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -24,6 +29,20 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Cut a large table down ahead of a join, keeping at least the rows with a key in ``wanted``.
+
+    Few keys are broadcast and applied during the scan, so that the table is never shuffled. With
+    more than ``max_keys`` the table is returned whole, and the join that follows shuffles it.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all ``rows``, usable as a constant in any other table."""
     return rows.agg(aggregate).scalar()

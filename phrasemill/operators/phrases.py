@@ -31,14 +31,36 @@ def with_text_stages(
     )
 
 
-def occurrences(rows: DataFrame, phrases: Column, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """One row per element of ``phrases``: the ``keep`` columns, its ``pos`` and the ``phrase``."""
-    return rows.select(*keep, F.posexplode(phrases).alias("pos", "phrase"))
+def occurrences(
+    rows: DataFrame, terms: Column, keep: Sequence[str] = (), n_words: int = PHRASE_WORDS
+) -> DataFrame:
+    """One row per phrase occurrence: the ``keep`` columns, its ``pos`` from 0, and the ``phrase``.
+
+    Exploding the positions first keeps the work in generated code, which is about three times as
+    fast as building each row's array of phrases.
+    """
+    words = F.col("_terms")
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (n_words - 1), F.lit(0)))
+    phrase = F.concat_ws(" ", *(words[F.col("pos") + offset] for offset in range(n_words)))
+    return (
+        rows.select(*keep, terms.alias("_terms"))
+        .select("*", F.posexplode(first_words).alias("pos", "_first"))
+        .select(*keep, "pos", phrase.alias("phrase"))
+    )
 
 
-def count_phrases(rows: DataFrame, phrases: Column, by: Sequence[str] = ()) -> DataFrame:
+def held_phrases(
+    rows: DataFrame, terms: Column, keep: Sequence[str] = (), n_words: int = PHRASE_WORDS
+) -> DataFrame:
+    """One row per text and ``phrase`` in it, however often the text repeats the phrase."""
+    return rows.select(*keep, F.explode(F.array_distinct(ngrams(terms, n_words))).alias("phrase"))
+
+
+def count_phrases(
+    rows: DataFrame, terms: Column, by: Sequence[str] = (), n_words: int = PHRASE_WORDS
+) -> DataFrame:
     """The number ``n`` of occurrences of each phrase, for all ``by`` groups in one pass."""
-    return occurrences(rows, phrases, by).groupBy(*by, "phrase").agg(F.count("*").alias("n"))
+    return occurrences(rows, terms, by, n_words).groupBy(*by, "phrase").agg(F.count("*").alias("n"))
 
 
 def most_frequent(counts: DataFrame, by: Sequence[str], k: int, count: str = "n") -> DataFrame:

@@ -17,7 +17,7 @@ from phrasemill.session import task_count
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.corpus import Corpus
 from phrasemill.similarity.searches import ExactSearch, Search
-from phrasemill.similarity.unit_vectors import OUTLINE, may_reach
+from phrasemill.similarity.unit_vectors import OUTLINE, for_threshold, may_reach
 from phrasemill.workspace import materialize
 
 MIN_COSINE = 0.75
@@ -92,7 +92,7 @@ def find_similar(
         raise ValueError(f"min_cosine must be above 0 and at most 1, not {min_cosine}.")
     within = scope is Scope.WITHIN_GROUPS
     vectors = corpus.vectors(idf, rarest_first=search.needs_term_order and not within)
-    vectors = materialize(vectors).where(F.size("weights") >= min_terms)
+    vectors = materialize(for_threshold(vectors, min_cosine)).where(F.size("weights") >= min_terms)
 
     keep = may_reach(min_cosine)
     if scope is Scope.ACROSS_GROUPS:

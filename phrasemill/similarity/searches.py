@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.similarity.buckets import TILE_SIDE, pairs_within, to_postings
-from phrasemill.similarity.unit_vectors import BOUND_SLACK, OUTLINE
+from phrasemill.similarity.unit_vectors import BOUND_SLACK, OUTLINE, terms_to_cover
 from phrasemill.workspace import materialize
 
 POSTED = ("vector_id", "group", *OUTLINE)
@@ -51,13 +51,8 @@ class ExactSearch:
 
 def prefix_buckets(vectors: DataFrame, min_cosine: float, arena: Column) -> DataFrame:
     """Each vector's outline and ``buckets``: one for each term of its prefix."""
-
-    def take(state: Column, weight: Column) -> Column:
-        taken = F.struct((state["left"] - weight * weight).alias("left"), (state.n + 1).alias("n"))
-        return F.when(state["left"] >= min_cosine**2 - BOUND_SLACK, taken).otherwise(state)
-
-    whole = F.struct(F.lit(1.0).alias("left"), F.lit(0).alias("n"))
-    prefix = F.slice(F.map_keys("weights"), 1, F.aggregate(F.map_values("weights"), whole, take).n)
+    n_terms = terms_to_cover(F.map_values("weights"), 1 - min_cosine**2 + BOUND_SLACK)
+    prefix = F.slice(F.map_keys("weights"), 1, n_terms)
     buckets = F.transform(prefix, lambda term: F.xxhash64(arena, term))
     return vectors.select(*POSTED, buckets.alias("buckets"))
 

@@ -1,10 +1,15 @@
 """Vectors of length one, each with a fixed-size outline that rules out most partners.
 
-The outline is a bit mask of the vector's terms, the number of terms ``hidden`` behind another's
-bit, and its ``peak``, the root of the sum of fourth powers. Two vectors that share ``s`` terms
-have ``cosine² <= s * peak_a * peak_b`` by the Cauchy-Schwarz inequality, and the masks bound
-``s`` from above. The test takes a few instructions and never rejects a similar pair, so searches
-move outlines around and fetch the weights only for the pairs that pass.
+The outline starts with a bit mask of the vector's terms and the number of terms ``hidden``
+behind another's bit. From these follows the most terms ``s`` that two vectors can share. For a
+cosine of ``c``, two things must then hold:
+
+* ``s`` is at least what each vector has ``needed``: the fewest of its terms that have length ``c``.
+* ``s * peak_a * peak_b >= c²`` by the Cauchy-Schwarz inequality, where ``peak`` is the root of
+  the sum of the weights' fourth powers.
+
+The test takes a few instructions and never rejects a similar pair, so searches move only
+outlines around, and the weights are fetched for the few pairs that pass.
 """
 
 from __future__ import annotations
@@ -15,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MASKS = tuple(f"mask{word}" for word in range(4))
-OUTLINE = (*_MASKS, "hidden", "peak")
+OUTLINE = (*_MASKS, "hidden", "peak", "needed")
 
 # Keeps rounding errors in a bound from losing a pair that lies right on the threshold.
 BOUND_SLACK = 1e-6
 
 
 def pack(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Gather ``(term, weight)`` rows into one unit vector per ``keys``, with its outline.
+    """Gather ``(term, weight)`` rows into one unit vector per ``keys``.
 
     ``weights`` is a map whose terms ascend by the column ``order``, then by term. Zero weights
     stay in it, but a vector that has no others is left out.
@@ -53,8 +58,26 @@ def pack(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
+def for_threshold(vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """Complete the outlines of packed vectors with the part that depends on the threshold."""
+    heaviest_first = F.sort_array(F.transform(F.map_values("weights"), F.abs), asc=False)
+    return vectors.withColumn("needed", terms_to_cover(heaviest_first, min_cosine**2 - BOUND_SLACK))
+
+
+def terms_to_cover(weights: Column, mass: float) -> Column:
+    """How many leading ``weights`` it takes for their squares to add up to ``mass``."""
+
+    def take(state: Column, weight: Column) -> Column:
+        taken = F.struct((state.mass + weight * weight).alias("mass"), (state.n + 1).alias("n"))
+        return F.when(state.mass < mass, taken).otherwise(state)
+
+    return F.aggregate(weights, F.struct(F.lit(0.0).alias("mass"), F.lit(0).alias("n")), take).n
+
+
 def may_reach(min_cosine: float) -> Column:
     """Whether the outlines with suffixes ``_a`` and ``_b`` allow a cosine of ``min_cosine``."""
     common_bits = F.expr(" + ".join(f"bit_count({mask}_a & {mask}_b)" for mask in _MASKS))
     most_shared = common_bits + F.least("hidden_a", "hidden_b")
-    return most_shared * F.col("peak_a") * F.col("peak_b") >= min_cosine**2 - BOUND_SLACK
+    best_square = most_shared * F.col("peak_a") * F.col("peak_b")
+    enough_terms = most_shared >= F.greatest("needed_a", "needed_b")
+    return enough_terms & (best_square >= min_cosine**2 - BOUND_SLACK)

@@ -26,6 +26,9 @@ REVIEWS = (
 )
 PRODUCT_FEEDBACK = "feedback_id bigint, product_id bigint, feedback string, submitted_at timestamp"
 
+# Of two versions of a post, the one that is greater in these feed columns is the newer.
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
 
 class SchemaError(ValueError):
     """A table lacks a needed column or stores it with the wrong type."""

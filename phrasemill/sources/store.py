@@ -13,6 +13,7 @@ A store has one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phrasemill.operators.joins import narrowed
 from phrasemill.sources.filesystem import Location
 
 _MARKERS = "_published"
@@ -84,10 +86,15 @@ class _Write:
     version: int
     is_full: bool
     folder: str
+    label: str
 
 
 class Store:
-    """A folder of named tables. ``kinds`` describes those that receive changes."""
+    """A folder of named tables. ``kinds`` describes those that receive changes.
+
+    The tables are written out afresh after every ``compact_after`` changes. Those below
+    ``small_bytes`` are not worth narrowing down before a join.
+    """
 
     def __init__(
         self,
@@ -95,17 +102,23 @@ class Store:
         path: str,
         kinds: Mapping[str, TableKind] | None = None,
         compact_after: int = 32,
+        small_bytes: int = 32 << 20,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._kinds = dict(kinds or {})
         self._compact_after = compact_after
+        self._small_bytes = small_bytes
         self._schemas: dict[str, StructType] = {}
 
     def version(self) -> int:
         """The number of the last published write, from 0; -1 before the first."""
         return max((write.version for write in self._published()), default=-1)
 
+    def has(self, label: str) -> bool:
+        """Whether changes with this label have been published."""
+        return any(write.label == label for write in self._published())
+
     def read(self, name: str) -> DataFrame:
         """The table as of the last published write. Later writes do not affect the result."""
         writes = self._current()
@@ -125,6 +138,19 @@ class Store:
             return full
         return kind.merge(full, scan(f"{kind.schema}, {_VERSION} long", is_full=False))
 
+    def read_for(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least those rows of the table whose ``keys`` occur in ``wanted``, to join them to."""
+        folders = (f"{self.path}/{write.folder}/{name}" for write in self._current())
+        if sum(Location(self.spark, folder).size() for folder in folders) <= self._small_bytes:
+            return self.read(name)
+        return narrowed(self.read(name), wanted, keys)
+
+    def last_changes(self, name: str) -> DataFrame:
+        """The rows that the latest ``update`` gave for the table."""
+        last = max(write for write in self._published() if not write.is_full)
+        reader = self.spark.read.schema(self._kinds[name].schema)
+        return reader.parquet(f"{self.path}/{last.folder}/{name}")
+
     def location(self, name: str) -> str:
         """The plain Parquet folder that holds the table's last full state, for other tools."""
         writes = self._current()
@@ -134,22 +160,24 @@ class Store:
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish ``tables`` as the whole content of the store."""
-        self._publish(tables, self.version() + 1, _FULL)
+        self._publish(tables, self.version() + 1, _FULL, "")
 
-    def update(self, changes: Mapping[str, DataFrame]) -> None:
-        """Publish changes to every table. Only the changes are written, until many pile up."""
+    def update(self, changes: Mapping[str, DataFrame], label: str = "") -> None:
+        """Publish changes to every table; a ``label`` lets ``has`` recognise them later."""
         if changes.keys() != self._kinds.keys():
             raise ValueError(f"Expected changes for {sorted(self._kinds)}, got {sorted(changes)}.")
         version = self.version() + 1
         stamp = F.lit(version).cast("long")
         stamped = {name: rows.withColumn(_VERSION, stamp) for name, rows in changes.items()}
-        self._publish(stamped, version, _CHANGES)
+        self._publish(stamped, version, _CHANGES, label)
         if sum(not write.is_full for write in self._current()) >= self._compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Write out the merged tables, so that readers need not merge. The version stays."""
-        self._publish({name: self.read(name) for name in self._kinds}, self.version(), _FULL)
+        last = self._published()[-1]
+        merged = {name: self.read(name) for name in self._kinds}
+        self._publish(merged, last.version, _FULL, last.label)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be cleared away while no job runs."""
@@ -166,8 +194,10 @@ class Store:
         last_full = max((at for at, write in enumerate(writes) if write.is_full), default=0)
         return writes[last_full:]
 
-    def _publish(self, tables: Mapping[str, DataFrame], version: int, extent: str) -> None:
-        folder = f"{version:08d}-{extent}-{uuid.uuid4().hex[:12]}"
+    def _publish(
+        self, tables: Mapping[str, DataFrame], version: int, extent: str, label: str
+    ) -> None:
+        folder = f"{version:08d}-{extent}-{uuid.uuid4().hex[:12]}-{label}".removesuffix("-")
 
         def write(name: str) -> None:
             location = f"{self.path}/{folder}/{name}"
@@ -183,7 +213,5 @@ class Store:
 
 
 def _parse(folder: str) -> _Write | None:
-    parts = folder.split("-")
-    if len(parts) == 3 and parts[0].isdigit() and parts[1] in (_FULL, _CHANGES):
-        return _Write(int(parts[0]), parts[1] == _FULL, folder)
-    return None
+    parts = re.fullmatch(rf"(\d+)-({_FULL}|{_CHANGES})-[0-9a-f]+-?(.*)", folder)
+    return parts and _Write(int(parts[1]), parts[2] == _FULL, folder, parts[3])
