@@ -151,6 +151,10 @@ class Store:
         reader = self.spark.read.schema(self._kinds[name].schema)
         return reader.parquet(f"{self.path}/{last.folder}/{name}")
 
+    def names(self) -> list[str]:
+        """The tables of the last full state."""
+        return sorted(Location(self.spark, self.location("")).names())
+
     def location(self, name: str) -> str:
         """The plain Parquet folder that holds the table's last full state, for other tools."""
         writes = self._current()

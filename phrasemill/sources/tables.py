@@ -68,9 +68,9 @@ def keep_cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_D
 
 
 def named(rows: DataFrame, name: str) -> DataFrame:
-    """Make ``rows`` the table ``name`` for the rest of the session, and return that table."""
+    """Make ``rows`` the table ``name`` for the rest of the session, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def run_sql(
