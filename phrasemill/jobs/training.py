@@ -19,13 +19,17 @@ from phrasemill.sources.store import Store
 from phrasemill.workspace import materialize
 
 
+class NothingToLearnError(ValueError):
+    """No review has both a usable rating and a text."""
+
+
 def train_sentiment(reviews: DataFrame, text: TextPreparation, output: str, seed: int = 0) -> Store:
     """Train a classifier of positive reviews, save it, and predict with the saved copy.
 
     The metrics hold the accuracy, ROC area and confusion counts for the training and for the
     held-out reviews, and the ``model_path``.
     """
-    split = hold_out(materialize(labelled_texts(reviews).distinct()), "review_id", seed)
+    split = _split_reviews(labelled_texts(reviews).distinct(), seed)
     model_path = f"{output.rstrip('/')}/model-{uuid.uuid4().hex[:12]}"
     linear.fit_sentiment(split.where("NOT is_test"), text).save(model_path)
     predictions = materialize(linear.with_sentiment(split, PipelineModel.load(model_path)).drop("review"))
@@ -43,7 +47,7 @@ def train_rating(reviews: DataFrame, text: TextPreparation, output: str, seed: i
 
     The metrics set the held-out ``rmse`` beside that of always predicting the training mean.
     """
-    split = hold_out(materialize(rated_texts(reviews)), "review_id", seed)
+    split = _split_reviews(rated_texts(reviews), seed)
     training = split.where("NOT is_test")
     model = linear.fit_rating(training, text)
     predictions = materialize(linear.with_predicted_rating(split, model).drop("review"))
@@ -64,6 +68,13 @@ def train_attribution(posts: DataFrame, text: TextPreparation, output: str, seed
     return _publish(predictions, accuracy_by_author(predictions.where("is_test")), output)
 
 
+def _split_reviews(usable: DataFrame, seed: int) -> DataFrame:
+    usable = materialize(usable)
+    if usable.isEmpty():
+        raise NothingToLearnError(NothingToLearnError.__doc__)
+    return hold_out(usable, "review_id", seed)
+
+
 def _publish(predictions: DataFrame, metrics: DataFrame, output: str) -> Store:
     store = Store(predictions.sparkSession, output)
     store.replace({"predictions": predictions, "metrics": metrics})

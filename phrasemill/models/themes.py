@@ -38,7 +38,7 @@ class Themes:
 
 
 def find_themes(
-    space: TermSpace, n_themes: int = 12, sweeps: int = 8, unsettled: float = 0.05, seed: int = 0
+    space: TermSpace, n_themes: int = 12, sweeps: int = 6, unsettled: float = 0.05, seed: int = 0
 ) -> Themes:
     """Sort posts into themes; a post's ``score`` is its cosine with its own theme's centre.
 

@@ -100,11 +100,15 @@ def learn_topics(
     frequencies = counts.groupBy("term").agg(F.count("term").alias("frequency"))
     telling = frequencies.where(F.col("frequency").between(1, max(max_share * n_posts, 2)))
     matrix = FrequentTermMatrix.build(counts, keys, telling, vocabulary_size)
+    even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
+    if matrix.width == 0:
+        no_words = posts.sparkSession.range(n_topics).selectExpr("int(id) topic", "'' leading_words")
+        return Topics(bags.select(*keys, even_mix.alias("shares")), no_words, n_topics)
 
     # Steps sample rows by position, so a fixed layout makes the result repeat for a seed.
     tasks = task_count(posts.sparkSession)
     rows = matrix.rows.repartition(tasks, "post_id").sortWithinPartitions("post_id")
-    features = sparse_vector(max(matrix.width, 1), F.col("columns"), F.col("weights"))
+    features = sparse_vector(matrix.width, F.col("columns"), F.col("weights"))
     rows = materialize(rows.select(*keys, features.alias("features"), F.size("columns").alias("n")))
     model = LDA(
         k=n_topics,
@@ -116,7 +120,7 @@ def learn_topics(
     ).fit(rows)
 
     inferred = vector_to_array(F.col("topicDistribution"))
-    shares = F.when(F.col("n") > 0, inferred).otherwise(F.array_repeat(F.lit(1 / n_topics), n_topics))
+    shares = F.when(F.col("n") > 0, inferred).otherwise(even_mix)
     mixes = materialize(model.transform(rows).select(*keys, shares.alias("shares")))
 
     ranked = F.posexplode("termIndices").alias("rank", "column")

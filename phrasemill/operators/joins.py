@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +21,27 @@ def lookup(
     Adaptive execution broadcasts the dimension if its measured size is small. Otherwise it
     splits each oversized partition of the facts over many tasks, but only if both sides come
     straight out of a shuffle, which a dimension just aggregated by the same keys does not.
-    Comparing the keys as one struct gives it a shuffle of its own.
+    The null-safe comparison hashes the keys differently, and so gives it a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     twins = {key: f"_other_{key}" for key in keys}
-    same_key = F.struct(*keys) == F.struct(*(F.col(twins[key]).alias(key) for key in keys))
-    return facts.join(dimension.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return facts.join(dimension.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def narrowed(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Cut a large table down ahead of a join, keeping at least the rows with a key in ``wanted``.
+def narrowing(
+    wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that cuts a large table down to at least the rows with a key in ``wanted``.
 
     Few keys are broadcast and applied during the scan, so that the table is never shuffled. With
-    more than ``max_keys`` the table is returned whole, and the join that follows shuffles it.
+    more than ``max_keys`` the step does nothing, and the join that follows shuffles the table.
     """
     hashes = materialize(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
     if hashes.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+        return lambda rows: rows
+    is_wanted = F.xxhash64(*keys) == F.col("_wanted")
+    return lambda rows: rows.join(F.broadcast(hashes), is_wanted, "semi")
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions import measures
+from phrasemill.functions.expressions import column_named
 
 
 def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the columns that ``names`` lists, under their new names. Any character may occur."""
-    return rows.select(
-        *(F.col("`" + old.replace("`", "``") + "`").alias(new) for old, new in names.items())
-    )
+    return rows.select(*(column_named(old).alias(new) for old, new in names.items()))
 
 
 def where_equal(rows: DataFrame, column: str, value: object) -> DataFrame:

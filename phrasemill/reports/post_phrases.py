@@ -34,7 +34,7 @@ def distinctive(
 ) -> DataFrame:
     """The ``k`` phrases that most set each author apart: used often, and by few others."""
     counts = materialize(count_phrases(authored(posts), text.terms("text"), ["handle"]))
-    weighted = _weighted_among_authors(counts).where(F.col("n") >= min_count)
+    weighted = _weighted_among(counts, counts).where(F.col("n") >= min_count)
     best = top_k(weighted, ["handle"], [comparable("weight").desc(), "phrase"], k)
     return best.select("handle", "rank", "phrase", "n", "n_authors", "weight")
 
@@ -42,7 +42,7 @@ def distinctive(
 def nearest_authors(posts: DataFrame, text: TextPreparation, k: int = 3) -> DataFrame:
     """For each author, approximately the ``k`` others whose whole vocabulary is closest."""
     counts = materialize(count_phrases(authored(posts), text.words("text"), ["handle"], n_words=1))
-    weighted = _weighted_among_authors(counts).where(F.col("weight") > 0)
+    weighted = _weighted_among(authored(posts), counts).where(F.col("weight") > 0)
     entries = materialize(weighted.select("handle", F.col("phrase").alias("term"), "weight"))
     return nearest_profiles(entries, "handle", k)
 
@@ -114,8 +114,8 @@ def vocabulary_sizes(posts: DataFrame, text: TextPreparation) -> DataFrame:
     return union_all(per_author, together).withColumns(estimates)
 
 
-def _weighted_among_authors(counts: DataFrame) -> DataFrame:
-    """Add ``n_authors`` and a TF-IDF ``weight`` that treats each author as one document."""
+def _weighted_among(authors: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n_authors`` and a TF-IDF ``weight`` in which each handle of ``authors`` is a document."""
     users = counts.groupBy("phrase").agg(F.count("*").alias("n_authors"))
-    idf = inverse_document_frequency(overall(counts, F.count_distinct("handle")), "n_authors")
+    idf = inverse_document_frequency(overall(authors, F.count_distinct("handle")), "n_authors")
     return lookup(counts, users, "phrase").withColumn("weight", F.col("n") * idf)

@@ -84,7 +84,11 @@ def top_by_length(
     phrase = F.concat_ws(" ", F.slice("terms", F.col("pos") + 1, "n_words")).alias("phrase")
     runs = starts.withColumn("n_words", F.explode(lengths))
     counts = runs.groupBy("is_positive", "n_words", phrase).agg(F.count("*").alias("n"))
-    best = most_frequent(counts, ["is_positive", "n_words"], k)
+
+    # Most phrases occur once. They need ranking only if the others do not fill every list.
+    best = materialize(most_frequent(counts.where("n > 1"), ["is_positive", "n_words"], k))
+    if best.count() < 2 * max_words * k:
+        best = most_frequent(counts, ["is_positive", "n_words"], k)
     return best.select("is_positive", "n_words", "rank", "phrase", "n")
 
 

@@ -15,6 +15,12 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of compressed text is a lot of work for one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # This rule puts an emptiness check before each explode, which would tokenise every text twice.
+    "spark.sql.optimizer.excludedRules": (
+        "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate"
+    ),
+    # Lets the equal steps of an iteration share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams remember every key they have seen, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +34,7 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -18,7 +18,7 @@ TILE_SIDE = 2048
 PAIR = ("vector_id_a", "vector_id_b")
 
 # Crowded buckets take 12 bytes each; up to this many are broadcast.
-_MAX_BROADCAST_BUCKETS = 1_000_000
+_MAX_BROADCAST_BUCKETS = 100_000
 
 
 def to_postings(vectors: DataFrame) -> DataFrame:
@@ -62,11 +62,11 @@ def pairs_between(
 def _crowded(postings: DataFrame, tile_side: int) -> DataFrame | None:
     """The buckets that need more than one block, with their number of ``blocks``, if any."""
     blocks = F.ceil(F.count("*") / tile_side).cast("int").alias("blocks")
-    crowded = materialize(postings.groupBy("bucket").agg(blocks).where(F.col("blocks") > 1))
-    n_crowded = crowded.count()
-    if n_crowded == 0:
-        return None
-    return F.broadcast(crowded) if n_crowded <= _MAX_BROADCAST_BUCKETS else crowded
+    crowded = postings.groupBy("bucket").agg(blocks).where(F.col("blocks") > 1)
+    listed = crowded.limit(_MAX_BROADCAST_BUCKETS + 1).toArrow()
+    if listed.num_rows > _MAX_BROADCAST_BUCKETS:
+        return materialize(crowded)
+    return F.broadcast(postings.sparkSession.createDataFrame(listed)) if listed.num_rows else None
 
 
 def _in_blocks(postings: DataFrame, crowded: DataFrame) -> DataFrame:

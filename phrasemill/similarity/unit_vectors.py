@@ -27,7 +27,7 @@ BOUND_SLACK = 1e-6
 
 
 def pack(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Gather ``(term, weight)`` rows into one unit vector per ``keys``.
+    """Gather ``(term, weight)`` rows into unit vectors, identified by the first of ``keys``.
 
     ``weights`` is a map whose terms ascend by the column ``order``, then by term. Zero weights
     stay in it, but a vector that has no others is left out.
@@ -38,10 +38,13 @@ def pack(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         for word, name in enumerate(_MASKS)
     ]
     square = F.col("weight") * F.col("weight")
+    # A vector's entries arrive scattered by term, so there is nothing to combine before the shuffle.
     gathered = (
-        entries.withColumn("bit", bit)
-        .groupBy(*keys)
+        entries.repartition(keys[0])
+        .withColumn("bit", bit)
+        .groupBy(keys[0])
         .agg(
+            *(F.first(name).alias(name) for name in keys[1:]),
             F.sort_array(F.collect_list(F.struct(order, "term", "weight"))).alias("entries"),
             F.sum(square).alias("squares"),
             F.sum(square * square).alias("fourth_powers"),

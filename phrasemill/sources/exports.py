@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from phrasemill.functions.expressions import ColumnOrName, as_column
+from phrasemill.functions.expressions import ColumnOrName, as_column, column_named
 from phrasemill.sources.files import unpack_files
 from phrasemill.sources.schemas import POST_COLUMNS, POST_TYPES
 from phrasemill.sources.tables import FILES_NEVER_EXPIRE
@@ -41,8 +41,16 @@ def export_id(path: ColumnOrName) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read any CSV files in the export dialect. Without a schema, Spark infers the types."""
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, **CSV_DIALECT)
+    """Read any CSV files in the export dialect, unchecked: short records are padded with nulls.
+
+    Without a schema, the header names the columns and ``infer_types`` types them, so times and
+    flags stay the strings that they were written as.
+    """
+    rows = spark.read.csv(path, schema=schema, **CSV_DIALECT)
+    if schema is not None:
+        return rows
+    types = dict(infer_types(rows).select("column_name", "inferred_type").collect())
+    return rows.withColumns({name: column_named(name).cast(types[name]) for name in rows.columns})
 
 
 def read_fields(spark: SparkSession, path: str, columns: tuple[str, ...] = POST_COLUMNS) -> DataFrame:
@@ -85,14 +93,14 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
     The counts show whether a wide type is the rule or the work of a few stray values.
     """
-    kinds = fields.select(*(value_kind(name).alias(name) for name in fields.columns))
+    kinds = fields.select(*(value_kind(column_named(name)).alias(name) for name in fields.columns))
 
     def profile(pos: int, name: str) -> Column:
         return F.struct(
             F.lit(pos).alias("pos"),
             F.lit(name).alias("column_name"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            *(F.count_if(F.col(name) == kind).alias(f"n_{kind}") for kind in VALUE_KINDS),
+            F.count_if(column_named(name).isNull()).alias("n_null"),
+            *(F.count_if(column_named(name) == kind).alias(f"n_{kind}") for kind in VALUE_KINDS),
         )
 
     profiles = F.array(*(profile(pos, name) for pos, name in enumerate(fields.columns, start=1)))

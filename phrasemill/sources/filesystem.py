@@ -14,7 +14,7 @@ class Location:
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toString()
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def is_file(self) -> bool:
         """Whether a file, rather than a folder or nothing, is here."""

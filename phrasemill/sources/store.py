@@ -18,13 +18,14 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phrasemill.operators.joins import narrowed
+from phrasemill.operators.joins import lookup, narrowing
 from phrasemill.sources.filesystem import Location
 
 _MARKERS = "_published"
@@ -38,6 +39,7 @@ class Appended:
     """A table whose changes are further rows."""
 
     schema: str
+    keys: ClassVar[Sequence[str]] = ()
 
     def merge(self, full: DataFrame, changes: DataFrame) -> DataFrame:
         """The current rows, given the last full state and all changes since."""
@@ -55,9 +57,7 @@ class Replaced:
         """The current rows, given the last full state and all changes since."""
         newest = F.max_by(F.struct(*full.columns), _VERSION).alias("row")
         changed = changes.groupBy(*self.keys).agg(newest).select("row.*")
-        changed_keys = changes.select(F.struct(*self.keys).alias("_key"))
-        kept = full.join(changed_keys, F.struct(*self.keys) == F.col("_key"), "anti")
-        return kept.unionByName(changed)
+        return lookup(full, changes.select(*self.keys), self.keys, "anti").unionByName(changed)
 
 
 @dataclass(frozen=True)
@@ -121,29 +121,22 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last published write. Later writes do not affect the result."""
-        writes = self._current()
-        kind = self._kinds.get(name)
-        if kind is None:
-            location = self.location(name)
-            known = self._schemas.get(location)
-            return (self.spark.read.schema(known) if known else self.spark.read).parquet(location)
-
-        def scan(schema: str, is_full: bool) -> DataFrame:
-            folders = [f"{self.path}/{w.folder}/{name}" for w in writes if w.is_full == is_full]
-            rows = self.spark.read.schema(schema).parquet(*folders)
-            return rows if folders else rows.limit(0)
-
-        full = scan(kind.schema, is_full=True)
-        if all(write.is_full for write in writes):
-            return full
-        return kind.merge(full, scan(f"{kind.schema}, {_VERSION} long", is_full=False))
+        full, changes = self._scan(name)
+        return full if changes is None else self._kinds[name].merge(full, changes)
 
     def read_for(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least those rows of the table whose ``keys`` occur in ``wanted``, to join them to."""
         folders = (f"{self.path}/{write.folder}/{name}" for write in self._current())
         if sum(Location(self.spark, folder).size() for folder in folders) <= self._small_bytes:
             return self.read(name)
-        return narrowed(self.read(name), wanted, keys)
+        full, changes = self._scan(name)
+        as_stored = (F.col(key).cast(full.schema[key].dataType) for key in keys)
+        narrow = narrowing(wanted.select(*as_stored), keys)
+        if changes is None:
+            return narrow(full)
+        kind = self._kinds[name]
+        # A change can take a row away from a wanted value, unless that value is part of its key.
+        return kind.merge(narrow(full), narrow(changes) if set(keys) <= set(kind.keys) else changes)
 
     def last_changes(self, name: str) -> DataFrame:
         """The rows that the latest ``update`` gave for the table."""
@@ -189,6 +182,20 @@ class Store:
         names = Location(self.spark, self.path).names()
         return [f"{self.path}/{n}" for n in sorted(names) if _parse(n) and n not in needed]
 
+    def _scan(self, name: str) -> tuple[DataFrame, DataFrame | None]:
+        """The table's last full state, and the changes since then if there are any."""
+        if name not in self._kinds:
+            location = self.location(name)
+            return self.spark.read.load(location, "parquet", self._schemas.get(location)), None
+
+        folders = {True: [], False: []}
+        for write in self._current():
+            folders[write.is_full].append(f"{self.path}/{write.folder}/{name}")
+        schema = self._kinds[name].schema
+        full = self.spark.read.schema(schema).parquet(*folders[True])
+        changes = self.spark.read.schema(f"{schema}, {_VERSION} long").parquet(*folders[False])
+        return full if folders[True] else full.limit(0), changes if folders[False] else None
+
     def _published(self) -> list[_Write]:
         markers = Location(self.spark, f"{self.path}/{_MARKERS}").names()
         return sorted(filter(None, map(_parse, markers)))

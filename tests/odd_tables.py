@@ -125,6 +125,7 @@ def posts() -> list[tuple]:
     written = [(chance.choice(handles), text) for text in texts]
     written += [("big", long_text), ("Big", long_text + " more")]
     written += [("single", "only post here"), *[("parrot", "same words always")] * 3]
+    written += [("wordless", "the"), ("wordless", ""), ("silent", None)]
 
     def row(post_id: int, handle: str | None, text: str | None) -> tuple:
         moment = datetime(2024, 1, 1) + timedelta(hours=12 * chance.randrange(70))
