@@ -13,7 +13,7 @@ from phrasemill.functions.measures import comparable
 from phrasemill.models.term_space import TermSpace
 from phrasemill.operators.matrix import gram
 from phrasemill.operators.ranking import top_k
-from phrasemill.workspace import materialize
+from phrasemill.workspace import materialize, materialize_as_table
 
 # Rarer terms mostly tie a post to the theme that it is already in, so the first sweeps skip them.
 _SWEEP_MIN_POSTS = 4
@@ -54,7 +54,7 @@ def find_themes(
         cosines = F.zip_with("values", scales, lambda product, scale: product * scale)
         compared = space.times(sums, n_themes).withColumn("values", cosines)
         own = F.col("values")[F.col("theme")]
-        state = materialize(
+        state = materialize_as_table(
             compared.join(state.select("vector_id", "theme"), "vector_id").select(
                 "vector_id",
                 "copies",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.operators.joins import lookup, smaller_first, with_suffix
-from phrasemill.workspace import materialize
+from phrasemill.workspace import materialize, materialize_as_table
 
 _STEPS_PER_CHECKPOINT = 4
 
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the diameter (Bögeholz, Brand and Todor, 2020). Nodes that only have loops are left out.
     """
     ends = ("node_a", "node_b")
-    edges = materialize(edges.toDF(*ends).where("node_a <> node_b"))
+    edges = materialize_as_table(edges.toDF(*ends).where("node_a <> node_b"))
     merges = []
     for salt in count():
         merged = _merge_neighbourhoods(edges, salt)
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = lookup(edges, with_suffix(merged, side), "node" + side)
         remaining = edges.where("component_a <> component_b")
         contracted = remaining.select(*smaller_first("component_a", "component_b")).distinct()
-        edges = materialize(contracted.toDF(*ends))
+        edges = materialize_as_table(contracted.toDF(*ends))
         if edges.isEmpty():
             break
 

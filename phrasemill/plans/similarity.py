@@ -13,7 +13,7 @@ def similar_posts_within_author(
     spark: SparkSession,
     folder: str,
     min_cosine: float = MIN_COSINE,
-    search: Search = SampledTermSearch(recall=0.9, seed=0),
+    search: Search = SampledTermSearch(recall=0.95, seed=0),
 ) -> DataFrame:
     """Nearly all pairs of similar posts by one author, side by side; also a named table."""
     data = DataFolder(spark, folder)
@@ -25,7 +25,7 @@ def similar_posts_across_authors(
     spark: SparkSession,
     folder: str,
     min_cosine: float = MIN_COSINE,
-    search: Search = SampledTermSearch(recall=0.9, seed=0),
+    search: Search = SampledTermSearch(recall=0.95, seed=0),
 ) -> DataFrame:
     """Nearly all pairs of similar posts by two authors, side by side; also a named table."""
     data = DataFolder(spark, folder)

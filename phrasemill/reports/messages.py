@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import posting_time
 from phrasemill.functions.text import TextPreparation
-from phrasemill.operators.graph import connected_components, page_rank
+from phrasemill.operators.graph import page_rank
 from phrasemill.operators.joins import lookup
+from phrasemill.reports.post_phrases import authored
 from phrasemill.reports.similar_texts import match_posts
-from phrasemill.similarity import MIN_COSINE, Scope
+from phrasemill.similarity import MIN_COSINE, Corpus, Scope
+from phrasemill.similarity.components import similar_components
 from phrasemill.workspace import materialize
 
 
@@ -87,15 +89,11 @@ def first_sources(
 
 def clusters(posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Each post's message: all posts that a chain of similar pairs leads to, named by the first."""
-    matches = match_posts(posts, text, min_cosine)
-    components = connected_components(matches.links.select("vector_id_a", "vector_id_b"))
-    labels = matches.vectors.select("vector_id").join(
-        components.toDF("vector_id", "component"), "vector_id", "left"
-    )
-    labels = labels.select("vector_id", F.coalesce("component", "vector_id").alias("component"))
+    corpus = Corpus.from_terms(authored(posts), "post_id", text.terms("text"), "handle")
+    labels = similar_components(corpus.vectors(corpus.fit_idf(), rarest_first=True), min_cosine)
 
     # Posts that have no vector are not similar even to their own copies.
-    labelled = lookup(matches.corpus.members(), labels, "vector_id", "left")
+    labelled = lookup(corpus.members(), labels, "vector_id", "left")
     labelled = labelled.select("id", "group", F.coalesce("component", "id").alias("component"))
     labelled = materialize(labelled)
     summaries = labelled.groupBy("component").agg(

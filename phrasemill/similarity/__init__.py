@@ -3,14 +3,16 @@
 A join has four steps:
 
 1. ``corpus``: documents with equal contents share one vector, so copies are never compared.
-2. ``searches``: vectors that may be similar meet in buckets, and crowded buckets are tiled.
+2. ``prefixes``, ``sampling`` or ``signatures``: vectors that may be similar become candidates.
 3. ``join``: each candidate pair gets its true cosine, so no reported pair is ever wrong.
 4. ``Matches``: reports count on the linked vectors, or expand them to pairs of documents.
 """
 
 from phrasemill.similarity.corpus import Corpus
 from phrasemill.similarity.join import MIN_COSINE, Matches, Scope, find_similar
-from phrasemill.similarity.searches import ExactSearch, SampledTermSearch, Search
+from phrasemill.similarity.prefixes import ExactSearch
+from phrasemill.similarity.sampling import SampledTermSearch
+from phrasemill.similarity.search import Search
 from phrasemill.similarity.signatures import SignatureSearch
 
 __all__ = [

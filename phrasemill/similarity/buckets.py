@@ -1,12 +1,14 @@
 """Pairing the vectors that share a bucket, with a bounded amount of work per join key.
 
-A *posting* puts one vector's outline in one bucket. A bucket with more than ``TILE_SIDE``
-postings is cut into blocks, and each pair of blocks becomes a join key of its own. So a crowded
-bucket spreads over the cluster, and none of its pairs is skipped.
+A *posting* puts one vector's outline in one bucket. A *crowded* bucket is cut into blocks, and
+each pair of blocks, a *tile*, becomes a join key of its own. So a crowded bucket spreads over the
+cluster, and none of its pairs is skipped.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,74 +16,99 @@ from phrasemill.operators.joins import lookup, smaller_first, with_suffix
 from phrasemill.session import task_count
 from phrasemill.workspace import materialize
 
-TILE_SIDE = 2048
+TILE_SIDE = 1024
 PAIR = ("vector_id_a", "vector_id_b")
 
-# Crowded buckets take 12 bytes each; up to this many are broadcast.
+# Crowded buckets take 16 bytes each; up to this many are broadcast.
 _MAX_BROADCAST_BUCKETS = 100_000
+_TILE = ["bucket", "row", "column"]
 
 
 def to_postings(vectors: DataFrame) -> DataFrame:
-    """One row per element of the array ``buckets``, with the ``previous`` element beside it."""
-    spread = vectors.select("*", F.posexplode("buckets").alias("_at", "bucket"))
-    return spread.withColumn("previous", F.get("buckets", F.col("_at") - 1)).drop("buckets", "_at")
+    """A row per ``bucket`` in the array ``buckets``, with its place ``at`` and the ``previous``."""
+    spread = vectors.select("*", F.posexplode("buckets").alias("at", "bucket"))
+    return spread.withColumn("previous", F.get("buckets", F.col("at") - 1)).drop("buckets")
 
 
-def pairs_within(postings: DataFrame, keep: Column, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Each pair of different vectors that share a bucket and satisfy ``keep``, smaller id first.
+@dataclass(frozen=True)
+class Buckets:
+    """``postings``, and the ``bucket`` and ``size`` of those above ``tile_side``, if any.
 
-    ``keep`` sees the columns of both postings, with the suffixes ``_a`` and ``_b``.
+    A condition ``keep`` sees the columns of both postings, with the suffixes ``_a`` and ``_b``.
     """
-    in_order = F.col(PAIR[0]) < F.col(PAIR[1])
-    crowded = _crowded(postings, tile_side)
-    if crowded is None:
-        return _meet(postings, postings, ["bucket"], in_order & keep).distinct()
-
-    blocks = _in_blocks(postings, crowded)
-    left = _tiles(blocks, "row", "column", F.sequence("block", F.col("blocks") - 1))
-    right = _tiles(blocks, "column", "row", F.sequence(F.lit(0), "block"))
-    once = in_order | (F.col("row_a") < F.col("column_a"))
-    met = _meet(left, right, ["bucket", "row", "column"], once & keep)
-    return met.select(*smaller_first(*PAIR)).distinct()
-
-
-def pairs_between(
-    left: DataFrame, right: DataFrame, keep: Column, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """Each pair of a ``left`` and a ``right`` vector that share a bucket and satisfy ``keep``."""
-    crowded = _crowded(left.select("bucket").union(right.select("bucket")), tile_side)
-    if crowded is None:
-        return _meet(left, right, ["bucket"], keep).distinct()
-
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    left = _tiles(_in_blocks(left, crowded), "row", "column", every_block)
-    right = _tiles(_in_blocks(right, crowded), "column", "row", every_block)
-    return _meet(left, right, ["bucket", "row", "column"], keep).distinct()
-
-
-def _crowded(postings: DataFrame, tile_side: int) -> DataFrame | None:
-    """The buckets that need more than one block, with their number of ``blocks``, if any."""
-    blocks = F.ceil(F.count("*") / tile_side).cast("int").alias("blocks")
-    crowded = postings.groupBy("bucket").agg(blocks).where(F.col("blocks") > 1)
-    listed = crowded.limit(_MAX_BROADCAST_BUCKETS + 1).toArrow()
-    if listed.num_rows > _MAX_BROADCAST_BUCKETS:
-        return materialize(crowded)
-    return F.broadcast(postings.sparkSession.createDataFrame(listed)) if listed.num_rows else None
-
 
-def _in_blocks(postings: DataFrame, crowded: DataFrame) -> DataFrame:
-    sized = lookup(postings, crowded, "bucket", "left").fillna(1, ["blocks"])
-    return sized.withColumn("block", F.pmod(F.hash("vector_id"), "blocks"))
+    postings: DataFrame
+    crowded: DataFrame | None
+    tile_side: int
+
+    @classmethod
+    def of(cls, postings: DataFrame, tile_side: int = TILE_SIDE) -> Buckets:
+        """Count the postings to find the crowded buckets."""
+        sizes = postings.groupBy("bucket").agg(F.count("*").alias("size"))
+        crowded = sizes.where(F.col("size") > tile_side)
+        listed = crowded.limit(_MAX_BROADCAST_BUCKETS + 1).toArrow()
+        if listed.num_rows == 0:
+            return cls(postings, None, tile_side)
+        if listed.num_rows > _MAX_BROADCAST_BUCKETS:
+            return cls(postings, materialize(crowded), tile_side)
+        return cls(postings, F.broadcast(postings.sparkSession.createDataFrame(listed)), tile_side)
+
+    def pairs(self, keep: Column) -> DataFrame:
+        """Each pair of vectors that share a bucket and satisfy ``keep``, smaller id first."""
+        in_order = F.col(PAIR[0]) < F.col(PAIR[1])
+        if self.crowded is None:
+            return _meet(self.postings, self.postings, ["bucket"], in_order & keep).distinct()
+
+        blocks = self._with_blocks(self.postings, "blocks")
+        left = _tiles(blocks, "row", "column", F.sequence(_own_block(), F.col("blocks") - 1))
+        right = _tiles(blocks, "column", "row", F.sequence(F.lit(0), _own_block()))
+        once = in_order | (F.col("row_a") < F.col("column_a"))
+        return _meet(left, right, _TILE, once & keep).select(*smaller_first(*PAIR)).distinct()
+
+    def pairs_with(self, other: Buckets, keep: Column) -> DataFrame:
+        """Each pair of a vector here and one in ``other`` that share a bucket and satisfy ``keep``."""
+        if self.crowded is None and other.crowded is None:
+            return _meet(self.postings, other.postings, ["bucket"], keep).distinct()
+
+        def tiled(near: Buckets, far: Buckets, *axes: str) -> DataFrame:
+            blocks = far._with_blocks(near._with_blocks(near.postings, "blocks"), "far_blocks")
+            return _tiles(blocks, *axes, F.sequence(F.lit(0), F.col("far_blocks") - 1))
+
+        left, right = tiled(self, other, "row", "column"), tiled(other, self, "column", "row")
+        return _meet(left, right, _TILE, keep).distinct()
+
+    def thinned(self, group_size: int, deals: int) -> Buckets:
+        """Deal each crowded bucket into random groups of about ``group_size``, ``deals`` times.
+
+        Pairing these is linear work, and by itself misses most pairs of a crowded bucket.
+        """
+        sized = lookup(self.postings, self.crowded, "bucket", "left")
+        n_deals = F.when(F.isnull("size"), 1).otherwise(deals)
+        dealt = sized.withColumn("deal", F.explode(F.sequence(F.lit(1), n_deals)))
+        group = F.pmod(F.xxhash64("bucket", "deal", "vector_id"), F.ceil(F.col("size") / group_size))
+        regrouped = dealt.withColumn("bucket", F.xxhash64("bucket", "deal", group))
+        return Buckets(regrouped.drop("size", "deal"), None, self.tile_side)
+
+    def _with_blocks(self, postings: DataFrame, name: str) -> DataFrame:
+        if self.crowded is None:
+            return postings.withColumn(name, F.lit(1))
+        blocks = F.ceil(F.col("size") / self.tile_side).cast("int").alias(name)
+        sized = lookup(postings, self.crowded.select("bucket", blocks), "bucket", "left")
+        return sized.fillna(1, [name])
+
+
+def _own_block() -> Column:
+    return F.pmod(F.hash("vector_id"), "blocks")
 
 
 def _tiles(blocks: DataFrame, own_axis: str, other_axis: str, other_blocks: Column) -> DataFrame:
     """Send each posting to the tiles where its own block meets ``other_blocks``.
 
-    The number of tasks is fixed, because Spark would size them by bytes and not by comparisons.
+    The tasks and the kind of join are fixed, because Spark would choose them by bytes, and the
+    work here lies in the comparisons.
     """
-    tiled = blocks.withColumns({own_axis: F.col("block"), other_axis: F.explode(other_blocks)})
-    tasks = task_count(blocks.sparkSession)
-    return tiled.drop("block", "blocks").repartition(tasks, "bucket", "row", "column")
+    tiled = blocks.withColumns({own_axis: _own_block(), other_axis: F.explode(other_blocks)})
+    return tiled.repartition(task_count(blocks.sparkSession), *_TILE).hint("merge")
 
 
 def _meet(left: DataFrame, right: DataFrame, keys: list[str], keep: Column) -> DataFrame:

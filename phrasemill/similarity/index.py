@@ -11,10 +11,10 @@ from phrasemill.functions.measures import comparable
 from phrasemill.operators.joins import lookup
 from phrasemill.operators.ranking import top_k
 from phrasemill.operators.tfidf import IdfModel
-from phrasemill.similarity.buckets import pairs_between, to_postings
+from phrasemill.similarity.buckets import Buckets, to_postings
 from phrasemill.similarity.corpus import Corpus
 from phrasemill.similarity.join import MIN_COSINE, scored
-from phrasemill.similarity.searches import prefix_buckets
+from phrasemill.similarity.prefixes import prefix_buckets
 from phrasemill.similarity.unit_vectors import for_threshold, may_reach
 from phrasemill.sources.store import Store
 from phrasemill.workspace import materialize
@@ -82,8 +82,8 @@ class SimilarityIndex:
         )
         vectors = materialize(for_threshold(arrivals.vectors(idf), self.min_cosine))
         probes = to_postings(prefix_buckets(vectors, self.min_cosine, F.lit(0)))
-        postings = self.store.read_for("postings", probes, ["bucket"])
-        candidates = materialize(pairs_between(probes, postings, may_reach(self.min_cosine)))
+        indexed = Buckets.of(self.store.read_for("postings", probes, ["bucket"]))
+        candidates = materialize(Buckets.of(probes).pairs_with(indexed, may_reach(self.min_cosine)))
 
         wanted = candidates.select(F.col("vector_id_b").alias("vector_id"))
         archived = self.store.read_for("vectors", wanted, ["vector_id"])

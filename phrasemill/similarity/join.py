@@ -16,7 +16,8 @@ from phrasemill.operators.tfidf import IdfModel
 from phrasemill.session import task_count
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.corpus import Corpus
-from phrasemill.similarity.searches import ExactSearch, Search
+from phrasemill.similarity.prefixes import ExactSearch
+from phrasemill.similarity.search import Search
 from phrasemill.similarity.unit_vectors import OUTLINE, for_threshold, may_reach
 from phrasemill.workspace import materialize
 

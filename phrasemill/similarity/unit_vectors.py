@@ -67,7 +67,7 @@ def for_threshold(vectors: DataFrame, min_cosine: float) -> DataFrame:
     return vectors.withColumn("needed", terms_to_cover(heaviest_first, min_cosine**2 - BOUND_SLACK))
 
 
-def terms_to_cover(weights: Column, mass: float) -> Column:
+def terms_to_cover(weights: Column, mass: Column | float) -> Column:
     """How many leading ``weights`` it takes for their squares to add up to ``mass``."""
 
     def take(state: Column, weight: Column) -> Column:

@@ -39,3 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for reuse or to cut a long lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state of a loop that joins this state to itself.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In such a
+    loop they soon have millions of digits and planning stalls. A table has its true size.
+    """
+    path = new_folder(rows.sparkSession, "state")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

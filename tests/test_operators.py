@@ -155,6 +155,10 @@ class TestGraphs:
         assert sorted(nodes for _, nodes in members) == sorted(map(sorted, (chain, star, clique)))
         assert all(component in nodes for component, nodes in members)
 
+    def test_planning_does_not_stall_on_a_chain_that_takes_many_passes(self, spark):
+        found = connected_components(spark.range(100_000).selectExpr("id", "id + 1"))
+        assert rows_of(found.agg(F.count("*"), F.count_distinct("component"))) == [(100_001, 1)]
+
     def test_page_rank_solves_its_equations(self, spark):
         weights = np.zeros((60, 60))
         weights[0, 1:30] = 1.0

@@ -15,7 +15,9 @@ from phrasemill.similarity import (
     SignatureSearch,
     buckets,
     find_similar,
+    prefixes,
 )
+from phrasemill.similarity.components import similar_components
 from phrasemill.similarity.join import LINK, expand
 from phrasemill.similarity.profiles import nearest_profiles
 from phrasemill.sources.tables import DataFolder
@@ -58,6 +60,49 @@ def test_exact_search_misses_nothing(corpus, vectors, min_cosine, tile_side):
     assert_same_rows(matches.pairs(), as_rows(similar_pairs(vectors, min_cosine)))
 
 
+@pytest.mark.parametrize("min_cosine", [0.6, 0.8])
+def test_longer_keys_thin_out_crowded_buckets_and_miss_nothing(spark, monkeypatch, min_cosine):
+    monkeypatch.setattr(prefixes, "_POSTING_COST", 0)
+    chance = random.Random(1)
+    over_few_terms = {
+        key: {term: 0.5 + chance.random() for term in chance.sample(range(60), size)}
+        for key, size in enumerate(chance.choices([1, 2, 3, 4, 5, 6], [1, 2, 9, 9, 9, 9], k=1500))
+    }
+    cells = [(key, *cell) for key, vector in over_few_terms.items() for cell in vector.items()]
+    corpus = Corpus.from_entries(spark.createDataFrame(cells, ["key", "term", "weight"]), "key")
+    matches = find_similar(corpus, None, min_cosine, search=ExactSearch(tile_side=4))
+    assert_same_rows(matches.pairs(), as_rows(similar_pairs(over_few_terms, min_cosine)))
+
+    def comparisons(max_key_terms):
+        found = ExactSearch(4, max_key_terms).buckets(matches.vectors, min_cosine, F.lit(0))
+        return sum(n * (n - 1) for _, n in found.postings.groupBy("bucket").count().collect())
+
+    assert comparisons(max_key_terms=3) < comparisons(max_key_terms=1) / 2
+
+
+@pytest.mark.parametrize("min_cosine", [0.75, 0.97])
+def test_components_are_exact_although_crowded_buckets_are_sampled(corpus, vectors, min_cosine):
+    groups = {key: {key} for key in unit_vectors(vectors)}
+    for a, b in similar_pairs(vectors, min_cosine):
+        joined = groups[a] | groups[b]
+        groups |= dict.fromkeys(joined, joined)
+    labels = similar_components(corpus.vectors(None), min_cosine, ExactSearch(tile_side=4))
+    members = corpus.members().join(labels, "vector_id")
+    found = members.groupBy("component").agg(F.collect_set("id")).collect()
+    assert {frozenset(ids) for _, ids in found} == set(map(frozenset, groups.values()))
+
+
+def test_near_copies_are_clustered_without_scoring_their_200_million_pairs(spark, text):
+    slogan = " ".join(f"slogan{number}" for number in range(12))
+    posts = spark.range(60_000).selectExpr(
+        "id AS post_id",
+        "concat('author', id div 3) AS handle",
+        f"concat(if(id % 3 = 0, '{slogan} ', ''), 'unique', id) AS text",
+    )
+    large = messages.clusters(posts, text).where("n_posts > 1").drop("post_id")
+    assert rows_of(large.distinct()) == [(0, 20_000, 20_000)]
+
+
 @pytest.mark.parametrize("scope", [Scope.WITHIN_GROUPS, Scope.ACROSS_GROUPS])
 def test_scopes_and_copies_in_many_chunks(corpus, vectors, scope):
     links = find_similar(corpus, None, scope=scope).links.select(*LINK, "score")
@@ -68,7 +113,7 @@ def test_scopes_and_copies_in_many_chunks(corpus, vectors, scope):
 
 @pytest.mark.parametrize(
     ("search", "recall"),
-    [(SampledTermSearch(tile_side=8), 0.9), (SignatureSearch(neighbours=5), 0.7)],
+    [(SampledTermSearch(recall=0.9, draws=8, tile_side=8), 0.9), (SignatureSearch(neighbours=5), 0.7)],
 )
 def test_approximate_searches_are_right_and_repeatable(corpus, entries, vectors, search, recall):
     truth, found = similar_pairs(vectors), rows_of(find_similar(corpus, None, search=search).pairs())
@@ -78,11 +123,16 @@ def test_approximate_searches_are_right_and_repeatable(corpus, entries, vectors,
     assert_same_rows(find_similar(laid_out_otherwise, None, search=search).pairs(), found)
 
 
+def test_spare_bands_find_all_pairs_of_a_small_collection(corpus, vectors):
+    matches = find_similar(corpus, None, search=SampledTermSearch(tile_side=8))
+    assert_same_rows(matches.pairs(), as_rows(similar_pairs(vectors)))
+
+
 def test_bands_follow_effort_threshold_size_and_seed():
     usual = SampledTermSearch().bands(0.75, 10**6)
     assert len(SampledTermSearch(recall=0.99).bands(0.75, 10**6)) > len(usual)
     assert len(SampledTermSearch().bands(0.5, 10**6)) > len(usual)
-    assert [len(SampledTermSearch().bands(0.75, 10**e)[0]) for e in (0, 4, 6, 12)] == [2, 2, 3, 6]
+    assert [len(SampledTermSearch().bands(0.75, 10**e)[0]) for e in (0, 6, 7, 10)] == [2, 2, 3, 5]
     assert SampledTermSearch(seed=1).bands(0.75, 10**6) != usual
 
 
@@ -99,10 +149,12 @@ def test_impossible_settings_are_refused(corpus):
 def test_tiles_cover_a_crowded_bucket(spark, monkeypatch, max_broadcast):
     monkeypatch.setattr(buckets, "_MAX_BROADCAST_BUCKETS", max_broadcast)
     placed = spark.range(40).selectExpr("id AS vector_id", "array(greatest(id div 2, 14)) AS buckets")
-    postings = buckets.to_postings(placed)
+    everyone = buckets.Buckets.of(buckets.to_postings(placed), tile_side=4)
+    few = buckets.Buckets.of(everyone.postings.where("vector_id < 2"), tile_side=4)
     met = [(a, b) for a in range(40) for b in range(40) if max(a // 2, 14) == max(b // 2, 14)]
-    assert_same_rows(buckets.pairs_within(postings, F.lit(True), 4), [p for p in met if p[0] < p[1]])
-    assert_same_rows(buckets.pairs_between(postings, postings, F.lit(True), 4), met)
+    assert_same_rows(everyone.pairs(F.lit(True)), [(a, b) for a, b in met if a < b])
+    assert_same_rows(everyone.pairs_with(everyone, F.lit(True)), met)
+    assert_same_rows(few.pairs_with(everyone, F.lit(True)), [(a, b) for a, b in met if a < 2])
 
 
 def test_the_audit_counts_what_the_search_really_finds(spark, odd):
