@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
@@ -55,12 +55,13 @@ class AuthorModel:
         terms = F.explode(F.array_distinct(self.text.terms("text"))).alias("term")
         hinted = lookup(posts.select("post_id", terms), self.hints, "term")
         scores = (
-            hinted.select("post_id", F.inline("hints"))
+            hinted.repartition("post_id")
+            .select("post_id", F.inline("hints"))
             .groupBy("post_id", "handle", "n_posts")
             .agg(F.sum("evidence").alias("evidence"))
         )
 
-        def best(evidence):
+        def best(evidence: Column | int) -> Column:
             cost = -comparable(F.log("n_posts") + evidence)
             return F.min(F.struct(cost.alias("cost"), "handle"))
 

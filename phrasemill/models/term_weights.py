@@ -2,59 +2,120 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+import math
+from collections import deque
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import TextPreparation
-from phrasemill.functions.vectors import sparse_vector
 from phrasemill.operators.joins import lookup
 from phrasemill.operators.matrix import MAX_FREQUENT_TERMS, FrequentTermMatrix
 from phrasemill.workspace import materialize
 
+# No word is empty, so the empty term, added to every review, can stand for the intercept.
+_INTERCEPT = ""
+
 
 def term_weights(
     labelled: DataFrame,
     text: TextPreparation,
     min_reviews: int = 5,
     penalty: float = 0.005,
+    tolerance: float = 5e-4,
     max_joint_terms: int = MAX_FREQUENT_TERMS,
 ) -> DataFrame:
-    """Logistic regression on the presence of unhashed words: ``term, n_reviews, weight, intercept``.
+    """Logistic regression on the presence of words: ``term, n_reviews, weight, intercept``.
 
-    The fit minimises the mean log loss plus ``penalty`` times the sum of squared weights. With
-    only one label there is no minimum, and the result is empty.
+    The fit minimises the mean log loss plus ``penalty`` times the sum of squared weights, to
+    within the relative ``tolerance``. With only one label there is no minimum, and no result.
 
-    Spark ML holds all weights in one vector, so it fits the ``max_joint_terms`` most frequent
-    words. Any further word is in so few reviews that the penalty keeps its weight tiny and all
-    but independent of the others, and a single Newton step, done as a join, finds it.
+    The ``max_joint_terms`` most frequent words are fitted together. Any further word is in so few
+    reviews that the penalty keeps its weight tiny and all but independent of the others, and a
+    single Newton step, done as a join, finds it.
     """
-    words = F.array_distinct(text.words("review")).alias("words")
+    terms = F.array_append(F.array_distinct(text.words("review")), _INTERCEPT).alias("terms")
     label = F.col("is_positive").cast("double").alias("label")
-    reviews = materialize(labelled.select("review_id", label, words))
-    held = reviews.select("review_id", "label", F.explode_outer("words").alias("term"))
-    frequencies = held.groupBy("term").agg(F.count("term").alias("frequency"))
-    listed = frequencies.where(F.col("frequency") >= max(min_reviews, 1))
-    entries = held.withColumn("weight", F.lit(1.0))
-    matrix = FrequentTermMatrix.build(entries, ["review_id", "label"], listed, max_joint_terms)
-    terms = matrix.vocabulary.select("term", F.col("frequency").alias("n_reviews"))
-
-    n_reviews, n_labels = reviews.agg(F.count("*"), F.count_distinct("label")).first()
-    if n_labels < 2 or matrix.n_terms == 0:
-        return terms.limit(0).withColumns({"weight": F.lit(0.0), "intercept": F.lit(0.0)})
-
-    features = sparse_vector(matrix.width, F.col("columns"), F.col("weights")).alias("features")
-    rows = materialize(matrix.rows.select("review_id", "label", features))
-    model = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=500).fit(rows)
-    weights = matrix.by_term(model.coefficients.toArray()[:, None])
-    weights = weights.select("term", F.col("values")[0].alias("weight"))
+    reviews = materialize(labelled.select("review_id", label, terms))
+    n_reviews, n_positive = reviews.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if n_positive in (0, n_reviews) or n_reviews < min_reviews:
+        schema = "term string, n_reviews long, weight double, intercept double"
+        return labelled.sparkSession.createDataFrame([], schema)
 
+    held = reviews.selectExpr("review_id", "label", "explode(terms) AS term", "1D AS weight")
+    frequencies = held.groupBy("term").agg(F.count("*").alias("frequency"))
+    listed = frequencies.where(F.col("frequency") >= min_reviews)
+    matrix = FrequentTermMatrix.build(held, ["review_id", "label"], listed, max_joint_terms)
+    fitted = _fit_jointly(matrix, n_reviews, n_positive, penalty, tolerance)
+    joint = matrix.by_term(fitted[:, None]).select("term", F.col("values")[0].alias("weight"))
+
+    weights = joint
     if matrix.n_terms > matrix.width:
-        chance = vector_to_array(F.col("probability"))[1].alias("p")
+        margins = held.drop("weight").join(joint, "term").groupBy("review_id")
+        chances = margins.agg(F.expr("1 / (1 + exp(-sum(weight))) AS p"))
         rare = matrix.vocabulary.where(F.col("column") >= matrix.width).select("term")
-        chances = model.transform(rows).select("review_id", chance)
         uses = lookup(lookup(held, rare, "term"), chances, "review_id")
         step = F.expr("sum(label - p)") / (F.expr("sum(p * (1 - p))") + 2 * penalty * n_reviews)
-        weights = weights.union(uses.groupBy("term").agg(step))
-    return terms.join(weights, "term").withColumn("intercept", F.lit(model.intercept))
+        weights = joint.union(uses.groupBy("term").agg(step))
+
+    words = matrix.vocabulary.where(F.col("term") != _INTERCEPT)
+    counted = words.select("term", F.col("frequency").alias("n_reviews"))
+    return counted.join(weights, "term").withColumn("intercept", F.lit(float(fitted[0])))
+
+
+def _fit_jointly(
+    matrix: FrequentTermMatrix, n_reviews: int, n_positive: int, penalty: float, tolerance: float
+) -> np.ndarray:
+    """The weights by column. Column 0 is the most frequent term, and so the intercept.
+
+    Spark ML's ``LogisticRegression`` scales every feature to unit variance internally. With rare
+    words and an unscaled penalty, its passes then multiply as the data grows, into the hundreds.
+    Unscaled, the penalty itself keeps the problem well conditioned, and about a dozen suffice.
+    """
+
+    def error(margins: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+        return (1 + np.tanh(margins / 2)) / 2 - rows["label"].to_numpy()
+
+    def gradient_at(weights: np.ndarray) -> np.ndarray:
+        gradient = matrix.sweep(weights[:, None], error)[:, 0] / n_reviews
+        gradient[1:] += 2 * penalty * weights[1:]
+        return gradient
+
+    def is_close(weights: np.ndarray, gradient: np.ndarray) -> bool:
+        """The penalty's curvature bounds what is left to gain, and its value bounds the minimum."""
+        left_to_gain = gradient @ gradient / (4 * penalty)
+        return left_to_gain <= max(tolerance * penalty * weights[1:] @ weights[1:], 1e-14)
+
+    start = np.zeros(matrix.width)
+    start[0] = math.log(n_positive / (n_reviews - n_positive))
+    return _minimise(gradient_at, is_close, start)
+
+
+def _minimise(
+    gradient_at: Callable[[np.ndarray], np.ndarray],
+    is_close: Callable[[np.ndarray, np.ndarray], bool],
+    point: np.ndarray,
+) -> np.ndarray:
+    """L-BFGS (Nocedal, 1980) for a convex function, shortening any step that clearly overshoots."""
+    gradient, history = gradient_at(point), deque(maxlen=20)
+    while not is_close(point, gradient):
+        direction, pulls = -gradient, []
+        for step, change in reversed(history):
+            pulls.append(step @ direction / (step @ change))
+            direction = direction - pulls[-1] * change
+        if history:
+            step, change = history[-1]
+            direction = direction * (step @ change) / (change @ change)
+        for step, change in history:
+            direction = direction + (pulls.pop() - change @ direction / (step @ change)) * step
+
+        descent = -gradient @ direction
+        while (ascent := (arrived := gradient_at(point + direction)) @ direction) > descent / 2:
+            direction = direction * descent / (descent + ascent)
+            descent = -gradient @ direction
+        history.append((direction, arrived - gradient))
+        point, gradient = point + direction, arrived
+    return point

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +77,13 @@ def _first_assignment(space: TermSpace, n_themes: int, sweeps: int, seed: int) -
     if matrix.width < n_themes:
         matrix = space.frequent_terms(_SWEEP_MAX_TERMS)
     centres = np.random.default_rng(seed).standard_normal((matrix.width, n_themes))
+
+    def membership(products: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+        is_closest = np.arange(n_themes)[:, None] == products.argmax(axis=0)
+        return (is_closest & (products > 0)) * rows["copies"].to_numpy()
+
     for _ in range(sweeps):
-        sums = matrix.sweep(centres, winner_takes_all=True)
+        sums = matrix.sweep(centres, membership)
         centres = sums / np.maximum(np.linalg.norm(sums, axis=0), np.finfo(float).tiny)
     products = space.times(matrix.by_term(centres), n_themes)
     return products.select("vector_id", _closest().alias("theme"))

@@ -9,7 +9,7 @@ from phrasemill.operators.ranking import number_within_groups
 from phrasemill.operators.relational import tagged, union_all
 from phrasemill.reports import engagement, post_phrases
 from phrasemill.sources.schemas import POST_COLUMNS
-from phrasemill.sources.tables import DataFolder, run_sql
+from phrasemill.sources.tables import DataFolder, keep_cached, run_sql
 
 AUTHOR_POSTS_QUERY = """
     SELECT post_id, handle, text AS post, time AS posted,
@@ -22,8 +22,11 @@ AUTHOR_POSTS_QUERY = """
 def author_posts_by_sql(
     spark: SparkSession, folder: str, author: str | None = None, query: str = AUTHOR_POSTS_QUERY
 ) -> DataFrame:
-    """One author's posts, the busiest by default, by SQL over the named table ``post_archive``."""
-    posts = DataFolder(spark, folder).table("posts")
+    """One author's posts, the busiest by default, by SQL over a named table.
+
+    The table, ``post_archive``, stays cached for the analyst's further queries.
+    """
+    posts = keep_cached(DataFolder(spark, folder).table("posts").select(*POST_COLUMNS))
     if author is None:
         author = engagement.busiest_author(posts)
     return run_sql(spark, query, {"post_archive": posts}, {"author": author})

@@ -13,6 +13,7 @@ from phrasemill.operators.summaries import describe_numeric, value_counts
 from phrasemill.operators.tfidf import HASH_BUCKETS, IdfModel, hashing_tf, matrix_entries, to_bags
 from phrasemill.reports import engagement, similar_texts
 from phrasemill.reports.post_phrases import authored
+from phrasemill.reports.review_phrases import labelled_texts
 from phrasemill.similarity import Corpus, Scope, SignatureSearch, find_similar
 from phrasemill.sources.files import list_files
 from phrasemill.sources.tables import DataFolder, keep_cached, named, run_sql
@@ -39,10 +40,10 @@ def repost_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The share of reposts among each author's posts, by SQL over a named table."""
     query = """
         SELECT handle, count(*) AS n_posts, count_if(is_retweet = :flag) / count(*) AS repost_share
-        FROM post_archive
+        FROM stored_posts
         GROUP BY handle
     """
-    tables = {"post_archive": DataFolder(spark, folder).table("posts")}
+    tables = {"stored_posts": DataFolder(spark, folder).table("posts")}
     return run_sql(spark, query, tables, {"flag": "True"})
 
 
@@ -165,6 +166,13 @@ def post_phrase_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     return occurrences(data.posts, data.post_text.terms("text"), ["post_id"])
 
 
+def labelled_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each three-word phrase occurrence in the rated reviews, with nothing but its label."""
+    data = DataFolder(spark, folder)
+    labelled = labelled_texts(data.reviews)
+    return occurrences(labelled, data.review_text.terms("review"), ["is_positive"]).drop("pos")
+
+
 def hashed_post_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's term counts by hash bucket."""
     data = DataFolder(spark, folder)

@@ -69,6 +69,8 @@ POST_PHRASE_OCCURRENCES = f"""
     FROM ({prepared_posts(POSTS_WITH_TEXT)})
 """
 
+LABELLED_PHRASES = f"SELECT is_positive, unnest(phrases) AS phrase FROM ({prepared_reviews()})"
+
 _PHRASE_COUNTS = f"SELECT phrase, count(*) AS n FROM ({POST_PHRASE_OCCURRENCES}) GROUP BY phrase"
 
 OVERALL_TOP_PHRASES = ranked(_PHRASE_COUNTS, "true", "n DESC, phrase", 10)

@@ -17,8 +17,15 @@ from phrasemill.sources.files import unpack_files
 from phrasemill.sources.schemas import POST_COLUMNS, POST_TYPES
 from phrasemill.sources.tables import FILES_NEVER_EXPIRE
 
-# ``enforceSchema`` off makes Spark compare each file's header with the expected columns.
-CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+CSV_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted texts.
+    "charToEscapeQuoteEscaping": '"',
+    # Compare each file's header with the expected columns.
+    "enforceSchema": False,
+}
 
 # The kinds of value, from the narrowest to the widest.
 VALUE_KINDS = ("int", "bigint", "double", "string")

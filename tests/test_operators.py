@@ -139,9 +139,8 @@ def test_a_sweep_equals_the_dense_product(spark):
     assert (matrix.width, matrix.n_terms) == (6, 9)
 
     kept, factor = dense[:, :6], chance.random((6, 3))
-    assert matrix.sweep(factor) == pytest.approx(kept.T * copies @ kept @ factor)
-    winners = np.eye(3)[(kept @ factor).argmax(axis=1)]
-    assert matrix.sweep(factor, winner_takes_all=True) == pytest.approx(kept.T * copies @ winners)
+    swept = matrix.sweep(factor, lambda products, rows: np.tanh(products) * rows["copies"].to_numpy())
+    assert swept == pytest.approx(kept.T * copies @ np.tanh(kept @ factor))
 
 
 class TestGraphs:

@@ -27,7 +27,11 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "struct<handle:string,is_retweet:string,retweet_count:int,favorite_count:int>" in plan
     assert "struct<rating:double>" in plan_of("rating_histogram")
     assert "GreaterThanOrEqual(rating,4.0)" in plan_of("positive_phrases")
-    assert "EqualTo(handle,big)" in plan_of("author_posts_by_sql")
+    assert "EqualTo(handle,big)" in plan_of("posts_of_busiest_author")
+
+
+def test_the_named_table_is_kept_in_memory(plan_of):
+    assert "InMemoryRelation" in plan_of("author_posts_by_sql")
 
 
 @pytest.mark.parametrize("name", ["author_top_posts", "author_top_phrases", "product_top_phrases"])

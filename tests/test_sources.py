@@ -1,5 +1,7 @@
 """Reading and writing: files, CSV exports, named tables, stores and the shared folder."""
 
+import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -60,6 +62,22 @@ class TestExports:
         assert dict(rows_of(records.select("raw_text", "problem"))) == bad
         assert records.where("is_valid").count() == 0
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    def test_any_text_survives_the_trip_through_a_file(self, spark, tmp_path, line_end, quoting):
+        chance = random.Random(0)
+        pieces = [*'""",,\\\n \t#\'a\0\x0bé👍', "null", "\\N"]
+
+        def value():
+            return "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 5, 700]))) or None
+
+        records = [(i, value(), value(), value(), value(), -i, None) for i in range(2000)]
+        with open(tmp_path / "1.csv", "w", newline="") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=quoting)
+            writer.writerows([HEADER.split(","), *records])
+        read = exports.read_post_records(spark, str(tmp_path))
+        assert_same_rows(read.select(HEADER.split(",")), records)
+
     def test_another_header_fails_the_read(self, spark, tmp_path):
         (tmp_path / "1.csv").write_text(HEADER.replace("handle,text", "text,handle") + "\n1,,,,,,\n")
         with pytest.raises(Exception, match="(?s)1.csv.*header"):
