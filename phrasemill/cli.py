@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--input", required=True, help="the folder to read")
         added.add_argument("--output", required=name != "query", help="the folder to write to")
         if uses_stop_words:
-            added.add_argument("--stop-words", help="a Parquet stop list instead of the English one")
+            added.add_argument("--stop-words", help="a Parquet stop list; English by default")
         return added
 
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")

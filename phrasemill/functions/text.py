@@ -65,7 +65,9 @@ def remove_stop_words(
     if not listed:
         return as_column(tokens)
     token = "token" if already_lower else "lower(token)"
-    return F.call_function("filter", as_column(tokens), F.expr(f"token -> {token} NOT IN ({listed})"))
+    # As SQL the list crosses to the JVM in one call, where ``isin`` would take several per word.
+    is_kept = F.expr(f"token -> {token} NOT IN ({listed})")
+    return F.call_function("filter", as_column(tokens), is_kept)
 
 
 def ngrams(terms: ColumnOrName, n_words: int = PHRASE_WORDS) -> Column:

@@ -72,3 +72,8 @@ def vector_parts(vector: ColumnOrName) -> tuple[Column, Column]:
     stored_form = F.unwrap_udt(vector)
     values = stored_form["values"]
     return F.coalesce(stored_form["indices"], F.transform(values, lambda _, at: at)), values
+
+
+def vector_as_bag(vector: ColumnOrName, count_type: str = "double") -> Column:
+    """A Spark ML vector as a bag, with its indices for terms and its values for counts."""
+    return F.arrays_zip(*vector_parts(vector)).cast(f"array<struct<term:int,count:{count_type}>>")

@@ -72,7 +72,7 @@ class PostTable(FeedTable):
     columns = POST_COLUMNS[1:]
 
     def posts(self) -> DataFrame:
-        """Each post's latest version, with whether the feed ``inserted``, ``updated`` or ``kept`` it."""
+        """Each post's latest version. Its ``outcome`` is inserted, updated or kept."""
         outcome = F.when(F.isnull("fetched_at"), "kept").when(F.col("is_archived"), "updated")
         outcome = outcome.otherwise("inserted").alias("outcome")
         return self.store.read("posts").select(*POST_COLUMNS, "fetched_at", outcome)
@@ -99,12 +99,14 @@ class PhraseCountTable(FeedTable):
         changes = self.store.last_changes("counts").withColumnRenamed("n", "change")
         changed = changes.join(self.store.read_for("counts", changes, keys), keys, "left")
         n_after = F.zeroifnull("n")
-        return changed.select(*keys, (n_after - F.col("change")).alias("n_before"), n_after.alias("n_after"))
+        n_before = n_after - F.col("change")
+        return changed.select(*keys, n_before.alias("n_before"), n_after.alias("n_after"))
 
     def _effects(self, revised: DataFrame) -> dict[str, DataFrame]:
         posts = where_present(signed(revised, self.columns), "handle")
         found = occurrences(posts, self._text.terms("text"), ["handle", "sign"])
-        return {"counts": self.derived["counts"].add_up(found.selectExpr("handle", "phrase", "sign AS n"))}
+        amounts = found.selectExpr("handle", "phrase", "sign AS n")
+        return {"counts": self.derived["counts"].add_up(amounts)}
 
 
 class IdfTable(FeedTable):
@@ -183,7 +185,8 @@ class TopPostTable(FeedTable):
     columns = ("handle", "text", "retweet_count", "favorite_count")
     derived = {
         "lists": Replaced(
-            "handle string, posts array<struct<rank:int,post_id:bigint,text:string,popularity:bigint>>",
+            "handle string,"
+            " posts array<struct<rank:int, post_id:bigint, text:string, popularity:bigint>>",
             ["handle"],
         )
     }
@@ -207,7 +210,8 @@ class TopPostTable(FeedTable):
         listed = lists.select("handle", F.inline("posts")).drop("rank")
 
         now = new.select("post_id", F.struct("handle", "popularity").alias("now"))
-        holds_place = F.expr("now.handle = handle AND (popularity IS NULL OR now.popularity >= popularity)")
+        has_not_fallen = F.expr("popularity IS NULL OR now.popularity >= popularity")
+        holds_place = (F.col("now.handle") == F.col("handle")) & has_not_fallen
         weakened = listed.join(now, "post_id").where(~holds_place.eqNullSafe(True))
         weakened = materialize(weakened.select("handle").distinct())
         earlier = listed

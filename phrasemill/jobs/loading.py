@@ -25,10 +25,12 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return reviews
 
 
-def load_reviews(spark: SparkSession, source: str, output: str, name: str = "loaded_reviews") -> Store:
-    """Publish usable reviews as ``accepted`` and the rest as ``quarantine``, each with a ``status``.
+def load_reviews(
+    spark: SparkSession, source: str, output: str, name: str = "loaded_reviews"
+) -> Store:
+    """Publish usable reviews as ``accepted`` and the rest as ``quarantine``.
 
-    The accepted reviews also become the session's table ``name``.
+    Both have a ``status``. The accepted reviews also become the session's table ``name``.
     """
     status = (
         F.when(F.isnull("rating"), "no_rating")

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import is_original, popularity
 from phrasemill.functions.text import TextPreparation
-from phrasemill.operators.joins import cross_group_pairs, enrich_pairs
-from phrasemill.operators.ranking import number_rows, sort_descending
+from phrasemill.operators.joins import enrich_pairs
+from phrasemill.operators.ranking import sort_descending
 from phrasemill.operators.relational import where_present
-from phrasemill.operators.tfidf import HASH_BUCKETS
-from phrasemill.reports import engagement, features, post_phrases, similar_texts
-from phrasemill.similarity import MIN_COSINE, SampledTermSearch, Search
+from phrasemill.reports import engagement, post_phrases
+from phrasemill.reports.features import feature_vectors
+from phrasemill.similarity import MIN_COSINE, Corpus, SampledTermSearch, Search, find_similar
 from phrasemill.sources.exports import read_post_records
 from phrasemill.sources.schemas import POST_COLUMNS
 from phrasemill.sources.store import Store
@@ -35,32 +35,35 @@ def analyse_posts(
 
     * ``engagement``, ``top_posts`` and ``top_phrases`` of each author;
     * ``features``, numbered TF-IDF vectors fitted per author;
-    * ``similar_within_author`` and ``similar_across_authors``, from one similarity join;
+    * ``similar_within_author`` and ``similar_across_authors``, from one join of those vectors;
     * ``authors``, one row that sums up each author.
 
     The valid records become the session's table ``name``. A record that was exported twice counts
-    twice, so each gets a ``record`` number, which the similarity reports use as its id.
+    twice, so the similarity reports identify a post by its ``overall_row`` in ``features``.
     """
     text = TextPreparation.for_posts(stop_words)
-    valid = materialize(read_post_records(spark, source).where("is_valid").select(*POST_COLUMNS))
-    posts = named(number_rows(valid, POST_COLUMNS, "record"), name)
+    valid = read_post_records(spark, source).where("is_valid").select(*POST_COLUMNS)
+    posts = named(materialize(valid), name)
+    top_phrases = materialize(post_phrases.top_by_author(posts, text))
+    features = materialize(feature_vectors(posts, text))
 
-    by_record = posts.withColumn("post_id", F.col("record"))
-    matches = similar_texts.match_posts(by_record, text, min_cosine, search=search, n_buckets=HASH_BUCKETS)
-    pairs = materialize(matches.pairs(F.expr("if(group_a = group_b, group_a, NULL) AS handle")))
-    within = enrich_pairs(where_present(pairs, "handle"), posts, "record", ["post_id", "time", "text"])
-    across = cross_group_pairs(pairs.drop("handle"), posts, "record", "handle", ["post_id", "text"])
+    corpus = Corpus.from_vectors(features, "overall_row", "features")
+    pairs = find_similar(corpus, None, min_cosine, search=search).pairs()
+    shown = ["handle", "post_id", "time", "text"]
+    pairs = materialize(enrich_pairs(pairs, features, "overall_row", shown))
+
+    def closest_first(condition: str) -> DataFrame:
+        return sort_descending(pairs.where(condition), "score", "id_a", "id_b")
 
-    top_phrases = materialize(post_phrases.top_by_author(posts, text))
     store = Store(spark, output)
     store.replace(
         {
             "engagement": engagement.summary(posts),
             "top_posts": engagement.top_posts(posts),
             "top_phrases": top_phrases,
-            "features": features.feature_vectors(posts, text),
-            "similar_within_author": sort_descending(within, "score", "id_a", "id_b"),
-            "similar_across_authors": sort_descending(across, "score", "id_a", "id_b"),
+            "features": features,
+            "similar_within_author": closest_first("handle_a = handle_b"),
+            "similar_across_authors": closest_first("handle_a <> handle_b"),
             "authors": _author_overview(posts, top_phrases),
         }
     )
@@ -68,15 +71,16 @@ def analyse_posts(
 
 
 def _author_overview(posts: DataFrame, top_phrases: DataFrame) -> DataFrame:
-    def among_originals(count: str):
+    def among_originals(count: str) -> Column:
         return F.avg(F.when(is_original(), F.col(count)))
 
-    figures = where_present(posts, "handle").groupBy("handle").agg(
+    by_author = where_present(posts, "handle").groupBy("handle")
+    figures = by_author.agg(
         F.count("*").alias("n_posts"),
         F.count_if(is_original()).alias("n_originals"),
         among_originals("retweet_count").alias("avg_retweets"),
         among_originals("favorite_count").alias("avg_favorites"),
         F.max(popularity()).alias("top_popularity"),
     )
-    first_phrases = top_phrases.where("rank = 1").select("handle", F.col("phrase").alias("top_phrase"))
+    first_phrases = top_phrases.where("rank = 1").selectExpr("handle", "phrase AS top_phrase")
     return figures.join(first_phrases, "handle", "left")

@@ -32,7 +32,8 @@ def train_sentiment(reviews: DataFrame, text: TextPreparation, output: str, seed
     split = _split_reviews(labelled_texts(reviews).distinct(), seed)
     model_path = f"{output.rstrip('/')}/model-{uuid.uuid4().hex[:12]}"
     linear.fit_sentiment(split.where("NOT is_test"), text).save(model_path)
-    predictions = materialize(linear.with_sentiment(split, PipelineModel.load(model_path)).drop("review"))
+    model = PipelineModel.load(model_path)
+    predictions = materialize(linear.with_sentiment(split, model).drop("review"))
     metrics = binary_metrics(predictions, ["is_test"]).withColumn("model_path", F.lit(model_path))
     return _publish(predictions.drop("log_odds"), metrics, output)
 
@@ -62,7 +63,8 @@ def train_rating(reviews: DataFrame, text: TextPreparation, output: str, seed: i
 
 def train_attribution(posts: DataFrame, text: TextPreparation, output: str, seed: int = 0) -> Store:
     """Name each post's author from its text. The metrics hold the held-out accuracy."""
-    split = hold_out(materialize(authored(posts).select("post_id", "handle", "text")), "post_id", seed)
+    usable = materialize(authored(posts).select("post_id", "handle", "text"))
+    split = hold_out(usable, "post_id", seed)
     model = AuthorModel.fit(split.where("NOT is_test"), text)
     predictions = materialize(model.predict(split).drop("text"))
     return _publish(predictions, accuracy_by_author(predictions.where("is_test")), output)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
-from phrasemill.operators.joins import lookup, overall
+from phrasemill.operators.joins import broadcast_if_few, lookup, overall
 from phrasemill.operators.ranking import top_k
 from phrasemill.workspace import materialize
 
@@ -35,9 +35,9 @@ class AuthorModel:
         hints_per_term: int = 4,
         smoothing: float = 30.0,
     ) -> AuthorModel:
-        """Learn from ``handle`` and ``text``. Each term gets ``smoothing`` made-up, average uses."""
-        authors = materialize(training.groupBy("handle").agg(F.count("*").alias("n_posts")))
-        held = training.select("handle", F.explode(F.array_distinct(text.terms("text"))).alias("term"))
+        """Learn from ``handle`` and ``text``. ``smoothing`` adds average uses to every term."""
+        authors = broadcast_if_few(training.groupBy("handle").agg(F.count("*").alias("n_posts")))
+        held = training.select("handle", _each_term(text))
         uses = materialize(held.groupBy("term", "handle").agg(F.count("*").alias("n")))
         totals = uses.groupBy("term").agg(F.sum("n").alias("n_all"))
 
@@ -52,8 +52,7 @@ class AuthorModel:
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_handle`` to posts. Without better evidence it is the busiest author."""
-        terms = F.explode(F.array_distinct(self.text.terms("text"))).alias("term")
-        hinted = lookup(posts.select("post_id", terms), self.hints, "term")
+        hinted = lookup(posts.select("post_id", _each_term(self.text)), self.hints, "term")
         scores = (
             hinted.repartition("post_id")
             .select("post_id", F.inline("hints"))
@@ -79,3 +78,7 @@ def accuracy_by_author(predictions: DataFrame) -> DataFrame:
         .rollup("handle")
         .agg(F.count("*").alias("n_posts"), F.avg("is_right").alias("accuracy"))
     )
+
+
+def _each_term(text: TextPreparation) -> Column:
+    return F.explode(F.array_distinct(text.terms("text"))).alias("term")

@@ -20,7 +20,7 @@ def fold(id_column: str, seed: int = 0, n_folds: int = N_FOLDS) -> Column:
 
 
 def hold_out(rows: DataFrame, id_column: str, seed: int = 0) -> DataFrame:
-    """Add ``is_test``, true for a random fifth of the rows unless that leaves none to learn from."""
+    """Add ``is_test``, true for a random fifth of the rows, unless that would be all of them."""
     split = rows.withColumn("is_test", fold(id_column, seed) == 0)
     if split.where("NOT is_test").isEmpty():
         return rows.withColumn("is_test", F.lit(False))

@@ -81,7 +81,9 @@ def fit_rating(
     return text_pipeline(text, learner, n_buckets).fit(training)
 
 
-def with_predicted_rating(reviews: DataFrame, model: PipelineModel, max_gap: float = 2.0) -> DataFrame:
+def with_predicted_rating(
+    reviews: DataFrame, model: PipelineModel, max_gap: float = 2.0
+) -> DataFrame:
     """Add ``predicted_rating``, on the scale, and whether the given one is over ``max_gap`` off."""
     clipped = F.greatest(F.least("prediction", F.lit(HIGHEST_RATING)), F.lit(LOWEST_RATING))
     predicted = F.round(clipped, _PREDICTION_DECIMALS)

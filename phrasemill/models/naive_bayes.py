@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import array_literal
@@ -90,7 +90,7 @@ def choose_phrase_length(
     min_reviews: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """Cross-validate one model per phrase length: ``n_words, n_reviews, accuracy, auc, is_best``."""
+    """Cross-validate each phrase length: ``n_words, n_reviews, accuracy, auc, is_best``."""
     scores = out_of_fold_scores(labelled, text, lengths, n_folds, min_reviews, seed)
     every_length = F.explode(array_literal(lengths, "int")).alias("n_words")
     per_fold = union_all(
@@ -120,14 +120,6 @@ def out_of_fold_scores(
     ``min_reviews`` of them. Counts add up, so the phrases are counted once, per fold, and each
     fold's model is the total less that fold.
     """
-    folds = range(n_folds)
-
-    def per_fold(template: str) -> str:
-        return f"array({', '.join(template.format(f=f) for f in folds)})"
-
-    def in_other_folds(label: str) -> str:
-        return per_fold(f"count_if({label} AND fold <> {{f}})")
-
     keys = ["review_id", "is_positive", "fold"]
     reviews = labelled.withColumn("fold", fold("review_id", seed, n_folds))
     reviews = materialize(reviews.select(*keys, text.terms("review").alias("terms")))
@@ -137,24 +129,40 @@ def out_of_fold_scores(
     texts = materialize(reviews.select(*keys, F.explode(by_length).alias("n_words", "phrases")))
     held = texts.select(*keys, "n_words", F.explode("phrases").alias("phrase"))
 
-    label_counts = [
-        F.expr(f"{in_other_folds('is_positive')} AS positive"),
-        F.expr(f"{in_other_folds('NOT is_positive')} AS negative"),
-    ]
-    is_used = f"positive[{{f}}] + negative[{{f}}] >= {min_reviews}"
-    counts = held.groupBy("n_words", "phrase").agg(*label_counts)
-    counts = materialize(counts.where(f"array_max({per_fold(is_used)})"))
-    balance = (
-        f"sum(negative[{{f}}] + 1) FILTER (WHERE {is_used})"
-        f" / sum(positive[{{f}}] + 1) FILTER (WHERE {is_used})"
-    )
-    balances = counts.groupBy("n_words").agg(F.expr(f"{per_fold(balance)} AS balance"))
-    evidence = f"if({is_used}, ln((positive[{{f}}] + 1) / (negative[{{f}}] + 1) * balance[{{f}}]), 0)"
-    models = lookup(counts, F.broadcast(balances), "n_words").selectExpr(
-        "n_words", "phrase", f"{per_fold(evidence)} AS evidence"
+    prior = F.transform("counts", lambda n: F.log((n.positive + 1) / (n.negative + 1)))
+    priors = reviews.agg(_counts_in_other_folds(n_folds)).select(prior).scalar()
+    parts = union_all(
+        lookup(held, _fold_models(held, n_folds, min_reviews), ["n_words", "phrase"]),
+        texts.withColumn("evidence", priors),
     )
-
-    prior = per_fold("ln((positive[{f}] + 1) / (negative[{f}] + 1))")
-    priors = texts.withColumn("evidence", reviews.agg(*label_counts).selectExpr(prior).scalar())
-    parts = union_all(lookup(held, models, ["n_words", "phrase"]), priors)
     return parts.groupBy(*keys, "n_words").agg(F.expr("sum(evidence[fold]) AS log_odds"))
+
+
+def _counts_in_other_folds(n_folds: int) -> Column:
+    """Aggregate to ``counts``: for each fold, the rows under each label outside that fold."""
+
+    def outside(held_out: int) -> Column:
+        return F.struct(
+            F.expr(f"count_if(fold <> {held_out} AND is_positive) AS positive"),
+            F.expr(f"count_if(fold <> {held_out} AND NOT is_positive) AS negative"),
+        )
+
+    return F.array(*map(outside, range(n_folds))).alias("counts")
+
+
+def _fold_models(held: DataFrame, n_folds: int, min_reviews: int) -> DataFrame:
+    """Per ``n_words`` and ``phrase``, its ``evidence`` in each fold's model; null where unused."""
+
+    def smoothed(n: Column) -> Column:
+        both = F.struct((n.positive + 1).alias("positive"), (n.negative + 1).alias("negative"))
+        return F.when(n.positive + n.negative >= min_reviews, both)
+
+    counts = held.groupBy("n_words", "phrase").agg(_counts_in_other_folds(n_folds), F.count("*"))
+    counts = counts.toDF("n_words", "phrase", "counts", "n").where(F.col("n") >= min_reviews)
+    counts = materialize(counts.withColumn("counts", F.transform("counts", smoothed)))
+
+    per_fold = (f"sum(counts[{at}].negative) / sum(counts[{at}].positive)" for at in range(n_folds))
+    balances = counts.groupBy("n_words").agg(F.array(*map(F.expr, per_fold)).alias("balances"))
+    evidence = F.zip_with("counts", "balances", lambda n, by: F.log(n.positive / n.negative * by))
+    balanced = counts.join(F.broadcast(balances), "n_words")
+    return balanced.select("n_words", "phrase", evidence.alias("evidence"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.functions.vectors import sparse_vector
-from phrasemill.operators.joins import lookup
 from phrasemill.operators.matrix import FrequentTermMatrix
 from phrasemill.operators.ranking import top_k
 from phrasemill.operators.relational import where_present
@@ -48,7 +47,9 @@ class Topics:
         """
         authored = where_present(self.mixes, "handle")
         mean_mix = F.array(*(F.avg(F.col("shares")[topic]) for topic in range(self.n_topics)))
-        authors = authored.groupBy("handle").agg(F.count("*").alias("n_posts"), mean_mix.alias("mix"))
+        authors = authored.groupBy("handle").agg(
+            F.count("*").alias("n_posts"), mean_mix.alias("mix")
+        )
         shares = authors.select("*", F.posexplode("mix").alias("topic", "share"))
         lift = F.col("share") / authored.agg(mean_mix).scalar()[F.col("topic")]
         stressed = materialize(shares.withColumn("lift", lift).where(F.col("lift") >= min_lift))
@@ -102,7 +103,8 @@ def learn_topics(
     matrix = FrequentTermMatrix.build(counts, keys, telling, vocabulary_size)
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if matrix.width == 0:
-        no_words = posts.sparkSession.range(n_topics).selectExpr("int(id) topic", "'' leading_words")
+        topics = posts.sparkSession.range(n_topics)
+        no_words = topics.selectExpr("int(id) AS topic", "'' AS leading_words")
         return Topics(bags.select(*keys, even_mix.alias("shares")), no_words, n_topics)
 
     # Steps sample rows by position, so a fixed layout makes the result repeat for a seed.

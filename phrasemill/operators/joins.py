@@ -12,6 +12,9 @@ from phrasemill.workspace import materialize
 # Keys travel as 8-byte hashes, so this many make a broadcast of well under 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The same for rows that hold a name and a number or two.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -29,6 +32,23 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def collected_if_few(dimension: DataFrame) -> DataFrame | None:
+    """A local copy of a table of narrow rows, or None if it has over ``MAX_BROADCAST_ROWS``."""
+    first_rows = dimension.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if first_rows.num_rows > MAX_BROADCAST_ROWS:
+        return None
+    return dimension.sparkSession.createDataFrame(first_rows, dimension.schema)
+
+
+def broadcast_if_few(dimension: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows now, and mark it for broadcast if there prove to be few.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    local = collected_if_few(dimension)
+    return materialize(dimension) if local is None else F.broadcast(local)
+
+
 def narrowing(
     wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
 ) -> Callable[[DataFrame], DataFrame]:

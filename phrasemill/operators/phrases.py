@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.functions.expressions import ColumnOrName
 from phrasemill.functions.text import (
     PHRASE_WORDS,
     TextPreparation,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import ColumnOrName, array_literal, as_column
-from phrasemill.operators.joins import lookup
+from phrasemill.operators.joins import broadcast_if_few, lookup
 from phrasemill.workspace import materialize
 
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -68,5 +68,5 @@ def number_within_groups(
     subtracting the overall number of its first row.
     """
     numbered = number_rows(rows, [F.asc_nulls_last(group), *order], overall)
-    starts = numbered.groupBy(group).agg(F.min(overall).alias(within))
+    starts = broadcast_if_few(numbered.groupBy(group).agg(F.min(overall).alias(within)))
     return lookup(numbered, starts, group).withColumn(within, F.col(overall) - F.col(within))

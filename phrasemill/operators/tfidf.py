@@ -10,8 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import ColumnOrName
-from phrasemill.functions.vectors import bag_of, inverse_document_frequency, vector_parts
-from phrasemill.operators.joins import lookup
+from phrasemill.functions.vectors import (
+    bag_of,
+    inverse_document_frequency,
+    vector_as_bag,
+    vector_parts,
+)
+from phrasemill.operators.joins import broadcast_if_few, lookup
 from phrasemill.sources.store import Store
 
 HASH_BUCKETS = 1 << 18
@@ -41,8 +46,8 @@ def to_bags(
     """The ``keep`` columns and a ``bag`` of term counts; of bucket counts given ``n_buckets``."""
     if n_buckets is None:
         return rows.select(*keep, bag_of(terms).alias("bag"))
-    bag = F.arrays_zip(*vector_parts("_counts")).cast("array<struct<term:int,count:int>>")
-    return hashing_tf(rows, terms, "_counts", n_buckets).select(*keep, bag.alias("bag"))
+    hashed = hashing_tf(rows, terms, "_counts", n_buckets)
+    return hashed.select(*keep, vector_as_bag("_counts", "int").alias("bag"))
 
 
 @dataclass(frozen=True)
@@ -97,5 +102,5 @@ class IdfModel:
 
     def _with_sizes(self, rows: DataFrame) -> DataFrame:
         if self.by:
-            return lookup(rows, self.sizes, self.by, "left")
+            return lookup(rows, broadcast_if_few(self.sizes), self.by, "left")
         return rows.withColumn("n_docs", self.sizes.scalar())

@@ -44,6 +44,6 @@ def signed(revised: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.when(F.isnotnull(side), picked)
 
     changed = revised.where(~values("old").eqNullSafe(values("new")))
-    sides = changed.select(F.posexplode(F.array(values("old"), values("new"))).alias("is_new", "row"))
-    sign = (2 * F.col("is_new") - 1).alias("sign")
-    return sides.where(F.isnotnull("row")).select("row.*", sign)
+    by_sign = F.create_map(F.lit(-1), values("old"), F.lit(1), values("new"))
+    sides = changed.select(F.explode(by_sign).alias("sign", "row"))
+    return sides.where(F.isnotnull("row")).select("row.*", "sign")

@@ -24,9 +24,10 @@ def author_posts_by_sql(
 ) -> DataFrame:
     """One author's posts, the busiest by default, by SQL over a named table.
 
-    The table, ``post_archive``, stays cached for the analyst's further queries.
+    The table, ``post_archive``, stays cached for the analyst's further queries. Its partitions are
+    sorted by handle, so that a query for one author skips most of the cached batches.
     """
-    posts = keep_cached(DataFolder(spark, folder).table("posts").select(*POST_COLUMNS))
+    posts = keep_cached(DataFolder(spark, folder).table("posts").sortWithinPartitions("handle"))
     if author is None:
         author = engagement.busiest_author(posts)
     return run_sql(spark, query, {"post_archive": posts}, {"author": author})

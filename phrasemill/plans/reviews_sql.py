@@ -1,6 +1,7 @@
 """What the queries in ``reviews`` return, as DuckDB SQL."""
 
 from phrasemill.plans.shared_sql import (
+    DISTINCT_REVIEWS,
     IS_POSITIVE,
     LABELLED_REVIEWS,
     SPACE,
@@ -44,12 +45,12 @@ RATING_STATISTICS = """
     FROM (SELECT rating, avg(rating) OVER () AS mean FROM reviews)
 """
 
-PRODUCT_RATING_SUMMARY = """
+PRODUCT_RATING_SUMMARY = f"""
     SELECT product_id, count(*) AS n_reviews, count(DISTINCT reviewer_id) AS n_reviewers,
            count(usable) AS n_rated, avg(usable) AS mean_rating,
            stddev_samp(usable) AS stddev_rating, min(usable) AS min_rating,
            max(usable) AS max_rating, avg((usable >= 4)::INT) AS positive_share
-    FROM (SELECT DISTINCT *, CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS usable FROM reviews)
+    FROM ({DISTINCT_REVIEWS})
     GROUP BY product_id
 """
 
@@ -57,14 +58,15 @@ REVIEWS_LABELLED = f"SELECT *, {IS_POSITIVE} AS is_positive FROM reviews"
 
 REVIEW_WHITESPACE_CLEANUP = f"""
     SELECT review_id,
-           trim(regexp_replace(regexp_replace(review, '[!,?.]', '', 'g'), '{SPACE}+', ' ', 'g'), ' ')
+           trim(regexp_replace(translate(review, '!,?.', ''), '{SPACE}+', ' ', 'g'), ' ')
                AS clean_review,
            (length(review) - length(clean_review))::INT AS n_removed
     FROM reviews
 """
 
 REVIEW_PHRASE_OCCURRENCES = f"""
-    SELECT review_id, is_positive, unnest(range(len(phrases)))::INT AS pos, unnest(phrases) AS phrase
+    SELECT review_id, is_positive, unnest(range(len(phrases)))::INT AS pos,
+           unnest(phrases) AS phrase
     FROM ({prepared_reviews(REVIEWS_LABELLED)})
 """
 
@@ -117,7 +119,9 @@ TERM_RATING_MEANS = f"""
     SELECT term, count(*) AS n_reviews, avg(rating) AS mean_rating,
            avg((rating >= 4)::INT) AS positive_share,
            avg(rating) / (SELECT avg(rating) FROM ({_RATED_ONCE})) AS relative_rating
-    FROM (SELECT rating, unnest(list_distinct(terms)) AS term FROM ({prepared_reviews(_RATED_ONCE)}))
+    FROM (
+        SELECT rating, unnest(list_distinct(terms)) AS term FROM ({prepared_reviews(_RATED_ONCE)})
+    )
     WHERE term <> ''
     GROUP BY term HAVING count(*) >= 5
 """

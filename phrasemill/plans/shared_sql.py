@@ -20,6 +20,9 @@ LABELLED_REVIEWS = f"""
     SELECT *, {IS_POSITIVE} AS is_positive
     FROM reviews WHERE rating IS NOT NULL AND review IS NOT NULL
 """
+DISTINCT_REVIEWS = """
+    SELECT DISTINCT *, CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS usable FROM reviews
+"""
 LATEST_FETCHES = """
     SELECT * FROM post_feed
     QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
@@ -30,7 +33,8 @@ def prepared(rows: str, text: str, punctuation: str) -> str:
     """``rows`` with ``clean_text``, ``tokens``, ``terms`` and three-word ``phrases``."""
     return f"""
         SELECT *, list_transform(
-            range(1, len(terms) - 1), lambda i: terms[i] || ' ' || terms[i + 1] || ' ' || terms[i + 2]
+            range(1, len(terms) - 1),
+            lambda i: terms[i] || ' ' || terms[i + 1] || ' ' || terms[i + 2]
         ) AS phrases
         FROM (
             SELECT * EXCLUDE (stop_list),
@@ -69,7 +73,7 @@ def ranked(rows: str, by: str, order: str, k: int) -> str:
 
 
 def term_weights(posts: str = AUTHORED_POSTS, scope: str = "handle", items: str = "terms") -> str:
-    """``post_id, handle, term, weight`` and the weight in the ``unit`` vector, with IDF per scope."""
+    """``post_id, handle, term, weight`` and the ``unit`` vector's weight, with IDF per scope."""
     return f"""
         SELECT *, weight / nullif(sqrt(sum(weight * weight) OVER (PARTITION BY post_id)), 0) AS unit
         FROM (

@@ -49,7 +49,7 @@ def repost_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def posts_with_headings(spark: SparkSession, folder: str) -> DataFrame:
     """The posts under headings fit for a printed report."""
-    headings = {"post_id": "id", "handle": "author", "text": "post", "retweet_count": "# of reposts"}
+    headings = {"post_id": "id", "handle": "author", "text": "post", "retweet_count": "# reposts"}
     return relational.project(DataFolder(spark, folder).table("posts"), headings)
 
 

@@ -24,7 +24,7 @@ REPOST_SHARES = """
 """
 
 POSTS_WITH_HEADINGS = """
-    SELECT post_id AS id, handle AS author, text AS post, retweet_count AS "# of reposts" FROM posts
+    SELECT post_id AS id, handle AS author, text AS post, retweet_count AS "# reposts" FROM posts
 """
 
 POSTS_OF_BUSIEST_AUTHOR = f"SELECT * FROM posts WHERE handle = ({BUSIEST_AUTHOR})"

@@ -1,6 +1,7 @@
 """What the queries in ``updates`` return, as DuckDB SQL that computes each state from scratch."""
 
 from phrasemill.plans.shared_sql import (
+    DISTINCT_REVIEWS,
     LABELLED_REVIEWS,
     LATEST_FETCHES,
     POST_FIELDS,
@@ -39,11 +40,11 @@ IDF_REFRESH = f"""
     LEFT JOIN ({document_frequencies(POSTS_WITH_TEXT)}) AS earlier USING (term)
 """
 
-STREAM_DAILY_RATINGS = """
+STREAM_DAILY_RATINGS = f"""
     SELECT make_timestamp(epoch_us(reviewed_at))::DATE AS review_date, count(*) AS n_reviews,
            count(usable) AS n_rated, count(*) FILTER (usable >= 4) AS n_positive,
            avg(usable) AS mean_rating
-    FROM (SELECT DISTINCT *, CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS usable FROM reviews)
+    FROM ({DISTINCT_REVIEWS})
     GROUP BY review_date
 """
 

@@ -87,16 +87,18 @@ def feature_vectors(
 ) -> DataFrame:
     """A hashed TF-IDF vector of ``features`` per post, fitted per author, ready for Spark ML.
 
-    ``row_id`` numbers an author's posts from 0 by ``post_id``, as the rows of a matrix.
+    ``row_id`` numbers an author's posts from 0 by ``post_id``, as the rows of that author's
+    matrix. ``overall_row`` numbers them in the matrix of all authors.
     """
     used = authored(posts).select("handle", "post_id", "text", "time")
-    rows = number_within_groups(used, "handle", ["post_id", "time", "text"], "row_id", "row")
-    bags = materialize(to_bags(rows, text.terms("text"), ["row", "handle"], n_buckets))
+    rows = number_within_groups(used, "handle", used.columns[1:], "row_id", "overall_row")
+    bags = materialize(to_bags(rows, text.terms("text"), ["overall_row", "handle"], n_buckets))
     cells = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("cells")
-    packed = IdfModel.fit(bags, ["handle"]).weigh(bags).groupBy("row").agg(cells)
+    packed = IdfModel.fit(bags, ["handle"]).weigh(bags).groupBy("overall_row").agg(cells)
     parts = (F.coalesce(name, F.array()) for name in ("cells.term", "cells.weight"))
     features = sparse_vector(n_buckets, *parts).alias("features")
-    return rows.join(packed, "row", "left").select("handle", "row_id", *used.columns[1:], features)
+    every_row = rows.join(packed, "overall_row", "left")
+    return every_row.select("overall_row", "row_id", *used.columns, features)
 
 
 def keywords(posts: DataFrame, text: TextPreparation, k: int = 3) -> DataFrame:

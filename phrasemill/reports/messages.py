@@ -20,14 +20,15 @@ from phrasemill.similarity.components import similar_components
 from phrasemill.workspace import materialize
 
 
-def repetition(posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE) -> DataFrame:
+def repetition(
+    posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE
+) -> DataFrame:
     """Per author, the similar pairs among their own posts and the share of posts in such a pair."""
     matches = match_posts(posts, text, min_cosine, Scope.WITHIN_GROUPS)
     per_vector = matches.neighbours().groupBy("group", "vector_id", "copies")
-    repeated = (
-        per_vector.agg(F.sum("n_others").alias("n_similar"))
-        .groupBy("group")
-        .agg(F.expr("sum(copies * n_similar) div 2 AS n_pairs"), F.sum("copies").alias("n_repeated"))
+    per_author = per_vector.agg(F.sum("n_others").alias("n_similar")).groupBy("group")
+    repeated = per_author.agg(
+        F.expr("sum(copies * n_similar) div 2 AS n_pairs"), F.sum("copies").alias("n_repeated")
     )
     sizes = matches.corpus.documents.groupBy("group").agg(F.count("*").alias("n_posts"))
     return (

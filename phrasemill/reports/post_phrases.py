@@ -115,7 +115,7 @@ def vocabulary_sizes(posts: DataFrame, text: TextPreparation) -> DataFrame:
 
 
 def _weighted_among(authors: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_authors`` and a TF-IDF ``weight`` in which each handle of ``authors`` is a document."""
+    """Add ``n_authors`` and a TF-IDF ``weight``, taking each handle of ``authors`` as a text."""
     users = counts.groupBy("phrase").agg(F.count("*").alias("n_authors"))
     idf = inverse_document_frequency(overall(authors, F.count_distinct("handle")), "n_authors")
     return lookup(counts, users, "phrase").withColumn("weight", F.col("n") * idf)

@@ -26,7 +26,7 @@ def recall_by_band(
     search: SignatureSearch = SignatureSearch(),
     bands: Sequence[int] = SCORE_BANDS,
 ) -> DataFrame:
-    """The recall of ``search`` per score band; a band is a lower bound on the cosine, in percent."""
+    """The recall of ``search`` per score band, which is named by its lowest cosine in percent."""
     truth = match_posts(posts, text, min(bands) / 100)
     links = search.distances(search.sign(truth.vectors), _true_links(truth))
     every_band = array_literal(bands, "int")
@@ -76,7 +76,8 @@ def settings_sweep(
 
 
 def _true_links(truth: Matches) -> DataFrame:
-    return truth.links.select(*PAIR, pair_count().alias("n_true"), comparable("score").alias("score"))
+    score = comparable("score").alias("score")
+    return truth.links.select(*PAIR, pair_count().alias("n_true"), score)
 
 
 def _with_recall(counted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -91,7 +91,9 @@ def all_pairs(posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_C
     return match_posts(posts, text, min_cosine).pairs(_same_author())
 
 
-def by_phrases(posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE) -> DataFrame:
+def by_phrases(
+    posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE
+) -> DataFrame:
     """Every pair of posts that is similar in its three-word phrases, and so in its wording."""
     n_shared = F.size(products("weights_a", "weights_b")).alias("n_shared")
     return match_posts(posts, text, min_cosine, n_words=3).pairs(_same_author(), n_shared)
@@ -113,7 +115,9 @@ def shared_terms(
     )
 
 
-def idf_scopes(posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE) -> DataFrame:
+def idf_scopes(
+    posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE
+) -> DataFrame:
     """The pairs that are similar under per-author IDF, overall IDF or both, with both scores."""
     by_author = match_posts(posts, text, min_cosine)
     corpus = by_author.corpus

@@ -63,7 +63,8 @@ def build_session(
     builder = SparkSession.builder.appName("phrasemill")
     if master is not None:
         builder = builder.master(master)
-    return apply_defaults(builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate())
+    builder = builder.config(map={**STARTUP_DEFAULTS, **(settings or {})})
+    return apply_defaults(builder.getOrCreate())
 
 
 def task_count(spark: SparkSession) -> int:

@@ -12,15 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.operators.joins import lookup, smaller_first, with_suffix
+from phrasemill.operators.joins import collected_if_few, lookup, smaller_first, with_suffix
 from phrasemill.session import task_count
 from phrasemill.workspace import materialize
 
 TILE_SIDE = 1024
 PAIR = ("vector_id_a", "vector_id_b")
 
-# Crowded buckets take 16 bytes each; up to this many are broadcast.
-_MAX_BROADCAST_BUCKETS = 100_000
 _TILE = ["bucket", "row", "column"]
 
 
@@ -46,12 +44,10 @@ class Buckets:
         """Count the postings to find the crowded buckets."""
         sizes = postings.groupBy("bucket").agg(F.count("*").alias("size"))
         crowded = sizes.where(F.col("size") > tile_side)
-        listed = crowded.limit(_MAX_BROADCAST_BUCKETS + 1).toArrow()
-        if listed.num_rows == 0:
-            return cls(postings, None, tile_side)
-        if listed.num_rows > _MAX_BROADCAST_BUCKETS:
+        local = collected_if_few(crowded)
+        if local is None:
             return cls(postings, materialize(crowded), tile_side)
-        return cls(postings, F.broadcast(postings.sparkSession.createDataFrame(listed)), tile_side)
+        return cls(postings, None if local.isEmpty() else F.broadcast(local), tile_side)
 
     def pairs(self, keep: Column) -> DataFrame:
         """Each pair of vectors that share a bucket and satisfy ``keep``, smaller id first."""
@@ -66,7 +62,7 @@ class Buckets:
         return _meet(left, right, _TILE, once & keep).select(*smaller_first(*PAIR)).distinct()
 
     def pairs_with(self, other: Buckets, keep: Column) -> DataFrame:
-        """Each pair of a vector here and one in ``other`` that share a bucket and satisfy ``keep``."""
+        """Like ``pairs``, for a vector from here (``_a``) and one from ``other`` (``_b``)."""
         if self.crowded is None and other.crowded is None:
             return _meet(self.postings, other.postings, ["bucket"], keep).distinct()
 
@@ -85,7 +81,8 @@ class Buckets:
         sized = lookup(self.postings, self.crowded, "bucket", "left")
         n_deals = F.when(F.isnull("size"), 1).otherwise(deals)
         dealt = sized.withColumn("deal", F.explode(F.sequence(F.lit(1), n_deals)))
-        group = F.pmod(F.xxhash64("bucket", "deal", "vector_id"), F.ceil(F.col("size") / group_size))
+        n_groups = F.ceil(F.col("size") / group_size)
+        group = F.pmod(F.xxhash64("bucket", "deal", "vector_id"), n_groups)
         regrouped = dealt.withColumn("bucket", F.xxhash64("bucket", "deal", group))
         return Buckets(regrouped.drop("size", "deal"), None, self.tile_side)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import ColumnOrName
+from phrasemill.functions.vectors import vector_as_bag
 from phrasemill.operators.joins import lookup
 from phrasemill.operators.tfidf import IdfModel, to_bags
 from phrasemill.similarity.unit_vectors import pack
@@ -42,6 +43,14 @@ class Corpus:
         bags = to_bags(rows, terms, [*_identity(id_column, group), *carry], n_buckets)
         return cls._from_bags(bags, group)
 
+    @classmethod
+    def from_vectors(
+        cls, rows: DataFrame, id_column: str, vector: str, group: str | None = None
+    ) -> Corpus:
+        """Ready-made vectors, given as a column of Spark ML vectors."""
+        bags = rows.select(*_identity(id_column, group), vector_as_bag(vector).alias("bag"))
+        return cls._from_bags(bags, group)
+
     @classmethod
     def from_entries(cls, entries: DataFrame, id_column: str, group: str | None = None) -> Corpus:
         """Ready-made vectors, given as one ``(term, weight)`` row per id and term."""
@@ -74,15 +83,18 @@ class Corpus:
         With ``rarest_first``, all vectors list their terms in one order, from rare to common.
         Otherwise only those that share an IDF are sure to.
         """
+        bags = self.distinct_bags()
         if idf is None:
-            entries = self.distinct_bags().select("*", F.inline("bag").alias("term", "weight"))
+            entries = bags.select(*VECTOR_KEYS, F.inline("bag").alias("term", "weight"))
+            if not rarest_first:
+                return pack(entries, VECTOR_KEYS, F.lit(0))
             frequencies = self.fit_idf(per_group=False).frequencies
-            return pack(lookup(entries.drop("bag"), frequencies, "term"), VECTOR_KEYS, "doc_freq")
+            return pack(lookup(entries, frequencies, "term"), VECTOR_KEYS, F.col("doc_freq"))
         if not (rarest_first and idf.by):
-            return pack(idf.weigh(self.distinct_bags()), VECTOR_KEYS, "doc_freq")
+            return pack(idf.weigh(bags), VECTOR_KEYS, F.col("doc_freq"))
         everywhere = idf.frequencies.groupBy("term").agg(F.sum("doc_freq").alias("total_freq"))
         idf = replace(idf, frequencies=lookup(idf.frequencies, everywhere, "term"))
-        return pack(idf.weigh(self.distinct_bags()), VECTOR_KEYS, "total_freq")
+        return pack(idf.weigh(bags), VECTOR_KEYS, F.col("total_freq"))
 
 
 def _identity(id_column: str, group: str | None) -> list[Column]:

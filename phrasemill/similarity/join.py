@@ -51,7 +51,7 @@ class Matches:
     links: DataFrame
 
     def pairs(self, *columns: ColumnOrName) -> DataFrame:
-        """Every pair of documents ``id_a < id_b``, with ``columns`` of its link and its ``score``."""
+        """Every pair of documents ``id_a < id_b``, with its link's ``columns`` and ``score``."""
         return expand(self.links.select(*LINK, *columns, "score"), self.corpus)
 
     def neighbours(self) -> DataFrame:
@@ -92,13 +92,15 @@ def find_similar(
     if not 0 < min_cosine <= 1:
         raise ValueError(f"min_cosine must be above 0 and at most 1, not {min_cosine}.")
     within = scope is Scope.WITHIN_GROUPS
-    vectors = corpus.vectors(idf, rarest_first=search.needs_term_order and not within)
+    in_order_anyway = within and idf is not None
+    vectors = corpus.vectors(idf, rarest_first=search.needs_term_order and not in_order_anyway)
     vectors = materialize(for_threshold(vectors, min_cosine)).where(F.size("weights") >= min_terms)
 
     keep = may_reach(min_cosine)
     if scope is Scope.ACROSS_GROUPS:
         keep &= F.col("group_a") != F.col("group_b")
-    candidates = search.candidates(vectors, min_cosine, F.col("group") if within else F.lit(0), keep)
+    arena = F.col("group") if within else F.lit(0)
+    candidates = search.candidates(vectors, min_cosine, arena, keep)
     if scope is not Scope.ACROSS_GROUPS:
         copied = vectors.where(F.col("copies") > 1)
         candidates = candidates.union(copied.select("vector_id", "vector_id"))
@@ -111,7 +113,8 @@ def find_similar(
 def scored(pairs: DataFrame, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join pairs of vector ids to their vectors and add the cosine as ``score``."""
     for vectors, suffix in ((left, "_a"), (right, "_b")):
-        pairs = lookup(pairs, with_suffix(vectors.drop(*OUTLINE), suffix), "vector_id" + suffix, how)
+        ends = with_suffix(vectors.drop(*OUTLINE), suffix)
+        pairs = lookup(pairs, ends, "vector_id" + suffix, how)
     # A filter is not pushed past a generator, so the product is not computed again for one.
     multiplied = pairs.withColumn("score", F.explode(F.array(dot("weights_a", "weights_b"))))
     return multiplied.withColumn("score", F.when(F.col("score") > 1, 1.0).otherwise(F.col("score")))

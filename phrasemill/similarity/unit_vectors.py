@@ -26,10 +26,10 @@ OUTLINE = (*_MASKS, "hidden", "peak", "needed")
 BOUND_SLACK = 1e-6
 
 
-def pack(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def pack(entries: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Gather ``(term, weight)`` rows into unit vectors, identified by the first of ``keys``.
 
-    ``weights`` is a map whose terms ascend by the column ``order``, then by term. Zero weights
+    ``weights`` is a map whose terms ascend by ``order``, then by term. Zero weights
     stay in it, but a vector that has no others is left out.
     """
     bit = F.pmod(F.xxhash64("term"), F.lit(64 * len(_MASKS)))
@@ -38,7 +38,7 @@ def pack(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         for word, name in enumerate(_MASKS)
     ]
     square = F.col("weight") * F.col("weight")
-    # A vector's entries arrive scattered by term, so there is nothing to combine before the shuffle.
+    # A vector's entries are scattered by term, so combining them before the shuffle gains nothing.
     gathered = (
         entries.repartition(keys[0])
         .withColumn("bit", bit)

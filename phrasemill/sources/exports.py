@@ -6,10 +6,11 @@ of records, whatever its size.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from phrasemill.functions.expressions import ColumnOrName, as_column, column_named
@@ -60,7 +61,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return rows.withColumns({name: column_named(name).cast(types[name]) for name in rows.columns})
 
 
-def read_fields(spark: SparkSession, path: str, columns: tuple[str, ...] = POST_COLUMNS) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """The records that have exactly the given columns, with every value still a string."""
     records = _as_text(spark.read, path, columns)
     return records.where(F.col(_MISSHAPEN).isNull()).drop(_MISSHAPEN)
@@ -118,7 +119,9 @@ def infer_types(fields: DataFrame) -> DataFrame:
     return by_column.select("pos", "column_name", inferred, *counts)
 
 
-def _as_text(reader, path: str, columns: tuple[str, ...]) -> DataFrame:
+def _as_text(
+    reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str]
+) -> DataFrame:
     """Read strings, and the raw text of each record that has too few or too many of them."""
     schema = StructType([StructField(name, StringType()) for name in (*columns, _MISSHAPEN)])
     return reader.csv(path, schema=schema, columnNameOfCorruptRecord=_MISSHAPEN, **CSV_DIALECT)
@@ -134,12 +137,12 @@ def _checked(records: DataFrame) -> DataFrame:
     values = {name: F.col(name) for name in POST_COLUMNS}
     values.update({name: _integer(F.col(name), kind) for name, kind in numeric.items()})
 
-    problem = reduce(
-        lambda found, name: found.when(F.isnotnull(name) & values[name].isNull(), f"bad_{name}"),
-        numeric,
-        F.when(F.isnotnull(_MISSHAPEN), "wrong_field_count").when(F.isnull("post_id"), "no_post_id"),
-    )
+    problem = F.when(F.isnotnull(_MISSHAPEN), "wrong_field_count")
+    problem = problem.when(F.isnull("post_id"), "no_post_id")
+    for name in numeric:
+        problem = problem.when(F.isnotnull(name) & values[name].isNull(), f"bad_{name}")
     is_valid = F.isnull("problem")
+    # Spark keeps the raw text only of misshapen records; the others are written out again.
     raw_text = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*POST_COLUMNS), _AS_WRITTEN))
     return records.select("*", F.col("_metadata.file_path"), problem.alias("problem")).select(
         F.col("file_path").alias("file"),

@@ -176,11 +176,18 @@ class Store:
         merged = {name: self.read(name) for name in self._kinds}
         self._publish(merged, last.version, _FULL, last.label)
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which may be cleared away while no job runs."""
+    def unused_paths(self) -> list[str]:
+        """The markers and folders of superseded or unfinished writes.
+
+        A retention job may clear them away while nothing else uses the store.
+        """
         needed = {write.folder for write in self._current()}
-        names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in sorted(names) if _parse(n) and n not in needed]
+        return [
+            f"{parent}/{name}"
+            for parent in (f"{self.path}/{_MARKERS}", self.path)
+            for name in sorted(Location(self.spark, parent).names())
+            if _parse(name) and name not in needed
+        ]
 
     def _scan(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         """The table's last full state, and the changes since then if there are any."""

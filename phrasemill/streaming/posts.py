@@ -47,8 +47,8 @@ class ExportIngest:
         # The state remembers a digest of each record rather than its text.
         digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_COLUMNS)), 256))
         valid = records.where("is_valid").withColumn("digest", digest)
-        first_seen = valid.dropDuplicates(["digest"]).drop("digest")
-        return write_stream(first_seen.union(records.where("NOT is_valid")), self.store, write, every)
+        kept = valid.dropDuplicates(["digest"]).drop("digest").union(records.where("NOT is_valid"))
+        return write_stream(kept, self.store, write, every)
 
     def accepted(self) -> DataFrame:
         """The distinct valid records so far."""
@@ -66,7 +66,9 @@ class TrendingPhrases:
     counts in the batch that last raised it. Storing just those keeps the table small.
     """
 
-    _LEADERS = Replaced("window_start timestamp, phrase string, n_posts bigint", ["window_start", "phrase"])
+    _LEADERS = Replaced(
+        "window_start timestamp, phrase string, n_posts bigint", ["window_start", "phrase"]
+    )
 
     def __init__(
         self,
@@ -106,7 +108,9 @@ class TrendingPhrases:
 class RepeatAlerts:
     """One alert for each fetch whose text is similar to an archived post other than itself."""
 
-    _ALERTS = Appended("fetch_id bigint, post_id bigint, match_id bigint, score double, n_matches bigint")
+    _ALERTS = Appended(
+        "fetch_id bigint, post_id bigint, match_id bigint, score double, n_matches bigint"
+    )
 
     def __init__(self, spark: SparkSession, path: str, index_path: str, text: TextPreparation):
         self.store = Store(spark, path, {"alerts": self._ALERTS})

@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. Every row, clean or corrupted, is made up for the tests."""
+"""A small data folder of awkward rows. Every row, clean or corrupted, is made up for the tests."""
 
 from __future__ import annotations
 

@@ -123,13 +123,16 @@ def test_a_very_long_text_is_processed_whole(spark, text):
 
 def test_labels(apply):
     ratings = [4.0, 3.5, 10.0, 0.0, math.nan, None]
-    assert apply(measures.is_positive("x"), ratings, "double") == [True, False, True, False, False, None]
-    assert apply(measures.on_scale("x"), ratings, "double") == [True, True, False, False, False, None]
+    labels = apply(measures.is_positive("x"), ratings, "double")
+    assert labels == [True, False, True, False, False, None]
+    usable = apply(measures.on_scale("x"), ratings, "double")
+    assert usable == [True, True, False, False, False, None]
     assert apply(measures.is_positive("x", threshold=3), [2, 3], "int") == [False, True]
 
 
 def test_the_repost_flag_may_be_a_string_or_a_boolean(apply):
-    assert apply(measures.is_original("x"), ["False", "false", "0", None]) == [True, False, False, None]
+    flags = ["False", "false", "0", None]
+    assert apply(measures.is_original("x"), flags) == [True, False, False, None]
     assert apply(measures.is_original("x"), [False, True], "boolean") == [True, False]
 
 
@@ -148,7 +151,8 @@ def test_weeks_of_posting_times(apply):
         "2024-01-01T10:00:00Z": None,
         " 2024-01-01T10:00:00": None,
     }
-    assert apply(measures.week_start(measures.posting_time("x")), expected) == list(expected.values())
+    week = measures.week_start(measures.posting_time("x"))
+    assert apply(week, expected) == list(expected.values())
 
 
 def test_bags_are_sorted_counts(apply):
@@ -161,7 +165,8 @@ def test_products_of_weights(apply):
     other = F.create_map(F.lit("a"), F.lit(2.0), F.lit("b"), F.lit(3.0))
     weights = [{"c": 9.0, "b": 1.0, "a": 0.5}, {"c": 1.0}, None]
     assert apply(dot("x", other), weights, "map<string,double>") == [4.0, 0.0, None]
-    assert apply(products("x", other), weights, "map<string,double>") == [{"a": 1, "b": 3}, {}, None]
+    by_term = apply(products("x", other), weights, "map<string,double>")
+    assert by_term == [{"a": 1, "b": 3}, {}, None]
 
 
 def test_vectors_cross_to_spark_ml_and_back_exactly(spark):

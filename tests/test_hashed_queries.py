@@ -42,7 +42,8 @@ def test_review_counts(data):
 def test_post_counts_are_empty_for_null_text(data):
     terms = {row["post_id"]: [] for row in data.tables.rows("posts")}
     terms |= {key: post["terms"] for key, post in data.tables.posts.items()}
-    assert_same_rows(data.table("hashed_post_counts"), [(k, *as_arrays(t)) for k, t in terms.items()])
+    expected = [(key, *as_arrays(held)) for key, held in terms.items()]
+    assert_same_rows(data.table("hashed_post_counts"), expected)
 
 
 def test_matrix_entries(data):

@@ -16,7 +16,9 @@ from phrasemill.sources.tables import DataFolder
 from tests.brute_force import similar_pairs, tfidf
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
-VALID_RECORDS = f"SELECT {shared_sql.POST_FIELDS} FROM ({exports_sql.POSTS_CSV_LOAD}) WHERE is_valid"
+VALID_RECORDS = f"""
+    SELECT {shared_sql.POST_FIELDS} FROM ({exports_sql.POSTS_CSV_LOAD}) WHERE is_valid
+"""
 
 
 @pytest.fixture(scope="module")
@@ -66,8 +68,11 @@ def test_post_analysis(spark, odd, folder, export_files, tmp_path):
     for name, sql in statements.items():
         assert_matches_sql(reports.read(name), f"WITH posts AS ({VALID_RECORDS}) {sql}", odd.folder)
 
-    used = spark.table("exported_posts").dropna(subset=["handle", "text"]).collect()
-    posts = {row.record: {**row.asDict(), "terms": odd.tables.terms(row.text, '!,?."')} for row in used}
+    used = spark.table("exported_posts").dropna(subset=["handle", "text"])
+    posts = {
+        number: {**row.asDict(), "terms": odd.tables.terms(row.text, '!,?."')}
+        for number, row in enumerate(used.orderBy("handle", "post_id", "text").collect())
+    }
     vectors = tfidf(posts, "handle", hashed=True)
     features = reports.read("features").collect()
     assert len({(row.handle, row.row_id) for row in features}) == len(features)
@@ -89,7 +94,8 @@ class TestLoading:
     def test_loading_exports_again_does_not_double_them(self, spark, odd, export_files, tmp_path):
         for _ in range(2):
             main(["load-posts", "--input", export_files, "--output", str(tmp_path)])
-        assert_matches_sql(spark.sql("SELECT * EXCEPT (file) FROM loaded_posts"), VALID_RECORDS, odd.folder)
+        loaded = spark.sql("SELECT * EXCEPT (file) FROM loaded_posts")
+        assert_matches_sql(loaded, VALID_RECORDS, odd.folder)
         quarantine = Store(spark, str(tmp_path)).read("quarantine").where("raw_text = '9,too,few'")
         assert sorted(row.file[-5:] for row in quarantine.collect()) == ["1.csv", "2.csv"]
 
@@ -101,7 +107,8 @@ class TestLoading:
 
     def test_a_wrong_schema_is_named(self, spark, tmp_path):
         spark.sql("SELECT 'five' AS rating").write.parquet(str(tmp_path / "in"))
-        with pytest.raises(SchemaError, match="'rating' is string, expected numeric.*'review' is missing"):
+        both_problems = "'rating' is string, expected numeric.*'review' is missing"
+        with pytest.raises(SchemaError, match=both_problems):
             load_reviews(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
 
@@ -149,7 +156,7 @@ class TestCommandLine:
     def test_query_shows_or_writes(self, spark, odd, tmp_path, capsys):
         main(["query", "rating_statistics", "--input", odd.folder])
         assert "stddev" in capsys.readouterr().out
-        main(["query", "author_top_posts", "--input", odd.folder, "--output", str(tmp_path / "top")])
+        main(["query", "author_top_posts", "--input", odd.folder, "--output", f"{tmp_path}/top"])
         assert_same_rows(pq.read_table(tmp_path / "top"), odd.table("author_top_posts"))
 
     def test_stream_on_top_of_an_archive(self, spark, odd, folder, tmp_path):

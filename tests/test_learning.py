@@ -67,7 +67,8 @@ def assert_depends_only_on_terms(rows, documents, key, prediction):
     assert sorted(row[key] for row in rows) == sorted(documents)
     seen = {}
     for row in rows:
-        assert seen.setdefault(tuple(documents[row[key]]["terms"]), row[prediction]) == row[prediction]
+        terms = tuple(documents[row[key]]["terms"])
+        assert seen.setdefault(terms, row[prediction]) == row[prediction]
 
 
 class TestSentiment:
@@ -166,11 +167,12 @@ class TestPhraseLength:
         for row in rows:
             training = [other for other in rows if other.fold != row.fold]
             labels = Counter(other.is_positive for other in training)
-            counts = Counter((p, other.is_positive) for other in training for p in held[other.review_id])
+            counts = Counter((p, r.is_positive) for r in training for p in held[r.review_id])
             used = {p for p, _ in counts if counts[p, True] + counts[p, False] >= 3}
             totals = {label: sum(counts[p, label] + 1 for p in used) for label in labels}
             expected = math.log((labels[True] + 1) / (labels[False] + 1)) + sum(
-                math.log((counts[p, True] + 1) / totals[True] * totals[False] / (counts[p, False] + 1))
+                math.log((counts[p, True] + 1) / totals[True])
+                - math.log((counts[p, False] + 1) / totals[False])
                 for p in held[row.review_id] & used
             )
             assert row.log_odds == pytest.approx(expected)
@@ -185,7 +187,8 @@ class TestTermWeights:
         assert {row["term"]: row["n_reviews"] for row in rows} == listed
         [intercept] = {row["intercept"] for row in rows}
 
-        matrix = SparseMatrix({k: {t: 1.0 for t in r["terms"] if t in listed} for k, r in reviews.items()})
+        present = {k: {t: 1.0 for t in r["terms"] if t in listed} for k, r in reviews.items()}
+        matrix = SparseMatrix(present)
         signs = np.array([1 if review["rating"] >= 4 else -1 for review in reviews.values()])
 
         def objective(weights, bias):
@@ -260,7 +263,8 @@ class TestLatentVectors:
 
     def test_terms_beyond_the_frequent_ones_count_too(self, spark, odd):
         folder = DataFolder(spark, odd.folder)
-        vectors = latent_vectors(TermSpace.of_posts(folder.posts, folder.post_text), max_frequent_terms=12)
+        space = TermSpace.of_posts(folder.posts, folder.post_text)
+        vectors = latent_vectors(space, max_frequent_terms=12)
         self.assert_decomposes(vectors.toArrow().to_pylist(), odd.tables)
 
     @pytest.mark.parametrize("max_frequent_terms", [100, 2])

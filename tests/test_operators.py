@@ -38,7 +38,9 @@ class TestRanking:
         configure({"spark.sql.optimizer.windowGroupLimitThreshold": early_limit})
         ordered = sorted(skewed.collect(), key=lambda r: (r.score is None, -(r.score or 0), r.id))
         expected = [
-            (*row, rank) for rows in by_group(ordered).values() for rank, row in enumerate(rows[:4], 1)
+            (*row, rank)
+            for rows in by_group(ordered).values()
+            for rank, row in enumerate(rows[:4], 1)
         ]
         assert_same_rows(top_k(skewed, ["g"], [F.desc("score"), "id"], 4), expected)
 
@@ -96,12 +98,13 @@ def test_only_newer_versions_revise_and_only_real_changes_are_signed(spark):
     stored = spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (3, None, "c"), (4, 5, "d")], schema)
     arrived = [(1, 4, "late"), (2, 5, "b"), (3, 1, "x"), (3, 2, None), (4, 6, "d"), (5, 0, None)]
     revised = revisions(stored, spark.createDataFrame(arrived, schema), "id", ["at"])
-    assert_same_rows(revised.select("old.value", "new.*"), [("c", 3, 2, None), ("d", 4, 6, "d"), (None, 5, 0, None)])
+    expected = [("c", 3, 2, None), ("d", 4, 6, "d"), (None, 5, 0, None)]
+    assert_same_rows(revised.select("old.value", "new.*"), expected)
     assert_same_rows(signed(revised, ["value"]), [("c", -1), (None, 1), (None, 1)])
 
 
 def test_frequent_items_keep_their_bounds_when_the_sketch_overflows(spark):
-    item = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN string(id) ELSE concat('n', int(sqrt(id) / 12)) END"
+    item = "elt(int(id % 3) + 1, 'hot', string(id), concat('n', int(sqrt(id) / 12)))"
     rows = spark.range(0, 60_000, 1, 5).selectExpr("id % 2 AS g", f"{item} AS item")
     exact = Counter(rows_of(rows))
     found = {(r.g, r.item): r for r in frequent_items(rows, "item", ["g"], 0.02).collect()}
@@ -139,7 +142,7 @@ def test_a_sweep_equals_the_dense_product(spark):
     assert (matrix.width, matrix.n_terms) == (6, 9)
 
     kept, factor = dense[:, :6], chance.random((6, 3))
-    swept = matrix.sweep(factor, lambda products, rows: np.tanh(products) * rows["copies"].to_numpy())
+    swept = matrix.sweep(factor, lambda sums, rows: np.tanh(sums) * rows["copies"].to_numpy())
     assert swept == pytest.approx(kept.T * copies @ np.tanh(kept @ factor))
 
 

@@ -30,8 +30,9 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "EqualTo(handle,big)" in plan_of("posts_of_busiest_author")
 
 
-def test_the_named_table_is_kept_in_memory(plan_of):
+def test_the_named_table_is_kept_in_memory_without_affecting_other_queries(plan_of):
     assert "InMemoryRelation" in plan_of("author_posts_by_sql")
+    assert "InMemoryRelation" not in plan_of("author_engagement")
 
 
 @pytest.mark.parametrize("name", ["author_top_posts", "author_top_phrases", "product_top_phrases"])
@@ -76,5 +77,6 @@ def test_a_few_keys_are_looked_up_without_shuffling_the_stored_table(spark, tmp_
     store.replace({"t": spark.range(1000).selectExpr("id", "0L AS n")})
     store.update({"t": spark.range(500).selectExpr("id", "1L AS n")})
     plan = final_plan(store.read_for("t", spark.range(498, 502), ["id"]))
-    above_each_scan = [re.findall("Exchange hash|LeftSemi", part)[-1] for part in plan.split("FileScan")[:-1]]
+    up_to_each_scan = plan.split("FileScan")[:-1]
+    above_each_scan = [re.findall("Exchange hash|LeftSemi", part)[-1] for part in up_to_each_scan]
     assert set(above_each_scan) == {"LeftSemi"}

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from phrasemill.operators import joins
 from phrasemill.reports import messages, search_quality, similar_texts
 from phrasemill.similarity import (
     Corpus,
@@ -31,7 +32,8 @@ def vectors():
     chance, made = random.Random(0), []
     for size in [1, 2, 3, 5, 8, 12] * 12 + [40, 150, 400]:
         terms = {f"t{int(900 ** chance.random())}" for _ in range(size)}
-        made.append({term: chance.choice([-1, 0, 1, 1, 2, 9]) * chance.random() for term in sorted(terms)})
+        scales = [-1, 0, 1, 1, 2, 9]
+        made.append({term: chance.choice(scales) * chance.random() for term in sorted(terms)})
     for original in made[-5:] * 25 + made:
         noise = chance.choice([0, 0, 0.2, 0.5])
         kept = {t: w for t, w in original.items() if chance.random() >= noise} or original
@@ -86,7 +88,8 @@ def test_components_are_exact_although_crowded_buckets_are_sampled(corpus, vecto
     for a, b in similar_pairs(vectors, min_cosine):
         joined = groups[a] | groups[b]
         groups |= dict.fromkeys(joined, joined)
-    labels = similar_components(corpus.vectors(None), min_cosine, ExactSearch(tile_side=4))
+    packed = corpus.vectors(None, rarest_first=True)
+    labels = similar_components(packed, min_cosine, ExactSearch(tile_side=4))
     members = corpus.members().join(labels, "vector_id")
     found = members.groupBy("component").agg(F.collect_set("id")).collect()
     assert {frozenset(ids) for _, ids in found} == set(map(frozenset, groups.values()))
@@ -107,16 +110,21 @@ def test_near_copies_are_clustered_without_scoring_their_200_million_pairs(spark
 def test_scopes_and_copies_in_many_chunks(corpus, vectors, scope):
     links = find_similar(corpus, None, scope=scope).links.select(*LINK, "score")
     within = scope is Scope.WITHIN_GROUPS
-    expected = [row for row in as_rows(similar_pairs(vectors)) if (row[0] % 3 == row[1] % 3) == within]
+    truth = as_rows(similar_pairs(vectors))
+    expected = [(a, b, score) for a, b, score in truth if (a % 3 == b % 3) == within]
     assert_same_rows(expand(links, corpus, chunk_ids=2), expected)
 
 
 @pytest.mark.parametrize(
     ("search", "recall"),
-    [(SampledTermSearch(recall=0.9, draws=8, tile_side=8), 0.9), (SignatureSearch(neighbours=5), 0.7)],
+    [
+        (SampledTermSearch(recall=0.9, draws=8, tile_side=8), 0.9),
+        (SignatureSearch(neighbours=5), 0.7),
+    ],
 )
 def test_approximate_searches_are_right_and_repeatable(corpus, entries, vectors, search, recall):
-    truth, found = similar_pairs(vectors), rows_of(find_similar(corpus, None, search=search).pairs())
+    truth = similar_pairs(vectors)
+    found = rows_of(find_similar(corpus, None, search=search).pairs())
     assert_same_rows(found, {(a, b, truth[a, b]) for a, b, _ in found})
     assert recall * len(truth) <= len(found) < len(truth)
     laid_out_otherwise = Corpus.from_entries(entries.repartition(3, "term"), "key", "team")
@@ -147,8 +155,8 @@ def test_impossible_settings_are_refused(corpus):
 
 @pytest.mark.parametrize("max_broadcast", [100, 0], ids=["broadcast", "shuffled"])
 def test_tiles_cover_a_crowded_bucket(spark, monkeypatch, max_broadcast):
-    monkeypatch.setattr(buckets, "_MAX_BROADCAST_BUCKETS", max_broadcast)
-    placed = spark.range(40).selectExpr("id AS vector_id", "array(greatest(id div 2, 14)) AS buckets")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    placed = spark.range(40).selectExpr("id vector_id", "array(greatest(id div 2, 14)) buckets")
     everyone = buckets.Buckets.of(buckets.to_postings(placed), tile_side=4)
     few = buckets.Buckets.of(everyone.postings.where("vector_id < 2"), tile_side=4)
     met = [(a, b) for a in range(40) for b in range(40) if max(a // 2, 14) == max(b // 2, 14)]
@@ -168,7 +176,8 @@ def test_the_audit_counts_what_the_search_really_finds(spark, odd):
 
 def test_profile_scores_are_true_even_with_a_single_leader(entries, vectors):
     positive = unit_vectors({k: {t: w for t, w in v.items() if w > 0} for k, v in vectors.items()})
-    found = nearest_profiles(entries.where("weight > 0").drop("team"), "key", 2, leaders=1).collect()
+    profiles = entries.where("weight > 0").drop("team")
+    found = nearest_profiles(profiles, "key", 2, leaders=1).collect()
     assert len(found) > len(positive)
     for row in found:
         assert row.score == pytest.approx(dot(positive[row.key], positive[row.neighbour]))
@@ -211,5 +220,6 @@ class TestAThirdOfAllPostsAreCopies:
         assert rows_of(ranks.count()) == [(self.COPIES - 1, 1.0, self.COPIES)]
 
     def test_nearest_posts(self, posts, text):
-        neighbours = similar_texts.nearest_posts(posts, text).agg(F.count("*"), F.max("neighbour_id"))
+        nearest = similar_texts.nearest_posts(posts, text)
+        neighbours = nearest.agg(F.count("*"), F.max("neighbour_id"))
         assert rows_of(neighbours) == [(5 * self.COPIES, 15)]

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from phrasemill import workspace
 from phrasemill.plans.posts import author_posts_by_sql
@@ -23,21 +22,24 @@ from tests.odd_tables import HEADER
 class TestFiles:
     def test_exports_unpack_byte_for_byte(self, spark, odd, tmp_path):
         folder = tmp_path / "with space é"
-        exports.unpack_exports(tables.DataFolder(spark, odd.folder).table("post_exports"), str(folder))
-        expected = {f"{r['file_id']}.csv": r["content"].encode() for r in odd.tables.rows("post_exports")}
+        packed = tables.DataFolder(spark, odd.folder).table("post_exports")
+        exports.unpack_exports(packed, str(folder))
+        expected = {f"{row.file_id}.csv": row.content.encode() for row in packed.collect()}
         assert {path.name: path.read_bytes() for path in folder.iterdir()} == expected
 
     @pytest.mark.parametrize("folder", ["odd", "sample", "empty"])
     def test_export_listing_has_sizes_in_bytes(self, request, folder):
         data = request.getfixturevalue(folder)
         listing = data.table("export_file_listing")
-        sizes = [(r["file_id"], len(r["content"].encode())) for r in data.tables.rows("post_exports")]
+        packed = data.tables.rows("post_exports")
+        sizes = [(row["file_id"], len(row["content"].encode())) for row in packed]
         assert_same_rows(listing.select(["file_id", "length"]), sizes)
         assert len(set(listing["path"].to_pylist())) == len(sizes)
 
     def test_listing_goes_into_subfolders_and_skips_markers(self, spark, tmp_path):
         (tmp_path / "sub folder").mkdir()
-        for name, content in {"sub folder/a%": "abc", "b": "", "_SUCCESS": "", ".c.crc": "x"}.items():
+        files = {"sub folder/a%": "abc", "b": "", "_SUCCESS": "", ".c.crc": "x"}
+        for name, content in files.items():
             (tmp_path / name).write_text(content)
         expected = [(f"file:{tmp_path}/sub%20folder/a%25", 3), (f"file:{tmp_path}/b", 0)]
         assert_same_rows(list_files(spark, str(tmp_path)), expected)
@@ -79,7 +81,8 @@ class TestExports:
         assert_same_rows(read.select(HEADER.split(",")), records)
 
     def test_another_header_fails_the_read(self, spark, tmp_path):
-        (tmp_path / "1.csv").write_text(HEADER.replace("handle,text", "text,handle") + "\n1,,,,,,\n")
+        swapped = HEADER.replace("handle,text", "text,handle")
+        (tmp_path / "1.csv").write_text(swapped + "\n1,,,,,,\n")
         with pytest.raises(Exception, match="(?s)1.csv.*header"):
             exports.read_post_records(spark, str(tmp_path)).collect()
 
@@ -96,15 +99,18 @@ class TestExports:
         assert_same_rows(values.select("value", exports.value_kind("value")), rows)
 
     def test_any_csv_gets_inferred_types(self, spark, tmp_path):
-        (tmp_path / "a.csv").write_text('n,big.id,# of,said\n1,5000000000,1,"a ""b""\nc"\n,1,2.5,True\n')
+        content = 'n,big.id,# of,said\n1,5000000000,1,"a ""b""\nc"\n,1,2.5,True\n'
+        (tmp_path / "a.csv").write_text(content)
         rows = exports.read_csv(spark, str(tmp_path))
-        assert dict(rows.dtypes) == {"n": "int", "big.id": "bigint", "# of": "double", "said": "string"}
+        types = {"n": "int", "big.id": "bigint", "# of": "double", "said": "string"}
+        assert dict(rows.dtypes) == types
         assert_same_rows(rows, [(1, 5_000_000_000, 1.0, 'a "b"\nc'), (None, 1, 2.5, "True")])
 
     def test_the_unchecked_read_keeps_every_record(self, sample):
         unchecked = sample.table("exports_with_inferred_types")
         assert unchecked.num_rows == sample.table("posts_csv_load").num_rows
-        assert set(unchecked["text"].to_pylist()) >= set(sample.table("posts_csv_load")["text"].to_pylist())
+        valid_texts = sample.table("posts_csv_load")["text"].to_pylist()
+        assert set(unchecked["text"].to_pylist()) >= set(valid_texts)
 
 
 class TestTables:
@@ -128,7 +134,11 @@ class TestTables:
 
 class TestStore:
     SCHEMA = "key string, n long"
-    KINDS = {"log": Appended(SCHEMA), "last": Replaced(SCHEMA, ["key"]), "sum": Summed(SCHEMA, ["key"])}
+    KINDS = {
+        "log": Appended(SCHEMA),
+        "last": Replaced(SCHEMA, ["key"]),
+        "sum": Summed(SCHEMA, ["key"]),
+    }
 
     @pytest.mark.parametrize("compact_after", [2, 99])
     def test_each_kind_merges_its_changes(self, spark, tmp_path, compact_after):
@@ -136,15 +146,17 @@ class TestStore:
         assert (store.version(), store.read("sum").count()) == (-1, 0)
         batches = [[("a", 1), (None, 2), ("c", 9)], [("a", -1), ("b", 5)], [(None, 3)]]
         for number, batch in enumerate(batches):
-            store.update(dict.fromkeys(self.KINDS, spark.createDataFrame(batch, self.SCHEMA)), f"b{number}")
+            changes = spark.createDataFrame(batch, self.SCHEMA)
+            store.update(dict.fromkeys(self.KINDS, changes), f"b{number}")
 
         reopened = Store(spark, str(tmp_path), self.KINDS, small_bytes=0)
         assert_same_rows(reopened.read("log"), sum(batches, []))
         assert_same_rows(reopened.read("last"), [("a", -1), ("b", 5), ("c", 9), (None, 3)])
         assert_same_rows(reopened.read("sum"), [("b", 5), ("c", 9), (None, 5)])
-        assert_same_rows(reopened.read_for("sum", reopened.last_changes("sum"), ["key"]), [(None, 5)])
+        last_changed = reopened.read_for("sum", reopened.last_changes("sum"), ["key"])
+        assert_same_rows(last_changed, [(None, 5)])
         assert (reopened.version(), reopened.has("b1"), reopened.has("b3")) == (2, True, False)
-        assert len(reopened.unused_folders()) == (2 if compact_after == 2 else 0)
+        assert len(reopened.unused_paths()) == (4 if compact_after == 2 else 0)
 
     def test_a_failed_write_changes_nothing_and_deletes_nothing(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("someone else's file")
@@ -152,13 +164,13 @@ class TestStore:
         store.replace({"a": spark.range(2), "b": spark.range(3)})
         earlier = store.read("a")
         with pytest.raises(SparkRuntimeException):
-            store.replace({"a": spark.range(9), "b": spark.range(1).where("raise_error('stop') IS NULL")})
+            store.replace({"a": spark.range(9), "b": spark.sql("SELECT int(raise_error('stop'))")})
         assert (store.read("a").count(), store.read("b").count()) == (2, 3)
 
         store.replace({"a": spark.range(5)})
         assert (store.names(), store.read("a").count(), earlier.count()) == (["a"], 5, 2)
         assert spark.read.parquet(store.location("a")).count() == 5
-        assert len(store.unused_folders()) == 2
+        assert len(store.unused_paths()) == 3
         assert (tmp_path / "notes.txt").exists()
 
     def test_misuse_is_reported(self, spark, tmp_path):

@@ -69,7 +69,9 @@ def deliver(spark, tmp_path, configure):
 
     def deliver_table(table, start):
         def run():
-            source = stream_parquet(spark, str(inbox), SCHEMAS[table]) if table in SCHEMAS else str(inbox)
+            source = str(inbox)
+            if table in SCHEMAS:
+                source = stream_parquet(spark, source, SCHEMAS[table])
             start(source).awaitTermination()
 
         rows = odd_tables.tables()[table]
