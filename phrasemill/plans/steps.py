@@ -27,7 +27,7 @@ def stored_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in the data folder, with their sizes."""
-    return list_files(spark, folder)
+    return list_files(spark, str(folder))
 
 
 def cached_feedback(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from phrasemill.functions.expressions import array_literal
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.functions.vectors import sparse_vector, vector_parts
-from phrasemill.operators.joins import lookup
+from phrasemill.operators.joins import broadcast_if_few, lookup
 from phrasemill.operators.ranking import number_within_groups, top_k
 from phrasemill.operators.relational import where_present
 from phrasemill.operators.tfidf import HASH_BUCKETS, IdfModel, hashing_tf, to_bags
@@ -126,7 +126,7 @@ def search(posts: DataFrame, searches: DataFrame, text: TextPreparation, k: int
     idf = replace(idf, frequencies=materialize(idf.frequencies))
     asked = materialize(idf.weigh(bags_of(searches, "search_id")).where("weight > 0"))
     asked = lookup(asked, lengths(asked, "search_id", "length"), "search_id")
-    asked = asked.select("search_id", "term", F.expr("weight / length AS interest"))
+    asked = broadcast_if_few(asked.selectExpr("search_id", "term", "weight / length AS interest"))
 
     held = bags.select("post_id", F.explode("bag.term").alias("term"))
     hits = bags.join(lookup(held, asked.select("term"), "term", "semi"), "post_id", "semi")

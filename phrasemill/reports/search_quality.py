@@ -28,7 +28,7 @@ def recall_by_band(
 ) -> DataFrame:
     """The recall of ``search`` per score band, which is named by its lowest cosine in percent."""
     truth = match_posts(posts, text, min(bands) / 100)
-    links = search.distances(search.sign(truth.vectors), _true_links(truth))
+    links = search.distances(materialize(search.sign(truth.vectors)), _true_links(truth))
     every_band = array_literal(bands, "int")
     band = F.array_max(F.filter(every_band, lambda bound: bound / 100 <= F.col("score")))
     n_found = F.when(F.array_min("distances") <= search.neighbours, F.col("n_true")).otherwise(0)
@@ -54,7 +54,7 @@ def settings_sweep(
     """
     truth = match_posts(posts, text, min_cosine)
     links = materialize(_true_links(truth))
-    signed = SignatureSearch(max(bits), seed=seed).sign(truth.vectors)
+    signed = materialize(SignatureSearch(max(bits), seed=seed).sign(truth.vectors))
     # A link that stands for no pairs makes every setting appear even if nothing is similar.
     no_pairs = posts.sparkSession.sql("SELECT 0L AS n_true")
 

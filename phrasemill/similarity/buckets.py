@@ -55,11 +55,13 @@ class Buckets:
         if self.crowded is None:
             return _meet(self.postings, self.postings, ["bucket"], in_order & keep).distinct()
 
-        blocks = self._with_blocks(self.postings, "blocks")
+        roomy = lookup(self.postings, self.crowded, "bucket", "anti")
+        blocks = self._with_blocks(self.postings, "blocks").where("blocks > 1")
         left = _tiles(blocks, "row", "column", F.sequence(_own_block(), F.col("blocks") - 1))
         right = _tiles(blocks, "column", "row", F.sequence(F.lit(0), _own_block()))
         once = in_order | (F.col("row_a") < F.col("column_a"))
-        return _meet(left, right, _TILE, once & keep).select(*smaller_first(*PAIR)).distinct()
+        in_tiles = _meet(left, right, _TILE, once & keep).select(*smaller_first(*PAIR))
+        return _meet(roomy, roomy, ["bucket"], in_order & keep).union(in_tiles).distinct()
 
     def pairs_with(self, other: Buckets, keep: Column) -> DataFrame:
         """Like ``pairs``, for a vector from here (``_a``) and one from ``other`` (``_b``)."""

@@ -10,8 +10,8 @@ from phrasemill.operators.graph import connected_components
 from phrasemill.operators.joins import lookup
 from phrasemill.similarity.buckets import PAIR, Buckets
 from phrasemill.similarity.join import scored
+from phrasemill.similarity.outlines import may_reach
 from phrasemill.similarity.prefixes import ExactSearch
-from phrasemill.similarity.unit_vectors import for_threshold, may_reach
 from phrasemill.workspace import materialize
 
 
@@ -24,7 +24,7 @@ def similar_components(
     are first paired only within small random groups, and in full only where that leaves two
     vectors in different components.
     """
-    vectors = materialize(for_threshold(vectors, min_cosine))
+    vectors = materialize(vectors)
     buckets, keep = search.buckets(vectors, min_cosine, F.lit(0)), may_reach(min_cosine)
 
     def confirmed(pairs: DataFrame) -> DataFrame:

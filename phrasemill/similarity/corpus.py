@@ -12,11 +12,8 @@ from phrasemill.functions.expressions import ColumnOrName
 from phrasemill.functions.vectors import vector_as_bag
 from phrasemill.operators.joins import lookup
 from phrasemill.operators.tfidf import IdfModel, to_bags
-from phrasemill.similarity.unit_vectors import pack
 from phrasemill.workspace import materialize
 
-VECTOR_KEYS = ("vector_id", "group", "copies")
-
 
 @dataclass(frozen=True)
 class Corpus:
@@ -80,21 +77,39 @@ class Corpus:
     def vectors(self, idf: IdfModel | None, rarest_first: bool = False) -> DataFrame:
         """The distinct unit vectors under ``idf``, or with the bags' own numbers as weights.
 
+        The columns are ``vector_id, group, copies`` and the map ``weights``. Zero weights stay in
+        it, but a vector that has no others is left out.
+
         With ``rarest_first``, all vectors list their terms in one order, from rare to common.
         Otherwise only those that share an IDF are sure to.
         """
         bags = self.distinct_bags()
         if idf is None:
-            entries = bags.select(*VECTOR_KEYS, F.inline("bag").alias("term", "weight"))
+            entries = bags.select("*", F.inline("bag").alias("term", "weight")).drop("bag")
             if not rarest_first:
-                return pack(entries, VECTOR_KEYS, F.lit(0))
+                return _pack(entries, F.lit(0))
             frequencies = self.fit_idf(per_group=False).frequencies
-            return pack(lookup(entries, frequencies, "term"), VECTOR_KEYS, F.col("doc_freq"))
+            return _pack(lookup(entries, frequencies, "term"), F.col("doc_freq"))
         if not (rarest_first and idf.by):
-            return pack(idf.weigh(bags), VECTOR_KEYS, F.col("doc_freq"))
+            return _pack(idf.weigh(bags), F.col("doc_freq"))
         everywhere = idf.frequencies.groupBy("term").agg(F.sum("doc_freq").alias("total_freq"))
         idf = replace(idf, frequencies=lookup(idf.frequencies, everywhere, "term"))
-        return pack(idf.weigh(bags), VECTOR_KEYS, F.col("total_freq"))
+        return _pack(idf.weigh(bags), F.col("total_freq"))
+
+
+def _pack(entries: DataFrame, order: Column) -> DataFrame:
+    """Gather ``(term, weight)`` rows into unit vectors whose terms ascend by ``order``."""
+    # A vector's entries are scattered by term, so combining them before the shuffle gains nothing.
+    per_vector = entries.repartition("vector_id").groupBy("vector_id")
+    gathered = per_vector.agg(
+        F.first("group").alias("group"),
+        F.first("copies").alias("copies"),
+        F.sort_array(F.collect_list(F.struct(order, "term", "weight"))).alias("entries"),
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
+    )
+    scaled = F.transform("entries.weight", lambda weight: weight / F.col("length"))
+    weights = F.map_from_arrays("entries.term", scaled).alias("weights")
+    return gathered.where("length > 0").select("vector_id", "group", "copies", weights)
 
 
 def _identity(id_column: str, group: str | None) -> list[Column]:

@@ -14,8 +14,8 @@ from phrasemill.operators.tfidf import IdfModel
 from phrasemill.similarity.buckets import Buckets, to_postings
 from phrasemill.similarity.corpus import Corpus
 from phrasemill.similarity.join import MIN_COSINE, scored
+from phrasemill.similarity.outlines import may_reach
 from phrasemill.similarity.prefixes import prefix_buckets
-from phrasemill.similarity.unit_vectors import for_threshold, may_reach
 from phrasemill.sources.store import Store
 from phrasemill.workspace import materialize
 
@@ -36,7 +36,7 @@ class SimilarityIndex:
         """Fit one IDF on the archive and publish the index at ``path``."""
         idf = archive.fit_idf(per_group=False)
         idf = replace(idf, frequencies=materialize(idf.frequencies))
-        vectors = materialize(for_threshold(archive.vectors(idf), min_cosine))
+        vectors = materialize(archive.vectors(idf))
         copies = materialize(archive.members().where("id <> vector_id").select("id", "vector_id"))
         second_ids = copies.groupBy("vector_id").agg(F.min("id").alias("second_id"))
         Store(vectors.sparkSession, path).replace(
@@ -80,7 +80,7 @@ class SimilarityIndex:
             frequencies=self.store.read_for("frequencies", terms, ["term"]),
             sizes=self.store.read("settings").select("n_docs"),
         )
-        vectors = materialize(for_threshold(arrivals.vectors(idf), self.min_cosine))
+        vectors = materialize(arrivals.vectors(idf))
         probes = to_postings(prefix_buckets(vectors, self.min_cosine, F.lit(0)))
         indexed = Buckets.of(self.store.read_for("postings", probes, ["bucket"]))
         candidates = materialize(Buckets.of(probes).pairs_with(indexed, may_reach(self.min_cosine)))

@@ -16,9 +16,9 @@ from phrasemill.operators.tfidf import IdfModel
 from phrasemill.session import task_count
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.corpus import Corpus
+from phrasemill.similarity.outlines import may_reach
 from phrasemill.similarity.prefixes import ExactSearch
 from phrasemill.similarity.search import Search
-from phrasemill.similarity.unit_vectors import OUTLINE, for_threshold, may_reach
 from phrasemill.workspace import materialize
 
 MIN_COSINE = 0.75
@@ -94,7 +94,7 @@ def find_similar(
     within = scope is Scope.WITHIN_GROUPS
     in_order_anyway = within and idf is not None
     vectors = corpus.vectors(idf, rarest_first=search.needs_term_order and not in_order_anyway)
-    vectors = materialize(for_threshold(vectors, min_cosine)).where(F.size("weights") >= min_terms)
+    vectors = materialize(vectors).where(F.size("weights") >= min_terms)
 
     keep = may_reach(min_cosine)
     if scope is Scope.ACROSS_GROUPS:
@@ -113,8 +113,7 @@ def find_similar(
 def scored(pairs: DataFrame, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join pairs of vector ids to their vectors and add the cosine as ``score``."""
     for vectors, suffix in ((left, "_a"), (right, "_b")):
-        ends = with_suffix(vectors.drop(*OUTLINE), suffix)
-        pairs = lookup(pairs, ends, "vector_id" + suffix, how)
+        pairs = lookup(pairs, with_suffix(vectors, suffix), "vector_id" + suffix, how)
     # A filter is not pushed past a generator, so the product is not computed again for one.
     multiplied = pairs.withColumn("score", F.explode(F.array(dot("weights_a", "weights_b"))))
     return multiplied.withColumn("score", F.when(F.col("score") > 1, 1.0).otherwise(F.col("score")))

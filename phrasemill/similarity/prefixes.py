@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators.joins import lookup
 from phrasemill.similarity.buckets import TILE_SIDE, Buckets, to_postings
+from phrasemill.similarity.outlines import BOUND_SLACK, with_outlines
 from phrasemill.similarity.search import POSTED
-from phrasemill.similarity.unit_vectors import BOUND_SLACK, terms_to_cover
 from phrasemill.workspace import materialize, materialize_as_table
 
 # Shuffling one more posting costs about as much as this many comparisons of outlines.
@@ -62,10 +62,20 @@ class ExactSearch:
 
 def prefix_buckets(vectors: DataFrame, min_cosine: float, arena: Column) -> DataFrame:
     """Each vector's outline and ``buckets``: one for each term of its prefix."""
-    n_terms = terms_to_cover(F.map_values("weights"), 1 - min_cosine**2 + BOUND_SLACK)
+    n_terms = _terms_to_cover(F.map_values("weights"), 1 - min_cosine**2 + BOUND_SLACK)
     prefix = F.slice(F.map_keys("weights"), 1, n_terms)
     buckets = F.transform(prefix, lambda term: F.xxhash64(arena, term))
-    return vectors.select(*POSTED, buckets.alias("buckets"))
+    return with_outlines(vectors.select(*POSTED, buckets.alias("buckets")), vectors)
+
+
+def _terms_to_cover(weights: Column, mass: Column | float) -> Column:
+    """How many leading ``weights`` it takes for their squares to add up to ``mass``."""
+
+    def take(state: Column, weight: Column) -> Column:
+        taken = F.struct((state.mass + weight * weight).alias("mass"), (state.n + 1).alias("n"))
+        return F.when(state.mass < mass, taken).otherwise(state)
+
+    return F.aggregate(weights, F.struct(F.lit(0.0).alias("mass"), F.lit(0).alias("n")), take).n
 
 
 def _with_next_terms(crowd: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
@@ -79,7 +89,7 @@ def _with_next_terms(crowd: DataFrame, vectors: DataFrame, min_cosine: float) ->
     later = F.slice(weights, at + 2, F.size(weights))
     reachable = F.aggregate(later, key_mass, lambda mass, weight: mass + weight * weight)
     may_skip = reachable - min_cosine**2 + 2 * BOUND_SLACK
-    n_next = terms_to_cover(F.array_append(later, 1.0), F.col("may_skip"))
+    n_next = _terms_to_cover(F.array_append(later, 1.0), F.col("may_skip"))
     return (
         lookup(crowd, vectors.select("vector_id", "weights"), "vector_id")
         # As a generator's output, the sum is not copied into the loop that uses it.

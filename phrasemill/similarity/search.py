@@ -6,10 +6,8 @@ from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 
-from phrasemill.similarity.unit_vectors import OUTLINE
-
-# The columns of a vector that travel with it while it looks for partners.
-POSTED = ("vector_id", "group", *OUTLINE)
+# Apart from its outline, these columns travel with a vector while it looks for partners.
+POSTED = ("vector_id", "group")
 
 
 class Search(Protocol):
@@ -23,5 +21,5 @@ class Search(Protocol):
         """Distinct pairs ``vector_id_a < vector_id_b`` that are worth scoring.
 
         Only vectors with an equal ``arena`` need meet. ``keep`` is a condition on the posted
-        columns of both, with the suffixes ``_a`` and ``_b``, that every pair must satisfy.
+        columns and outlines of both, with the suffixes ``_a`` and ``_b``, that every pair meets.
         """

@@ -62,6 +62,13 @@ def test_exact_search_misses_nothing(corpus, vectors, min_cosine, tile_side):
     assert_same_rows(matches.pairs(), as_rows(similar_pairs(vectors, min_cosine)))
 
 
+def test_long_even_vectors_that_overflow_their_outlines_are_still_found(spark):
+    terms = "explode(sequence(id * 500, id * 500 + 4999)) AS term"
+    corpus = Corpus.from_entries(spark.range(4).selectExpr("id", terms, "1D AS weight"), "id")
+    expected = [(0, 1, 0.9), (1, 2, 0.9), (2, 3, 0.9), (0, 2, 0.8), (1, 3, 0.8)]
+    assert_same_rows(find_similar(corpus, None, 0.8).pairs(), expected)
+
+
 @pytest.mark.parametrize("min_cosine", [0.6, 0.8])
 def test_longer_keys_thin_out_crowded_buckets_and_miss_nothing(spark, monkeypatch, min_cosine):
     monkeypatch.setattr(prefixes, "_POSTING_COST", 0)
