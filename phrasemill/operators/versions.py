@@ -1,4 +1,4 @@
-"""Rows that exist in several versions: picking the latest, and finding what a batch revises."""
+"""Rows that arrive more than once: dropping redeliveries, and following newer versions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LANES = 256
+
+
+def each_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row for each value of ``keys``, in a table or in a stream."""
+    return (thin_repeats(rows, keys) if rows.isStreaming else rows).dropDuplicates(list(keys))
+
+
+def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let through at least one, and at most a few hundred, of the rows with equal ``keys``.
+
+    A stream does not drop duplicates before the shuffle as a table does, so a row that is
+    redelivered without end would swamp one task. Here it is salted with its input partition.
+    """
+    salted = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return salted.dropDuplicates([*keys, "_lane"]).drop("_lane")
+
+
+def digest(*columns: str) -> Column:
+    """A short key that stands for long values in a stream's state."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
 
 def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each ``key``, the row that is greatest in the ``order`` columns.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import is_positive, on_scale, utc_date
+from phrasemill.operators.versions import each_once
 
 
 def by_product(reviews: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def by_product(reviews: DataFrame) -> DataFrame:
 
     Ratings off the scale count as missing. Reviews without a product form one group.
     """
-    once = _each_once(reviews, "product_id", "reviewer_id")
+    once = _usable_ratings(reviews, "product_id", "reviewer_id")
     return once.groupBy("product_id").agg(
         F.count("*").alias("n_reviews"),
         F.count_distinct("reviewer_id").alias("n_reviewers"),
@@ -33,7 +34,7 @@ def by_day(reviews: DataFrame) -> DataFrame:
     """
     dated = reviews.withColumn("review_date", utc_date("reviewed_at"))
     return (
-        _each_once(dated, "review_date")
+        _usable_ratings(dated, "review_date")
         .groupBy("review_date")
         .agg(
             F.count("*").alias("n_reviews"),
@@ -44,6 +45,6 @@ def by_day(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _each_once(reviews: DataFrame, *columns: str) -> DataFrame:
+def _usable_ratings(reviews: DataFrame, *columns: str) -> DataFrame:
     usable_rating = F.when(on_scale(), F.col("rating")).alias("rating")
-    return reviews.select("review_id", *columns, usable_rating).dropDuplicates(["review_id"])
+    return each_once(reviews.select("review_id", *columns, usable_rating), ["review_id"])

@@ -92,8 +92,9 @@ class _Write:
 class Store:
     """A folder of named tables. ``kinds`` describes those that receive changes.
 
-    The tables are written out afresh after every ``compact_after`` changes. Those below
-    ``small_bytes`` are not worth narrowing down before a join.
+    The tables are written out afresh once at least ``compact_after`` updates have piled up to a
+    quarter of their size, so rewriting never costs more than a few times what changed. Tables
+    below ``small_bytes`` are not worth narrowing down before a join.
     """
 
     def __init__(
@@ -126,8 +127,7 @@ class Store:
 
     def read_for(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least those rows of the table whose ``keys`` occur in ``wanted``, to join them to."""
-        folders = (f"{self.path}/{write.folder}/{name}" for write in self._current())
-        if sum(Location(self.spark, folder).size() for folder in folders) <= self._small_bytes:
+        if self._size(self._current(), name) <= self._small_bytes:
             return self.read(name)
         full, changes = self._scan(name)
         as_stored = (F.col(key).cast(full.schema[key].dataType) for key in keys)
@@ -167,7 +167,10 @@ class Store:
         stamp = F.lit(version).cast("long")
         stamped = {name: rows.withColumn(_VERSION, stamp) for name, rows in changes.items()}
         self._publish(stamped, version, _CHANGES, label)
-        if sum(not write.is_full for write in self._current()) >= self._compact_after:
+
+        writes = self._current()
+        pending = [write for write in writes if not write.is_full]
+        if len(pending) >= self._compact_after and 5 * self._size(pending) >= self._size(writes):
             self.compact()
 
     def compact(self) -> None:
@@ -203,6 +206,9 @@ class Store:
         changes = self.spark.read.schema(f"{schema}, {_VERSION} long").parquet(*folders[False])
         return full if folders[True] else full.limit(0), changes if folders[False] else None
 
+    def _size(self, writes: Sequence[_Write], name: str = "") -> int:
+        return sum(Location(self.spark, f"{self.path}/{w.folder}/{name}").size() for w in writes)
+
     def _published(self) -> list[_Write]:
         markers = Location(self.spark, f"{self.path}/{_MARKERS}").names()
         return sorted(filter(None, map(_parse, markers)))

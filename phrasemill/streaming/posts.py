@@ -10,7 +10,7 @@ from phrasemill.functions.text import TextPreparation
 from phrasemill.jobs.feed_tables import FeedTable
 from phrasemill.operators.phrases import held_phrases, most_frequent
 from phrasemill.operators.relational import where_present
-from phrasemill.session import task_count
+from phrasemill.operators.versions import digest, each_once, thin_repeats
 from phrasemill.similarity import Corpus
 from phrasemill.similarity.index import SimilarityIndex
 from phrasemill.sources.exports import stream_post_records
@@ -44,10 +44,8 @@ class ExportIngest:
             self.store.update({"accepted": accepted, "quarantine": quarantine}, label)
 
         records = stream_post_records(self.store.spark, folder)
-        # The state remembers a digest of each record rather than its text.
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_COLUMNS)), 256))
-        valid = records.where("is_valid").withColumn("digest", digest)
-        kept = valid.dropDuplicates(["digest"]).drop("digest").union(records.where("NOT is_valid"))
+        valid = records.where("is_valid").withColumn("digest", digest(*POST_COLUMNS))
+        kept = each_once(valid, ["digest"]).drop("digest").union(records.where("NOT is_valid"))
         return write_stream(kept, self.store, write, every)
 
     def accepted(self) -> DataFrame:
@@ -76,13 +74,14 @@ class TrendingPhrases:
         path: str,
         text: TextPreparation,
         k: int = 10,
-        length: str = "24 hours",
-        slide: str = "6 hours",
+        slide_hours: int = 6,
+        slides_per_window: int = 4,
     ):
         self.store = Store(spark, path, {"leaders": self._LEADERS})
         self._text = text
         self._k = k
-        self._window = F.window("fetched_at", length, slide)
+        self._slide = f"{slide_hours} hours"
+        self._length = f"{slide_hours * slides_per_window} hours"
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, reading the stream of fetches."""
@@ -90,9 +89,14 @@ class TrendingPhrases:
         def write(raised: DataFrame, label: str) -> None:
             self.store.update({"leaders": self._ranked(raised).drop("rank")}, label)
 
-        fetches = where_present(feed, "text").repartition(task_count(self.store.spark))
-        held = held_phrases(fetches, self._text.terms("text"), ["post_id", "fetched_at"])
-        sightings = held.select(self._window["start"].alias("window_start"), "phrase", "post_id")
+        # Fetches of one text within one slide fall in the same windows, so one of them is enough.
+        slide = F.window("fetched_at", self._slide)["start"].alias("slide")
+        fetches = where_present(feed, "text").select("post_id", "text", slide)
+        fetches = fetches.withColumn("digest", digest("post_id", "text"))
+        fetches = thin_repeats(fetches, ["slide", "digest"])
+        held = held_phrases(fetches, self._text.terms("text"), ["post_id", "slide"])
+        window_start = F.window("slide", self._length, self._slide)["start"].alias("window_start")
+        sightings = held.select(window_start, "phrase", "post_id")
         counts = sightings.dropDuplicates().groupBy("window_start", "phrase")
         return write_stream(counts.agg(F.count("*").alias("n_posts")), self.store, write, every)
 
@@ -133,7 +137,7 @@ class RepeatAlerts:
             self.store.update({"alerts": alerts.withColumnRenamed("id", "fetch_id")}, label)
 
         fetches = where_present(feed, "text").select("fetch_id", "post_id", "text")
-        return write_stream(fetches.dropDuplicates(["fetch_id"]), self.store, write, every)
+        return write_stream(each_once(fetches, ["fetch_id"]), self.store, write, every)
 
     def alerts(self) -> DataFrame:
         """``fetch_id, post_id, match_id, score, n_matches`` so far."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phrasemill.functions.text import TextPreparation
 from phrasemill.models.naive_bayes import NaiveBayes
+from phrasemill.operators.versions import each_once
 from phrasemill.reports import ratings
 from phrasemill.reports.review_phrases import counts_side_by_side, labelled_texts
 from phrasemill.sources.store import Appended, Replaced, Store, Summed
@@ -56,7 +57,7 @@ class LivePhraseCounts:
         def write(labelled: DataFrame, label: str) -> None:
             self.store.update({"counts": counts_side_by_side(labelled, self._text)}, label)
 
-        first_seen = labelled_texts(reviews).dropDuplicates(["review_id"])
+        first_seen = each_once(labelled_texts(reviews), ["review_id"])
         return write_stream(first_seen, self.store, write, every)
 
     def counts(self) -> DataFrame:
@@ -80,7 +81,7 @@ class FeedbackSentiment:
             predictions = self._model.predict(batch, ["feedback_id"], "feedback").drop("n_known")
             self.store.update({"predictions": predictions}, label)
 
-        first_seen = feedback.select("feedback_id", "feedback").dropDuplicates(["feedback_id"])
+        first_seen = each_once(feedback.select("feedback_id", "feedback"), ["feedback_id"])
         return write_stream(first_seen, self.store, write, every)
 
     def predictions(self) -> DataFrame:

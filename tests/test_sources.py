@@ -158,6 +158,15 @@ class TestStore:
         assert (reopened.version(), reopened.has("b1"), reopened.has("b3")) == (2, True, False)
         assert len(reopened.unused_paths()) == (4 if compact_after == 2 else 0)
 
+    def test_small_changes_do_not_rewrite_a_large_table(self, spark, tmp_path):
+        store = Store(spark, str(tmp_path), {"log": Appended("id long")}, compact_after=1)
+        store.replace({"log": spark.range(100_000)})
+        first_place = store.location("log")
+        store.update({"log": spark.range(10)})
+        assert store.location("log") == first_place
+        store.update({"log": spark.range(50_000)})
+        assert spark.read.parquet(store.location("log")).count() == 150_010
+
     def test_a_failed_write_changes_nothing_and_deletes_nothing(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("someone else's file")
         store = Store(spark, str(tmp_path))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from phrasemill.jobs.feed_tables import EngagementTable, TopPostTable
 from phrasemill.models.naive_bayes import NaiveBayes
+from phrasemill.operators.versions import thin_repeats
 from phrasemill.plans import exports_sql, updates_sql
 from phrasemill.reports.review_phrases import labelled_texts
 from phrasemill.sources import schemas
@@ -144,6 +145,14 @@ def test_export_ingest(spark, odd, deliver, output):
     assert job.quarantine().dropna().count() == n_bad
 
 
+def test_an_endlessly_redelivered_row_is_thinned_out_by_many_tasks(spark, tmp_path, output):
+    spark.range(0, 6000, 1, 6).selectExpr("0L AS id").write.parquet(f"{tmp_path}/inbox")
+    thinned = thin_repeats(stream_parquet(spark, f"{tmp_path}/inbox", "id long"), ["id"])
+    writer = thinned.writeStream.trigger(availableNow=True)
+    writer.start(output, checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert 1 < spark.read.parquet(output).count() <= 6
+
+
 def test_a_displaced_post_returns_while_the_query_keeps_running(spark, tmp_path, output):
     inbox, table = tmp_path / "inbox", TopPostTable(spark, output, k=1)
     inbox.mkdir()
