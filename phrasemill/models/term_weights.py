@@ -19,6 +19,8 @@ from phrasemill.workspace import materialize
 # No word is empty, so the empty term, added to every review, can stand for the intercept.
 _INTERCEPT = ""
 
+_MAX_STEPS = 500
+
 
 def term_weights(
     labelled: DataFrame,
@@ -101,7 +103,9 @@ def _minimise(
 ) -> np.ndarray:
     """L-BFGS (Nocedal, 1980) for a convex function, shortening any step that clearly overshoots."""
     gradient, history = gradient_at(point), deque(maxlen=20)
-    while not is_close(point, gradient):
+    for _ in range(_MAX_STEPS):
+        if is_close(point, gradient):
+            return point
         direction, pulls = -gradient, []
         for step, change in reversed(history):
             pulls.append(step @ direction / (step @ change))
@@ -118,4 +122,4 @@ def _minimise(
             descent = -gradient @ direction
         history.append((direction, arrived - gradient))
         point, gradient = point + direction, arrived
-    return point
+    raise ArithmeticError(f"The fit did not converge in {_MAX_STEPS} steps; try a larger penalty.")

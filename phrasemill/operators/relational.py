@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from phrasemill.functions import measures
 from phrasemill.functions.expressions import column_named
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the columns that ``names`` lists, under their new names. Any character may occur."""
     return rows.select(*(column_named(old).alias(new) for old, new in names.items()))

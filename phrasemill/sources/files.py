@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import ColumnOrName
 from phrasemill.sources.filesystem import Location
+from phrasemill.workspace import materialize
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``length`` in bytes of each data file below ``folder``; none is opened.
 
-    Marker and checksum files are left out. A scan skips empty files, so the paths come from
-    Spark's file index and only the lengths from the scan.
+    Marker and checksum files are left out. A scan skips empty files too, so if it finds fewer files
+    than Spark's file index holds, the missing ones are taken from there.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    indexed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    lengths = scan.select(_plain_uri("_metadata.file_path").alias("path"), "length")
+    scanned = materialize(scan.select(_plain_uri("_metadata.file_path").alias("path"), "length"))
+    # The index is counted where it lies, in the JVM, without copying its paths.
+    if scanned.count() == len(scan._jdf.inputFiles()):
+        return scanned
+    indexed = spark.createDataFrame(pa.table({"path": scan.inputFiles()}))
     paths = indexed.select(_plain_uri("path").alias("path"))
-    return paths.join(lengths, "path", "left").fillna(0, ["length"])
+    return paths.join(scanned, "path", "left").fillna(0, ["length"])
 
 
 def unpack_files(files: DataFrame, name: Column, content: Column, folder: str) -> None:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phrasemill.operators.joins import lookup, narrowing
+from phrasemill.operators.relational import no_rows
 from phrasemill.sources.filesystem import Location
 
 _MARKERS = "_published"
@@ -194,17 +195,22 @@ class Store:
 
     def _scan(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         """The table's last full state, and the changes since then if there are any."""
+        writes = self._current()
+        pending = [f"{self.path}/{write.folder}/{name}" for write in writes if not write.is_full]
         if name not in self._kinds:
+            if pending:
+                raise ValueError(f"{self.path} has changes; read it with the job that writes it.")
             location = self.location(name)
             return self.spark.read.load(location, "parquet", self._schemas.get(location)), None
 
-        folders = {True: [], False: []}
-        for write in self._current():
-            folders[write.is_full].append(f"{self.path}/{write.folder}/{name}")
         schema = self._kinds[name].schema
-        full = self.spark.read.schema(schema).parquet(*folders[True])
-        changes = self.spark.read.schema(f"{schema}, {_VERSION} long").parquet(*folders[False])
-        return full if folders[True] else full.limit(0), changes if folders[False] else None
+        if len(pending) < len(writes):
+            full = self.spark.read.schema(schema).parquet(f"{self.path}/{writes[0].folder}/{name}")
+        else:
+            full = no_rows(self.spark, schema)
+        if not pending:
+            return full, None
+        return full, self.spark.read.schema(f"{schema}, {_VERSION} long").parquet(*pending)
 
     def _size(self, writes: Sequence[_Write], name: str = "") -> int:
         return sum(Location(self.spark, f"{self.path}/{w.folder}/{name}").size() for w in writes)

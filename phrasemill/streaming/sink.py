@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from phrasemill.operators.relational import no_rows
 from phrasemill.sources.store import Store
 from phrasemill.workspace import materialize
 
@@ -33,8 +34,8 @@ def write_stream(
         label = f"batch{batch_id}"
         if not store.has(label):
             # A stateful query's own session has adaptive execution, and so skew handling, off.
-            in_batch_session = store.spark.createDataFrame([], rows.schema).limit(0).union(rows)
-            write(in_batch_session, label)
+            # A union belongs to the session of its left side.
+            write(no_rows(store.spark, rows.schema).union(rows), label)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)

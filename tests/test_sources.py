@@ -187,6 +187,9 @@ class TestStore:
             Store(spark, str(tmp_path)).read("a")
         with pytest.raises(ValueError, match="Expected changes"):
             Store(spark, str(tmp_path), self.KINDS).update({"log": spark.range(1)})
+        Store(spark, str(tmp_path), {"log": Appended("id long")}).update({"log": spark.range(1)})
+        with pytest.raises(ValueError, match="has changes"):
+            Store(spark, str(tmp_path)).read("log")
 
 
 class TestSharedFolder:
