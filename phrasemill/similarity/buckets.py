@@ -16,7 +16,7 @@ from phrasemill.operators.joins import collected_if_few, lookup, smaller_first,
 from phrasemill.session import task_count
 from phrasemill.workspace import materialize
 
-TILE_SIDE = 1024
+TILE_SIDE = 2048
 PAIR = ("vector_id_a", "vector_id_b")
 
 _TILE = ["bucket", "row", "column"]
