@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +42,10 @@ STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# How many running blocks rely on each temporary setting of each session.
+_borrowers: Counter[tuple[int, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
@@ -56,6 +63,29 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for one block, and leave the session as it was found.
+
+    Blocks may overlap in several threads; a setting lasts until the last of them ends.
+    """
+    with _borrowing:
+        keys = [(id(spark), name) for name in defaults]
+        keys = [key for key in keys if key in _borrowers or spark.conf.get(key[1], None) is None]
+        _borrowers.update(keys)
+        for _, name in keys:
+            spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            _borrowers.subtract(keys)
+            for key in keys:
+                if not _borrowers[key]:
+                    del _borrowers[key]
+                    spark.conf.unset(key[1])
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -7,10 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.session import is_local
+from phrasemill.session import is_local, temporary_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing can need the shuffle files behind a written table again. Without this setting they would
+# fill the executors' disks until the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
@@ -48,5 +52,6 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     loop they soon have millions of digits and planning stalls. A table has its true size.
     """
     path = new_folder(rows.sparkSession, "state")
-    rows.write.parquet(path)
+    with temporary_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
