@@ -8,23 +8,15 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import batched
-from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from phrasemill.llm.bin_slack import Piece, Pool
-from phrasemill.llm.ragged import offsets_of
+from phrasemill.llm.document_tokenizer import DocumentTokenizer
 from phrasemill.llm.tasks import Batches, Columns, id_and_text, map_partitions
-from phrasemill.llm.token_ids import ID_TYPE, WordMemory, concatenate, from_binary, to_binary
-from phrasemill.llm.words import split_words
 
 SEQUENCE_TOKENS = 4096
 
@@ -32,59 +24,9 @@ _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "token_ids binary"
 )
-_WORDS_PER_CALL = 256
 _PIECES_PER_BATCH = 1024
 
 
-@dataclass
-class DocumentTokenizer:
-    """A ``tokenizers`` definition in JSON, and the id that ends each document.
-
-    Set ``by_word`` if the tokenizer drops white space and treats each word on its own. It then
-    sees each distinct word once, which gives the same ids several times faster.
-    """
-
-    definition: str
-    end_id: int
-    by_word: bool = False
-
-    @classmethod
-    def from_file(cls, path: str, end_id: int, by_word: bool = False) -> DocumentTokenizer:
-        """Read the definition here, so that executors need no copy of the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Each text's ids, followed by the end id."""
-        if self.by_word:
-            word_offsets, words = split_words(texts)
-            offsets, ids = from_binary(concatenate(word_offsets, self._memory.ids(words)))
-            encoded = np.split(ids, offsets[1:-1])
-        else:
-            whole = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            encoded = (np.array(encoding.ids, ID_TYPE) for encoding in whole)
-        end = np.array([self.end_id], ID_TYPE)
-        return (np.concatenate([ids, end]) for ids in encoded)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memory(self) -> WordMemory:
-        return WordMemory(self._encode_words)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        lengths, ids = [], []
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-            ids.append(np.array(encoding.ids, ID_TYPE))
-        return to_binary(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
-
-
 def pack(
     documents: DataFrame,
     tokenizer: DocumentTokenizer,

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.llm import bpe, packing, simhash
+from phrasemill.llm import bpe, html_extraction, language_model, packing, simhash, toxicity
+from phrasemill.llm.crf import ChainField
+from phrasemill.llm.document_tokenizer import WordEndTokenizer
+from phrasemill.llm.embedding_dedup import near_duplicate_vectors
+from phrasemill.llm.license_scan import scan_licenses
+from phrasemill.llm.substring_dedup import remove_repeats
 from phrasemill.llm.token_ids import ID_TYPE, vocabulary_path
+from phrasemill.llm.top_k_search import largest_inner_products
+from phrasemill.llm.vectors import is_finite
 from phrasemill.sources.tables import read_parquet
 
 # The vocabulary files in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -15,26 +22,69 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
+def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """One of the folder's tables. A small one is spread over the cores by ``spread_by``."""
+    return read_parquet(spark, f"{folder}/{name}.parquet", spread_by)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's documents, spread over the cores."""
-    return read_parquet(spark, f"{folder}/documents.parquet", spread_by="doc_id")
+    """The folder's documents."""
+    return read_table(spark, folder, "documents", spread_by="doc_id")
+
+
+def is_held_out(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` leaves the remainder ``fold``, or there is no id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
+
+
+def toxicity_tagger(spark: SparkSession, folder: str) -> ChainField:
+    """A tagger learned from two thirds of the folder's labels; the rest is there to test it."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out(3, 1))
+    return toxicity.fit_tagger(read_table(spark, folder, "documents"), labels)
 
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
-    path = vocabulary_path(PACKING_TOKENIZER)
-    tokenizer = packing.DocumentTokenizer.from_file(path, END_OF_DOCUMENT, by_word=True)
+    tokenizer = WordEndTokenizer.from_file(vocabulary_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packing.pack(documents, tokenizer).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to near duplicates of its label, and the one that stays of its group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a model learned from nine tenths of them."""
+    documents, held_out = read_documents(spark, folder), is_held_out(10, 0)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents, packed into sequences of 4,096 tokens."""
     return packing_manifest(read_documents(spark, folder))
 
 
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    weights = html_extraction.fit_block_classifier(read_table(spark, folder, "pages"))
+    pages = read_table(spark, folder, "pages", spread_by="page_id")
+    extracted = html_extraction.extract_main_text(pages, weights)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     codec = bpe.BytePairCodec.from_file(vocabulary_path(BYTE_PAIR_RANKS))
@@ -46,6 +96,32 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the paragraphs and passages that an earlier one holds."""
+    return remove_repeats(read_documents(spark, folder))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document grants or names."""
+    return scan_licenses(read_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and where."""
+    scored = toxicity.score_toxicity(read_documents(spark, folder), toxicity_tagger(spark, folder))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(3, 1).alias("held_out"), "score", predicted, "spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th vector, the five others of the highest inner product, in steps of 1/256."""
+    vector = F.col("embedding")
+    steps = F.transform(vector, lambda x: F.floor(256 * x.cast("double")))
+    finite = read_table(spark, folder, "embeddings").where(is_finite(vector))
+    vectors = finite.select("vec_id", steps.alias("embedding"))
+    return largest_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, folder))

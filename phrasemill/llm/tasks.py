@@ -27,8 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column in which null is empty and bytes that are no UTF-8 are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
+    """A text column in which null is empty."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
@@ -65,6 +65,22 @@ def map_batches(
     return map_partitions(rows, partial(map, work), schema, batch_bytes)
 
 
+def map_column(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Array], result_type: str, *inputs: Column
+) -> Column:
+    """A column for ``rows`` that ``work`` computes from batches of the named ``inputs``.
+
+    All other columns stay in the JVM, whatever their names and types.
+    """
+    share_package(rows.sparkSession)
+
+    def run(values: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(values)
+        return pa.concat_arrays([work(part) for part in _cut(batch, BATCH_BYTES)])
+
+    return F.arrow_udf(run, result_type)(F.struct(*inputs))
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
@@ -97,6 +113,18 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(map(str, filter(None, folders))))
 
 
+def with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spark's strings may hold bytes that are no UTF-8. These become U+FFFD."""
+    for index, column in enumerate(batch.columns):
+        try:
+            column.validate(full=column.type in (pa.string(), pa.large_string()))
+        except pa.ArrowInvalid:
+            values = column.cast(pa.binary()).to_pylist()
+            mended = pa.array([v and v.decode(errors="replace") for v in values], column.type)
+            batch = batch.set_column(index, batch.field(index), mended)
+    return batch
+
+
 def _cut(batch: pa.RecordBatch, batch_bytes: int) -> Batches:
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:
@@ -105,4 +133,4 @@ def _cut(batch: pa.RecordBatch, batch_bytes: int) -> Batches:
         elif column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     for start, end in pairwise(run_offsets((np.cumsum(sizes) - sizes) // batch_bytes)):
-        yield batch[start:end]
+        yield with_valid_text(batch[start:end])
