@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two tags, 0 and 1, on hashed features."""
+"""A linear-chain conditional random field with two tags, 0 and 1, on 64-bit features."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-
-FEATURE_BITS = 20
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MAX_LOG_POTENTIAL = 40.0
 
 
 class Chains(NamedTuple):
-    """Token sequences end to end: ``features`` has a column, ``is_first`` a flag, for each token."""
+    """Sequences end to end: each token has a column of ``features`` and an ``is_first`` flag."""
 
     features: np.ndarray
     is_first: np.ndarray
@@ -22,54 +22,66 @@ class Chains(NamedTuple):
 
 @dataclass
 class ChainField:
-    """A tagging's log-potential: each 1 adds ``bias`` and its features' ``weights``, and each 1
-    that follows a 1 adds ``bond``. With two tags, other transition scores add nothing to that.
+    """A tagging's log-potential is a sum over its tokens with the tag 1.
+
+    Each adds ``bias``, the ``weights`` of its ``features``, and ``bond`` if it follows another 1.
+    With two tags, further transition scores could express nothing more.
     """
 
+    features: np.ndarray
     weights: np.ndarray
     bias: float
-    bond: float = 0.0
+    bond: float
 
     def marginals(self, chains: Chains) -> np.ndarray:
         """Each token's probability of the tag 1, given its whole sequence."""
-        return self.forward_backward(chains)[0]
-
-    def forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities that a token is 1, and that both it and the one before are."""
-        if not len(chains.is_first):
-            return np.zeros(0), np.zeros(0)
-        scores = self.bias + sum(self.weights[row] for row in chains.features).astype(np.float64)
-        own = np.exp(scores.clip(-_MAX_LOG_POTENTIAL, _MAX_LOG_POTENTIAL))
-        bonds = np.where(chains.is_first, 1.0, np.exp(self.bond))
-        forward = _odds(own * bonds, own, np.ones(len(own)))
-        backward = _odds((own * np.roll(bonds, -1))[::-1], own[::-1], np.ones(len(own)))[::-1]
-        odds = forward * backward / own
-        singles, before = odds / (1 + odds), np.roll(forward, 1) * bonds
-        return singles, np.where(chains.is_first, 0, singles * before / (1 + before))
+        places = pc.index_in(chains.features.ravel(), pa.array(self.features)).fill_null(-1)
+        weights = np.append(self.weights, 0)[places.to_numpy()].reshape(chains.features.shape)
+        return forward_backward(self.bias + weights.sum(axis=0), self.bond, chains.is_first)[0]
+
+
+def forward_backward(
+    scores: np.ndarray, bond: float, is_first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities that a token is 1, and that both it and the one before it are."""
+    if not len(scores):
+        return np.zeros(0), np.zeros(0)
+    own = np.exp(scores.clip(-_MAX_LOG_POTENTIAL, _MAX_LOG_POTENTIAL))
+    bonds = np.where(is_first, 1.0, np.exp(bond))
+    forward = _odds(own * bonds, own, np.ones(len(own)))
+    backward = _odds((own * np.roll(bonds, -1))[::-1], own[::-1], np.ones(len(own)))[::-1]
+    odds = forward * backward / own
+    singles, before = odds / (1 + odds), np.roll(forward, 1) * bonds
+    return singles, np.where(is_first, 0, singles * before / (1 + before))
 
 
 def fit(
-    batches: Iterable[tuple[Chains, np.ndarray]], bias: float, learning_rate: float = 1.0
+    features: np.ndarray,
+    batches: Iterable[tuple[Chains, np.ndarray]],
+    bias: float,
+    learning_rate: float = 1.0,
 ) -> ChainField:
     """Raise the conditional likelihood of each batch's tags in turn, by AdaGrad.
 
-    The ``bias`` stays as given. It is what a token with unknown features gets.
+    The batches name features by their place in ``features``. The ``bias`` stays as given; it is
+    what a token with unknown features gets.
     """
-    field = ChainField(np.zeros(1 << FEATURE_BITS, np.float32), bias)
-    squares, bond_square = np.ones(1 << FEATURE_BITS, np.float32), 1.0
+    weights, squares = np.zeros(len(features)), np.ones(len(features))
+    bond, bond_square = 0.0, 1.0
     for chains, tags in batches:
-        singles, doubles = field.forward_backward(chains)
+        scores = bias + weights[chains.features].sum(axis=0)
+        singles, doubles = forward_backward(scores, bond, chains.is_first)
         surprises = tags - singles
         telling = np.flatnonzero(np.abs(surprises) > 1e-4)
         touched, places = np.unique(chains.features[:, telling].ravel(), return_inverse=True)
         gradient = np.bincount(places, np.tile(surprises[telling], len(chains.features)))
         squares[touched] += gradient**2
-        field.weights[touched] += learning_rate * gradient / np.sqrt(squares[touched])
+        weights[touched] += learning_rate * gradient / np.sqrt(squares[touched])
 
         bond_gradient = np.sum(tags & np.roll(tags, 1) & ~chains.is_first) - doubles.sum()
         bond_square += bond_gradient**2
-        field.bond += learning_rate * bond_gradient / bond_square**0.5
-    return field
+        bond += learning_rate * bond_gradient / bond_square**0.5
+    return ChainField(features[weights != 0], weights[weights != 0], bias, bond)
 
 
 def _odds(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:

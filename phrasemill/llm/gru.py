@@ -17,20 +17,27 @@ import numpy as np
 END = 0
 
 _SCORING_LANES = 1024
-_SCORING_TOKENS = 8192
+_SCORING_TOKENS = 16_384
+_MAX_SCORING_WINDOW = 256
+
+# The class scores of this many tokens fit in a core's cache.
+_CACHED_TOKENS = 2048
+
+# Scores that are certainly within this bound need no shifting before they are exponentiated.
+_SAFE_SCORE = 60
 
 
 class Layers(NamedTuple):
-    """Views of one flat vector. Gate rows are the update gate, the reset gate and the candidate."""
+    """Views of one flat vector. The last column of a matrix that is one too wide holds its biases.
+
+    The rows of ``inputs`` and ``recurrent`` feed the update gate, reset gate and candidate state.
+    """
 
     embeddings: np.ndarray
-    input_weights: np.ndarray
-    state_weights: np.ndarray
-    gate_biases: np.ndarray
-    class_weights: np.ndarray
-    class_biases: np.ndarray
-    symbol_weights: np.ndarray
-    symbol_biases: np.ndarray
+    inputs: np.ndarray
+    recurrent: np.ndarray
+    classes: np.ndarray
+    symbols: np.ndarray
 
 
 class Network:
@@ -40,8 +47,8 @@ class Network:
         self.class_offsets, self.width = class_offsets, width
         symbols, classes = int(class_offsets[-1]), len(class_offsets) - 1
         self._classes = np.repeat(np.arange(classes, dtype=np.int16), np.diff(class_offsets))
-        self._shapes = [(symbols, width), (3 * width, width), (3 * width, width), (3 * width, 1)]
-        self._shapes += [(classes, width), (classes, 1), (symbols, width), (symbols, 1)]
+        self._shapes = [(symbols, width), (3 * width, width + 1), (3 * width, width)]
+        self._shapes += [(classes, width + 1), (symbols, width + 1)]
         size = sum(map(math.prod, self._shapes))
         self.parameters = np.zeros(size, np.float32) if parameters is None else parameters
 
@@ -52,14 +59,15 @@ class Network:
         """A random network that starts out predicting each symbol at its frequency."""
         network, random = cls(class_offsets, width), np.random.default_rng(seed)
         layers = network.layers(network.parameters)
-        for weights in layers.input_weights, layers.state_weights:
+        for weights in layers.inputs[:, :-1], layers.recurrent:
             weights[:] = random.normal(0, width**-0.5, weights.shape)
-        for weights in layers.embeddings, layers.class_weights:
+        for weights in layers.embeddings, layers.classes[:, :-1]:
             weights[:] = random.normal(0, 0.1, weights.shape)
         # Units begin with memories from one token to dozens of tokens long.
-        layers.gate_biases[:width, 0] = np.linspace(-2, 3, width)
-        layers.class_biases[:, 0] = np.log(np.add.reduceat(frequencies, class_offsets[:-1]))
-        layers.symbol_biases[:, 0] = np.log(frequencies)
+        layers.inputs[:width, -1] = np.linspace(-2, 3, width)
+        by_class = np.add.reduceat(frequencies, class_offsets[:-1])
+        layers.classes[:, -1] = np.log(by_class / by_class.sum())
+        layers.symbols[:, -1] = np.log(frequencies / by_class[network._classes])
         return network
 
     def with_parameters(self, parameters: np.ndarray) -> Network:
@@ -82,13 +90,14 @@ class Network:
             texts, done = longest_first[first : first + _SCORING_LANES], 0
             state = np.zeros((self.width, len(texts)), self.parameters.dtype)
             while len(texts := texts[lengths[texts] > done]):
-                window = min(_SCORING_TOKENS // len(texts), lengths[texts[0]] - done)
+                longest = lengths[texts[0]] - done
+                window = min(_SCORING_TOKENS // len(texts), _MAX_SCORING_WINDOW, longest)
                 steps = np.arange(done, done + window)[:, None]
                 places = offsets[texts] + np.minimum(steps, lengths[texts] - 1)
-                states, _ = self._run(layers, symbols[places - 1], state[:, : len(texts)])
+                states = self._run(layers, symbols[places - 1], state[:, : len(texts)])
                 logs, _ = self._predict(layers, states, symbols[places])
                 totals[texts] += np.sum(logs, axis=0, where=steps < lengths[texts], dtype=float)
-                state, done = states[:, -1], done + window
+                state, done = states[:-1, -1], done + window
         return totals
 
     def gradient(
@@ -100,83 +109,93 @@ class Network:
         """
         width, gradient = self.width, np.zeros_like(self.parameters)
         layers, slopes = self.layers(self.parameters), self.layers(gradient)
-        states, trace = self._run(layers, inputs, state)
+        trace = []
+        states = self._run(layers, inputs, state, trace)
         _, d_states = self._predict(layers, states, targets, slopes)
 
-        d_embedded, d_state = np.empty_like(states), np.zeros_like(state)
+        d_embedded, d_state = np.empty_like(d_states), np.zeros_like(state)
         d_gates = np.empty((3 * width, state.shape[1]), state.dtype)
         d_update, d_reset, d_candidate = np.split(d_gates, 3)
         for step in reversed(range(len(inputs))):
-            embedded, before, gates, recalled, candidate = trace[step]
+            embedded, continues, before, gates, recalled, candidate = trace.pop()
             d_state += d_states[:, step]
             carried = d_state * gates[:width]
             np.multiply(d_state - carried, 1 - candidate * candidate, out=d_candidate)
             np.multiply(d_state, before - candidate, out=d_update)
             np.multiply(d_candidate, recalled, out=d_reset)
             d_gates[: 2 * width] *= gates - gates * gates
-            slopes.input_weights[:] += d_gates @ embedded
-            slopes.gate_biases[:, 0] += d_gates.sum(axis=1)
-            d_embedded[:, step] = layers.input_weights.T @ d_gates
+            slopes.inputs[:] += d_gates @ embedded
+            d_embedded[:, step] = layers.inputs[:, :-1].T @ d_gates
             d_candidate *= gates[width:]
-            slopes.state_weights[:] += d_gates @ before.T
-            d_state = (layers.state_weights.T @ d_gates + carried) * (inputs[step] != END)
+            slopes.recurrent[:] += d_gates @ before.T
+            d_state = (layers.recurrent.T @ d_gates + carried) * continues
+        read = inputs.ravel().astype(np.intp)
         for unit, row in enumerate(d_embedded):
-            slopes.embeddings[:, unit] = np.bincount(inputs.ravel(), row.ravel(), len(self._classes))
-        return gradient, states[:, -1]
-
-    def _run(self, layers: Layers, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """The states as (unit, step, lane), and what backpropagation needs of each step."""
-        width, trace = self.width, []
-        states = np.empty((width, *inputs.shape), state.dtype)
-        continues = (inputs != END).astype(state.dtype)
-        for step, embedded in enumerate(layers.embeddings.take(inputs, axis=0)):
-            before = state * continues[step]
-            given = layers.input_weights @ embedded.T
-            given += layers.gate_biases
-            recalled = layers.state_weights @ before
-            gates = _sigmoid(given[: 2 * width] + recalled[: 2 * width])
-            candidate = np.tanh(given[2 * width :] + gates[width:] * recalled[2 * width :])
-            states[:, step] = state = candidate + gates[:width] * (before - candidate)
-            trace.append((embedded, before, gates, recalled[2 * width :], candidate))
-        return states, trace
+            slopes.embeddings[:, unit] = np.bincount(read, row.ravel(), len(self._classes))
+        return gradient, states[:-1, -1]
+
+    def _run(
+        self, layers: Layers, inputs: np.ndarray, state: np.ndarray, trace: list | None = None
+    ) -> np.ndarray:
+        """The states as (unit, step, lane), with a last unit that is always 1."""
+        width = self.width
+        states = np.ones((width + 1, *inputs.shape), state.dtype)
+        embedded = np.ones((*inputs.shape, width + 1), state.dtype)
+        embedded[..., :-1] = layers.embeddings.take(inputs, axis=0)
+        for step, continues in enumerate((inputs != END).astype(state.dtype)):
+            before = state * continues
+            given, recalled = layers.inputs @ embedded[step].T, layers.recurrent @ before
+            gates, candidate = given[: 2 * width], given[2 * width :]
+            gates += recalled[: 2 * width]
+            candidate += _sigmoid(gates)[width:] * recalled[2 * width :]
+            state = before - np.tanh(candidate, out=candidate)
+            state *= gates[:width]
+            state = np.add(state, candidate, out=states[:-1, step])
+            if trace is not None:
+                trace.append(
+                    (embedded[step], continues, before, gates, recalled[2 * width :], candidate)
+                )
+        return states
 
     def _predict(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log-probabilities. With ``slopes`` to fill, also the slope of the states."""
         order = np.argsort(self._classes[targets.ravel()], kind="stable")
-        features = states.reshape(self.width, -1).take(order, axis=1)
+        features = states.reshape(self.width + 1, -1).take(order, axis=1)
         logs = np.zeros(len(order), states.dtype)
-        d_features = np.zeros_like(features) if slopes else None
-        for kind, rows, columns, right in self._softmaxes(targets.ravel()[order]):
-            weights, biases = f"{kind}_weights", f"{kind}_biases"
-            scores = getattr(layers, weights)[rows] @ features[:, columns]
-            scores += getattr(layers, biases)[rows]
-            scores -= scores.max(axis=0)
+        d_features = np.zeros_like(features[:-1]) if slopes else None
+        for layer, rows, columns, right in self._softmaxes(targets.ravel()[order]):
+            weights = getattr(layers, layer)[rows]
+            scores = weights @ features[:, columns]
+            if np.abs(weights).sum(axis=1).max() > _SAFE_SCORE:
+                scores -= scores.max(axis=0)
             cells = right * len(right) + np.arange(len(right))
-            logs[columns] += scores.take(cells)
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            logs[columns] -= np.log(totals)
+            chosen = scores.take(cells)
+            totals = np.ones(len(weights), scores.dtype) @ np.exp(scores, out=scores)
+            logs[columns] += chosen - np.log(totals)
             if slopes:
-                scores *= 1 / totals
-                scores.ravel()[cells] -= 1
-                getattr(slopes, weights)[rows] = scores @ features[:, columns].T
-                getattr(slopes, biases)[rows, 0] = scores.sum(axis=1)
-                d_features[:, columns] += getattr(layers, weights)[rows].T @ scores
+                # Divided by the totals, these are the probabilities less the right answers.
+                scores.ravel()[cells] -= totals
+                getattr(slopes, layer)[rows] += scores @ (features[:, columns] / totals).T
+                d_features[:, columns] += weights[:, :-1].T @ scores / totals
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        d_states = d_features.take(back, axis=1).reshape(states.shape) if slopes else None
+        d_states = d_features.take(back, axis=1).reshape(-1, *targets.shape) if slopes else None
         return logs[back].reshape(targets.shape), d_states
 
     def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
         """For targets sorted by class: each softmax's layer, rows, targets and right answers."""
         classes = self._classes[targets].astype(np.int64)
-        yield "class", slice(None), slice(None), classes
-        cuts = np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist()
-        for (first, last), (start, end) in zip(pairwise(self.class_offsets.tolist()), pairwise(cuts)):
+        for start in range(0, len(classes), _CACHED_TOKENS):
+            columns = slice(start, start + _CACHED_TOKENS)
+            yield "classes", slice(None), columns, classes[columns]
+        offsets = self.class_offsets.tolist()
+        cuts = np.searchsorted(classes, np.arange(len(offsets))).tolist()
+        for (first, last), (start, end) in zip(pairwise(offsets), pairwise(cuts)):
             if last - first > 1 and end > start:
-                yield "symbol", slice(first, last), slice(start, end), targets[start:end] - first
+                yield "symbols", slice(first, last), slice(start, end), targets[start:end] - first
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -201,11 +220,11 @@ class Trainer:
         The last lane is filled up with the first symbols.
         """
         steps = -(-len(symbols) // lanes)
-        targets = np.resize(symbols, (lanes, steps)).T.copy()
-        inputs = np.resize(np.roll(symbols, 1), (lanes, steps)).T.copy()
         state = np.zeros((self.network.width, lanes), np.float32)
         for start in range(0, steps, self._window):
-            window = slice(start, start + self._window)
-            gradient, state = self.network.gradient(inputs[window], targets[window], state)
+            window = np.arange(start, min(start + self._window, steps))
+            places = window[:, None] + steps * np.arange(lanes)
+            inputs, targets = (symbols.take(at, mode="wrap") for at in (places - 1, places))
+            gradient, state = self.network.gradient(inputs, targets, state)
             self._squares += gradient * gradient
             self.network.parameters -= self._learning_rate * gradient / np.sqrt(self._squares)

@@ -41,7 +41,7 @@ _MAX_SHARED_WORD_BYTES = 64
 _PHASE_ENDS = (0, 4, 16, 64)
 
 _BATCH_BYTES = 4 << 20
-_POOL_TOKENS = 3_000_000
+_POOL_TOKENS = 6_000_000
 _CHUNK_PARAMETERS = 1024
 
 
@@ -58,7 +58,7 @@ class Settings:
     min_count: int = 5
     classes: int = 24
     window: int = 16
-    learning_rate: float = 0.15
+    learning_rate: float = 0.2
     shared_words: int = 200_000
 
 
@@ -241,7 +241,7 @@ def _learn(
     trainer = Trainer(network, settings.window, settings.learning_rate)
     for symbols in map(np.concatenate, _pools(by_batch(), _POOL_TOKENS)):
         # More text buys both more steps and wider, cheaper ones.
-        trainer.learn(symbols, lanes=1 + int(len(symbols) ** 0.5 / 2))
+        trainer.learn(symbols, lanes=1 + int(len(symbols) ** 0.5 / 3))
         tokens += len(symbols)
     if tokens:
         weighted = tokens * network.parameters.astype(np.float64)

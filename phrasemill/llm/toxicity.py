@@ -25,6 +25,7 @@ from phrasemill.llm.tasks import (
     whole_text,
     with_valid_text,
 )
+from phrasemill.llm.weak_labels import marker_tokens
 from phrasemill.llm.words import SliceHashes, WordPlaces
 from phrasemill.workspace import materialize_as_table
 
@@ -32,7 +33,7 @@ THRESHOLD = 0.7
 TRAINING_DOCUMENTS = 4_000
 TRAINING_CHARACTERS = 12_000_000
 
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 
 # A token with unknown features gets these log-odds, so that length alone makes no text toxic.
 _CLEAN_BIAS = -12.0
@@ -40,7 +41,7 @@ _CLEAN_BIAS = -12.0
 # Marginals from this on are findings of their own; smaller ones are background.
 _FINDING = 0.05
 
-_MIN_PRECISION = 0.9
+_FAMILY_WORDS = 5
 _STEPS = 300
 _WINDOW_TOKENS = 16
 _WINDOWS_PER_STEP = 1024
@@ -82,8 +83,10 @@ def fit_tagger(
 
 def fit_from_documents(texts: Sequence[str], toxic: Sequence[int]) -> crf.ChainField:
     """Derive token tags from one label for each text, and fit the field to them."""
-    chains, counts = _chains_of(texts)
-    return _fit(chains, _derive_tags(chains, ragged.owners(counts), np.array(toxic, bool)))
+    features, chains, counts = _numbered_chains(texts)
+    counted = _first_of_family(chains.features[0], counts)
+    tags = marker_tokens(chains.features, ragged.owners(counts), np.array(toxic, bool), counted)
+    return _fit(features, chains, tags)
 
 
 def fit_from_spans(
@@ -95,7 +98,8 @@ def fit_from_spans(
     for text_start, marked in zip(words.text_starts, spans):
         for span in marked:
             tags[slice(*np.searchsorted(words.starts, text_start + np.array(span)))] = True
-    return _fit(_chains(words), tags)
+    features, chains, _ = _numbered_chains(texts)
+    return _fit(features, chains, tags)
 
 
 def score_toxicity(documents: DataFrame, tagger: crf.ChainField) -> DataFrame:
@@ -168,58 +172,39 @@ def _chains(words: WordPlaces) -> crf.Chains:
     """Each word and its stems. A word that is shorter than a stem stands in for it."""
     hashes = SliceHashes(words.folded)
     ends = [words.ends, *(np.minimum(words.ends, words.starts + n) for n in _STEM_LETTERS)]
-    features = [
-        hashes.of(words.starts, end) * np.uint64(2 * kind + 1) >> (64 - crf.FEATURE_BITS)
-        for kind, end in enumerate(ends)
-    ]
+    features = [hashes.of(words.starts, end) + np.uint64(kind) for kind, end in enumerate(ends)]
     is_first = np.zeros(len(words.starts) + 1, bool)
     is_first[words.offsets] = True
-    return crf.Chains(np.array(features, np.int32), is_first[:-1])
+    return crf.Chains(np.array(features), is_first[:-1])
 
 
-def _chains_of(texts: Sequence[str]) -> tuple[crf.Chains, np.ndarray]:
-    parts, counts = [], []
+def _numbered_chains(texts: Sequence[str]) -> tuple[np.ndarray, crf.Chains, np.ndarray]:
+    """The distinct features, chains that name them by their place, and each text's token count."""
+    features, parts, counts = np.zeros(0, np.uint64), [], []
     for some in batched([*texts, ""], 256):
         words = WordPlaces(list(some), _fold)
-        parts.append(_chains(words))
+        chains = _chains(words)
+        coded = pa.array(np.append(features, chains.features)).dictionary_encode()
+        places = coded.indices.to_numpy()[len(features) :].reshape(chains.features.shape)
+        features = coded.dictionary.to_numpy()
+        parts.append((places, chains.is_first))
         counts.append(np.diff(words.offsets))
-    return crf.Chains(*map(np.hstack, zip(*parts))), np.concatenate(counts)[:-1]
-
-
-def _derive_tags(chains: crf.Chains, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    if toxic.all() or not toxic.any():
-        return np.zeros(len(owners), bool)
-    size = 1 << crf.FEATURE_BITS
-    pairs = np.concatenate([np.unique_counts(owners * size + row).values for row in chains.features])
-    holders, features = (half.astype(np.int32) for half in np.divmod(pairs, size))
-    in_clean = np.bincount(features[~toxic[holders]], minlength=size)
-    in_toxic = np.bincount(features, minlength=size) - in_clean
-    precise = np.flatnonzero((in_toxic >= 2) & (in_toxic >= _MIN_PRECISION * (in_toxic + in_clean)))
-    relevant = toxic[holders] & np.isin(features, precise)
-    holders, features = holders[relevant], np.searchsorted(precise, features[relevant])
-
-    # The log-likelihood ratio of "marks toxic documents" against "falls on documents by chance".
-    chance = in_toxic.sum() / max(len(pairs), 1)
-    hit, miss = np.log(np.array([0.97, 0.03]) / np.clip([chance, 1 - chance], 1e-9, None))
-    needed = np.log(max(np.count_nonzero(in_toxic >= 2), 1))
-
-    def evidence(counted: np.ndarray) -> np.ndarray:
-        hits = np.bincount(features[counted[holders]], minlength=len(precise))
-        return hit * hits + miss * in_clean[precise]
-
-    # Whatever toxic documents the certain markers leave unexplained get the fewest further ones.
-    is_marker, unexplained = evidence(toxic) > needed, toxic.copy()
-    while len(precise):
-        unexplained[holders[is_marker[features]]] = False
-        best = np.lexsort((evidence(toxic), remaining := evidence(unexplained)))[-1]
-        if remaining[best] <= max(hit, 2.0):
-            break
-        is_marker[best] = True
-    return toxic[owners] & np.isin(chains.features, precise[is_marker]).any(axis=0)
-
-
-def _fit(chains: crf.Chains, tags: np.ndarray) -> crf.ChainField:
-    return crf.fit(_windows(chains, tags) if tags.any() else [], _CLEAN_BIAS)
+    return features, crf.Chains(*map(np.hstack, zip(*parts))), np.concatenate(counts)[:-1]
+
+
+def _first_of_family(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One text of each family of near copies, which would else vouch for each other's words."""
+    offsets = ragged.offsets_of(counts)
+    starts = np.arange(len(words))
+    ends = np.minimum(starts + _FAMILY_WORDS, np.repeat(offsets[1:], counts))
+    runs = SliceHashes(words.astype(np.uint32)).of(starts, ends)
+    worded = np.flatnonzero(counts)
+    _, firsts = np.unique(np.minimum.reduceat(runs, offsets[worded]), return_index=True)
+    return np.isin(np.arange(len(counts)), worded[firsts])
+
+
+def _fit(features: np.ndarray, chains: crf.Chains, tags: np.ndarray) -> crf.ChainField:
+    return crf.fit(features, _windows(chains, tags) if tags.any() else [], _CLEAN_BIAS)
 
 
 def _windows(chains: crf.Chains, tags: np.ndarray) -> Iterator[tuple[crf.Chains, np.ndarray]]:
