@@ -12,7 +12,7 @@ from phrasemill.sources.files import list_files
 from phrasemill.sources.schemas import POST_COLUMNS
 from phrasemill.sources.tables import DataFolder
 from phrasemill.streaming.posts import ExportIngest
-from phrasemill.workspace import new_folder
+from phrasemill.workspace import new_folder, scratch_path
 
 
 def export_file_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def export_file_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exports_with_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
-    """A first look at the exports: every record, unchecked, with the types that Spark infers."""
+    """A first look at the exports: every record, unchecked, with types inferred from the values."""
     return read_csv(spark, _export_folder(DataFolder(spark, folder)))
 
 
@@ -56,4 +56,4 @@ def post_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export_folder(data: DataFolder) -> str:
-    return unpack_exports(data.table("post_exports"), new_folder(data.spark, "exports"))
+    return unpack_exports(data.table("post_exports"), scratch_path(data.spark, "exports"))

@@ -15,7 +15,6 @@ from phrasemill.reports import engagement, similar_texts
 from phrasemill.reports.post_phrases import authored
 from phrasemill.reports.review_phrases import labelled_texts
 from phrasemill.similarity import Corpus, Scope, SignatureSearch, find_similar
-from phrasemill.sources.files import list_files
 from phrasemill.sources.tables import DataFolder, keep_cached, named, run_sql
 from phrasemill.workspace import materialize
 
@@ -25,11 +24,6 @@ def stored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return DataFolder(spark, folder).table("reviews")
 
 
-def data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in the data folder, with their sizes."""
-    return list_files(spark, str(folder))
-
-
 def cached_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct feedback, kept in memory as the named table ``recent_feedback``."""
     feedback = DataFolder(spark, folder).table("product_feedback").distinct()

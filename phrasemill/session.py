@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +26,12 @@ RUNTIME_DEFAULTS = {
     ),
     # Lets the equal steps of an iteration share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    # Streams remember every key they have seen, which must not have to fit on the heap.
+    # Batches of long texts then pass to Python without large buffers on either side.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
+}
+
+# Streams remember every key they have seen, which must not have to fit on the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -101,3 +108,11 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose work is far larger than its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), Path(__file__).parents[1]]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(map(str, filter(None, folders))))

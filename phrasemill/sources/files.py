@@ -13,22 +13,21 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import ColumnOrName
 from phrasemill.sources.filesystem import Location
-from phrasemill.workspace import materialize
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``length`` in bytes of each data file below ``folder``; none is opened.
 
-    Marker and checksum files are left out. A scan skips empty files too, so if it finds fewer files
-    than Spark's file index holds, the missing ones are taken from there.
+    Marker and checksum files are left out. A scan skips empty files too, so the paths come from
+    Spark's own file index and only the sizes from the scan.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    scanned = materialize(scan.select(_plain_uri("_metadata.file_path").alias("path"), "length"))
-    # The index is counted where it lies, in the JVM, without copying its paths.
-    if scanned.count() == len(scan._jdf.inputFiles()):
-        return scanned
-    indexed = spark.createDataFrame(pa.table({"path": scan.inputFiles()}))
-    paths = indexed.select(_plain_uri("path").alias("path"))
+    scanned = scan.select(_plain_uri("_metadata.file_path").alias("path"), "length")
+    # The index becomes a table where it lies, in the JVM.
+    as_list = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    indexed = DataFrame(spark._jsparkSession.createDataset(as_list, strings).toDF(), spark)
+    paths = indexed.select(_plain_uri("value").alias("path"))
     return paths.join(scanned, "path", "left").fillna(0, ["length"])
 
 

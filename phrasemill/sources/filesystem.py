@@ -9,7 +9,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -28,12 +29,23 @@ class Location:
         """The names in the folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # Joined in the JVM, since every call from here to there takes a round trip.
+        statuses = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def create_folder(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def create_temporary_folder(self) -> None:
+        """Make a new folder, which is removed with its contents when the application ends."""
+        if self._files.exists(self._path):
+            raise FileExistsError(self.uri())
+        self.create_folder()
+        self._files.deleteOnExit(self._path)
+
     def create_empty_file(self) -> None:
         """Make an empty file, failing if one exists."""
         self._files.create(self._path, False).close()

@@ -10,7 +10,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.functions.text import TextPreparation
-from phrasemill.session import apply_defaults
 from phrasemill.sources.filesystem import Location
 
 # The stop list becomes part of every task, so its length is checked.
@@ -92,7 +91,7 @@ class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, among them ``stop_words``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self._folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:

@@ -1,7 +1,7 @@
 """Writing a stream to a store exactly once.
 
 No stream in this package drops late rows, so none sets a watermark, and their state grows with
-the number of distinct keys. ``session.apply_defaults`` keeps that state in RocksDB, on disk.
+the number of distinct keys. Unless the session chooses otherwise, it is kept in RocksDB, on disk.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from phrasemill.operators.relational import no_rows
+from phrasemill.session import STREAM_DEFAULTS, temporary_defaults
 from phrasemill.sources.store import Store
-from phrasemill.workspace import materialize
 
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -29,14 +29,18 @@ def write_stream(
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        # This runs the stateful operators exactly once, which even a repeated batch needs.
-        rows = materialize(batch)
         label = f"batch{batch_id}"
-        if not store.has(label):
-            # A stateful query's own session has adaptive execution, and so skew handling, off.
-            # A union belongs to the session of its left side.
-            write(no_rows(store.spark, rows.schema).union(rows), label)
+        try:
+            # This runs the stateful operators to their end, which even a repeated batch needs.
+            batch.persist().count()
+            if not store.has(label):
+                # A stateful query's own session has adaptive execution, and so skew handling, off.
+                # A union belongs to the session of its left side.
+                write(no_rows(store.spark, batch.schema).union(batch), label)
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.path}/_stream").start()
+    with temporary_defaults(stream.sparkSession, STREAM_DEFAULTS):
+        return writer.option("checkpointLocation", f"{store.path}/_stream").start()

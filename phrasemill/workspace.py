@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.session import is_local, temporary_defaults
+from phrasemill.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +41,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path for data that is removed when the application ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    Location(spark, folder).create_temporary_folder()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for reuse or to cut a long lineage."""
     shared_folder(rows.sparkSession)
@@ -46,12 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the state of a loop that joins this state to itself.
+    """Like ``materialize``, but compressed, readable by column and of a known size.
 
-    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In such a
-    loop they soon have millions of digits and planning stalls. A table has its true size.
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop
+    that joins its state to itself they soon have millions of digits and planning stalls.
     """
-    path = new_folder(rows.sparkSession, "state")
+    path = scratch_path(rows.sparkSession, "table")
     with temporary_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
