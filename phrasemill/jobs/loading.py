@@ -14,7 +14,7 @@ from phrasemill.functions.text import is_blank
 from phrasemill.sources.exports import read_post_records
 from phrasemill.sources.schemas import POST_COLUMNS, require_columns
 from phrasemill.sources.store import Store
-from phrasemill.sources.tables import named, read_parquet
+from phrasemill.sources.tables import keep_cached, named, read_parquet
 from phrasemill.workspace import materialize
 
 
@@ -43,16 +43,21 @@ def load_reviews(
     return _publish(checked.where(is_usable), checked.where(~is_usable), output, name)
 
 
-def load_posts(spark: SparkSession, source: str, output: str, name: str = "loaded_posts") -> Store:
+def load_posts(
+    spark: SparkSession, source: str, output: str, name: str = "loaded_posts", cache: bool = False
+) -> Store:
     """Publish the valid records of CSV exports as ``accepted`` and the rest as ``quarantine``.
 
     Both name each record's ``file``; the quarantine adds its ``problem`` and ``raw_text``. The
-    accepted posts also become the session's table ``name``.
+    accepted posts also become the session's table ``name``, which ``cache`` keeps in memory.
     """
     records = materialize(read_post_records(spark, source))
     accepted = records.where("is_valid").select("file", *POST_COLUMNS)
     quarantine = records.where("NOT is_valid").select("file", "problem", "raw_text")
-    return _publish(accepted, quarantine, output, name)
+    store = _publish(accepted, quarantine, output, name)
+    if cache:
+        keep_cached(spark.table(name))
+    return store
 
 
 def _publish(accepted: DataFrame, quarantine: DataFrame, output: str, name: str) -> Store:

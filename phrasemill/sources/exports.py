@@ -1,7 +1,7 @@
 """CSV exports of posts: a header, doubled quotes, and line breaks inside quoted texts.
 
 Such a file cannot be split, so the files are the unit of parallelism. Each is parsed as a stream
-of records, whatever its size.
+of records, whatever its size. Records may end in LF or CRLF, also within one file.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from phrasemill.functions.expressions import ColumnOrName, as_column, column_named
 from phrasemill.sources.files import unpack_files
-from phrasemill.sources.schemas import POST_COLUMNS, POST_TYPES
+from phrasemill.sources.filesystem import Location
+from phrasemill.sources.schemas import POST_COLUMNS, POST_TYPES, require_columns
 from phrasemill.sources.tables import FILES_NEVER_EXPIRE
 
 CSV_DIALECT = {
@@ -24,8 +25,6 @@ CSV_DIALECT = {
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish from quoted texts.
     "charToEscapeQuoteEscaping": '"',
-    # Compare each file's header with the expected columns.
-    "enforceSchema": False,
 }
 
 # The kinds of value, from the narrowest to the widest.
@@ -33,8 +32,10 @@ VALUE_KINDS = ("int", "bigint", "double", "string")
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_MISSHAPEN = "_misshapen"
-_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MISSHAPEN, _FILE, _SOURCE = "_misshapen", "_file", "_source"
+
+# Spark keeps the source text of a record only if it has another number of fields than the schema.
+_UNLIKELY_FIELDS = tuple(f"field{number}" for number in range(251))
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> str:
@@ -54,17 +55,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Without a schema, the header names the columns and ``infer_types`` types them, so times and
     flags stay the strings that they were written as.
     """
-    rows = spark.read.csv(path, schema=schema, **CSV_DIALECT)
-    if schema is not None:
-        return rows
-    types = dict(infer_types(rows).select("column_name", "inferred_type").collect())
-    return rows.withColumns({name: column_named(name).cast(types[name]) for name in rows.columns})
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = fields.names if fields else spark.read.csv(path, **CSV_DIALECT).columns
+    rows = _records(spark.read, path, columns).drop(_MISSHAPEN, _FILE, _SOURCE)
+    if fields:
+        types = {field.name: field.dataType for field in fields}
+    else:
+        types = dict(infer_types(rows).select("column_name", "inferred_type").collect())
+    return rows.withColumns({name: column_named(name).try_cast(types[name]) for name in columns})
 
 
 def read_fields(spark: SparkSession, path: str, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """The records that have exactly the given columns, with every value still a string."""
-    records = _as_text(spark.read, path, columns)
-    return records.where(F.col(_MISSHAPEN).isNull()).drop(_MISSHAPEN)
+    records = _records(spark.read, path, columns)
+    return records.where(F.col(_MISSHAPEN).isNull()).drop(_MISSHAPEN, _FILE, _SOURCE)
 
 
 def read_post_records(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +78,21 @@ def read_post_records(spark: SparkSession, path: str) -> DataFrame:
     record has its values, and any other has the last two instead. A file whose header does not
     name the post columns fails the read.
     """
-    return _checked(_as_text(spark.read, path, POST_COLUMNS))
+    return _checked(_records(spark.read, path, POST_COLUMNS))
+
+
+def read_valid_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The post columns of the valid records, from exports with any further columns in any order.
+
+    All files must have the same header. If it lacks ``post_id``, the records are given unique ids.
+    """
+    header = spark.read.csv(path, **CSV_DIALECT) if Location(spark, path).size() else None
+    if header is not None:
+        require_columns(header, dict.fromkeys(POST_COLUMNS[1:], StringType), path)
+    records = _records(spark.read, path, POST_COLUMNS if header is None else header.columns)
+    if "post_id" not in records.columns:
+        records = records.withColumn("post_id", F.monotonically_increasing_id().cast("string"))
+    return _checked(records).where("is_valid").select(*POST_COLUMNS)
 
 
 def stream_post_records(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -82,7 +100,7 @@ def stream_post_records(spark: SparkSession, path: str, files_per_batch: int = 1
     reader = spark.readStream.options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=FILES_NEVER_EXPIRE
     )
-    return _checked(_as_text(reader, path, POST_COLUMNS))
+    return _checked(_records(reader, path, POST_COLUMNS))
 
 
 def value_kind(value: ColumnOrName) -> Column:
@@ -119,12 +137,28 @@ def infer_types(fields: DataFrame) -> DataFrame:
     return by_column.select("pos", "column_name", inferred, *counts)
 
 
-def _as_text(
+def _records(
     reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Read strings, and the raw text of each record that has too few or too many of them."""
-    schema = StructType([StructField(name, StringType()) for name in (*columns, _MISSHAPEN)])
-    return reader.csv(path, schema=schema, columnNameOfCorruptRecord=_MISSHAPEN, **CSV_DIALECT)
+    """Each record's file, source text and fields; misshapen if it has too few or too many."""
+    options = {**CSV_DIALECT, "lineSep": "\n", "columnNameOfCorruptRecord": _MISSHAPEN}
+    file = F.col("_metadata.file_path").alias(_FILE)
+    unsplit = reader.csv(path, _strings(_UNLIKELY_FIELDS), **options)
+    source = F.btrim(F.coalesce(_MISSHAPEN, _UNLIKELY_FIELDS[0]), F.lit("\r\n"))
+    sources = unsplit.select(file, source.alias(_SOURCE)).where(F.col(_SOURCE) != "")
+
+    # This read adds no rows. It has Spark compare each file's header with the expected columns.
+    strict = {"enforceSchema": False, "ignoreTrailingWhiteSpace": True}
+    checked = reader.csv(path, _strings([name.rstrip() for name in columns]), **options, **strict)
+    first = column_named(checked.columns[0])
+    nothing = checked.where(F.length(first) < 0).select(file, first)
+
+    fields = F.from_csv(_SOURCE, _strings(columns).toDDL(), options)
+    return sources.union(nothing).select("*", F.inline(F.array(fields)))
+
+
+def _strings(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*columns, _MISSHAPEN)])
 
 
 def _integer(value: Column, data_type: str) -> Column:
@@ -142,12 +176,10 @@ def _checked(records: DataFrame) -> DataFrame:
     for name in numeric:
         problem = problem.when(F.isnotnull(name) & values[name].isNull(), f"bad_{name}")
     is_valid = F.isnull("problem")
-    # Spark keeps the raw text only of misshapen records; the others are written out again.
-    raw_text = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*POST_COLUMNS), _AS_WRITTEN))
-    return records.select("*", F.col("_metadata.file_path"), problem.alias("problem")).select(
-        F.col("file_path").alias("file"),
+    return records.withColumn("problem", problem).select(
+        F.col(_FILE).alias("file"),
         is_valid.alias("is_valid"),
         *(F.when(is_valid, value).alias(name) for name, value in values.items()),
         "problem",
-        F.when(~is_valid, raw_text).alias("raw_text"),
+        F.when(~is_valid, F.col(_SOURCE)).alias("raw_text"),
     )
