@@ -23,7 +23,7 @@ from phrasemill.workspace import materialize
 class SimilarityIndex:
     """An archive's IDF model, distinct vectors and prefix postings, as stored tables.
 
-    A lookup is exact. It scans the tables for the terms and vectors that its documents touch, and
+    A lookup is exact. It reads the shards of the terms and vectors that its documents touch, and
     shuffles only those rows.
     """
 
@@ -46,7 +46,13 @@ class SimilarityIndex:
                 "vectors": vectors.join(second_ids, "vector_id", "left"),
                 "postings": to_postings(prefix_buckets(vectors, min_cosine, F.lit(0))),
                 "copies": copies,
-            }
+            },
+            keys={
+                "frequencies": ["term"],
+                "vectors": ["vector_id"],
+                "postings": ["bucket"],
+                "copies": ["id"],
+            },
         )
 
     def closest(self, arrivals: Corpus, own_id: str) -> DataFrame:

@@ -5,10 +5,11 @@ overwritten or deleted, so a job that stops half way leaves the previous state r
 simply run again::
 
     <path>/00000000-full-1f0c.../<table>/      all rows of each table
-    <path>/00000001-changes-9a7e.../<table>/   rows to merge in when reading
+    <path>/00000001-changes1-9a7e.../<table>/  rows to merge in when reading
     <path>/_published/<folder name>            the markers
 
-A store has one writer at a time.
+A table with a key is partitioned by a hash of that key and sorted by it, so that a lookup skips
+folders and row groups. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from phrasemill.operators.joins import lookup, narrowing
 from phrasemill.operators.relational import no_rows
+from phrasemill.sources import shards
 from phrasemill.sources.filesystem import Location
 
 _MARKERS = "_published"
@@ -37,10 +39,10 @@ _VERSION = "_version"
 
 @dataclass(frozen=True)
 class Appended:
-    """A table whose changes are further rows."""
+    """A table whose changes are further rows. Its ``keys`` need not be unique."""
 
     schema: str
-    keys: ClassVar[Sequence[str]] = ()
+    keys: Sequence[str] = ()
 
     def merge(self, full: DataFrame, changes: DataFrame) -> DataFrame:
         """The current rows, given the last full state and all changes since."""
@@ -86,6 +88,7 @@ TableKind = Appended | Replaced | Summed
 class _Write:
     version: int
     is_full: bool
+    span: int
     folder: str
     label: str
 
@@ -93,9 +96,9 @@ class _Write:
 class Store:
     """A folder of named tables. ``kinds`` describes those that receive changes.
 
-    The tables are written out afresh once at least ``compact_after`` updates have piled up to a
-    quarter of their size, so rewriting never costs more than a few times what changed. Tables
-    below ``small_bytes`` are not worth narrowing down before a join.
+    At most about ``compact_after`` folders of changes pile up. They are then folded together, or
+    into the tables once they reach a quarter of their size. Tables below ``small_bytes`` are not
+    worth narrowing down before a join.
     """
 
     def __init__(
@@ -112,6 +115,7 @@ class Store:
         self._compact_after = compact_after
         self._small_bytes = small_bytes
         self._schemas: dict[str, StructType] = {}
+        self._bytes_in = lru_cache(1024)(lambda folder: Location(spark, folder).size())
 
     def version(self) -> int:
         """The number of the last published write, from 0; -1 before the first."""
@@ -124,6 +128,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as of the last published write. Later writes do not affect the result."""
         full, changes = self._scan(name)
+        full = shards.without_layout(full)
         return full if changes is None else self._kinds[name].merge(full, changes)
 
     def read_for(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,8 +136,7 @@ class Store:
         if self._size(self._current(), name) <= self._small_bytes:
             return self.read(name)
         full, changes = self._scan(name)
-        as_stored = (F.col(key).cast(full.schema[key].dataType) for key in keys)
-        narrow = narrowing(wanted.select(*as_stored), keys)
+        narrow = shards.pruning(full, wanted, keys)
         if changes is None:
             return narrow(full)
         kind = self._kinds[name]
@@ -141,7 +145,7 @@ class Store:
 
     def last_changes(self, name: str) -> DataFrame:
         """The rows that the latest ``update`` gave for the table."""
-        last = max(write for write in self._published() if not write.is_full)
+        last = max(write for write in self._published() if write.span == 1)
         reader = self.spark.read.schema(self._kinds[name].schema)
         return reader.parquet(f"{self.path}/{last.folder}/{name}")
 
@@ -156,9 +160,11 @@ class Store:
             raise FileNotFoundError(f"No complete tables have been published in {self.path}.")
         return f"{self.path}/{writes[0].folder}/{name}"
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Publish ``tables`` as the whole content of the store."""
-        self._publish(tables, self.version() + 1, _FULL, "")
+    def replace(
+        self, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] | None = None
+    ) -> None:
+        """Publish ``tables`` as the whole content. ``keys`` say how those of no kind are looked up."""
+        self._publish(tables, self.version() + 1, keys=keys)
 
     def update(self, changes: Mapping[str, DataFrame], label: str = "") -> None:
         """Publish changes to every table; a ``label`` lets ``has`` recognise them later."""
@@ -167,18 +173,25 @@ class Store:
         version = self.version() + 1
         stamp = F.lit(version).cast("long")
         stamped = {name: rows.withColumn(_VERSION, stamp) for name, rows in changes.items()}
-        self._publish(stamped, version, _CHANGES, label)
+        self._publish(stamped, version, label, span=1)
 
         writes = self._current()
         pending = [write for write in writes if not write.is_full]
-        if len(pending) >= self._compact_after and 5 * self._size(pending) >= self._size(writes):
+        if len(pending) < self._compact_after:
+            return
+        if 5 * self._size(pending) >= self._size(writes):
             self.compact()
+        elif len(pending) > 1:
+            # A folder larger than all later ones stays, so that each row is rewritten few times.
+            while len(pending) > 2 and self._size(pending[:1]) > self._size(pending[1:]):
+                del pending[0]
+            folded = {name: self._changes(pending, name) for name in self._kinds}
+            self._publish(folded, version, label, span=sum(write.span for write in pending))
 
     def compact(self) -> None:
         """Write out the merged tables, so that readers need not merge. The version stays."""
         last = self._published()[-1]
-        merged = {name: self.read(name) for name in self._kinds}
-        self._publish(merged, last.version, _FULL, last.label)
+        self._publish({name: self.read(name) for name in self._kinds}, last.version, last.label)
 
     def unused_paths(self) -> list[str]:
         """The markers and folders of superseded or unfinished writes.
@@ -196,43 +209,55 @@ class Store:
     def _scan(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         """The table's last full state, and the changes since then if there are any."""
         writes = self._current()
-        pending = [f"{self.path}/{write.folder}/{name}" for write in writes if not write.is_full]
-        if name not in self._kinds:
-            if pending:
-                raise ValueError(f"{self.path} has changes; read it with the job that writes it.")
-            location = self.location(name)
-            return self.spark.read.load(location, "parquet", self._schemas.get(location)), None
-
-        schema = self._kinds[name].schema
-        if len(pending) < len(writes):
-            full = self.spark.read.schema(schema).parquet(f"{self.path}/{writes[0].folder}/{name}")
+        pending = [write for write in writes if not write.is_full]
+        if pending and name not in self._kinds:
+            raise ValueError(f"{self.path} has changes; read it with the job that writes it.")
+        if name in self._kinds and pending == writes:
+            full = no_rows(self.spark, self._kinds[name].schema)
         else:
-            full = no_rows(self.spark, schema)
-        if not pending:
-            return full, None
-        return full, self.spark.read.schema(f"{schema}, {_VERSION} long").parquet(*pending)
+            location = f"{self.path}/{writes[0].folder}/{name}" if writes else self.location(name)
+            full = self.spark.read.load(location, "parquet", self._schemas.get(location))
+        return full, self._changes(pending, name) if pending else None
+
+    def _changes(self, writes: Sequence[_Write], name: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._kinds[name].schema}, {_VERSION} long")
+        return reader.parquet(*(f"{self.path}/{write.folder}/{name}" for write in writes))
 
     def _size(self, writes: Sequence[_Write], name: str = "") -> int:
-        return sum(Location(self.spark, f"{self.path}/{w.folder}/{name}").size() for w in writes)
+        return sum(self._bytes_in(f"{self.path}/{write.folder}/{name}") for write in writes)
 
     def _published(self) -> list[_Write]:
         markers = Location(self.spark, f"{self.path}/{_MARKERS}").names()
         return sorted(filter(None, map(_parse, markers)))
 
     def _current(self) -> list[_Write]:
-        writes = self._published()
-        last_full = max((at for at, write in enumerate(writes) if write.is_full), default=0)
-        return writes[last_full:]
+        needed = []
+        for write in reversed(self._published()):
+            if not needed or write.version <= needed[-1].version - needed[-1].span:
+                needed.append(write)
+                if write.is_full:
+                    break
+        return needed[::-1]
 
     def _publish(
-        self, tables: Mapping[str, DataFrame], version: int, extent: str, label: str
+        self,
+        tables: Mapping[str, DataFrame],
+        version: int,
+        label: str = "",
+        span: int = 0,
+        keys: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
+        """Write the changes of the ``span`` updates up to ``version``, or else the full state."""
+        extent = f"{_CHANGES}{span}" if span else _FULL
         folder = f"{version:08d}-{extent}-{uuid.uuid4().hex[:12]}-{label}".removesuffix("-")
+        keys = {**{name: kind.keys for name, kind in self._kinds.items()}, **(keys or {})}
 
         def write(name: str) -> None:
             location = f"{self.path}/{folder}/{name}"
-            tables[name].write.parquet(location)
-            self._schemas[location] = tables[name].schema
+            if span:
+                shards.write_sorted(tables[name], location, keys[name])
+            else:
+                self._schemas[location] = shards.write(tables[name], location, keys.get(name, ()))
 
         # Each thread needs its own copy of the caller's job group and tags.
         with ThreadPoolExecutor(len(tables)) as pool:
@@ -243,5 +268,8 @@ class Store:
 
 
 def _parse(folder: str) -> _Write | None:
-    parts = re.fullmatch(rf"(\d+)-({_FULL}|{_CHANGES})-[0-9a-f]+-?(.*)", folder)
-    return parts and _Write(int(parts[1]), parts[2] == _FULL, folder, parts[3])
+    parts = re.fullmatch(rf"(\d+)-(?:{_FULL}|{_CHANGES}(\d*))-[0-9a-f]+-?(.*)", folder)
+    if parts is None:
+        return None
+    is_full = parts[2] is None
+    return _Write(int(parts[1]), is_full, 0 if is_full else int(parts[2] or 1), folder, parts[3])

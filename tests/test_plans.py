@@ -80,3 +80,17 @@ def test_a_few_keys_are_looked_up_without_shuffling_the_stored_table(spark, tmp_
     up_to_each_scan = plan.split("FileScan")[:-1]
     above_each_scan = [re.findall("Exchange hash|LeftSemi", part)[-1] for part in up_to_each_scan]
     assert set(above_each_scan) == {"LeftSemi"}
+
+
+def test_a_lookup_reads_only_the_shards_of_its_keys(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "64", "spark.sql.maxMetadataStringLength": "1000"})
+    kinds = {"t": Replaced("id long, n long", ["id"])}
+    Store(spark, str(tmp_path), kinds).replace({"t": spark.range(5000).selectExpr("id", "id AS n")})
+
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"})
+    store = Store(spark, str(tmp_path), kinds, small_bytes=0)
+    found = store.read_for("t", spark.range(498, 501), ["id"])
+    assert sorted(found.collect()) == [(498, 498), (499, 499), (500, 500)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert re.search(r"PartitionFilters: \[shard_of.*GreaterThanOrEqual\(id,498\)", scan.toString())
+    assert scan.metrics().apply("numFiles").value() <= 3 < 64 <= len(store.read("t").inputFiles())

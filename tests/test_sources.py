@@ -9,10 +9,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from phrasemill import workspace
+from phrasemill.plans import exports as queries
+from phrasemill.plans import reviews, updates
 from phrasemill.plans.posts import author_posts_by_sql
 from phrasemill.session import apply_defaults
 from phrasemill.sources import exports, tables
 from phrasemill.sources.files import list_files
+from phrasemill.sources.schemas import SchemaError
 from phrasemill.sources.store import Appended, Replaced, Store, Summed
 from tests import odd_tables
 from tests.compare import assert_same_rows, rows_of
@@ -44,10 +47,6 @@ class TestFiles:
         expected = [(f"file:{tmp_path}/sub%20folder/a%25", 3), (f"file:{tmp_path}/b", 0)]
         assert_same_rows(list_files(spark, str(tmp_path)), expected)
 
-    def test_data_files(self, odd):
-        expected = [(f"file:{path}", path.stat().st_size) for path in Path(odd.folder).iterdir()]
-        assert_same_rows(odd.table("data_files"), expected)
-
 
 class TestExports:
     def test_bad_records_come_with_their_problem_and_raw_text(self, spark, tmp_path):
@@ -58,12 +57,48 @@ class TestExports:
             "x,a,b,,False,1,2": "bad_post_id",
             "4,a,b,,False,1.2K,2": "bad_retweet_count",
             "5,a,b,,False,1,4294967296": "bad_favorite_count",
+            '7,a,"x","",False,"1",z': "bad_favorite_count",
+            '#11,a,b,,False,1,2': "bad_post_id",
+            ',"a",b,,False,1,2': "no_post_id",
+            '"one field"': "wrong_field_count",
+            f'8,a,"{"long " * 300_000}",,False,1,2,3': "wrong_field_count",
         }
         (tmp_path / "1.csv").write_text("\n".join([HEADER, *bad]))
         records = exports.read_post_records(spark, str(tmp_path))
         assert dict(rows_of(records.select("raw_text", "problem"))) == bad
         assert records.where("is_valid").count() == 0
 
+    def test_a_file_may_mix_line_ends(self, spark, tmp_path):
+        contents = [
+            f'{HEADER}\n1,a,x,,False,1,2\r\n\r\n2,a,"x\ny",,False,3,"4"\r\n',
+            f'{HEADER}\r\n3,b,x,,False,5,\n\n4,b,y,,False,7,"8"\n5,b,z,,True,9,\r\n',
+        ]
+        files = [(number, odd_tables.START, content) for number, content in enumerate(contents)]
+        folder = odd_tables.write_folder(tmp_path, post_exports=files)
+        records = [
+            (1, "a", "x", None, "False", 1, 2),
+            (2, "a", "x\ny", None, "False", 3, 4),
+            (3, "b", "x", None, "False", 5, None),
+            (4, "b", "y", None, "False", 7, 8),
+            (5, "b", "z", None, "True", 9, None),
+        ]
+        assert_same_rows(queries.posts_csv_load(spark, folder).drop("file_id", "is_valid"), records)
+        assert_same_rows(queries.stream_csv_ingest(spark, folder), records)
+        assert_same_rows(queries.exports_with_inferred_types(spark, folder), records)
+        last_column = queries.csv_type_inference(spark, folder).where("pos = 7")
+        assert_same_rows(last_column, [(7, "favorite_count", "int", 2, 3, 0, 0, 0)])
+        authors = queries.post_analysis_job(spark, folder).select("handle", "n_posts")
+        assert_same_rows(authors, [("a", 2), ("b", 3)])
+
+    def test_posts_are_found_among_other_columns_in_any_order(self, spark, tmp_path):
+        header = "lang,favorite_count,text,handle,is_retweet,problem,time,retweet_count"
+        (tmp_path / "1.csv").write_text(header + "\nen,2,hi,a,False,,t,1" * 2 + "\nen,x,,,,,,")
+        posts = exports.read_valid_posts(spark, str(tmp_path))
+        assert_same_rows(posts, [(post_id, "a", "hi", "t", "False", 1, 2) for post_id in (0, 1)])
+        (tmp_path / "1.csv").write_text("handle,text\na,hi")
+        with pytest.raises(SchemaError, match="'time' is missing"):
+            exports.read_valid_posts(spark, str(tmp_path))
+
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
     @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     def test_any_text_survives_the_trip_through_a_file(self, spark, tmp_path, line_end, quoting):
@@ -127,6 +162,14 @@ class TestTables:
         with pytest.raises(ValueError, match="no stop list"):
             tables.read_stop_words(spark, f"{odd.folder}/stop_words.parquet")
 
+    def test_queries_leave_the_settings_of_a_session_alone(self, spark, odd):
+        plain = spark.newSession()
+        before = plain.conf.getAll
+        reviews.rating_histogram(plain, odd.folder).collect()
+        updates.stream_daily_ratings(plain, odd.folder).collect()
+        workspace.materialize_as_table(plain.range(3))
+        assert plain.conf.getAll == before
+
     def test_explicit_settings_outrank_the_defaults(self, spark, configure):
         configure({"spark.sql.autoBroadcastJoinThreshold": "7"})
         assert apply_defaults(spark).conf.get("spark.sql.autoBroadcastJoinThreshold") == "7"
@@ -167,6 +210,16 @@ class TestStore:
         store.update({"log": spark.range(50_000)})
         assert spark.read.parquet(store.location("log")).count() == 150_010
 
+    def test_folders_of_small_changes_do_not_pile_up(self, spark, tmp_path):
+        store = Store(spark, str(tmp_path), {"log": Appended("id long")}, compact_after=8)
+        store.replace({"log": spark.range(200, 100_000)})
+        for number in range(200):
+            store.update({"log": spark.range(number, number + 1, 1, 1)}, f"b{number}")
+        log = store.read("log")
+        assert len({Path(file).parent for file in log.inputFiles()}) <= 8
+        assert log.count() == log.distinct().count() == 100_000
+        assert store.has("b3") and rows_of(store.last_changes("log")) == [(199,)]
+
     def test_a_failed_write_changes_nothing_and_deletes_nothing(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("someone else's file")
         store = Store(spark, str(tmp_path))
