@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from phrasemill.llm.components import components, merge_roots
 from phrasemill.llm.ragged import from_lists
-from phrasemill.llm.tasks import share_package
 from phrasemill.llm.vectors import block_counts, each_below, is_finite, to_matrix, with_block
 from phrasemill.operators.joins import lookup
-from phrasemill.session import task_count
+from phrasemill.session import share_package, task_count
 from phrasemill.workspace import materialize_as_table
 
 MIN_COSINE = 0.93
@@ -116,7 +115,9 @@ def near_duplicate_vectors(
     for more in confirmed.drop("root"), linked.selectExpr("node AS id", "least"):
         findings = findings.unionByName(more, allowMissingColumns=True)
     totals = findings.groupBy("id").agg(
-        F.max("content").alias("content"), F.min("least").alias("least"), F.sum("n_links").alias("n")
+        F.max("content").alias("content"),
+        F.min("least").alias("least"),
+        F.sum("n_links").alias("n"),
     )
     component = F.coalesce("least", "vec_id")
     return lookup(rows.select("vec_id", "content"), totals, "content", "left").select(

@@ -123,7 +123,9 @@ def fit_language_model(documents: DataFrame, settings: Settings = Settings()) ->
     """
     texts = id_and_text(documents)
     partial_counts = map_partitions(texts, _count, "word string, ending int, n long", _BATCH_BYTES)
-    counts = materialize_as_table(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+    counts = materialize_as_table(
+        partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    )
     vocabulary = Vocabulary(counts, settings)
     offsets = vocabulary.class_offsets(settings.classes)
     network = Network.from_frequencies(offsets, settings.width, vocabulary.frequencies)
@@ -252,7 +254,9 @@ def _learn(
 def _add_chunks(batches: Batches) -> Iterator[Columns]:
     tokens, sums = defaultdict(int), defaultdict(float)
     for batch in batches:
-        for chunk, count, weighted in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)):
+        for chunk, count, weighted in zip(
+            *(c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        ):
             tokens[chunk] += count
             sums[chunk] += weighted
     yield {"chunk": list(sums), "tokens": list(tokens.values()), "weighted": list(sums.values())}

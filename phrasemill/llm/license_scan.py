@@ -88,7 +88,9 @@ def scan_licenses(
     return (
         texts.drop("text")
         .join(found, "row", "left")
-        .select("doc_id", F.array_distinct(matches.license).alias("licenses"), matches.alias("matches"))
+        .select(
+            "doc_id", F.array_distinct(matches.license).alias("licenses"), matches.alias("matches")
+        )
     )
 
 
@@ -129,7 +131,9 @@ def _hash(words: Column) -> Column:
 
 def _shingles(texts: DataFrame, keys: Sequence[str], shingle_words: int) -> DataFrame:
     # The outer form keeps Spark from splitting each text a second time to see if it is empty.
-    runs = texts.select(*keys, F.posexplode_outer(_word_runs(shingle_words)).alias("place", "words"))
+    runs = texts.select(
+        *keys, F.posexplode_outer(_word_runs(shingle_words)).alias("place", "words")
+    )
     return runs.select(*keys, "place", _hash(F.col("words")).alias("shingle"))
 
 

@@ -10,8 +10,8 @@ def source_side(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]
     """Label each node true or false at the least total cost.
 
     A node with a positive preference costs that much if false, and one with a negative preference
-    costs as much if true. An edge ``(a, b, weight)`` costs its weight if its ends differ. Of equally
-    cheap labellings, the one with the fewest true nodes is chosen.
+    costs as much if true. An edge ``(a, b, weight)`` costs its weight if its ends differ. Of
+    equally cheap labellings, the one with the fewest true nodes is chosen.
     """
     source, sink = len(preferences), len(preferences) + 1
     spare: list[dict[int, int]] = [{} for _ in range(sink + 1)]
@@ -53,7 +53,9 @@ def _push_blocking_flow(
             path = [source]
             continue
         if node not in untried:
-            untried[node] = [other for other in spare[node] if levels.get(other) == levels[node] + 1]
+            untried[node] = [
+                other for other in spare[node] if levels.get(other) == levels[node] + 1
+            ]
         onward = untried[node]
         while onward and (not spare[node][onward[-1]] or untried.get(onward[-1]) == []):
             onward.pop()

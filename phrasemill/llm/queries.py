@@ -22,7 +22,9 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, spread_by: str | None = None
+) -> DataFrame:
     """One of the folder's tables. A small one is spread over the cores by ``spread_by``."""
     return read_parquet(spark, f"{folder}/{name}.parquet", spread_by)
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from phrasemill.llm.ragged import run_offsets
-from phrasemill.session import is_local, task_count
+from phrasemill.session import share_package, task_count
 
 # Working arrays are some tens of times larger than the text that they describe.
 BATCH_BYTES = 1 << 20
@@ -105,14 +103,6 @@ def map_groups(
     return map_partitions(grouped, run, schema)
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
-    if is_local(spark):
-        environment = spark.sparkContext.environment
-        folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), Path(__file__).parents[2]]
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(map(str, filter(None, folders))))
-
-
 def with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Spark's strings may hold bytes that are no UTF-8. These become U+FFFD."""
     for index, column in enumerate(batch.columns):

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from phrasemill.llm.metric_tree import PAGE_ENTRIES, MetricTree
-from phrasemill.llm.tasks import share_package
 from phrasemill.llm.vectors import block_counts, each_below, is_finite, to_matrix, with_block
 from phrasemill.operators.ranking import top_k
-from phrasemill.session import task_count
+from phrasemill.session import share_package, task_count
 from phrasemill.workspace import materialize_as_table
 
 # Below these squared lengths no inner product overflows its type.
@@ -58,7 +57,8 @@ def largest_inner_products(
         keys = shard.select(["dimension", "shard", "blocks"])[:1]
         return keys.append_column("tree", [[pickle.dumps(tree)]])
 
-    shards = with_block(indexed, counts, ["dimension"], "shards").withColumnRenamed("block", "shard")
+    shards = with_block(indexed, counts, ["dimension"], "shards")
+    shards = shards.withColumnRenamed("block", "shard")
     trees = shards.groupBy("dimension", "shard").applyInArrow(
         build, "dimension int, shard long, blocks long, tree binary"
     )

@@ -73,7 +73,9 @@ def fit_tagger(
         rows = candidates.where(F.col("toxic") == label).orderBy("content").take(max_documents // 2)
         totals = accumulate(row.size for row in rows)
         chosen |= {row.content: label for row, n in zip(rows, totals) if n <= max_characters // 2}
-    wanted = documents.sparkSession.createDataFrame(pa.table({"content": pa.array(chosen, "int64")}))
+    wanted = documents.sparkSession.createDataFrame(
+        pa.table({"content": pa.array(chosen, "int64")})
+    )
     matching = texts.join(F.broadcast(wanted), "content", "semi").select("content", "text")
     batches = matching.distinct().toArrow().sort_by("content").to_batches()
     sample = [row for batch in batches for row in with_valid_text(batch).to_pylist()]

@@ -17,7 +17,9 @@ from tests.llm.corpus import AWKWARD_TEXTS, bag, documents, prose
 
 
 def stored_ids(ranks):
-    encoding = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text or ""), ID_TYPE).tobytes()
 
 

@@ -19,8 +19,12 @@ from tests.llm.test_toxicity import made_up_text
 
 def write_folder(spark, folder, rows, labels):
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    table.withColumn("lang", F.lit(None).cast("string")).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    table.withColumn("lang", F.lit(None).cast("string")).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 

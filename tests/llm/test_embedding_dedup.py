@@ -36,7 +36,9 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     vectors[300:] = vectors[random.integers(5, size=100)]
     labels = (random.random(400) < 0.2).astype(int).tolist()
     close = cosines(vectors) >= 0.93
-    links = [(a, b) for a, b in combinations(range(400), 2) if close[a, b] and labels[a] == labels[b]]
+    links = [
+        (a, b) for a, b in combinations(range(400), 2) if close[a, b] and labels[a] == labels[b]
+    ]
     least, degrees = smallest_reachable(range(400), links), np.bincount(np.ravel(links))
 
     table = embeddings(spark, list(zip(range(400), vectors.tolist(), labels)))
@@ -49,7 +51,9 @@ def test_odd_rows(spark):
     loners = [(n, vector, 1) for n, vector in enumerate(2 * unusable)]
     loners += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     loners += [(None, [1.0, 0.0], 1), (23, [-1.0, 0.0], 1), (24, [1.0, 0.0], 2)]
-    linked = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1e300, 0.0], 1), (32, [1e-300, 0.0], 1)]
+    linked = [
+        (30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1e300, 0.0], 1), (32, [1e-300, 0.0], 1)
+    ]
     expected = [(n, 0, n, True) for n, _, _ in loners] + [(n, 3, 30, n == 30) for n, _, _ in linked]
     assert bag(near_duplicate_vectors(embeddings(spark, loners + linked))) == bag(expected)
 

@@ -64,7 +64,9 @@ def test_bytes_that_are_no_text_become_replacement_characters(spark):
 def test_bands_reach_their_recall_at_the_threshold():
     elements = np.random.default_rng(0).integers(0, 2**64, (4000, 100), np.uint64)
     bands, offsets = bands_needed(0.8, 4, 0.99), np.arange(4001) * 90
-    left, right = (band_keys(part.ravel(), offsets, bands, 4) for part in (elements[:, :90], elements[:, 10:]))
+    left, right = (
+        band_keys(part.ravel(), offsets, bands, 4) for part in (elements[:, :90], elements[:, 10:])
+    )
     assert (left == right).any(axis=1).mean() > 0.985
     assert not (left == right[::-1]).any()
 

@@ -25,7 +25,7 @@ LAYOUTS = {
     f"<article>{BODY}</article><aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>",
     "class names": f"<div id=cookieNotice><p>{OTHER}</p></div><div class='post-body'>{BODY}</div>"
     f"<div class='sidebar'><p>{OTHER}</p></div>",
-    "no names": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>© Site</div>",
+    "no names": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>© Site",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> | Imprint</table>",
     "long comments": f"<main><article>{BODY}</article><section id=comments>"
     + f"<article><p>{OTHER}</p></article>" * 30,
@@ -47,13 +47,14 @@ def test_only_the_article_remains(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    html = "<article><p> Fish &amp;\n chips&#33; <b>un</i>closed<br>&lt;p&gt; <a href=/>li</a>nk<p>é"
+    html = "<article><p> Fish &amp;\n chips&#33; <b>un</i>closed<br>&lt;p&gt; <a>li</a>nk<p>é"
     assert main_text(html) == "Fish & chips! unclosed <p> link é"
 
 
 def test_neighbours_decide_a_doubtful_block():
     link = "<p><a href=/>The full report</a></p>"
-    assert main_text(f"<div><p>{FIRST}</p>{link}<p>{LAST}</p></div>") == f"{FIRST} The full report {LAST}"
+    between_paragraphs = f"<div><p>{FIRST}</p>{link}<p>{LAST}</p></div>"
+    assert main_text(between_paragraphs) == f"{FIRST} The full report {LAST}"
     assert main_text(f"<div><p>{FIRST}</p></div><div>{LINKS}{link}</div>") == FIRST
 
 
@@ -70,11 +71,15 @@ def test_the_cut_is_the_cheapest_labelling(preferences, edges):
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 def test_a_fitted_classifier_on_odd_pages(spark):
-    texts = {None: "", "": "", "<<<>": "<<<>", "</p></div><p": "", f"<nav>{LINKS}": "", FIRST: FIRST}
+    texts = {
+        None: "", "": "", "<<<>": "<<<>", "</p></div><p": "", f"<nav>{LINKS}": "", FIRST: FIRST
+    }
     texts |= dict.fromkeys(LAYOUTS.values(), ARTICLE)
     texts["<div>" * 20_000 + f"<p>{FIRST}"] = FIRST
     texts["<article>" + f"<p>{LAST}</p><div class=ad>Buy</div>" * 8000] = " ".join([LAST] * 8000)

@@ -15,13 +15,16 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, words_of
 @pytest.fixture
 def network():
     shape = Network(np.array([0, 1, 4, 9, 10]), width=3)
-    return Network(shape.class_offsets, 3, np.random.default_rng(0).normal(size=len(shape.parameters)))
+    return Network(
+        shape.class_offsets, 3, np.random.default_rng(0).normal(size=len(shape.parameters))
+    )
 
 
 def token_by_token(network, text):
     layers, state, total = network.layers(network.parameters), np.zeros(3), 0.0
     for before, symbol in zip([END, *text], text):
-        given, recalled = layers.inputs @ np.append(layers.embeddings[before], 1), layers.recurrent @ state
+        given = layers.inputs @ np.append(layers.embeddings[before], 1)
+        recalled = layers.recurrent @ state
         update, reset = np.split(1 / (1 + np.exp(-given[:6] - recalled[:6])), 2)
         state = update * state + (1 - update) * np.tanh(given[6:] + reset * recalled[6:])
         classes, symbols = (np.exp(rows @ np.append(state, 1)) for rows in layers[-2:])
@@ -60,10 +63,14 @@ def patterned(seed):
 
 
 def test_counts_are_exact_and_the_network_beats_them_on_unseen_texts(spark):
-    training = [*enumerate([*AWKWARD_TEXTS, *map(patterned, range(400))]), (3, "one"), (None, "x" * 99)]
+    training = [
+        *enumerate([*AWKWARD_TEXTS, *map(patterned, range(400))]), (3, "one"), (None, "x" * 99)
+    ]
     unseen = [(n, patterned(n)) for n in range(1000, 1030)]
     unseen.append((2000, " ".join(map(patterned, range(2000, 2200)))))
-    model = fit_language_model(documents(spark, training), Settings(symbol_words=60, shared_words=200))
+    model = fit_language_model(
+        documents(spark, training), Settings(symbol_words=60, shared_words=200)
+    )
     rows = [*training[:12], *training[-2:], *unseen]
     scores = score_documents(documents(spark, rows), model).collect()
     assert Counter(row.doc_id for row in scores) == Counter(doc_id for doc_id, _ in rows)

@@ -16,13 +16,17 @@ def licenses(spark, texts, **options):
 
 def test_every_wording_is_found_at_any_offset_and_told_from_its_relatives(spark):
     cases = [(template, offset) for template in TEMPLATES for offset in (0, 1, 2, 3, 45)]
-    texts = [f"{prose(1, offset)} {template.text.upper()}\n{prose(2, 9)}" for template, offset in cases]
+    texts = [
+        f"{prose(1, offset)} {template.text.upper()}\n{prose(2, 9)}" for template, offset in cases
+    ]
     assert licenses(spark, texts) == [[template.license] for template, _ in cases]
 
 
 def test_containment_decides_as_in_brute_force(spark):
     wording = prose(5, 62)
-    texts = [reworded(wording, *range(first, 62, step)) for first in range(8) for step in range(9, 19)]
+    texts = [
+        reworded(wording, *range(first, 62, step)) for first in range(8) for step in range(9, 19)
+    ]
 
     def shingles(text):
         return set(zip(text.split(), text.split()[1:], text.split()[2:]))
@@ -37,7 +41,9 @@ def test_containment_decides_as_in_brute_force(spark):
 
 def test_odd_rows_and_the_places_of_matches(spark):
     long = f"All rights\nreserved! {prose(3, 100_000)} (under the MIT license) all rights reserved"
-    clean = [*enumerate(AWKWARD_TEXTS), (3, "one"), (20, "all the rights were reserved; MIT license")]
+    clean = [
+        *enumerate(AWKWARD_TEXTS), (3, "one"), (20, "all the rights were reserved; MIT license")
+    ]
     found = scan_licenses(documents(spark, [*clean, (30, long), (30, long), (None, long)]))
     matches = (("LicenseRef-All-Rights-Reserved", 1.0, 0, 2), ("MIT", 1.0, 100_003, 100_006))
     expected = [(doc_id, ()) for doc_id, _ in clean] + [(n, matches) for n in (30, 30, None)]

@@ -40,7 +40,9 @@ def grouped(pieces, key, order):
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 4), max_size=5), st.integers(0, 90))
 def test_the_chosen_multiset_has_the_least_slack(stock, room):
     taken = fullest_multiset(stock.items(), room)
-    sums = (np.dot(list(stock), counts) for counts in product(*(range(n + 1) for n in stock.values())))
+    sums = (
+        np.dot(list(stock), counts) for counts in product(*(range(n + 1) for n in stock.values()))
+    )
     assert sum(taken.elements()) == max(total for total in sums if total <= room)
     assert all(count <= stock[length] for length, count in taken.items())
 

@@ -37,7 +37,9 @@ def test_groups_equal_brute_force(spark, max_distance, block_rows):
 
 def test_one_document_of_each_group_stays(spark):
     a, b = prose(1, 50), prose(2, 50)
-    rows = [(5, a), (3, a.upper()), (3, a.upper()), (4, b), (7, None), (8, ""), (None, a), (None, b)]
+    rows = [
+        (5, a), (3, a.upper()), (3, a.upper()), (4, b), (7, None), (8, ""), (None, a), (None, b)
+    ]
     table = documents(spark, rows)
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes

@@ -9,7 +9,9 @@ from tests.llm.corpus import bag, with_clashing_columns
 
 
 def table(spark, rows, number="long"):
-    return with_clashing_columns(spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>")
+    )
 
 
 def brute_force(queries, rows, k):
@@ -30,7 +32,8 @@ def test_results_equal_brute_force(spark, spread, sizes):
 
 def test_clustered_vectors_need_few_products():
     random = np.random.default_rng(0)
-    vectors = random.normal(size=(60, 16))[np.arange(9000) % 60] + 0.05 * random.normal(size=(9000, 16))
+    vectors = random.normal(size=(60, 16))[np.arange(9000) % 60]
+    vectors += 0.05 * random.normal(size=(9000, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     leaders = MetricTree(np.arange(9000), vectors).search(np.full(100, -1), vectors[:100], 5)
     assert (leaders.ids == np.argsort(-vectors[:100] @ vectors.T)[:, :5]).all()
@@ -39,7 +42,9 @@ def test_clustered_vectors_need_few_products():
 
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5, -1.0]), (3, [0.0, 0.0])]
-    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e200, 1.0], [1.0], []]
+    unusable = [
+        None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e200, 1.0], [1.0], []
+    ]
     rows = table(spark, [*usable, *usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], "double")
     assert bag(largest_inner_products(rows, rows, 5)) == bag(brute_force(usable, usable, 5))
 

@@ -26,14 +26,17 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    texts = [(n, made_up_text(n)) for n in range(500)] + [(None, "x"), (500, None), (0, made_up_text(0))]
+    texts = [(n, made_up_text(n)) for n in range(500)] + [
+        (None, "x"), (500, None), (0, made_up_text(0))
+    ]
     known = [(n, int(n % 5 == 0)) for n in range(520)] + [(None, 1), (1, None), (5, 0), (5, 1)]
     return toxicity.fit_tagger(documents(spark, texts), labels(spark, known), max_documents=400)
 
 
 @pytest.mark.parametrize("length", [1, 2, 7, 10])
 def test_marginals_equal_enumeration(length):
-    scores, is_first = np.random.default_rng(length).normal(0, 2, length), np.arange(length) % 6 == 0
+    scores = np.random.default_rng(length).normal(0, 2, length)
+    is_first = np.arange(length) % 6 == 0
     taggings = np.array(list(product([0, 1], repeat=length)))
     doubles = taggings * np.roll(taggings, 1, axis=1) * ~is_first
     weights = np.exp(taggings @ scores + 1.5 * doubles.sum(axis=1))
@@ -68,7 +71,9 @@ def test_odd_rows_are_scored_and_kept(spark, tagger):
 
 
 def test_annotated_spans_teach_that_context_matters(spark):
-    texts = [f"{opening} {prose(n, 20)}" for n in range(40) for opening in ("vile toad", "pond toad")]
+    texts = [
+        f"{opening} {prose(n, 20)}" for n in range(40) for opening in ("vile toad", "pond toad")
+    ]
     tagger = toxicity.fit_from_spans(texts, [[(0, 9)], []] * 40)
     rows = toxicity.score_toxicity(documents(spark, enumerate(["a vile toad", "a toad"])), tagger)
     assert [[span[:2] for span in row.spans] for row in sorted(rows.collect())] == [[(2, 11)], []]
