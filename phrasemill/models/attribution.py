@@ -4,71 +4,87 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.operators.joins import broadcast_if_few, lookup, overall
 from phrasemill.operators.ranking import top_k
-from phrasemill.workspace import materialize
+from phrasemill.operators.relational import union_all
+from phrasemill.workspace import materialize, materialize_as_table
 
 
 @dataclass(frozen=True)
 class AuthorModel:
-    """A sparse naive Bayes model: each term ``hints`` at the few authors most typical of it.
+    """Every term ``votes`` for every author who used it, by that author's share of its uses.
 
-    An author's score is the log of their number of posts plus, for each hint, the log of how much
-    more often than average they use the term. A dense model would weigh every post against every
-    author; this one does a fixed amount of work per term.
+    The author with the most votes from a post's terms is named, and without any the ``busiest``.
     """
 
     text: TextPreparation
-    hints: DataFrame
-    authors: DataFrame
+    votes: DataFrame
+    busiest: str | None
 
     @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        text: TextPreparation,
-        hints_per_term: int = 4,
-        smoothing: float = 30.0,
-    ) -> AuthorModel:
-        """Learn from ``handle`` and ``text``. ``smoothing`` adds average uses to every term."""
+    def fit(cls, training: DataFrame, text: TextPreparation, smoothing: float = 1.0) -> AuthorModel:
+        """Learn from ``handle`` and ``text``. ``smoothing`` adds uses by nobody to every term."""
         authors = broadcast_if_few(training.groupBy("handle").agg(F.count("*").alias("n_posts")))
         held = training.select("handle", _each_term(text))
         uses = materialize(held.groupBy("term", "handle").agg(F.count("*").alias("n")))
         totals = uses.groupBy("term").agg(F.sum("n").alias("n_all"))
 
-        as_if_sole_author = F.col("n") / F.col("n_posts") * overall(authors, F.sum("n_posts"))
-        evidence = F.log((as_if_sole_author + smoothing) / (F.col("n_all") + smoothing))
+        # A share counts for as much as it surprises, or the busiest author would win on any text.
+        surprise = F.log1p(F.expr("n / n_all / n_posts") * overall(authors, F.sum("n_posts")))
+        vote = F.col("n") / (F.col("n_all") + smoothing) * surprise
         rated = lookup(lookup(uses, authors, "handle"), totals, "term")
-        typical = rated.withColumn("evidence", evidence).where("evidence > 0")
-        order = [F.expr("n * evidence").desc(), "handle"]
-        best = top_k(typical, ["term"], order, hints_per_term).groupBy("term")
-        hints = best.agg(F.collect_list(F.struct("handle", "n_posts", "evidence")).alias("hints"))
-        return cls(text, hints, authors)
-
-    def predict(self, posts: DataFrame) -> DataFrame:
-        """Add ``predicted_handle`` to posts. Without better evidence it is the busiest author."""
-        hinted = lookup(posts.select("post_id", _each_term(self.text)), self.hints, "term")
-        scores = (
-            hinted.repartition("post_id")
-            .select("post_id", F.inline("hints"))
-            .groupBy("post_id", "handle", "n_posts")
-            .agg(F.sum("evidence").alias("evidence"))
-        )
-
-        def best(evidence: Column | int) -> Column:
-            cost = -comparable(F.log("n_posts") + evidence)
-            return F.min(F.struct(cost.alias("cost"), "handle"))
-
-        favourites = scores.groupBy("post_id").agg(best(F.col("evidence")).alias("favourite"))
-        winner = F.least("favourite", overall(self.authors, best(0)))["handle"]
-        predicted = posts.join(favourites, "post_id", "left")
+        busiest = authors.orderBy(F.desc("n_posts"), "handle").first()
+        votes = materialize(rated.select("term", "handle", vote.alias("vote")))
+        return cls(text, votes, busiest and busiest.handle)
+
+    def predict(self, posts: DataFrame, depth: int = 8) -> DataFrame:
+        """Add ``predicted_handle``, exactly the winner among all authors; ties go by handle.
+
+        Only each term's ``depth`` largest votes are counted at first (Fagin, Lotem and Naor, 2003).
+        A post is settled if the rest cannot overturn its leader, and the others look deeper.
+        """
+        pending, verdicts = posts.select("post_id", _each_term(self.text)), []
+        while True:
+            standings = materialize_as_table(self._standings(pending, depth))
+            verdicts.append(standings.where("is_settled").select("post_id", "winner"))
+            unsettled = standings.where("NOT is_settled")
+            if unsettled.isEmpty():
+                break
+            pending, depth = materialize(pending.join(unsettled, "post_id", "semi")), 8 * depth
+        winner = F.coalesce("winner", F.lit(self.busiest).cast("string"))
+        predicted = posts.join(union_all(*verdicts), "post_id", "left")
         return predicted.select(*posts.columns, winner.alias("predicted_handle"))
 
+    def _standings(self, held: DataFrame, depth: int) -> DataFrame:
+        leading = top_k(self.votes, ["term"], [F.desc("vote"), "handle"], depth + 1)
+        is_listed = F.col("rank") <= depth
+        cutoff = F.max(F.when(~is_listed, F.col("vote")).otherwise(0.0))
+        # The first vote that is not listed stands, without a handle, for all the others.
+        lists = leading.withColumn("cutoff", cutoff.over(Window.partitionBy("term"))).select(
+            "term", F.when(is_listed, F.col("handle")).alias("handle"), "vote", "cutoff"
+        )
+        tallies = lookup(held, lists, "term").groupBy("post_id", "handle")
+        tallies = tallies.agg(F.sum("vote").alias("sure"), F.expr("sum(vote - cutoff) AS lead"))
+
+        # An author can reach at most their lead over the cutoffs plus all cutoffs.
+        order = [F.isnotnull("handle"), comparable("lead").desc(), "handle"]
+        entry = F.when(F.isnotnull("handle"), F.struct("rank", "handle", "sure", "lead"))
+        best = top_k(tallies, ["post_id"], order, 3).groupBy("post_id")
+        best = best.agg(
+            F.sort_array(F.collect_list(entry)).alias("best"),
+            F.expr("max(if(handle IS NULL, sure, 0D)) AS cutoffs"),
+        )
+        return best.selectExpr(
+            "post_id",
+            "best[0].handle AS winner",
+            "cutoffs = 0 OR best[0].sure > cutoffs + nvl(get(best, 1).lead, 0) + 1e-9 is_settled",
+        )
+
 
 def accuracy_by_author(predictions: DataFrame) -> DataFrame:
     """The share of posts named correctly per ``handle``; a null handle stands for all of them."""

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-N_FOLDS = 5
+from phrasemill.functions.measures import comparable
+from phrasemill.operators.ranking import number_rows
 
-# The ROC curve is drawn through log-odds at this resolution, which bounds its number of points.
-_LOG_ODDS_DECIMALS = 3
-_MAX_LOG_ODDS = 50.0
+N_FOLDS = 5
 
 
 def fold(id_column: str, seed: int = 0, n_folds: int = N_FOLDS) -> Column:
@@ -30,29 +29,27 @@ def hold_out(rows: DataFrame, id_column: str, seed: int = 0) -> DataFrame:
 def binary_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts, ``accuracy`` and ``auc`` per group, from ``log_odds`` and ``is_positive``.
 
-    Rows are first counted per rounded score, so the ROC window holds a bounded number of points
-    however many rows a group has. ``auc`` is null where only one label occurs.
+    The area is exact: it follows from the ranks of the positive rows (Mann and Whitney, 1947), and
+    ranks come from range partitions. It is null where only one label occurs.
     """
-    clipped = F.greatest(F.least("log_odds", F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-    said_positive = (F.col("log_odds") >= 0).alias("said_positive")
-    points = scored.groupBy(*by, F.round(clipped, _LOG_ODDS_DECIMALS).alias("level"), said_positive)
-    points = points.agg(
+    levels = scored.select(*by, "is_positive", comparable("log_odds").alias("level"))
+    ties = number_rows(levels, [*by, "level"], "place").groupBy(*by, "level")
+    ties = ties.agg(
         F.count_if("is_positive").alias("positives"),
         F.count_if(~F.col("is_positive")).alias("negatives"),
+        F.avg("place").alias("middle"),
+        F.min("place").alias("start"),
+    )
+    positives = F.sum("positives").cast("double")
+    outranked = F.expr("sum(positives * middle)") - positives * (
+        F.min("start") + (positives - 1) / 2
     )
-    up_to_here = Window.partitionBy(*by).orderBy("level", "said_positive")
-    outranked = F.sum("negatives").over(up_to_here) - F.col("negatives") / 2
-    all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    totals = (
-        points.withColumn("outranked", outranked)
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(positives + negatives) AS n"),
-            F.expr("sum(if(said_positive, positives, 0)) AS true_positives"),
-            F.expr("sum(if(said_positive, negatives, 0)) AS false_positives"),
-            F.expr("sum(if(said_positive, 0, negatives)) AS true_negatives"),
-            F.expr("sum(if(said_positive, 0, positives)) AS false_negatives"),
-            F.try_divide(F.expr("sum(positives * outranked)"), all_pairs).alias("auc"),
-        )
+    totals = ties.groupBy(*by).agg(
+        F.expr("sum(positives + negatives) AS n"),
+        F.expr("sum(if(level >= 0, positives, 0)) AS true_positives"),
+        F.expr("sum(if(level >= 0, negatives, 0)) AS false_positives"),
+        F.expr("sum(if(level >= 0, 0, negatives)) AS true_negatives"),
+        F.expr("sum(if(level >= 0, 0, positives)) AS false_negatives"),
+        F.try_divide(outranked, positives * F.sum("negatives")).alias("auc"),
     )
     return totals.withColumn("accuracy", F.expr("(true_positives + true_negatives) / n"))

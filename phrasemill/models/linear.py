@@ -2,7 +2,7 @@
 
 The pipelines start from the raw ``review`` and use stock stages only, so a saved model carries its
 text preparation and loads in any Spark. Hashing fixes the model's size, whatever the vocabulary.
-Each optimiser step is a pass over the reviews; held-out accuracy levels off after about ten.
+Each optimiser step is a pass over the reviews, and the steps go on until the loss has converged.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ MODEL_BUCKETS = 1 << 16
 # Partial sums reach the optimiser in any order; rounding hides the noise that this leaves.
 _PREDICTION_DECIMALS = 6
 
+# A fit that takes this long is an error, not a result.
+_MAX_STEPS = 2000
+
 
 def text_pipeline(text: TextPreparation, learner: Estimator, n_buckets: int) -> Pipeline:
     """Stages from ``review`` to the presence of each hashed term, followed by ``learner``."""
@@ -45,15 +48,13 @@ def fit_sentiment(
     training: DataFrame,
     text: TextPreparation,
     penalty: float = 0.002,
-    steps: int = 10,
+    tolerance: float = 1e-4,
     n_buckets: int = MODEL_BUCKETS,
 ) -> PipelineModel:
     """Fit a ridge-penalised logistic regression of ``is_positive`` on ``review``."""
-    learner = LogisticRegression(
-        family="binomial", regParam=penalty, standardization=False, maxIter=steps
-    )
+    learner = LogisticRegression(family="binomial", **_ridge(penalty, tolerance))
     labelled = training.withColumn("label", F.col("is_positive").cast("double"))
-    return text_pipeline(text, learner, n_buckets).fit(labelled)
+    return _converged(text_pipeline(text, learner, n_buckets).fit(labelled))
 
 
 def with_sentiment(reviews: DataFrame, model: PipelineModel) -> DataFrame:
@@ -71,14 +72,12 @@ def fit_rating(
     training: DataFrame,
     text: TextPreparation,
     penalty: float = 0.01,
-    steps: int = 12,
+    tolerance: float = 1e-4,
     n_buckets: int = MODEL_BUCKETS,
 ) -> PipelineModel:
     """Fit a ridge regression of ``rating`` on ``review``."""
-    learner = LinearRegression(
-        labelCol="rating", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=steps
-    )
-    return text_pipeline(text, learner, n_buckets).fit(training)
+    learner = LinearRegression(labelCol="rating", solver="l-bfgs", **_ridge(penalty, tolerance))
+    return _converged(text_pipeline(text, learner, n_buckets).fit(training))
 
 
 def with_predicted_rating(
@@ -92,3 +91,13 @@ def with_predicted_rating(
         predicted.alias("predicted_rating"),
         (F.abs(predicted - F.col("rating")) > max_gap).alias("is_mismatch"),
     )
+
+
+def _ridge(penalty: float, tolerance: float) -> dict[str, object]:
+    return {"regParam": penalty, "standardization": False, "tol": tolerance, "maxIter": _MAX_STEPS}
+
+
+def _converged(model: PipelineModel) -> PipelineModel:
+    if model.stages[-1].summary.totalIterations >= _MAX_STEPS:
+        raise ArithmeticError(f"No convergence in {_MAX_STEPS} steps; try a larger penalty.")
+    return model

@@ -48,7 +48,7 @@ class NaiveBayes:
             array_literal(text.stop_words, "string").alias("stop_words"),
         )
         tables = {"phrases": counts.withColumn("evidence", evidence), "settings": settings}
-        Store(labelled.sparkSession, path).replace(tables)
+        Store(labelled.sparkSession, path).replace(tables, keys={"phrases": ["phrase"]})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NaiveBayes:
@@ -87,11 +87,10 @@ def choose_phrase_length(
     text: TextPreparation,
     lengths: Sequence[int] = (1, 2, 3),
     n_folds: int = N_FOLDS,
-    min_reviews: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """Cross-validate each phrase length: ``n_words, n_reviews, accuracy, auc, is_best``."""
-    scores = out_of_fold_scores(labelled, text, lengths, n_folds, min_reviews, seed)
+    scores = out_of_fold_scores(labelled, text, lengths, n_folds, seed)
     every_length = F.explode(array_literal(lengths, "int")).alias("n_words")
     per_fold = union_all(
         binary_metrics(scores, ["n_words", "fold"]),
@@ -111,14 +110,12 @@ def out_of_fold_scores(
     text: TextPreparation,
     lengths: Sequence[int],
     n_folds: int = N_FOLDS,
-    min_reviews: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """Each review's ``log_odds`` per phrase length, under the model of the other folds.
 
-    A model counts the reviews that hold a phrase, and ignores phrases held by fewer than
-    ``min_reviews`` of them. Counts add up, so the phrases are counted once, per fold, and each
-    fold's model is the total less that fold.
+    A model counts the reviews that hold each phrase. Counts add up, so the phrases are counted
+    once, per fold, and each fold's model is the total less that fold.
     """
     keys = ["review_id", "is_positive", "fold"]
     reviews = labelled.withColumn("fold", fold("review_id", seed, n_folds))
@@ -132,7 +129,7 @@ def out_of_fold_scores(
     prior = F.transform("counts", lambda n: F.log((n.positive + 1) / (n.negative + 1)))
     priors = reviews.agg(_counts_in_other_folds(n_folds)).select(prior).scalar()
     parts = union_all(
-        lookup(held, _fold_models(held, n_folds, min_reviews), ["n_words", "phrase"]),
+        lookup(held, _fold_models(held, n_folds), ["n_words", "phrase"]),
         texts.withColumn("evidence", priors),
     )
     return parts.groupBy(*keys, "n_words").agg(F.expr("sum(evidence[fold]) AS log_odds"))
@@ -150,15 +147,14 @@ def _counts_in_other_folds(n_folds: int) -> Column:
     return F.array(*map(outside, range(n_folds))).alias("counts")
 
 
-def _fold_models(held: DataFrame, n_folds: int, min_reviews: int) -> DataFrame:
-    """Per ``n_words`` and ``phrase``, its ``evidence`` in each fold's model; null where unused."""
+def _fold_models(held: DataFrame, n_folds: int) -> DataFrame:
+    """Per ``n_words`` and ``phrase``, its ``evidence`` in each fold's model; null where unseen."""
 
     def smoothed(n: Column) -> Column:
         both = F.struct((n.positive + 1).alias("positive"), (n.negative + 1).alias("negative"))
-        return F.when(n.positive + n.negative >= min_reviews, both)
+        return F.when(n.positive + n.negative > 0, both)
 
-    counts = held.groupBy("n_words", "phrase").agg(_counts_in_other_folds(n_folds), F.count("*"))
-    counts = counts.toDF("n_words", "phrase", "counts", "n").where(F.col("n") >= min_reviews)
+    counts = held.groupBy("n_words", "phrase").agg(_counts_in_other_folds(n_folds))
     counts = materialize(counts.withColumn("counts", F.transform("counts", smoothed)))
 
     per_fold = (f"sum(counts[{at}].negative) / sum(counts[{at}].positive)" for at in range(n_folds))

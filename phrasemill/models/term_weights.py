@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.text import TextPreparation
 from phrasemill.operators.joins import lookup
 from phrasemill.operators.matrix import MAX_FREQUENT_TERMS, FrequentTermMatrix
-from phrasemill.workspace import materialize
+from phrasemill.workspace import materialize, materialize_as_table
 
 # No word is empty, so the empty term, added to every review, can stand for the intercept.
 _INTERCEPT = ""
@@ -35,9 +36,8 @@ def term_weights(
     The fit minimises the mean log loss plus ``penalty`` times the sum of squared weights, to
     within the relative ``tolerance``. With only one label there is no minimum, and no result.
 
-    The ``max_joint_terms`` most frequent words are fitted together. Any further word is in so few
-    reviews that the penalty keeps its weight tiny and all but independent of the others, and a
-    single Newton step, done as a join, finds it.
+    The weights of the ``max_joint_terms`` most frequent words are broadcast and any others stay a
+    table. The two parts are improved in turn until the gradient over all words proves the result.
     """
     terms = F.array_append(F.array_distinct(text.words("review")), _INTERCEPT).alias("terms")
     label = F.col("is_positive").cast("double").alias("label")
@@ -51,61 +51,90 @@ def term_weights(
     frequencies = held.groupBy("term").agg(F.count("*").alias("frequency"))
     listed = frequencies.where(F.col("frequency") >= min_reviews)
     matrix = FrequentTermMatrix.build(held, ["review_id", "label"], listed, max_joint_terms)
-    fitted = _fit_jointly(matrix, n_reviews, n_positive, penalty, tolerance)
-    joint = matrix.by_term(fitted[:, None]).select("term", F.col("values")[0].alias("weight"))
-
-    weights = joint
-    if matrix.n_terms > matrix.width:
-        margins = held.drop("weight").join(joint, "term").groupBy("review_id")
-        chances = margins.agg(F.expr("1 / (1 + exp(-sum(weight))) AS p"))
-        rare = matrix.vocabulary.where(F.col("column") >= matrix.width).select("term")
-        uses = lookup(lookup(held, rare, "term"), chances, "review_id")
-        step = F.expr("sum(label - p)") / (F.expr("sum(p * (1 - p))") + 2 * penalty * n_reviews)
-        weights = joint.union(uses.groupBy("term").agg(step))
+    rare = matrix.vocabulary.where(F.col("column") >= matrix.width)
+    rare = rare.selectExpr("term", "0D AS weight")
+    held, fit = held.drop("weight"), _Fit(n_reviews, penalty, tolerance)
+    fitted = np.zeros(matrix.width)
+    fitted[0] = math.log(n_positive / (n_reviews - n_positive))
+    while True:
+        offsets = lookup(held, rare, "term").groupBy("review_id").agg(
+            F.sum("weight").alias("offset")
+        )
+        rows = materialize(matrix.rows.join(offsets, "review_id", "left").fillna(0, ["offset"]))
+        fitted, slopes = fit.frequent_words(replace(matrix, rows=rows), fitted)
+        joint = matrix.by_term(fitted[:, None]).select("term", F.col("values")[0].alias("weight"))
+        rare = materialize_as_table(fit.rare_words(held, joint, rare))
+        sums = rare.selectExpr("nvl(sum(slope * slope), 0)", "nvl(sum(weight * weight), 0)").first()
+        if fit.is_close(slopes @ slopes + sums[0], fitted[1:] @ fitted[1:] + sums[1]):
+            break
+        rare = rare.selectExpr("term", "weight - slope / curvature AS weight")
 
     words = matrix.vocabulary.where(F.col("term") != _INTERCEPT)
     counted = words.select("term", F.col("frequency").alias("n_reviews"))
+    weights = joint.union(rare.select("term", "weight"))
     return counted.join(weights, "term").withColumn("intercept", F.lit(float(fitted[0])))
 
 
-def _fit_jointly(
-    matrix: FrequentTermMatrix, n_reviews: int, n_positive: int, penalty: float, tolerance: float
-) -> np.ndarray:
-    """The weights by column. Column 0 is the most frequent term, and so the intercept.
+@dataclass(frozen=True)
+class _Fit:
+    n_reviews: int
+    penalty: float
+    tolerance: float
 
-    Spark ML's ``LogisticRegression`` scales every feature to unit variance internally. With rare
-    words and an unscaled penalty, its passes then multiply as the data grows, into the hundreds.
-    Unscaled, the penalty itself keeps the problem well conditioned, and about a dozen suffice.
-    """
-
-    def error(margins: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-        return (1 + np.tanh(margins / 2)) / 2 - rows["label"].to_numpy()
-
-    def gradient_at(weights: np.ndarray) -> np.ndarray:
-        gradient = matrix.sweep(weights[:, None], error)[:, 0] / n_reviews
-        gradient[1:] += 2 * penalty * weights[1:]
-        return gradient
-
-    def is_close(weights: np.ndarray, gradient: np.ndarray) -> bool:
+    def is_close(self, squared_slopes: float, squared_weights: float) -> bool:
         """The penalty's curvature bounds what is left to gain, and its value bounds the minimum."""
-        left_to_gain = gradient @ gradient / (4 * penalty)
-        return left_to_gain <= max(tolerance * penalty * weights[1:] @ weights[1:], 1e-14)
-
-    start = np.zeros(matrix.width)
-    start[0] = math.log(n_positive / (n_reviews - n_positive))
-    return _minimise(gradient_at, is_close, start)
+        left_to_gain = squared_slopes / (4 * self.penalty)
+        return left_to_gain <= max(self.tolerance * self.penalty * squared_weights, 1e-14)
+
+    def frequent_words(
+        self, matrix: FrequentTermMatrix, start: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and slopes by column, within half the tolerance. Column 0 is the intercept.
+
+        Spark ML's ``LogisticRegression`` scales every feature to unit variance internally. With
+        rare words and an unscaled penalty, its passes then multiply as the data grows, into the
+        hundreds. Unscaled, the penalty keeps the problem well conditioned, and a dozen suffice.
+        """
+
+        def error(margins: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+            margins = margins + rows["offset"].to_numpy()
+            return (1 + np.tanh(margins / 2)) / 2 - rows["label"].to_numpy()
+
+        def gradient_at(weights: np.ndarray) -> np.ndarray:
+            gradient = matrix.sweep(weights[:, None], error)[:, 0] / self.n_reviews
+            gradient[1:] += 2 * self.penalty * weights[1:]
+            return gradient
+
+        return _minimise(gradient_at, lambda w, g: self.is_close(2 * g @ g, w[1:] @ w[1:]), start)
+
+    def rare_words(self, held: DataFrame, joint: DataFrame, rare: DataFrame) -> DataFrame:
+        """Each rare word's ``slope``, and a ``curvature`` that allows all to step at once."""
+        uses = lookup(held, rare, "term").withColumn("is_rare", F.lit(1))
+        weighed = held.join(joint, "term").unionByName(uses, allowMissingColumns=True)
+        reviews = weighed.groupBy("review_id").agg(
+            F.expr("1 / (1 + exp(-sum(weight))) AS p"), F.count("is_rare").alias("n_rare")
+        )
+        pull = 2 * self.penalty
+        return (
+            lookup(uses, reviews, "review_id")
+            .groupBy("term", "weight")
+            .agg(
+                (F.expr("sum(p - label)") / self.n_reviews + pull * F.col("weight")).alias("slope"),
+                (F.sum("n_rare") / (4 * self.n_reviews) + pull).alias("curvature"),
+            )
+        )
 
 
 def _minimise(
     gradient_at: Callable[[np.ndarray], np.ndarray],
     is_close: Callable[[np.ndarray, np.ndarray], bool],
     point: np.ndarray,
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """L-BFGS (Nocedal, 1980) for a convex function, shortening any step that clearly overshoots."""
     gradient, history = gradient_at(point), deque(maxlen=20)
     for _ in range(_MAX_STEPS):
         if is_close(point, gradient):
-            return point
+            return point, gradient
         direction, pulls = -gradient, []
         for step, change in reversed(history):
             pulls.append(step @ direction / (step @ change))

@@ -5,20 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import array_literal
 from phrasemill.functions.measures import comparable
 from phrasemill.models.term_space import TermSpace
-from phrasemill.operators.matrix import gram
+from phrasemill.operators.matrix import column_sums
 from phrasemill.operators.ranking import top_k
-from phrasemill.workspace import materialize, materialize_as_table
-
-# Rarer terms mostly tie a post to the theme that it is already in, so the first sweeps skip them.
-_SWEEP_MIN_POSTS = 4
-_SWEEP_MAX_TERMS = 1 << 15
+from phrasemill.workspace import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -39,57 +34,66 @@ class Themes:
 
 
 def find_themes(
-    space: TermSpace, n_themes: int = 12, sweeps: int = 6, unsettled: float = 0.05, seed: int = 0
+    space: TermSpace,
+    n_themes: int = 12,
+    tolerance: float = 0.01,
+    unsettled: float = 0.05,
+    seed: int = 0,
 ) -> Themes:
     """Sort posts into themes; a post's ``score`` is its cosine with its own theme's centre.
 
-    Cheap ``sweeps`` over the frequent terms find the themes. Exact steps over all terms follow,
-    until at most the share ``unsettled`` of posts has a centre that is closer than its own.
+    Every step uses all terms. A post's rarest terms would tie it to the theme that it is in, so it
+    is compared with its own centre as if it were not part of it, for as long as the total score
+    grows by the relative ``tolerance``. Plain steps follow, until at most the share ``unsettled``
+    of posts has a centre that is closer than its own.
     """
-    state = materialize(_first_assignment(space, n_themes, sweeps, seed))
+    # Single posts are too sparse to attract a fair share, so the start is random directions.
+    state = space.times_random(n_themes, seed).select(
+        "vector_id", _closest("values").alias("theme")
+    )
+    state = materialize_as_table(state)
     membership = F.expr(f"transform(sequence(0, {n_themes - 1}), t -> double(t = theme))")
+    is_exploring, total = True, 0.0
     while True:
-        sums = materialize(space.transposed_times(state.withColumn("values", membership), n_themes))
-        lengths = np.sqrt(gram(sums, n_themes).diagonal())
-        scales = array_literal([1 / length if length else 0.0 for length in lengths], "double")
-        cosines = F.zip_with("values", scales, lambda product, scale: product * scale)
-        compared = space.times(sums, n_themes).withColumn("values", cosines)
-        own = F.col("values")[F.col("theme")]
+        sums = space.transposed_times(state.withColumn("values", membership), n_themes)
+        sums = materialize_as_table(sums)
+        squares = column_sums(sums, n_themes, power=2)
+        before, total = total, np.sqrt(squares).sum()
+        is_exploring &= total > before * (1 + tolerance)
+
+        cosines = _cosines(squares, F.col("copies") if is_exploring else F.lit(0))
+        own = F.col("cosines")[F.col("theme")]
+        compared = space.times(sums, n_themes).join(state, "vector_id")
         state = materialize_as_table(
-            compared.join(state.select("vector_id", "theme"), "vector_id").select(
+            compared.withColumn("cosines", cosines).select(
                 "vector_id",
                 "copies",
                 "theme",
                 F.least(own, F.lit(1.0)).alias("score"),
-                _closest().alias("closest"),
-                (comparable(F.array_max("values")) > comparable(own)).alias("would_move"),
+                _closest("cosines").alias("closest"),
+                (comparable(F.array_max("cosines")) > comparable(own)).alias("would_move"),
             )
         )
-        moving = state.selectExpr("sum(if(would_move, copies, 0)) / sum(copies)").first()[0]
-        if moving is None or moving <= unsettled:
-            return Themes(space.per_post(state.select("vector_id", "theme", "score")), sums)
+        if not is_exploring:
+            moving = state.selectExpr("sum(if(would_move, copies, 0)) / sum(copies)").first()[0]
+            if moving is None or moving <= unsettled:
+                return Themes(space.per_post(state.select("vector_id", "theme", "score")), sums)
         state = state.select("vector_id", F.col("closest").alias("theme"))
 
 
-def _first_assignment(space: TermSpace, n_themes: int, sweeps: int, seed: int) -> DataFrame:
-    """Start from random directions: single posts are too sparse to attract a fair share."""
-    matrix = space.frequent_terms(_SWEEP_MAX_TERMS, _SWEEP_MIN_POSTS)
-    if matrix.width < n_themes:
-        matrix = space.frequent_terms(_SWEEP_MAX_TERMS)
-    centres = np.random.default_rng(seed).standard_normal((matrix.width, n_themes))
+def _cosines(squared_lengths: np.ndarray, withdrawn: Column) -> Column:
+    """From a unit vector's products with the sums, once ``withdrawn`` copies have left its own."""
+    squares = array_literal(squared_lengths, "double")
 
-    def membership(products: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-        is_closest = np.arange(n_themes)[:, None] == products.argmax(axis=0)
-        return (is_closest & (products > 0)) * rows["copies"].to_numpy()
+    def cosine(product: Column, theme: Column) -> Column:
+        n = F.when(theme == F.col("theme"), withdrawn).otherwise(0)
+        square = squares[theme] - 2 * n * product + n * n
+        return F.when(square > 1e-9 * squares[theme], (product - n) / F.sqrt(square)).otherwise(0.0)
 
-    for _ in range(sweeps):
-        sums = matrix.sweep(centres, membership)
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=0), np.finfo(float).tiny)
-    products = space.times(matrix.by_term(centres), n_themes)
-    return products.select("vector_id", _closest().alias("theme"))
+    return F.transform("values", cosine)
 
 
-def _closest() -> Column:
+def _closest(values: str) -> Column:
     """The place of the largest of ``values``. Near ties go to the first, so equal vectors agree."""
-    rounded = F.transform("values", lambda value: comparable(value))
+    rounded = F.transform(values, lambda value: comparable(value))
     return (F.array_position(rounded, F.array_max(rounded)) - 1).cast("int")

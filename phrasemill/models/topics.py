@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
-from phrasemill.functions.vectors import sparse_vector
-from phrasemill.operators.matrix import FrequentTermMatrix
+from phrasemill.operators.joins import lookup
+from phrasemill.operators.matrix import column_sums, multiply, random_values
 from phrasemill.operators.ranking import top_k
 from phrasemill.operators.relational import where_present
-from phrasemill.operators.tfidf import to_bags
-from phrasemill.session import task_count
-from phrasemill.workspace import materialize
+from phrasemill.session import share_package
+from phrasemill.similarity import Corpus
+from phrasemill.workspace import materialize, materialize_as_table
 
-# Online learning looks at about this many posts per step, however many there are.
-_POSTS_PER_STEP = 5_000
+# The Dirichlet priors: what every topic counts in a post, and every word in a topic, beforehand.
+_TOPIC_PRIOR = 0.1
+_WORD_PRIOR = 0.02
+
+# A post's mix is settled once no share moves by more than this.
+_SETTLED_SHARE = 1e-3
+
+_RECOUNTED = "term string, weight double, values array<double>"
+_MIXES = "vector_id long, shares array<double>"
 
 
 @dataclass(frozen=True)
@@ -84,53 +92,117 @@ def learn_topics(
     text: TextPreparation,
     n_topics: int = 12,
     n_words: int = 10,
-    vocabulary_size: int = 4096,
-    max_share: float = 0.25,
-    steps: int = 20,
+    tolerance: float = 2e-3,
     seed: int = 0,
 ) -> Topics:
-    """Fit online LDA (Hoffman, Blei and Bach, 2010) and infer the mix of every post with a text.
+    """Fit LDA to every word of every post, by smoothed EM (Asuncion and others, 2009).
 
-    The model has a fixed size: it knows the ``vocabulary_size`` most widely used words, apart from
-    those in over ``max_share`` of the posts. A post with none of them gets an even mix.
+    The words' expected counts per topic are a table. Each step joins it to all posts, infers their
+    mixes and counts again, until the log-likelihood grows by less than the relative ``tolerance``.
+    Copies are inferred once and count each time. Only a post without words gets an even mix.
     """
-    keys = ["post_id", "handle"]
-    bags = materialize(to_bags(where_present(posts, "text"), text.words("text"), keys))
-    n_posts = bags.count()
-    counts = bags.select(*keys, F.inline_outer("bag").alias("term", "weight"))
-    frequencies = counts.groupBy("term").agg(F.count("term").alias("frequency"))
-    telling = frequencies.where(F.col("frequency").between(1, max(max_share * n_posts, 2)))
-    matrix = FrequentTermMatrix.build(counts, keys, telling, vocabulary_size)
-    even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if matrix.width == 0:
-        topics = posts.sparkSession.range(n_topics)
-        no_words = topics.selectExpr("int(id) AS topic", "'' AS leading_words")
-        return Topics(bags.select(*keys, even_mix.alias("shares")), no_words, n_topics)
-
-    # Steps sample rows by position, so a fixed layout makes the result repeat for a seed.
-    tasks = task_count(posts.sparkSession)
-    rows = matrix.rows.repartition(tasks, "post_id").sortWithinPartitions("post_id")
-    features = sparse_vector(matrix.width, F.col("columns"), F.col("weights"))
-    rows = materialize(rows.select(*keys, features.alias("features"), F.size("columns").alias("n")))
-    model = LDA(
-        k=n_topics,
-        maxIter=steps,
-        seed=seed,
-        subsamplingRate=min(1.0, _POSTS_PER_STEP / max(n_posts, 1)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(rows)
-
-    inferred = vector_to_array(F.col("topicDistribution"))
-    shares = F.when(F.col("n") > 0, inferred).otherwise(even_mix)
-    mixes = materialize(model.transform(rows).select(*keys, shares.alias("shares")))
-
-    ranked = F.posexplode("termIndices").alias("rank", "column")
-    leading = model.describeTopics(n_words).select("topic", ranked)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    words = (
-        leading.join(matrix.vocabulary.where(F.col("column") < matrix.width), "column", "left")
-        .groupBy("topic")
-        .agg(F.concat_ws(" ", in_order).alias("leading_words"))
+    share_package(posts.sparkSession)
+    words = text.words("text")
+    corpus = Corpus.from_terms(where_present(posts, "text"), "post_id", words, carry=["handle"])
+    entries = materialize_as_table(
+        corpus.distinct_bags().select("vector_id", "copies", F.inline("bag"))
     )
-    return Topics(mixes, materialize(words), n_topics)
+
+    uses = entries.groupBy("term").agg(F.expr("sum(count * copies) AS n"))
+    even = F.col("n") / n_topics
+    start = F.transform(random_values("term", n_topics, seed), lambda noise: even * (1 + noise / 2))
+    counts = materialize_as_table(uses.select("term", start.alias("values")))
+    totals, vocabulary, fit = column_sums(counts, n_topics), counts.count(), -np.inf
+    while vocabulary:
+        step = _Inference(totals + _WORD_PRIOR * vocabulary)
+        partial = _with_counts(entries, counts).mapInArrow(step.recount, _RECOUNTED)
+        # One more column carries each word's part of the log-likelihood.
+        recounted = materialize_as_table(multiply(partial, ["term"], n_topics + 1))
+        counts = recounted.withColumn("values", F.slice("values", 1, n_topics))
+        sums = column_sums(recounted, n_topics + 1)
+        totals, gain, fit = sums[:-1], sums[-1] - fit, sums[-1]
+        if gain <= tolerance * abs(fit):
+            break
+
+    step = _Inference(totals + _WORD_PRIOR * vocabulary)
+    inferred = _with_counts(entries, counts).mapInArrow(step.mixes, _MIXES)
+    shares = F.coalesce("shares", F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("shares")
+    mixes = lookup(corpus.members(), inferred, "vector_id", "left")
+    mixes = mixes.select(F.col("id").alias("post_id"), "handle", shares)
+    return Topics(
+        materialize(mixes), materialize(_leading_words(counts, n_topics, n_words)), n_topics
+    )
+
+
+def _with_counts(entries: DataFrame, counts: DataFrame) -> DataFrame:
+    joined = lookup(entries, counts, "term").repartition("vector_id").groupBy("vector_id", "copies")
+    return joined.agg(F.collect_list(F.struct("term", "count", "values")).alias("words"))
+
+
+def _leading_words(counts: DataFrame, n_topics: int, n_words: int) -> DataFrame:
+    weights = counts.select("term", F.posexplode("values").alias("topic", "weight"))
+    leading = top_k(weights, ["topic"], [F.round("weight", 6).desc(), "term"], n_words)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    topics = counts.sparkSession.range(n_topics).selectExpr("int(id) AS topic")
+    listed = topics.join(leading, "topic", "left").groupBy("topic")
+    return listed.agg(F.concat_ws(" ", in_order).alias("leading_words"))
+
+
+@dataclass(frozen=True)
+class _Inference:
+    """What tasks do with posts whose ``words`` carry their counts, given the topics' sizes."""
+
+    topic_sizes: np.ndarray
+
+    def mixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, owners, uses, counts = self._words(batch)
+            shares = _settle(owners, uses, (counts + _WORD_PRIOR) / self.topic_sizes)
+            yield pa.record_batch({"vector_id": batch["vector_id"], "shares": _lists(shares)})
+
+    def recount(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, owners, uses, counts = self._words(batch)
+            chances = (counts + _WORD_PRIOR) / self.topic_sizes
+            all_uses = uses * batch["copies"].to_numpy()[owners, None]
+            # A word is evidence only as far as other posts have shaped its counts. Otherwise rare
+            # words would hold each post in the topic that it happened to start in.
+            own = np.minimum(all_uses / counts.sum(axis=1, keepdims=True), 1)
+            evidence = (1 - own) * chances + own * chances.mean(axis=1, keepdims=True)
+            shares = _settle(owners, uses, evidence)[owners]
+            logs = np.log((shares * chances).sum(axis=1, keepdims=True))
+            amounts = all_uses * np.hstack([_normalised(shares * evidence), logs])
+
+            coded = terms.dictionary_encode()
+            sums = np.column_stack([np.bincount(coded.indices, column) for column in amounts.T])
+            weights = np.ones(len(sums))
+            yield pa.record_batch(
+                {"term": coded.dictionary, "weight": weights, "values": _lists(sums)}
+            )
+
+    def _words(self, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        terms, uses, values = batch["words"].flatten().flatten()
+        owners = batch["words"].value_parent_indices().to_numpy()
+        counts = values.flatten().to_numpy().reshape(-1, len(self.topic_sizes))
+        return terms, owners, uses.to_numpy()[:, None], counts
+
+
+def _settle(owners: np.ndarray, uses: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Each post's topic shares, given the chances of its words under each topic."""
+    shares = _normalised(np.ones((owners[-1] + 1, chances.shape[1])))
+    while len(owners):
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        claimed = np.add.reduceat(uses * _normalised(shares[owners] * chances), firsts)
+        before, shares = shares, shares.copy()
+        shares[owners[firsts]] = _normalised(claimed + _TOPIC_PRIOR)
+        moving = (np.abs(shares - before).max(axis=1) > _SETTLED_SHARE)[owners]
+        owners, uses, chances = owners[moving], uses[moving], chances[moving]
+    return shares
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1]), rows.ravel())

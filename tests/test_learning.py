@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasemill.jobs.training import load_sentiment_model, train_attribution, train_sentiment
+from phrasemill.models.attribution import AuthorModel
 from phrasemill.models.evaluation import binary_metrics, fold, hold_out
 from phrasemill.models.latent import latent_vectors
 from phrasemill.models.naive_bayes import out_of_fold_scores
@@ -138,6 +139,24 @@ class TestAttribution:
         n_right = sum(row["predicted_handle"] == row["handle"] for row in tested)
         assert n_right >= 2.5 * sum(row["handle"] == busiest for row in tested)
 
+    def test_an_author_who_leads_on_no_term_can_win(self, spark, text):
+        writers = [(f"{word}{n}", word) for word in ("alpha", "beta") for n in range(12)]
+        rows = [*writers * 101, *[("z", "alpha beta")] * 100]
+        model = AuthorModel.fit(spark.createDataFrame(rows, "handle string, text string"), text)
+        asked = spark.createDataFrame(enumerate(["alpha beta", "beta", "new"]), ["post_id", "text"])
+        assert_same_rows(model.predict(asked).drop("text"), [(0, "z"), (1, "beta0"), (2, "alpha0")])
+
+    def test_pruning_never_changes_the_winner(self, spark, odd):
+        folder = DataFolder(spark, odd.folder)
+        posts = folder.posts.dropna(subset=["handle", "text"])
+        model, votes = AuthorModel.fit(posts, folder.post_text), defaultdict(Counter)
+        for term, handle, vote in model.votes.collect():
+            votes[term][handle] = vote
+        for row in model.predict(posts, depth=1).collect():
+            tally = sum(map(votes.get, set(odd.tables.posts[row.post_id]["terms"])), Counter())
+            ranked = sorted(tally, key=lambda handle: (-round(tally[handle], 9), handle))
+            assert row.predicted_handle == [*ranked, model.busiest][0]
+
     def test_held_out_authors_are_not_learned_but_reported(self, planted_posts, text, tmp_path):
         handle = F.when(fold("post_id") == 0, "unseen").otherwise(F.col("handle"))
         results = train_attribution(planted_posts.withColumn("handle", handle), text, str(tmp_path))
@@ -161,14 +180,14 @@ class TestPhraseLength:
     def test_scores_equal_a_separate_fit_per_fold(self, spark, odd):
         folder, reviews = DataFolder(spark, odd.folder), labelled(odd.tables)
         once = labelled_texts(folder.reviews).distinct()
-        rows = out_of_fold_scores(once, folder.review_text, [2], min_reviews=3).collect()
+        rows = out_of_fold_scores(once, folder.review_text, [2]).collect()
         held = {key: set(phrases(review["terms"], 2)) for key, review in reviews.items()}
         assert len(rows) == len(reviews)
         for row in rows:
             training = [other for other in rows if other.fold != row.fold]
             labels = Counter(other.is_positive for other in training)
             counts = Counter((p, r.is_positive) for r in training for p in held[r.review_id])
-            used = {p for p, _ in counts if counts[p, True] + counts[p, False] >= 3}
+            used = {p for p, _ in counts}
             totals = {label: sum(counts[p, label] + 1 for p in used) for label in labels}
             expected = math.log((labels[True] + 1) / (labels[False] + 1)) + sum(
                 math.log((counts[p, True] + 1) / totals[True])
@@ -201,8 +220,12 @@ class TestTermWeights:
             best -= matrix.transposed_times(slopes) + 0.01 * best
             bias -= slopes.sum()
         found = {row["term"]: row["weight"] for row in rows}
-        reached = objective(np.array([found[term] for term in matrix.terms]), intercept)
-        assert reached == pytest.approx(objective(best, bias), rel=5e-4)
+        weights = np.array([found[term] for term in matrix.terms])
+        assert objective(weights, intercept) == pytest.approx(objective(best, bias), rel=5e-4)
+
+        slopes = -signs / (1 + np.exp(signs * (matrix.times(weights) + intercept))) / len(signs)
+        gradient = matrix.transposed_times(slopes) + 0.01 * weights
+        assert gradient @ gradient / 0.02 <= 5e-4 * 0.005 * weights @ weights
 
     def test_reaches_the_minimum(self, data):
         self.assert_optimal(data.rows("sentiment_term_weights"), data.tables)
@@ -261,18 +284,11 @@ class TestLatentVectors:
     def test_matches_the_true_decomposition(self, data):
         self.assert_decomposes(data.rows("post_latent_vectors"), data.tables)
 
-    def test_terms_beyond_the_frequent_ones_count_too(self, spark, odd):
-        folder = DataFolder(spark, odd.folder)
-        space = TermSpace.of_posts(folder.posts, folder.post_text)
-        vectors = latent_vectors(space, max_frequent_terms=12)
-        self.assert_decomposes(vectors.toArrow().to_pylist(), odd.tables)
-
-    @pytest.mark.parametrize("max_frequent_terms", [100, 2])
-    def test_components_stop_at_the_rank(self, spark, text, max_frequent_terms):
+    def test_components_stop_at_the_rank(self, spark, text):
         texts = ["a b"] * 3 + ["a b a b", "c d e"]
         posts = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
         space = TermSpace.of_posts(posts, text)
-        vectors = latent_vectors(space, max_frequent_terms=max_frequent_terms)
+        vectors = latent_vectors(space)
         assert_same_rows(vectors.select("component", "singular_value"), [(1, 2.0), (2, 1.0)] * 5)
 
 
@@ -307,6 +323,20 @@ class TestTopics:
         again = learn_topics(planted_posts.repartition(3), text, n_topics=6)
         assert_same_rows(again.per_post(), topics.per_post(), tolerance=1e-6)
 
+    def test_a_topic_of_nothing_but_rare_words_is_found(self, spark, text):
+        chance = random.Random(0)
+        common = [chance.sample(range(5000), 200) for _ in range(1500)]
+        texts = [" ".join(f"common{n}" for n in numbers) for numbers in common]
+        texts += [" ".join(f"rare{n}" for n in chance.sample(range(400), 200)) for _ in range(30)]
+        uses = Counter(word for line in texts for word in line.split())
+        assert not any(word.startswith("rare") for word, _ in uses.most_common(4096))
+        posts = spark.createDataFrame(enumerate(texts), ["post_id", "text"])
+        posts = posts.withColumn("handle", F.lit("someone"))
+        rare = learn_topics(posts, text, n_topics=6).per_post().where(
+            "post_id >= 1500 AND share > 0.9"
+        )
+        assert [row["count"] for row in rare.groupBy("topic").count().collect()] == [30]
+
 
 def test_binary_metrics_match_brute_force(spark):
     chance = random.Random(0)
