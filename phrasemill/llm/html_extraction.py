@@ -36,12 +36,15 @@ _BESIDE_ARTICLE = -6.0
 _IN_DENSEST = 2.0
 _BESIDE_DENSEST = -2.0
 
+_DENSEST_SHARE = 0.75
+_RUNNING_TEXT_LENGTH = 200
+
 _SMOOTHNESS = 2.0
 _NEIGHBOURS = 2
 _MAX_TREE_DISTANCE = 5
 _UNITS_PER_ODD = 100
 
-# Elements whose text counts towards the container around them.
+# Elements that are part of a text rather than a container for one.
 _TEXT_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 
 
@@ -52,7 +55,9 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> t
     Only counts of the few possible feature combinations leave the tasks. Without any such block the
     result is ``PRIOR_WEIGHTS``.
     """
-    sample = pages.select("html").orderBy(F.xxhash64("html")).limit(max_pages)
+    lot = F.xxhash64("page_id", "url", "html")
+    thinned = pages.where(lot % max(pages.count() // (2 * max_pages), 1) == 0)
+    sample = thinned.orderBy(lot).limit(max_pages)
     blocks = map_batches(sample.select(whole_text("html")), _examples, "x array<double>, y boolean")
     examples = sorted(blocks.groupBy("x", "y").count().collect())
     if not examples:
@@ -130,18 +135,14 @@ def _layout_odds(blocks: list[Block], boxes: list[Element]) -> list[float]:
     """What the place of each block says, by the declared article or else by the densest text."""
     regions = _regions(blocks, boxes)
     candidates = [block for block in blocks if regions[block.box] < Landmark.NAMED_FURNITURE]
-    by_region, by_container, containers = Counter(), Counter(), {}
-    for box in boxes:
-        containers[box] = containers[box.parent.box] if box.tag in _TEXT_TAGS else box
+    by_region = Counter()
     for block in candidates:
         by_region[regions[block.box]] += _prose_length(block)
-        by_container[containers[block.box]] += _prose_length(block)
 
     # A teaser can be an article too, so a landmark counts only with a fair share of the prose.
     by_trust = (Landmark.ARTICLE, Landmark.NAMED_ARTICLE, Landmark.MAIN)
     declared = next((mark for mark in by_trust if 5 * by_region[mark] > by_region.total()), None)
-    densest = {container for container, _ in by_container.most_common(1)}
-    densest.update(box for box in boxes[1:] if box.parent.box in densest)
+    densest = _densest(candidates, boxes)
     headline = next((block for block in candidates if block.box.tag == "h1"), None)
 
     def odds(block: Block) -> float:
@@ -158,6 +159,22 @@ def _layout_odds(blocks: list[Block], boxes: list[Element]) -> list[float]:
     return [odds(block) for block in blocks]
 
 
+def _densest(blocks: list[Block], boxes: list[Element]) -> set[Element]:
+    """The innermost container that holds most of the running text, and all elements in it."""
+    weights = Counter()
+    for block in blocks:
+        weights[block.box] += _prose_length(block) * min(len(block.text), _RUNNING_TEXT_LENGTH)
+    for box in reversed(boxes[1:]):
+        weights[box.parent.box] += weights[box]
+    most = _DENSEST_SHARE * weights[boxes[0]]
+    holders = [box for box in boxes if weights[box] >= most and box.tag not in _TEXT_TAGS]
+    inside = {holders[-1]}
+    for box in boxes[1:]:
+        if box.parent.box in inside:
+            inside.add(box)
+    return inside
+
+
 def _regions(blocks: list[Block], boxes: list[Element]) -> dict[Element, Landmark]:
     """The landmark that governs each element. Furniture governs all that is in it."""
     prose, holds_headline = Counter(), set()

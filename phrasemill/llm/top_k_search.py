@@ -27,7 +27,7 @@ def largest_inner_products(
     embeddings: DataFrame,
     k: int,
     shard_rows: int = 16_384,
-    block_rows: int = 2_048,
+    block_rows: int = 16_384,
     page_entries: int = PAGE_ENTRIES,
 ) -> DataFrame:
     """Each query's ``k`` highest scores: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.

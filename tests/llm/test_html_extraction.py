@@ -26,6 +26,10 @@ LAYOUTS = {
     "class names": f"<div id=cookieNotice><p>{OTHER}</p></div><div class='post-body'>{BODY}</div>"
     f"<div class='sidebar'><p>{OTHER}</p></div>",
     "no names": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>© Site",
+    "only divisions": f"<div>{LINKS}</div><div><div>The title</div><div>{FIRST}</div><div>Yes</div>"
+    f"<div>Short</div><div>{LAST}</div></div><div><div>All prices include tax.</div></div>",
+    "sections": f"<div>{LINKS}</div><div><section><h1>The title</h1><p>{FIRST}</section>"
+    f"<section><h2>Yes</h2><ul><li>Short</ul><p>{LAST}</section></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> | Imprint</table>",
     "long comments": f"<main><article>{BODY}</article><section id=comments>"
     + f"<article><p>{OTHER}</p></article>" * 30,
