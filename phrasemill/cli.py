@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     posts = command("analyse-posts", _analyse_posts, uses_stop_words=True)
     posts.add_argument("--min-cosine", type=float, default=MIN_COSINE)
-    posts.add_argument("--recall", type=float, default=0.95, help="the search effort; 1 is exact")
+    posts.add_argument("--recall", type=float, default=0.99, help="the search effort; 1 is exact")
     posts.add_argument("--seed", type=int, default=0)
 
     stream = command("stream", _stream, uses_stop_words=True)

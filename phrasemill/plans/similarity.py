@@ -7,30 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasemill.reports import messages, search_quality, similar_texts
 from phrasemill.similarity import MIN_COSINE, SampledTermSearch, Search
 from phrasemill.sources.tables import DataFolder, named
+from phrasemill.workspace import materialize
 
 
 def similar_posts_within_author(
     spark: SparkSession,
     folder: str,
     min_cosine: float = MIN_COSINE,
-    search: Search = SampledTermSearch(recall=0.95, seed=0),
+    search: Search = SampledTermSearch(),
 ) -> DataFrame:
     """Nearly all pairs of similar posts by one author, side by side; also a named table."""
     data = DataFolder(spark, folder)
     pairs = similar_texts.within_author(data.posts, data.post_text, min_cosine, search)
-    return named(pairs, "similar_within_author")
+    return named(materialize(pairs), "similar_within_author")
 
 
 def similar_posts_across_authors(
     spark: SparkSession,
     folder: str,
     min_cosine: float = MIN_COSINE,
-    search: Search = SampledTermSearch(recall=0.95, seed=0),
+    search: Search = SampledTermSearch(),
 ) -> DataFrame:
     """Nearly all pairs of similar posts by two authors, side by side; also a named table."""
     data = DataFolder(spark, folder)
     pairs = similar_texts.across_authors(data.posts, data.post_text, min_cosine, search)
-    return named(pairs, "similar_across_authors")
+    return named(materialize(pairs), "similar_across_authors")
 
 
 def similar_posts_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +106,14 @@ def similarity_recall_audit(spark: SparkSession, folder: str) -> DataFrame:
     return search_quality.recall_by_band(data.posts, data.post_text)
 
 
+def sampled_search_recall_audit(
+    spark: SparkSession, folder: str, search: Search = SampledTermSearch()
+) -> DataFrame:
+    """The share of truly similar pairs that the pair reports' search finds, per score band."""
+    data = DataFolder(spark, folder)
+    return search_quality.found_by_band(data.posts, data.post_text, search)
+
+
 def similarity_settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Recall and comparisons of the signature search across bits, neighbours and permutations."""
     data = DataFolder(spark, folder)

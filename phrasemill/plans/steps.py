@@ -14,7 +14,7 @@ from phrasemill.operators.tfidf import HASH_BUCKETS, IdfModel, hashing_tf, matri
 from phrasemill.reports import engagement, similar_texts
 from phrasemill.reports.post_phrases import authored
 from phrasemill.reports.review_phrases import labelled_texts
-from phrasemill.similarity import Corpus, Scope, SignatureSearch, find_similar
+from phrasemill.similarity import MIN_COSINE, Corpus, Scope, SignatureSearch, find_similar
 from phrasemill.sources.tables import DataFolder, keep_cached, named, run_sql
 from phrasemill.workspace import materialize
 
@@ -202,11 +202,16 @@ def post_bucket_weights(spark: SparkSession, folder: str) -> DataFrame:
     return post_term_weights(spark, folder, HASH_BUCKETS).withColumnRenamed("term", "bucket")
 
 
-def pairs_by_signatures(spark: SparkSession, folder: str) -> DataFrame:
-    """The similar hashed posts found among 200 neighbours in 10 orders of 20-bit signatures."""
+def pairs_by_signatures(
+    spark: SparkSession,
+    folder: str,
+    min_cosine: float = MIN_COSINE,
+    search: SignatureSearch = SignatureSearch(bits=48, recall=0.8),
+) -> DataFrame:
+    """The similar hashed posts that are neighbours in some order of their bit signatures."""
     data = DataFolder(spark, folder)
-    settings = {"search": SignatureSearch(), "n_buckets": HASH_BUCKETS}
-    return similar_texts.match_posts(data.posts, data.post_text, **settings).pairs()
+    settings = {"search": search, "n_buckets": HASH_BUCKETS}
+    return similar_texts.match_posts(data.posts, data.post_text, min_cosine, **settings).pairs()
 
 
 def pairs_under_one_idf(spark: SparkSession, folder: str) -> DataFrame:

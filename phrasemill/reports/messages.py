@@ -17,6 +17,7 @@ from phrasemill.reports.post_phrases import authored
 from phrasemill.reports.similar_texts import match_posts
 from phrasemill.similarity import MIN_COSINE, Corpus, Scope
 from phrasemill.similarity.components import similar_components
+from phrasemill.similarity.earliest import earliest_matches
 from phrasemill.workspace import materialize
 
 
@@ -70,20 +71,21 @@ def first_sources(
     Posts without a valid time count for the IDF but neither have nor are a source.
     """
     second = F.unix_seconds(posting_time()).alias("second")
-    matches = match_posts(posts, text, min_cosine, Scope.ACROSS_GROUPS, carry=[second])
-    timed = materialize(matches.corpus.members().where(F.isnotnull("second")))
-    earliest = timed.groupBy(F.col("vector_id").alias("other_id")).agg(
-        F.min(F.struct("second", "id")).alias("post")
+    corpus = Corpus.from_terms(authored(posts), "post_id", text.terms("text"), "handle", [second])
+    timed = materialize(corpus.members().where(F.isnotnull("second")))
+    moment = F.struct("second", "id")
+    spans = timed.groupBy("vector_id").agg(
+        F.min(moment).alias("first"), F.max(moment).alias("last")
     )
-    offers = lookup(matches.neighbours(), earliest, "other_id").groupBy("vector_id")
-    sources = offers.agg(F.min(F.struct("post", "other_group", "score")).alias("source"))
+    vectors = corpus.vectors(corpus.fit_idf(), rarest_first=True).join(spans, "vector_id")
+    sources = earliest_matches(materialize(vectors), min_cosine)
     echoes = lookup(timed, sources, "vector_id").selectExpr(
         "id AS post_id",
         "`group` AS handle",
-        "source.post.id AS source_id",
-        "source.other_group AS source_handle",
-        "second - source.post.second AS lag_seconds",
-        "source.score",
+        "match.first.id AS source_id",
+        "match.group AS source_handle",
+        "second - match.first.second AS lag_seconds",
+        "match.score",
     )
     return echoes.where("lag_seconds > 0")
 

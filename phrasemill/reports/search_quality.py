@@ -1,10 +1,10 @@
-"""How many of the truly similar pairs of posts a signature search finds, and at what cost."""
+"""How many of the truly similar pairs of posts an approximate search finds, and at what cost."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import array_literal
@@ -12,9 +12,10 @@ from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.operators.relational import tagged, union_all
 from phrasemill.reports.similar_texts import match_posts
-from phrasemill.similarity import MIN_COSINE, Matches, SignatureSearch
+from phrasemill.similarity import MIN_COSINE, Matches, SampledTermSearch, Search, SignatureSearch
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.join import pair_count
+from phrasemill.similarity.outlines import may_reach
 from phrasemill.workspace import materialize
 
 SCORE_BANDS = (75, 80, 85, 90, 95)
@@ -29,12 +30,29 @@ def recall_by_band(
     """The recall of ``search`` per score band, which is named by its lowest cosine in percent."""
     truth = match_posts(posts, text, min(bands) / 100)
     links = search.distances(materialize(search.sign(truth.vectors)), _true_links(truth))
+    return _by_band(links, F.array_min("distances") <= search.neighbours, bands)
+
+
+def found_by_band(
+    posts: DataFrame,
+    text: TextPreparation,
+    search: Search = SampledTermSearch(),
+    bands: Sequence[int] = SCORE_BANDS,
+) -> DataFrame:
+    """Like ``recall_by_band`` for any search, by running it beside the exact one."""
+    min_cosine = min(bands) / 100
+    truth = match_posts(posts, text, min_cosine)
+    proposed = search.candidates(truth.vectors, min_cosine, F.lit(0), may_reach(min_cosine))
+    links = _true_links(truth).join(tagged(proposed, "is_found", True), list(PAIR), "left")
+    return _by_band(links, F.col("is_found") | (F.col(PAIR[0]) == F.col(PAIR[1])), bands)
+
+
+def _by_band(links: DataFrame, is_found: Column, bands: Sequence[int]) -> DataFrame:
     every_band = array_literal(bands, "int")
     band = F.array_max(F.filter(every_band, lambda bound: bound / 100 <= F.col("score")))
-    n_found = F.when(F.array_min("distances") <= search.neighbours, F.col("n_true")).otherwise(0)
-
+    n_found = F.when(is_found, F.col("n_true")).otherwise(0)
     counted = links.select(band.alias("band"), "n_true", n_found.alias("n_found"))
-    empty_bands = posts.sparkSession.range(1).select(F.explode(every_band), F.lit(0), F.lit(0))
+    empty_bands = links.sparkSession.range(1).select(F.explode(every_band), F.lit(0), F.lit(0))
     return _with_recall(counted.union(empty_bands), ["band"])
 
 

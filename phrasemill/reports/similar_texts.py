@@ -6,12 +6,9 @@ texts by two authors can score below 1.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.functions.expressions import ColumnOrName
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.functions.vectors import products
@@ -31,6 +28,7 @@ from phrasemill.similarity import (
     find_similar,
 )
 from phrasemill.similarity.join import LINK, expand, scored
+from phrasemill.similarity.neighbours import closest_vectors
 from phrasemill.workspace import materialize
 
 
@@ -42,11 +40,10 @@ def match_posts(
     search: Search = ExactSearch(),
     n_words: int = 1,
     n_buckets: int | None = None,
-    carry: Sequence[ColumnOrName] = (),
 ) -> Matches:
     """Link similar posts, by their terms or longer phrases, hashed if ``n_buckets`` is given."""
     terms = text.phrases("text", n_words)
-    corpus = Corpus.from_terms(authored(posts), "post_id", terms, "handle", carry, n_buckets)
+    corpus = Corpus.from_terms(authored(posts), "post_id", terms, "handle", n_buckets=n_buckets)
     return find_similar(corpus, corpus.fit_idf(), min_cosine, scope, search)
 
 
@@ -140,7 +137,7 @@ def nearest_posts(
     text: TextPreparation,
     k: int = 5,
     min_cosine: float = 0.5,
-    search: Search = SampledTermSearch(),
+    search: SampledTermSearch = SampledTermSearch(recall=0.9, draws=64),
 ) -> DataFrame:
     """Approximately each post's ``k`` closest posts, under one IDF for all authors.
 
@@ -148,7 +145,9 @@ def nearest_posts(
     entry, because each copy has to strike itself off.
     """
     corpus = Corpus.from_terms(where_present(posts, "text"), "post_id", text.terms("text"))
-    links = find_similar(corpus, corpus.fit_idf(), min_cosine, search=search).neighbours()
+    vectors = materialize(corpus.vectors(corpus.fit_idf()))
+    links = closest_vectors(vectors, k, min_cosine, search).toDF("vector_id", "other_id", "score")
+    links = links.union(vectors.where("copies > 1").selectExpr("vector_id", "vector_id", "1D"))
     members = materialize(corpus.members().select("vector_id", "id"))
     first_members = top_k(members, ["vector_id"], ["id"], k + 1).drop("rank")
 

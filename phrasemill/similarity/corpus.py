@@ -17,7 +17,7 @@ from phrasemill.workspace import materialize
 
 @dataclass(frozen=True)
 class Corpus:
-    """Checkpointed ``documents``, each with a unique ``id``, a ``group`` and a ``bag``.
+    """Stored ``documents``, each with a unique ``id``, a ``group`` and a ``bag``.
 
     Documents of one group with equal bags are *copies*. They share a vector, whose ``vector_id``
     is the smallest of their ids.
@@ -44,9 +44,9 @@ class Corpus:
     def from_vectors(
         cls, rows: DataFrame, id_column: str, vector: str, group: str | None = None
     ) -> Corpus:
-        """Ready-made vectors, given as a column of Spark ML vectors."""
+        """Ready-made Spark ML vectors. They are read several times, so they should be stored."""
         bags = rows.select(*_identity(id_column, group), vector_as_bag(vector).alias("bag"))
-        return cls._from_bags(bags, group)
+        return cls(_with_content(bags), group is not None)
 
     @classmethod
     def from_entries(cls, entries: DataFrame, id_column: str, group: str | None = None) -> Corpus:
@@ -57,9 +57,7 @@ class Corpus:
 
     @classmethod
     def _from_bags(cls, bags: DataFrame, group: str | None) -> Corpus:
-        # Two 64-bit hashes, because one alone would collide among billions of documents.
-        halves = (F.xxhash64(F.lit(half), "group", "bag").alias(f"half{half}") for half in (0, 1))
-        return cls(materialize(bags.withColumn("content", F.struct(*halves))), group is not None)
+        return cls(materialize(_with_content(bags)), group is not None)
 
     def members(self) -> DataFrame:
         """Each document without its bag, with its ``vector_id`` and that vector's ``copies``."""
@@ -84,10 +82,11 @@ class Corpus:
         Otherwise only those that share an IDF are sure to.
         """
         bags = self.distinct_bags()
+        if idf is None and not rarest_first:
+            length = F.sqrt(F.aggregate("bag.count", F.lit(0.0), lambda total, x: total + x * x))
+            return _to_unit(bags.withColumn("length", length), "bag.term", "bag.count")
         if idf is None:
             entries = bags.select("*", F.inline("bag").alias("term", "weight")).drop("bag")
-            if not rarest_first:
-                return _pack(entries, F.lit(0))
             frequencies = self.fit_idf(per_group=False).frequencies
             return _pack(lookup(entries, frequencies, "term"), F.col("doc_freq"))
         if not (rarest_first and idf.by):
@@ -107,9 +106,19 @@ def _pack(entries: DataFrame, order: Column) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(order, "term", "weight"))).alias("entries"),
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
     )
-    scaled = F.transform("entries.weight", lambda weight: weight / F.col("length"))
-    weights = F.map_from_arrays("entries.term", scaled).alias("weights")
-    return gathered.where("length > 0").select("vector_id", "group", "copies", weights)
+    return _to_unit(gathered, "entries.term", "entries.weight")
+
+
+def _to_unit(vectors: DataFrame, terms: str, weights: str) -> DataFrame:
+    scaled = F.transform(weights, lambda weight: weight / F.col("length"))
+    unit = F.map_from_arrays(terms, scaled).alias("weights")
+    return vectors.where("length > 0").select("vector_id", "group", "copies", unit)
+
+
+def _with_content(bags: DataFrame) -> DataFrame:
+    # Two 64-bit hashes, because one alone would collide among billions of documents.
+    halves = (F.xxhash64(F.lit(half), "group", "bag").alias(f"half{half}") for half in (0, 1))
+    return bags.withColumn("content", F.struct(*halves))
 
 
 def _identity(id_column: str, group: str | None) -> list[Column]:

@@ -6,48 +6,65 @@ the vectors. So searches move only outlines around, lose no pair by testing them
 pairs for which the weights must be fetched.
 
 A length is a three-bit multiple of the vector's ``step``, stored across bit planes so that the dot
-product comes down to counting common bits. What does not fit in three bits is its ``spill``.
+product comes down to counting common bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.functions.expressions import ColumnOrName
+from phrasemill.session import share_package
+
 # Keeps rounding errors in a bound from losing a pair that lies right on the threshold.
 BOUND_SLACK = 1e-6
 
 _WORDS = range(3)
 _PLANES = range(3)
+_CELLS = 64 * len(_WORDS)
 _MAX_STEPS = 2 ** len(_PLANES) - 1
+_PLANE_NAMES = [f"plane{plane}_{word}" for plane, word in product(_PLANES, _WORDS)]
 
-# A cell has room for this multiple of the vector's largest weight, as other terms may share it.
-_HEADROOM = 1.4
-
-
-def with_outlines(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add each vector's outline to a table that has one row per ``vector_id``."""
-    weights = F.map_values("weights")
-    step = F.greatest(F.array_max(weights), -F.array_min(weights)) * (_HEADROOM / _MAX_STEPS)
-    scaled = vectors.select("vector_id", step.alias("step"), "weights").repartition("vector_id")
-    cell = F.pmod(F.hash("key"), F.lit(64 * len(_WORDS))).alias("cell")
-    cells = (
-        scaled.select("vector_id", "step", F.explode("weights"))
-        .groupBy("vector_id", "step", cell)
-        .agg(F.expr("sqrt(sum(value * value)) AS length"))
-        .withColumn("steps", F.expr(f"least(ceil(length / step), {_MAX_STEPS})"))
-    )
+# From the term hashes and weights of vectors, and where each one starts, to a row of keys for each.
+Sketch = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def outlined(vectors: DataFrame, *keep: ColumnOrName, sketch: Sketch | None = None) -> DataFrame:
+    """The ``keep`` columns with each vector's outline, and its ``sketch`` from the same pass."""
+    share_package(vectors.sparkSession)
+    hashes = F.transform(F.map_keys("weights"), lambda term: F.xxhash64(term))
+    rows = vectors.select(*keep, hashes.alias("_hashes"), F.map_values("weights").alias("_weights"))
 
-    def bits(word: int, plane: int) -> Column:
-        bit = f"if(cell div 64 = {word}, shiftleft(bigint(getbit(steps, {plane})), cell), 0L)"
-        return F.expr(f"coalesce(bit_or({bit}), 0L) AS plane{plane}_{word}")
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch["_hashes"].flatten().to_numpy().view(np.uint64)
+            weights = batch["_weights"].flatten().to_numpy()
+            owners = batch["_weights"].value_parent_indices().to_numpy()
+            columns = dict(zip(batch.column_names[:-2], batch.columns))
+            columns |= _outlines(terms, weights, owners)
+            if sketch:
+                keys = sketch(terms, weights, np.flatnonzero(np.diff(owners, prepend=-1)))
+                offsets = np.arange(0, keys.size + 1, keys.shape[1])
+                columns["sketch"] = pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
+            yield pa.record_batch(columns)
 
-    excess = "greatest(length - steps * step, 0D)"
-    spill = F.expr(f"coalesce(sqrt(sum({excess} * {excess})), 0D) AS spill")
-    planes = (bits(word, plane) for word, plane in product(_WORDS, _PLANES))
-    return rows.join(cells.groupBy("vector_id", "step").agg(spill, *planes), "vector_id")
+    fields = [rows.drop("_hashes", "_weights").schema.toDDL(), "step double NOT NULL"]
+    fields += [f"{name} long NOT NULL" for name in _PLANE_NAMES]
+    return rows.mapInArrow(describe, ", ".join(fields + ["sketch array<long>"] * bool(sketch)))
+
+
+def scrambled(values: np.ndarray, salt: int) -> np.ndarray:
+    """Unsigned 64-bit numbers that look unrelated for each ``salt``, by the SplitMix64 steps."""
+    values = values + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
 
 
 def may_reach(min_cosine: float) -> Column:
@@ -57,5 +74,14 @@ def may_reach(min_cosine: float) -> Column:
         f"{2 ** (a + b)}D * bit_count(plane{a}_{word}_a & plane{b}_{word}_b)"
         for word, a, b in product(_WORDS, _PLANES, _PLANES)
     )
-    bound = F.expr(f"({in_steps}) * step_a * step_b + spill_a + spill_b")
-    return bound >= min_cosine - BOUND_SLACK
+    return F.expr(f"({in_steps}) * step_a * step_b") >= min_cosine - BOUND_SLACK
+
+
+def _outlines(terms: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> dict[str, np.ndarray]:
+    cells, places = np.unique(owners * _CELLS + (terms % _CELLS).astype(int), return_inverse=True)
+    lengths, rows = np.sqrt(np.bincount(places, weights * weights)), cells // _CELLS
+    step = np.maximum.reduceat(lengths, np.flatnonzero(np.diff(rows, prepend=-1))) / _MAX_STEPS
+    steps = np.zeros((len(step), _CELLS), np.uint8)
+    steps.ravel()[cells] = np.minimum(np.ceil(lengths / step[rows]), _MAX_STEPS)
+    planes = [np.packbits(steps >> plane & 1, axis=1).view(np.int64) for plane in _PLANES]
+    return {"step": step, **dict(zip(_PLANE_NAMES, np.hstack(planes).T))}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators.joins import lookup
 from phrasemill.similarity.buckets import TILE_SIDE, Buckets, to_postings
-from phrasemill.similarity.outlines import BOUND_SLACK, with_outlines
+from phrasemill.similarity.outlines import BOUND_SLACK, outlined
 from phrasemill.similarity.search import POSTED
 from phrasemill.workspace import materialize, materialize_as_table
 
@@ -65,7 +65,7 @@ def prefix_buckets(vectors: DataFrame, min_cosine: float, arena: Column) -> Data
     n_terms = _terms_to_cover(F.map_values("weights"), 1 - min_cosine**2 + BOUND_SLACK)
     prefix = F.slice(F.map_keys("weights"), 1, n_terms)
     buckets = F.transform(prefix, lambda term: F.xxhash64(arena, term))
-    return with_outlines(vectors.select(*POSTED, buckets.alias("buckets")), vectors)
+    return outlined(vectors, *POSTED, buckets.alias("buckets"))
 
 
 def _terms_to_cover(weights: Column, mass: Column | float) -> Column:

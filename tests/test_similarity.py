@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,12 +17,14 @@ from phrasemill.similarity import (
     SignatureSearch,
     buckets,
     find_similar,
+    join,
     prefixes,
 )
 from phrasemill.similarity.components import similar_components
 from phrasemill.similarity.join import LINK, expand
 from phrasemill.similarity.profiles import nearest_profiles
 from phrasemill.sources.tables import DataFolder
+from phrasemill.workspace import materialize
 from tests.brute_force import dot, similar_pairs, unit_vectors
 from tests.compare import assert_same_rows, rows_of
 
@@ -62,7 +65,7 @@ def test_exact_search_misses_nothing(corpus, vectors, min_cosine, tile_side):
     assert_same_rows(matches.pairs(), as_rows(similar_pairs(vectors, min_cosine)))
 
 
-def test_long_even_vectors_that_overflow_their_outlines_are_still_found(spark):
+def test_long_even_vectors_that_fill_their_outlines_are_still_found(spark):
     terms = "explode(sequence(id * 500, id * 500 + 4999)) AS term"
     corpus = Corpus.from_entries(spark.range(4).selectExpr("id", terms, "1D AS weight"), "id")
     expected = [(0, 1, 0.9), (1, 2, 0.9), (2, 3, 0.9), (0, 2, 0.8), (1, 3, 0.8)]
@@ -138,19 +141,27 @@ def test_approximate_searches_are_right_and_repeatable(corpus, entries, vectors,
     assert_same_rows(find_similar(laid_out_otherwise, None, search=search).pairs(), found)
 
 
-def test_spare_bands_find_all_pairs_of_a_small_collection(corpus, vectors):
-    matches = find_similar(corpus, None, search=SampledTermSearch(tile_side=8))
+def test_a_high_recall_finds_all_pairs(corpus, vectors):
+    matches = find_similar(corpus, None, search=SampledTermSearch(recall=0.9999, tile_side=8))
     assert_same_rows(matches.pairs(), as_rows(similar_pairs(vectors)))
 
 
 def test_bands_follow_effort_threshold_size_and_seed():
     usual = SampledTermSearch().bands(0.75, 10**6)
-    assert len(SampledTermSearch(recall=0.99).bands(0.75, 10**6)) > len(usual)
+    assert len(SampledTermSearch(recall=0.999).bands(0.75, 10**6)) > len(usual)
     assert len(SampledTermSearch().bands(0.5, 10**6)) > len(usual)
     assert [len(SampledTermSearch().bands(0.75, 10**e)[0]) for e in (0, 6, 7, 10)] == [2, 2, 3, 5]
+    assert SampledTermSearch().bands(0.75, 10) == usual
     assert SampledTermSearch(seed=1).bands(0.75, 10**6) != usual
 
 
+def test_signature_orders_grow_with_the_collection_only_to_hold_a_recall():
+    sizes = (100, 10**5, 10**6)
+    assert [SignatureSearch().orders_needed(0.75, n) for n in sizes] == [10, 10, 10]
+    few, some, many = (SignatureSearch(48, recall=0.8).orders_needed(0.75, n) for n in sizes)
+    assert 10 == few < some < many
+
+
 def test_impossible_settings_are_refused(corpus):
     with pytest.raises(ValueError, match="min_cosine"):
         find_similar(corpus, None, 0)
@@ -184,12 +195,84 @@ def test_the_audit_counts_what_the_search_really_finds(spark, odd):
 def test_profile_scores_are_true_even_with_a_single_leader(entries, vectors):
     positive = unit_vectors({k: {t: w for t, w in v.items() if w > 0} for k, v in vectors.items()})
     profiles = entries.where("weight > 0").drop("team")
-    found = nearest_profiles(profiles, "key", 2, leaders=1).collect()
+    found = nearest_profiles(profiles, "key", 2, recall=0, leaders=1).collect()
     assert len(found) > len(positive)
     for row in found:
         assert row.score == pytest.approx(dot(positive[row.key], positive[row.neighbour]))
 
 
+def test_the_profile_search_deepens_until_it_is_close_enough(entries, vectors):
+    positive = unit_vectors({k: {t: w for t, w in v.items() if w > 0} for k, v in vectors.items()})
+    profiles = entries.where("weight > 0").drop("team")
+    for row in nearest_profiles(profiles, "key", 1, 1.0, 1.0, leaders=4, audited=999).collect():
+        cosines = (
+            dot(positive[row.key], other) for key, other in positive.items() if key != row.key
+        )
+        assert row.score == pytest.approx(max(cosines))
+
+
+class TestTwentyThousandRewordings:
+    """Every two of them are similar, yet only some dozens of pairs are scored for each."""
+
+    COUNT = 20_000
+
+    @pytest.fixture
+    def wordings(self):
+        """Of 24 words, each rewording drops two, and it adds one of 200."""
+        chance = random.Random(0)
+        return [
+            [*chance.sample(range(24), 22), 24 + chance.randrange(200)] for _ in range(self.COUNT)
+        ]
+
+    @pytest.fixture
+    def posts(self, spark, wordings):
+        texts = [" ".join(f"w{n}" for n in words) for words in wordings]
+        texts += [f"unique{n}" for n in range(self.COUNT)]
+        return spark.createDataFrame(enumerate(texts), "post_id long, text string").selectExpr(
+            "*",
+            f"string(post_id % {self.COUNT}) AS handle",
+            "printf('2024-01-01T%02d:%02d:%02d',"
+            " post_id div 3600, post_id div 60 % 60, post_id % 60) time",
+        )
+
+    @pytest.fixture
+    def scored_pairs(self, monkeypatch):
+        counts, scored = [], join.scored
+
+        def counting(pairs, *sides):
+            pairs = materialize(pairs)
+            counts.append(pairs.count())
+            return scored(pairs, *sides)
+
+        monkeypatch.setattr(join, "scored", counting)
+        return counts
+
+    def held(self, wordings):
+        matrix = np.zeros((self.COUNT, 224))
+        np.put_along_axis(matrix, np.array(wordings), 1, axis=1)
+        return matrix
+
+    def test_first_sources(self, posts, text, wordings, scored_pairs):
+        cosines = self.held(wordings)[1:] @ self.held(wordings)[0] / 23
+        expected = [(n, 0, n, cosine) for n, cosine in enumerate(cosines.tolist(), start=1)]
+        assert_same_rows(
+            messages.first_sources(posts, text).drop("handle", "source_handle"), expected
+        )
+        assert sum(scored_pairs) < 30 * self.COUNT
+
+    def test_nearest_posts(self, posts, text, wordings, scored_pairs):
+        found = similar_texts.nearest_posts(posts, text).where("post_id < 300").collect()
+        assert sum(scored_pairs) < 150 * self.COUNT
+        weights = self.held(wordings) * np.log(
+            (2 * self.COUNT + 1) / (self.held(wordings).sum(0) + 1)
+        )
+        weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+        cosines = weights[:300] @ weights.T
+        fifth_best = np.sort(cosines)[:, -6]
+        assert all(row.score == pytest.approx(cosines[row[:2]]) for row in found)
+        assert sum(row.score >= fifth_best[row.post_id] - 1e-9 for row in found) >= 0.85 * 5 * 300
+
+
 class TestAThirdOfAllPostsAreCopies:
     """Listing the 200 million pairs among the copies would take hours; these take seconds."""
 
