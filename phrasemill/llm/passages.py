@@ -112,7 +112,7 @@ def sketch(rules: RepeatRules, batch: pa.RecordBatch) -> Columns:
         bands=ragged.to_lists(np.arange(len(keys) + 1) * rules.bands, keys.ravel()),
     )
     windows, anchors = texts.windows()
-    changes = ragged.run_offsets(anchors + windows - np.arange(len(windows)))[:-1]
+    changes = _stretch_offsets(windows, anchors)[:-1]
     listed = ragged.to_lists(texts.within_text(windows[changes])[0], anchors[changes])
     return {**_identity(batch), "paragraphs": paragraphs, "anchors": listed}
 
@@ -129,18 +129,36 @@ def shingle_sets(rules: RepeatRules, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def anchored_windows(rules: RepeatRules, batch: pa.RecordBatch) -> Columns:
-    """Each text's windows that have one of its shared ``anchors`` and lie in none of its ``runs``."""
+def anchored_stretches(rules: RepeatRules, batch: pa.RecordBatch) -> Columns:
+    """One row for each stretch of consecutive ``windows`` with the same anchor, its ``bucket``.
+
+    Only windows count that have one of their text's shared ``anchors`` and lie in none of its
+    removed ``runs``.
+    """
     texts = _Texts(rules, batch["text"])
     _, run_starts, run_lengths = texts.within_batch(batch["runs"])
     is_gone = np.zeros(texts.offsets[-1], bool)
     is_gone[ragged.ranges(run_starts, run_lengths - rules.min_words + 1)] = True
-    starts, anchors = texts.windows()
-    starts = starts[np.asarray(pc.is_in(anchors, batch["anchors"].flatten())) & ~is_gone[starts]]
-    offsets, places = texts.within_text(starts)
-    hashes = texts.hashes.of(starts, starts + rules.min_words).view(np.int64)
-    windows = ragged.to_struct_lists(offsets, start=places, node=hashes)
-    return {**_identity(batch), "windows": windows}
+    windows, anchors = texts.windows()
+    counts = np.asarray(pc.is_in(anchors, batch["anchors"].flatten())) & ~is_gone[windows]
+    windows, anchors = windows[counts], anchors[counts]
+
+    offsets = _stretch_offsets(windows, anchors)
+    starts, lengths = windows[offsets[:-1]], np.diff(offsets) + rules.min_words - 1
+    per_text, places = texts.within_text(starts)
+    hashes = texts.hashes.of(windows, windows + rules.min_words).view(np.int64)
+    return {
+        **_identity(batch.select(["doc_id", "version"]).take(ragged.owners(np.diff(per_text)))),
+        "start": places,
+        "length": lengths,
+        "node": texts.hashes.of(starts, starts + lengths).view(np.int64),
+        "bucket": anchors[offsets[:-1]],
+        "windows": ragged.to_lists(offsets, hashes),
+    }
+
+
+def _stretch_offsets(windows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    return ragged.run_offsets(anchors + windows - np.arange(len(windows)))
 
 
 def link_alike(rules: RepeatRules, tiles: pa.RecordBatch) -> Columns:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import bind
@@ -33,7 +33,9 @@ _SKETCH = (
     "paragraphs array<struct<start: int, length: int, node: long, bands: array<long>>>, "
     "anchors array<long>"
 )
-_WINDOWS = "doc_id long, version int, windows array<struct<start: int, node: long>>"
+_STRETCHES = (
+    "doc_id long, version int, start int, length int, node long, bucket long, windows array<long>"
+)
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -76,11 +78,13 @@ def without_repeats(
 
 def _with_cuts(documents: DataFrame, rules: RepeatRules, block_rows: int) -> DataFrame:
     version = F.hash("text").alias("version")
-    repeats = _find_repeats(id_and_text(documents, version).dropna(subset="doc_id"), rules, block_rows)
+    repeats = _find_repeats(
+        id_and_text(documents, version).dropna(subset="doc_id"), rules, block_rows
+    )
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), version, F.struct("*").alias("row")
     )
-    marked = rows.join(repeats, _TEXT, "left").withColumn(
+    marked = rows.join(_in_memory(repeats), _TEXT, "left").withColumn(
         "text", F.when(F.isnotnull("repeats"), F.col("row.text"))
     )
     result = f"struct<text: string, removed_words: int, spans: {_SPANS}>"
@@ -95,7 +99,7 @@ def _find_repeats(texts: DataFrame, rules: RepeatRules, block_rows: int) -> Data
     paragraphs = sketches.select(*_TEXT, F.inline("paragraphs"))
     collisions = materialize_as_table(_collisions(paragraphs))
     requests = materialize_as_table(_requests(paragraphs, collisions, sketches))
-    suspects = materialize_as_table(texts.join(requests, _TEXT))
+    suspects = materialize_as_table(texts.join(_in_memory(requests), _TEXT))
 
     wordings = map_batches(
         suspects.where("size(wanted) > 0").drop("anchors"),
@@ -105,8 +109,7 @@ def _find_repeats(texts: DataFrame, rules: RepeatRules, block_rows: int) -> Data
     wordings = materialize_as_table(wordings.withColumn("shingles", F.array_distinct("shingles")))
     clusters = _clusters(collisions, wordings, rules, block_rows)
     holders = paragraphs.select("node", "doc_id").union(clusters.select("node", "least"))
-    later = _later_than_first(paragraphs, holders).groupBy(*_TEXT)
-    whole = materialize_as_table(later.agg(F.collect_list(F.struct("start", "length")).alias("runs")))
+    whole = materialize_as_table(_later_runs(paragraphs, holders))
 
     both = whole.unionByName(_repeated_passages(suspects, whole, rules)).groupBy(*_TEXT)
     return materialize_as_table(both.agg(F.flatten(F.collect_list("runs")).alias("repeats")))
@@ -122,7 +125,7 @@ def _in_shared_buckets(postings: DataFrame, member: str) -> DataFrame:
     extremes = postings.groupBy("bucket").agg(
         F.min(member).alias("leader"), F.max(member).alias("last")
     )
-    return lookup(postings, extremes.where("leader < last").drop("last"), "bucket")
+    return lookup(postings, _in_memory(extremes.where("leader < last").drop("last")), "bucket")
 
 
 def _requests(paragraphs: DataFrame, collisions: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -164,32 +167,43 @@ def _clusters(
     settled = F.coalesce(F.col("root") == F.col("leader_root"), F.lit(False)).alias("settled")
     members = materialize_as_table(placed.select("bucket", "node", settled))
     tiles = tiled(members, block_rows, F.col("settled")).select("tile", "side", "node")
-    more = map_groups(lookup(tiles, wordings, "node"), "tile", partial(passages.link_alike, rules), LINKS)
+    more = map_groups(
+        lookup(tiles, wordings, "node"), "tile", partial(passages.link_alike, rules), LINKS
+    )
     return components(more.union(stars.select("node", "root", "least")))
 
 
-def _later_than_first(occurrences: DataFrame, holders: DataFrame) -> DataFrame:
+def _later_runs(occurrences: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each text's ``runs`` whose ``node`` has a holder with a smaller id."""
     firsts = holders.groupBy("node").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
-    shared = firsts.where("first < last").drop("last")
-    return lookup(occurrences, shared, "node").where("doc_id > first")
+    shared = _in_memory(firsts.where("first < last").drop("last"))
+    later = lookup(occurrences, shared, "node").where("doc_id > first").groupBy(*_TEXT)
+    return later.agg(F.collect_list(F.struct("start", "length")).alias("runs"))
 
 
 def _repeated_passages(suspects: DataFrame, removed: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The ``runs`` of windows that an earlier document holds outside its ``removed`` paragraphs."""
-    anchored = suspects.where("size(anchors) > 0").drop("wanted").join(removed, _TEXT, "left")
-    listed = map_batches(anchored, partial(passages.anchored_windows, rules), _WINDOWS)
-    windows = materialize_as_table(listed).select(*_TEXT, F.inline("windows"))
-    later = _later_than_first(windows, windows).groupBy(*_TEXT)
-    starts = later.agg(F.sort_array(F.collect_list("start")).alias("starts"))
-    return starts.select(*_TEXT, _runs(F.col("starts"), rules.min_words).alias("runs"))
-
-
-def _runs(starts: Column, window_words: int) -> Column:
-    """Merge the windows at consecutive ``starts`` into runs of words."""
-    firsts = F.filter(starts, lambda start, i: ~F.get(starts, i - 1).eqNullSafe(start - 1))
-    lasts = F.filter(starts, lambda start, i: ~F.get(starts, i + 1).eqNullSafe(start + 1))
-    return F.zip_with(
-        firsts, lasts, lambda a, b: F.struct(a.alias("start"), (b - a + window_words).alias("length"))
+    """The ``runs`` of words that an earlier document holds outside its ``removed`` paragraphs.
+
+    Whole stretches are compared first. Only where one anchor has stretches of different wordings
+    are the single windows of each wording's first occurrence compared as well.
+    """
+    anchored = suspects.where("size(anchors) > 0").drop("wanted")
+    anchored = anchored.join(_in_memory(removed), _TEXT, "left")
+    stretches = map_batches(anchored, partial(passages.anchored_stretches, rules), _STRETCHES)
+    stretches = materialize_as_table(stretches)
+
+    wordings = stretches.groupBy("bucket", "node").agg(F.min("doc_id").alias("doc_id"))
+    rivals = _in_shared_buckets(wordings, "node").select("node", "doc_id")
+    contested = materialize_as_table(stretches.join(_in_memory(rivals), ["node", "doc_id"]))
+    windows = contested.select(*_TEXT, "start", F.posexplode("windows").alias("shift", "node"))
+    windows = windows.withColumns(
+        {"start": F.expr("start + shift"), "length": F.lit(rules.min_words)}
     )
+    return _later_runs(stretches, stretches).union(_later_runs(windows, windows))
+
+
+def _in_memory(findings: DataFrame) -> DataFrame:
+    """Join by hashing each partition of this far smaller side, rather than by sorting both."""
+    return findings.hint("shuffle_hash")

@@ -58,11 +58,12 @@ def test_odd_rows_and_the_gaps_around_a_cut(spark):
     shared, own, long = prose(1, 98), prose(2, 60), prose(3, 120_000)
     untouched = [*enumerate(2 * AWKWARD_TEXTS), (30, shared), (30, shared), (None, shared)]
     untouched += [(31, f"{own}\n{own}"), (32, long), (41, "same id, other text")]
+    head, tail, other = prose(4, 40), prose(5, 40), prose(6, 40)
     cut = {
         (40, f"😀 head\n{reworded(shared, 49)}\ntail"): "😀 head\ntail",
-        (41, f"head {shared}\ntail"): "head\ntail",
-        (42, f" {shared}  tail "): "tail ",
-        (43, f"head {long[-700:]}\n"): "head",
+        (41, f"{head} {shared}\ntail"): f"{head}\ntail",
+        (42, f" {shared}  {tail} "): f"{tail} ",
+        (43, f"{other} {long[-700:]}\n"): other,
     }
     rows = [*untouched, *cut, *cut, (44, shared), (45, long)]
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
@@ -76,4 +77,6 @@ def test_odd_rows_and_the_gaps_around_a_cut(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_words_at_all(spark, rows):
-    assert sorted(remove_repeats(documents(spark, rows)).collect()) == [(*row, 0, []) for row in rows]
+    assert sorted(remove_repeats(documents(spark, rows)).collect()) == [
+        (*row, 0, []) for row in rows
+    ]
