@@ -103,7 +103,7 @@ def map_groups(
     return map_partitions(grouped, run, schema)
 
 
-def with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Spark's strings may hold bytes that are no UTF-8. These become U+FFFD."""
     for index, column in enumerate(batch.columns):
         try:
@@ -123,4 +123,4 @@ def _cut(batch: pa.RecordBatch, batch_bytes: int) -> Batches:
         elif column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     for start, end in pairwise(run_offsets((np.cumsum(sizes) - sizes) // batch_bytes)):
-        yield with_valid_text(batch[start:end])
+        yield _with_valid_text(batch[start:end])

@@ -6,6 +6,7 @@ a token of a toxic document is toxic if its word or stem marks toxic documents f
 
 from __future__ import annotations
 
+import pickle
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -16,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.functions.expressions import array_literal
 from phrasemill.llm import crf, ragged
 from phrasemill.llm.tasks import (
+    Batches,
     Columns,
     id_and_text,
     map_batches,
     map_column,
+    map_partitions,
     whole_text,
-    with_valid_text,
 )
 from phrasemill.llm.weak_labels import marker_tokens
 from phrasemill.llm.words import SliceHashes, WordPlaces
@@ -68,19 +71,23 @@ def fit_tagger(
     distinct = labelled.where("toxic IN (0, 1)").groupBy("content", "size")
     candidates = materialize_as_table(distinct.agg(F.max("toxic").alias("toxic")))
 
-    chosen = {}
+    chosen = []
     for label in (0, 1):
         rows = candidates.where(F.col("toxic") == label).orderBy("content").take(max_documents // 2)
         totals = accumulate(row.size for row in rows)
-        chosen |= {row.content: label for row, n in zip(rows, totals) if n <= max_characters // 2}
-    wanted = documents.sparkSession.createDataFrame(
-        pa.table({"content": pa.array(chosen, "int64")})
-    )
-    matching = texts.join(F.broadcast(wanted), "content", "semi").select("content", "text")
-    batches = matching.distinct().toArrow().sort_by("content").to_batches()
-    sample = [row for batch in batches for row in with_valid_text(batch).to_pylist()]
-    toxic = [chosen[row["content"]] for row in sample]
-    return fit_from_documents([row["text"] for row in sample], toxic)
+        chosen += [row.asDict() for row, n in zip(rows, totals) if n <= max_characters // 2]
+    if not chosen:
+        return fit_from_documents([], [])
+    listed = array_literal(chosen, "struct<content: long, toxic: int>")
+    sample = texts.join(F.broadcast(documents.sparkSession.tvf.inline(listed)), "content")
+    sample = sample.drop("doc_id").distinct().repartition(1).sortWithinPartitions("content")
+    return pickle.loads(map_partitions(sample, _fit_sample, "tagger binary").collect()[0].tagger)
+
+
+def _fit_sample(batches: Batches) -> Iterator[Columns]:
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    tagger = fit_from_documents([row["text"] for row in rows], [row["toxic"] for row in rows])
+    yield {"tagger": [pickle.dumps(tagger)]}
 
 
 def fit_from_documents(texts: Sequence[str], toxic: Sequence[int]) -> crf.ChainField:
