@@ -32,6 +32,7 @@ VALUE_KINDS = ("int", "bigint", "double", "string")
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _MISSHAPEN, _FILE, _SOURCE = "_misshapen", "_file", "_source"
 
 # Spark keeps the source text of a record only if it has another number of fields than the schema.
@@ -68,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def read_fields(spark: SparkSession, path: str, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """The records that have exactly the given columns, with every value still a string."""
     records = _records(spark.read, path, columns)
-    return records.where(F.col(_MISSHAPEN).isNull()).drop(_MISSHAPEN, _FILE, _SOURCE)
+    return records.where(~F.col(_MISSHAPEN)).drop(_MISSHAPEN, _FILE, _SOURCE)
 
 
 def read_post_records(spark: SparkSession, path: str) -> DataFrame:
@@ -153,8 +154,19 @@ def _records(
     first = column_named(checked.columns[0])
     nothing = checked.where(F.length(first) < 0).select(file, first)
 
-    fields = F.from_csv(_SOURCE, _strings(columns).toDDL(), options)
-    return sources.union(nothing).select("*", F.inline(F.array(fields)))
+    # ``from_csv`` would take U+FFFF in a text for a line end.
+    split = F.regexp_extract_all(F.concat(F.lit(","), _SOURCE), F.lit(_FIELD), 1)
+    # As a generator's output, the fields are not split again for each use.
+    records = sources.union(nothing).select("*", F.explode(F.array(split)).alias("fields"))
+    values = (_unquoted(F.get("fields", at)).alias(name) for at, name in enumerate(columns))
+    is_misshapen = (F.size("fields") != len(columns)).alias(_MISSHAPEN)
+    return records.select(_FILE, _SOURCE, is_misshapen, *values)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
 
 
 def _strings(columns: Sequence[str]) -> StructType:
@@ -171,7 +183,7 @@ def _checked(records: DataFrame) -> DataFrame:
     values = {name: F.col(name) for name in POST_COLUMNS}
     values.update({name: _integer(F.col(name), kind) for name, kind in numeric.items()})
 
-    problem = F.when(F.isnotnull(_MISSHAPEN), "wrong_field_count")
+    problem = F.when(F.col(_MISSHAPEN), "wrong_field_count")
     problem = problem.when(F.isnull("post_id"), "no_post_id")
     for name in numeric:
         problem = problem.when(F.isnotnull(name) & values[name].isNull(), f"bad_{name}")

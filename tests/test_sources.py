@@ -58,10 +58,10 @@ class TestExports:
             "4,a,b,,False,1.2K,2": "bad_retweet_count",
             "5,a,b,,False,1,4294967296": "bad_favorite_count",
             '7,a,"x","",False,"1",z': "bad_favorite_count",
-            '#11,a,b,,False,1,2': "bad_post_id",
+            "#11,a,b,,False,1,2": "bad_post_id",
             ',"a",b,,False,1,2': "no_post_id",
             '"one field"': "wrong_field_count",
-            f'8,a,"{"long " * 300_000}",,False,1,2,3': "wrong_field_count",
+            '8,a,"' + 'long ""' * 200_000 + '",,False,1,2,3': "wrong_field_count",
         }
         (tmp_path / "1.csv").write_text("\n".join([HEADER, *bad]))
         records = exports.read_post_records(spark, str(tmp_path))
@@ -103,7 +103,7 @@ class TestExports:
     @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     def test_any_text_survives_the_trip_through_a_file(self, spark, tmp_path, line_end, quoting):
         chance = random.Random(0)
-        pieces = [*'""",,\\\n \t#\'a\0\x0bé👍', "null", "\\N"]
+        pieces = [*'""",,\\\n \t#\'a\0\x0bé👍\uffff', "null", "\\N"]
 
         def value():
             return "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 5, 700]))) or None
