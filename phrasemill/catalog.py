@@ -14,11 +14,10 @@ _MODULES = ("reviews", "posts", "exports", "features", "similarity", "updates",
 
 @dataclass(frozen=True)
 class Query:
-    """A query, what it is for, and the DuckDB SQL for its result where SQL can state it."""
+    """A query, and what it is for."""
 
     run: Callable[[SparkSession, str], DataFrame]
     summary: str
-    sql: str | None
 
 
 def all_queries() -> dict[str, Query]:
@@ -26,9 +25,8 @@ def all_queries() -> dict[str, Query]:
     found = {}
     for module_name in _MODULES:
         module = importlib.import_module(f"phrasemill.plans.{module_name}")
-        statements = importlib.import_module(f"{module.__name__}_sql")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 summary = (inspect.getdoc(function) or "").partition("\n")[0]
-                found[name] = Query(function, summary, getattr(statements, name.upper(), None))
+                found[name] = Query(function, summary)
     return found

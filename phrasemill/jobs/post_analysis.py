@@ -15,11 +15,10 @@ from phrasemill.operators.relational import where_present
 from phrasemill.reports import engagement, post_phrases
 from phrasemill.reports.features import feature_vectors
 from phrasemill.similarity import MIN_COSINE, Corpus, SampledTermSearch, Search, find_similar
-from phrasemill.sources.exports import read_post_records
-from phrasemill.sources.schemas import POST_COLUMNS
+from phrasemill.sources.exports import read_valid_posts
 from phrasemill.sources.store import Store
 from phrasemill.sources.tables import named
-from phrasemill.workspace import materialize
+from phrasemill.workspace import cached, materialize
 
 
 def analyse_posts(
@@ -38,26 +37,26 @@ def analyse_posts(
     * ``similar_within_author`` and ``similar_across_authors``, from one join of those vectors;
     * ``authors``, one row that sums up each author.
 
-    The valid records become the session's table ``name``. A record that was exported twice counts
-    twice, so the similarity reports identify a post by its ``overall_row`` in ``features``.
+    The files may have further columns, in any order, and need no ``post_id``. The valid records
+    become the session's table ``name``. A record that was exported twice counts twice, so the
+    similarity reports identify a post by its ``overall_row`` in ``features``.
     """
     text = TextPreparation.for_posts(stop_words)
-    valid = read_post_records(spark, source).where("is_valid").select(*POST_COLUMNS)
-    posts = named(materialize(valid), name)
-    top_phrases = materialize(post_phrases.top_by_author(posts, text))
+    posts = named(materialize(read_valid_posts(spark, source)), name)
+    top_phrases = post_phrases.top_by_author(posts, text)
     features = materialize(feature_vectors(posts, text))
 
     corpus = Corpus.from_vectors(features, "overall_row", "features")
     pairs = find_similar(corpus, None, min_cosine, search=search).pairs()
     shown = ["handle", "post_id", "time", "text"]
-    pairs = materialize(enrich_pairs(pairs, features, "overall_row", shown))
+    pairs = enrich_pairs(pairs, features, "overall_row", shown)
 
     def closest_first(condition: str) -> DataFrame:
         return sort_descending(pairs.where(condition), "score", "id_a", "id_b")
 
     store = Store(spark, output)
-    store.replace(
-        {
+    with cached(top_phrases, pairs):
+        reports = {
             "engagement": engagement.summary(posts),
             "top_posts": engagement.top_posts(posts),
             "top_phrases": top_phrases,
@@ -66,7 +65,7 @@ def analyse_posts(
             "similar_across_authors": closest_first("handle_a <> handle_b"),
             "authors": _author_overview(posts, top_phrases),
         }
-    )
+        store.replace(reports)
     return store
 
 

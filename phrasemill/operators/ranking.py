@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +17,8 @@ _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # ``monotonically_increasing_id`` puts the partition above, and the place within it below, this bit.
 _PLACE_BITS = 33
 
+Widening = Callable[[DataFrame], DataFrame]
+
 
 def sort_descending(rows: DataFrame, measure: ColumnOrName, *tie_break: str) -> DataFrame:
     """Sort by ``measure``, highest first, then by ``tie_break`` ascending. Nulls go last."""
@@ -43,14 +45,18 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k:
     return first_rows(rows, by)
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], out: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], out: str, widen: Widening | None = None
+) -> DataFrame:
     """Add ``out``, which counts the rows from 0 in the given order, without gaps.
 
     Rows are range-partitioned and numbered within each partition. Only the partition sizes are
-    collected, to shift each partition past those before it.
+    collected, to shift each partition past those before it. The numbered rows are checkpointed,
+    and so are any columns that ``widen`` adds to them after the shuffle.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumn(out, F.monotonically_increasing_id()))
+    placed = in_order.withColumn(out, F.monotonically_increasing_id())
+    placed = materialize(widen(placed) if widen else placed)
     partition = F.shiftright(out, _PLACE_BITS).cast("int")
     place = F.col(out).bitwiseAND((1 << _PLACE_BITS) - 1)
 
@@ -60,13 +66,18 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], out: str) -> Dat
 
 
 def number_within_groups(
-    rows: DataFrame, group: str, order: Sequence[ColumnOrName], within: str, overall: str
+    rows: DataFrame,
+    group: str,
+    order: Sequence[ColumnOrName],
+    within: str,
+    overall: str,
+    widen: Widening | None = None,
 ) -> DataFrame:
     """Number rows from 0 both ``within`` each group and ``overall``, with the null group last.
 
     A large group spans many range partitions, and its rows learn their place in it by
     subtracting the overall number of its first row.
     """
-    numbered = number_rows(rows, [F.asc_nulls_last(group), *order], overall)
+    numbered = number_rows(rows, [F.asc_nulls_last(group), *order], overall, widen)
     starts = broadcast_if_few(numbered.groupBy(group).agg(F.min(overall).alias(within)))
     return lookup(numbered, starts, group).withColumn(within, F.col(overall) - F.col(within))

@@ -91,8 +91,13 @@ def feature_vectors(
     matrix. ``overall_row`` numbers them in the matrix of all authors.
     """
     used = authored(posts).select("handle", "post_id", "text", "time")
-    rows = number_within_groups(used, "handle", used.columns[1:], "row_id", "overall_row")
-    bags = materialize(to_bags(rows, text.terms("text"), ["overall_row", "handle"], n_buckets))
+
+    def with_bags(numbered: DataFrame) -> DataFrame:
+        return to_bags(numbered, text.terms("text"), numbered.columns, n_buckets)
+
+    order = used.columns[1:]
+    rows = number_within_groups(used, "handle", order, "row_id", "overall_row", with_bags)
+    bags = rows.select("overall_row", "handle", "bag")
     cells = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("cells")
     packed = IdfModel.fit(bags, ["handle"]).weigh(bags).groupBy("overall_row").agg(cells)
     parts = (F.coalesce(name, F.array()) for name in ("cells.term", "cells.weight"))

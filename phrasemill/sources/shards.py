@@ -48,7 +48,9 @@ def pruning(
 
     Their shards become a partition filter and their range a filter on the files' statistics.
     """
-    wanted = materialize(wanted.select(*(F.col(k).cast(stored.schema[k].dataType) for k in keys)).distinct())
+    wanted = materialize(
+        wanted.select(*(F.col(k).cast(stored.schema[k].dataType) for k in keys)).distinct()
+    )
     layouts = filter(None, map(_LAYOUT.fullmatch, stored.columns))
     counts = {layout[0]: int(layout[1]) for layout in layouts if layout[2] == "_".join(keys)}
     touched = (F.collect_set(_shard(keys, count)).alias(name) for name, count in counts.items())

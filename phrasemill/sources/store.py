@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phrasemill.operators.joins import lookup, narrowing
+from phrasemill.operators.joins import lookup
 from phrasemill.operators.relational import no_rows
 from phrasemill.sources import shards
 from phrasemill.sources.filesystem import Location
@@ -163,7 +163,7 @@ class Store:
     def replace(
         self, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] | None = None
     ) -> None:
-        """Publish ``tables`` as the whole content. ``keys`` say how those of no kind are looked up."""
+        """Publish ``tables`` as the whole content, with the ``keys`` to look any of them up by."""
         self._publish(tables, self.version() + 1, keys=keys)
 
     def update(self, changes: Mapping[str, DataFrame], label: str = "") -> None:

@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phrasemill.functions.text import TextPreparation
 from phrasemill.jobs.feed_tables import FeedTable
+from phrasemill.operators.joins import lookup
 from phrasemill.operators.phrases import held_phrases, most_frequent
 from phrasemill.operators.relational import where_present
-from phrasemill.operators.versions import digest, each_once, thin_repeats
+from phrasemill.operators.versions import digest, each_once
 from phrasemill.similarity import Corpus
 from phrasemill.similarity.index import SimilarityIndex
 from phrasemill.sources.exports import stream_post_records
 from phrasemill.sources.schemas import POST_COLUMNS, POSTS
-from phrasemill.sources.store import Appended, Replaced, Store
+from phrasemill.sources.store import Appended, Replaced, Store, Summed
 from phrasemill.streaming.sink import write_stream
+from phrasemill.workspace import materialize
 
 
 def follow_feed(table: FeedTable, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -60,13 +62,20 @@ class ExportIngest:
 class TrendingPhrases:
     """The ``k`` phrases seen in the most posts, per sliding window of fetch time.
 
+    The stream keeps no state of its own. One stored row for each version of a post says what has
+    been counted, and a batch adds to the stored counts what its new versions bring.
+
     Counts only ever rise, so a phrase that makes a window's list also made the list of changed
-    counts in the batch that last raised it. Storing just those keeps the table small.
+    counts in the batch that last raised it. Readers need only those leaders.
     """
 
-    _LEADERS = Replaced(
-        "window_start timestamp, phrase string, n_posts bigint", ["window_start", "phrase"]
-    )
+    _COUNT = "window_start timestamp, phrase string, n_posts bigint"
+    _KEYS = ["window_start", "phrase"]
+    _TABLES = {
+        "versions": Appended("post_id bigint, text string, slide timestamp", ["post_id"]),
+        "counts": Summed(_COUNT, _KEYS),
+        "leaders": Replaced(_COUNT, _KEYS),
+    }
 
     def __init__(
         self,
@@ -76,8 +85,9 @@ class TrendingPhrases:
         k: int = 10,
         slide_hours: int = 6,
         slides_per_window: int = 4,
+        **store_options,
     ):
-        self.store = Store(spark, path, {"leaders": self._LEADERS})
+        self.store = Store(spark, path, self._TABLES, **store_options)
         self._text = text
         self._k = k
         self._slide = f"{slide_hours} hours"
@@ -85,20 +95,28 @@ class TrendingPhrases:
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, reading the stream of fetches."""
+        return write_stream(feed, self.store, self._count, every)
 
-        def write(raised: DataFrame, label: str) -> None:
-            self.store.update({"leaders": self._ranked(raised).drop("rank")}, label)
-
-        # Fetches of one text within one slide fall in the same windows, so one of them is enough.
+    def _count(self, feed: DataFrame, label: str) -> None:
+        # Fetches of one text within one slide fall in the same windows, so they are one version.
         slide = F.window("fetched_at", self._slide)["start"].alias("slide")
-        fetches = where_present(feed, "text").select("post_id", "text", slide)
-        fetches = fetches.withColumn("digest", digest("post_id", "text"))
-        fetches = thin_repeats(fetches, ["slide", "digest"])
-        held = held_phrases(fetches, self._text.terms("text"), ["post_id", "slide"])
+        arrived = where_present(feed, "text").select("post_id", "text", slide).distinct()
+        stored = self.store.read_for("versions", arrived, ["post_id"])
+        new = materialize(lookup(arrived, stored, arrived.columns, "anti"))
+        counted = self._sightings(
+            lookup(stored, new.select("post_id").distinct(), "post_id", "semi")
+        )
+        sightings = lookup(self._sightings(new), counted, counted.columns, "anti").distinct()
+        rises = materialize(sightings.groupBy(*self._KEYS).agg(F.count("*").alias("n_posts")))
+
+        before = lookup(self.store.read_for("counts", rises, self._KEYS), rises, self._KEYS, "semi")
+        leaders = self._ranked(self._TABLES["counts"].add_up(rises.union(before))).drop("rank")
+        self.store.update({"versions": new, "counts": rises, "leaders": leaders}, label)
+
+    def _sightings(self, versions: DataFrame) -> DataFrame:
+        held = held_phrases(versions, self._text.terms("text"), ["post_id", "slide"])
         window_start = F.window("slide", self._length, self._slide)["start"].alias("window_start")
-        sightings = held.select(window_start, "phrase", "post_id")
-        counts = sightings.dropDuplicates().groupBy("window_start", "phrase")
-        return write_stream(counts.agg(F.count("*").alias("n_posts")), self.store, write, every)
+        return held.select(window_start, "phrase", "post_id")
 
     def top_phrases(self) -> DataFrame:
         """``window_start, rank, phrase, n_posts`` so far, for open windows too."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from phrasemill.operators.relational import no_rows
 from phrasemill.session import STREAM_DEFAULTS, temporary_defaults
 from phrasemill.sources.store import Store
+from phrasemill.workspace import cached
 
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -30,15 +31,13 @@ def write_stream(
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        try:
+        with cached(batch):
             # This runs the stateful operators to their end, which even a repeated batch needs.
-            batch.persist().count()
+            batch.count()
             if not store.has(label):
                 # A stateful query's own session has adaptive execution, and so skew handling, off.
                 # A union belongs to the session of its left side.
                 write(no_rows(store.spark, batch.schema).union(batch), label)
-        finally:
-            batch.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,18 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep tables on the executors for one block. What a lost executor held is computed again."""
+    try:
+        for rows in tables:
+            rows.persist()
+        yield
+    finally:
+        for rows in tables:
+            rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for reuse or to cut a long lineage."""
     shared_folder(rows.sparkSession)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from importlib import import_module
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from phrasemill.catalog import all_queries
 from tests.odd_tables import FIELDS
 
 
@@ -62,3 +64,10 @@ def _is_close(got: object, wanted: object, tolerance: float) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-9)
     return got == wanted
+
+
+def sql_statements() -> dict[str, str]:
+    """The DuckDB SQL of each query that has any, which lies beside the query's own module."""
+    modules = {name: f"{query.run.__module__}_sql" for name, query in all_queries().items()}
+    found = {name: getattr(import_module(at), name.upper(), None) for name, at in modules.items()}
+    return {name: sql for name, sql in found.items() if sql}

@@ -57,6 +57,16 @@ def test_text_is_split_once_and_in_the_jvm(spark, odd, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(rows))
 
 
+def test_the_post_analysis_writes_few_checkpoints(spark, odd, monkeypatch):
+    table_type, written = type(spark.range(0)), []
+    checkpoint = table_type.checkpoint
+    monkeypatch.setattr(
+        table_type, "checkpoint", lambda rows: written.append(1) or checkpoint(rows)
+    )
+    all_queries()["post_analysis_job"].run(spark, odd.folder)
+    assert len(written) <= 5
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configure):
     configure(
         {

@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -92,6 +93,7 @@ def test_daily_ratings(spark, odd, deliver, output):
     deliver("reviews", lambda reviews: DailyRatings(spark, output).follow(reviews))
     days = DailyRatings(spark, output).days()
     assert_matches_sql(days, updates_sql.STREAM_DAILY_RATINGS, odd.folder)
+    assert "RocksDBStateStoreProvider" in Path(output, "_stream/offsets/0").read_text()
 
 
 def test_review_phrases(spark, odd, folder, deliver, output):
@@ -122,9 +124,12 @@ def test_top_posts(spark, odd, deliver, output):
 
 
 def test_trending_phrases(spark, odd, folder, deliver, output):
-    job = TrendingPhrases(spark, output, folder.post_text)
+    job = TrendingPhrases(spark, output, folder.post_text, compact_after=2, small_bytes=0)
     deliver("post_feed", job.follow)
     assert_matches_sql(job.top_phrases(), updates_sql.STREAM_TRENDING_PHRASES, odd.folder)
+    versions = job.store.read("versions")
+    assert versions.count() == versions.distinct().count() < len(odd.tables.rows("post_feed"))
+    assert not os.path.exists(f"{output}/_stream/state")
 
 
 def test_repeat_alerts(spark, odd, folder, deliver, output, tmp_path, monkeypatch):
