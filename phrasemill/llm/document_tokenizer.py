@@ -61,10 +61,18 @@ class WordEndTokenizer(DocumentTokenizer):
     """
 
     def _ids(self, texts: pa.Array) -> list[np.ndarray]:
-        word_offsets, words = split_words(_detach_stops(pc.ascii_lower(texts)))
+        word_offsets, words = split_words(_detach_stops(self._lowered(texts)))
         offsets, ids = from_binary(concatenate(word_offsets, self._memory.ids(words)))
         return np.split(ids, offsets[1:-1])
 
+    def _lowered(self, texts: pa.Array) -> pa.Array:
+        """Special tokens match in their own case only, so a text that spells one stays as it is."""
+        lowered = pc.ascii_lower(texts)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            spells_it = pc.match_substring(lowered, token.content.lower())
+            lowered = pc.if_else(spells_it, texts, lowered)
+        return lowered
+
     @cached_property
     def _memory(self) -> WordMemory:
         return WordMemory(self._encode_words)

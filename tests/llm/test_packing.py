@@ -75,7 +75,7 @@ def test_every_token_lies_in_one_full_sequence(spark, library, kind):
 
 def test_equal_lengths_that_do_not_fit_are_cut_to_fill(spark, tokenizer):
     rows = [(1, "a " * 32)] * 40 + [(None, "a " * 32)] * 24
-    pieces = pack(documents(spark, rows).coalesce(1), tokenizer, 64).collect()
+    pieces = pack(documents(spark, rows).coalesce(1), tokenizer, 64, max_slack=0).collect()
     assert [len(ids) for ids in grouped(pieces, "sequence_id", "offset").values()] == [4 * 64] * 33
 
 
