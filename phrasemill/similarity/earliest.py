@@ -1,6 +1,6 @@
 """Exactly each vector's earliest similar vector of another group, without scoring all pairs.
 
-The members of every bucket are met in order of time, in blocks that grow from round to round. A
+The members of every bucket are met in order of time, in blocks that grow from pass to pass. A
 vector leaves a bucket as soon as nothing in the rest of it is earlier than its best match, so in a
 crowd of near copies nearly all leave after the first few members.
 """

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # fill the executors' disks until the next garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
@@ -45,14 +46,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path for data that is removed when the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
-
-
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_folders:
+        folder = new_folder(spark, "scratch")
+        Location(spark, folder).create_temporary_folder()
+        _scratch_folders[application] = folder
+    return f"{_scratch_folders[application]}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
