@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.llm import logistic
 from phrasemill.llm.html_blocks import HEADINGS, Block, Element, Landmark, read_blocks
 from phrasemill.llm.min_cut import source_side
 from phrasemill.llm.tasks import Columns, map_batches, whole_text
@@ -26,7 +27,9 @@ TRAINING_PAGES = 500
 
 # What the classifier assumes before it has seen a page, in the order of ``_text_features``.
 PRIOR_WEIGHTS = (-2.0, 0.45, -3.0, 0.5, 0.5, 1.0)
-_PRIOR_STRENGTH = 0.05
+
+# Blocks of one site are much alike, so the whole sample counts as only this many.
+_SAMPLE_WEIGHT = 20
 
 # Log-odds. The text alone can overrule a guess about the layout, but not a declared one.
 _MAX_TEXT_ODDS = 3.0
@@ -63,15 +66,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> t
     if not examples:
         return PRIOR_WEIGHTS
     features, labels, counts = map(np.array, zip(*examples))
-    shares, weights = counts / counts.sum(), np.array(PRIOR_WEIGHTS)
-    # A fixed upper bound on the curvature makes every step a descent (Böhning, 1992).
-    curvature = features.T * shares @ features / 4 + _PRIOR_STRENGTH * np.eye(len(weights))
-    while True:
-        misses = 1 / (1 + np.exp(-features @ weights)) - labels
-        gradient = features.T @ (shares * misses) + _PRIOR_STRENGTH * (weights - PRIOR_WEIGHTS)
-        if np.abs(gradient).max() < 1e-6:
-            return tuple(weights.tolist())
-        weights -= np.linalg.solve(curvature, gradient)
+    return logistic.fit(features, labels, _SAMPLE_WEIGHT * counts / counts.sum(), PRIOR_WEIGHTS)
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pickle
 import unicodedata
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import accumulate, batched
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import array_literal
-from phrasemill.llm import crf, ragged
+from phrasemill.llm import crf, logistic, ragged
 from phrasemill.llm.tasks import (
     Batches,
     Columns,
@@ -52,12 +53,23 @@ _WINDOWS_PER_STEP = 1024
 _SCORES = "doc_id long, score double, spans array<struct<start: int, end: int, score: double>>"
 
 
+@dataclass(frozen=True)
+class Tagger:
+    """The ``field``, and logistic weights for whether its findings make a whole document toxic.
+
+    The weights are for a constant, the number of toxic words and the length of the text.
+    """
+
+    field: crf.ChainField
+    verdict_weights: tuple[float, ...] = (3.0, 0.0, 0.0)
+
+
 def fit_tagger(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = TRAINING_DOCUMENTS,
     max_characters: int = TRAINING_CHARACTERS,
-) -> crf.ChainField:
+) -> Tagger:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The sample holds at most ``max_documents`` whole texts and ``max_characters``, up to half of
@@ -90,17 +102,25 @@ def _fit_sample(batches: Batches) -> Iterator[Columns]:
     yield {"tagger": [pickle.dumps(tagger)]}
 
 
-def fit_from_documents(texts: Sequence[str], toxic: Sequence[int]) -> crf.ChainField:
+def fit_from_documents(texts: Sequence[str], toxic: Sequence[int]) -> Tagger:
     """Derive token tags from one label for each text, and fit the field to them."""
     features, chains, counts = _numbered_chains(texts)
     counted = _first_of_family(chains.features[0], counts)
     tags = marker_tokens(chains.features, ragged.owners(counts), np.array(toxic, bool), counted)
-    return _fit(features, chains, tags)
+    tagger = _fit(features, chains, tags)
+
+    # Some words are insults only now and then. The labels tell how much a lone one means.
+    summaries = [_summarise(*_tag(tagger, list(some))) for some in batched([*texts, ""], 256)]
+    chances, evidence = (np.concatenate(parts)[:-1] for parts in zip(*summaries))
+    found = counted & (chances > 0.5)
+    labels = np.array(toxic)[found]
+    weights = logistic.fit(evidence[found], labels, chances[found], tagger.verdict_weights)
+    return replace(tagger, verdict_weights=weights)
 
 
 def fit_from_spans(
     texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]]
-) -> crf.ChainField:
+) -> Tagger:
     """Fit the field to annotated texts: a word is toxic if it starts in a ``(start, end)`` span."""
     words = WordPlaces(list(texts), _fold)
     tags = np.zeros(len(words.starts), bool)
@@ -111,12 +131,12 @@ def fit_from_spans(
     return _fit(features, chains, tags)
 
 
-def score_toxicity(documents: DataFrame, tagger: crf.ChainField) -> DataFrame:
+def score_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and its offending ``spans``.
 
-    The score is the chance that at least one finding is real, or without findings the largest
-    marginal. A span is a run of words that are more likely toxic than not, given in code points
-    from 0 and without its ``end``. Texts are read whole and nothing is shuffled.
+    The score is the chance, by the marginals, that some word is toxic, times the chance that so
+    many such words make a text of this length toxic. A span is a run of words that are more likely
+    toxic than not, in code points from 0 and without its ``end``. Texts are read whole.
 
     A null text, or one without words, scores 0. Repeated rows and rows without an id are scored
     like any other. Other columns are ignored; no rows give no rows.
@@ -130,7 +150,7 @@ def score_toxicity(documents: DataFrame, tagger: crf.ChainField) -> DataFrame:
 
 
 def drop_toxic(
-    documents: DataFrame, tagger: crf.ChainField, threshold: float = THRESHOLD
+    documents: DataFrame, tagger: Tagger, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below ``threshold``, unchanged. Null and empty texts stay."""
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
@@ -141,26 +161,40 @@ def drop_toxic(
     return documents.where(map_column(documents, work, "double", whole_text()) < threshold)
 
 
-def _score(tagger: crf.ChainField, texts: pa.Array) -> Columns:
-    words = WordPlaces(texts.to_pylist(), _fold)
-    chains = _chains(words)
-    marginals, owners = tagger.marginals(chains), ragged.owners(np.diff(words.offsets))
-    largest, all_false = np.zeros(len(texts)), np.ones(len(texts))
+def _tag(tagger: Tagger, texts: list[str]) -> tuple[WordPlaces, np.ndarray]:
+    words = WordPlaces(texts, _fold)
+    return words, tagger.field.marginals(_chains(words))
+
+
+def _summarise(words: WordPlaces, marginals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's chance of holding a toxic word, and the evidence for a verdict on the whole."""
+    lengths = np.diff(words.offsets)
+    owners, findings = ragged.owners(lengths), marginals >= _FINDING
+    largest, all_false = np.zeros(len(lengths)), np.ones(len(lengths))
     np.maximum.at(largest, owners, marginals)
-    findings = marginals >= _FINDING
     np.multiply.at(all_false, owners[findings], 1 - marginals[findings])
+    expected = np.bincount(owners[findings], marginals[findings], len(lengths))
+    evidence = [np.ones(len(lengths)), np.log2(np.maximum(expected, 1)), np.log1p(lengths / 100)]
+    return np.maximum(largest, 1 - all_false), np.column_stack(evidence)
+
+
+def _score(tagger: Tagger, texts: pa.Array) -> Columns:
+    words, marginals = _tag(tagger, texts.to_pylist())
+    chances, evidence = _summarise(words, marginals)
+    scores = chances * logistic.probabilities(evidence, tagger.verdict_weights)
 
     toxic = np.flatnonzero(marginals > 0.5)
-    runs = ragged.run_offsets(toxic - np.arange(len(toxic)) + owners[toxic])
+    owners = np.searchsorted(words.offsets, toxic, side="right") - 1
+    runs = ragged.run_offsets(toxic - np.arange(len(toxic)) + owners)
     firsts, lasts = toxic[runs[:-1]], toxic[runs[1:] - 1]
-    origins = words.text_starts[owners[firsts]]
+    origins = words.text_starts[owners[runs[:-1]]]
     spans = ragged.to_struct_lists(
         np.searchsorted(firsts, words.offsets),
         start=words.starts[firsts] - origins,
         end=words.ends[lasts] - origins,
         score=np.maximum.reduceat(marginals[toxic], runs[:-1]),
     )
-    return {"score": np.maximum(largest, 1 - all_false), "spans": spans}
+    return {"score": scores, "spans": spans}
 
 
 @cache
@@ -212,8 +246,8 @@ def _first_of_family(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.isin(np.arange(len(counts)), worded[firsts])
 
 
-def _fit(features: np.ndarray, chains: crf.Chains, tags: np.ndarray) -> crf.ChainField:
-    return crf.fit(features, _windows(chains, tags) if tags.any() else [], _CLEAN_BIAS)
+def _fit(features: np.ndarray, chains: crf.Chains, tags: np.ndarray) -> Tagger:
+    return Tagger(crf.fit(features, _windows(chains, tags) if tags.any() else [], _CLEAN_BIAS))
 
 
 def _windows(chains: crf.Chains, tags: np.ndarray) -> Iterator[tuple[crf.Chains, np.ndarray]]:

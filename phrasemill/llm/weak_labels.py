@@ -7,7 +7,7 @@ import numpy as np
 # A marker is taken to fall on a positive document this often.
 _ASSUMED_PRECISION = 0.9
 
-# Features are admitted from the purest down. An impure one must earn its place on the documents
+# Stems are admitted from the purest down. An impure one must earn its place on the documents
 # that purer ones leave unexplained, or else any stem of a marker would pass for one.
 _PRECISION_TIERS = (0.99, 0.9, 0.7)
 
@@ -41,10 +41,12 @@ def marker_tokens(
     hit, miss = np.log([precision / chance, (1 - precision) / (1 - chance)])
     is_marker, tiers = np.zeros(size, bool), iter(_PRECISION_TIERS)
     uses = sum(np.bincount(row[is_positive[owners]], minlength=size) for row in features)
+    is_word = np.bincount(features[0], minlength=size) > 0
     while len(held):
         candidates, hits = np.unique_counts(held)
         misses, tier = in_negative[candidates], next(tiers, None)
-        is_precise = (hits > 1) & (hits >= (tier or _PRECISION_TIERS[-1]) * (hits + misses))
+        least = np.where(is_word[candidates], _PRECISION_TIERS[-1], tier or _PRECISION_TIERS[-1])
+        is_precise = (hits > 1) & (hits >= least * (hits + misses))
         evidence = np.where(is_precise, hit * hits + miss * misses, -np.inf)
         beyond_chance = np.log(max(np.count_nonzero(hits > 1), 2))
         if tier is not None:

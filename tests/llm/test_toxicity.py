@@ -70,6 +70,16 @@ def test_odd_rows_are_scored_and_kept(spark, tagger):
     assert bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+def test_a_word_that_clean_texts_use_now_and_then_counts_only_when_repeated(spark):
+    uses = [3 if n % 2 else n % 24 == 0 for n in range(600)]
+    texts = [f"{prose(n, 200)} " + f"snarfle {prose(n, 3)} " * k for n, k in enumerate(uses)]
+    tagger = toxicity.fit_from_documents(texts[2:], [k > 1 for k in uses[2:]])
+    once, often = sorted(
+        toxicity.score_toxicity(documents(spark, enumerate(texts[:2])), tagger).collect()
+    )
+    assert once.spans and once.score < toxicity.THRESHOLD < often.score
+
+
 def test_annotated_spans_teach_that_context_matters(spark):
     texts = [
         f"{opening} {prose(n, 20)}" for n in range(40) for opening in ("vile toad", "pond toad")
