@@ -142,7 +142,7 @@ def _windows(hits: DataFrame, min_containment: float) -> DataFrame:
     last = F.floor(F.col("place") / (F.col("window") / _OVERLAP))
     numbered = hits.withColumn("number", F.explode(F.sequence(last - _OVERLAP + 1, last)))
     windows = numbered.groupBy("row", "window", "smallest", "bands", "number").agg(
-        F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("hits")
+        F.sort_array(F.collect_set(F.struct("place", "shingle"))).alias("hits")
     )
     filled = windows.withColumn("held", F.array_distinct("hits.shingle"))
     return filled.where(F.size("held") / F.col("smallest") >= min_containment)

@@ -99,7 +99,7 @@ def _find_repeats(texts: DataFrame, rules: RepeatRules, block_rows: int) -> Data
     paragraphs = sketches.select(*_TEXT, F.inline("paragraphs"))
     collisions = materialize_as_table(_collisions(paragraphs))
     requests = materialize_as_table(_requests(paragraphs, collisions, sketches))
-    suspects = materialize_as_table(texts.join(_in_memory(requests), _TEXT))
+    suspects = materialize_as_table(texts.join(_in_memory(requests), _TEXT).dropDuplicates(_TEXT))
 
     wordings = map_batches(
         suspects.where("size(wanted) > 0").drop("anchors"),
@@ -140,7 +140,7 @@ def _requests(paragraphs: DataFrame, collisions: DataFrame, sketches: DataFrame)
     return (
         wanted.unionByName(shared, allowMissingColumns=True)
         .groupBy(*_TEXT)
-        .agg(F.collect_list("wording").alias("wanted"), F.collect_list("bucket").alias("anchors"))
+        .agg(F.collect_list("wording").alias("wanted"), F.collect_set("bucket").alias("anchors"))
     )
 
 
@@ -180,7 +180,7 @@ def _later_runs(occurrences: DataFrame, holders: DataFrame) -> DataFrame:
     )
     shared = _in_memory(firsts.where("first < last").drop("last"))
     later = lookup(occurrences, shared, "node").where("doc_id > first").groupBy(*_TEXT)
-    return later.agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    return later.agg(F.collect_set(F.struct("start", "length")).alias("runs"))
 
 
 def _repeated_passages(suspects: DataFrame, removed: DataFrame, rules: RepeatRules) -> DataFrame:
