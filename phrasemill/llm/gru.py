@@ -113,12 +113,12 @@ class Network:
         states = self._run(layers, inputs, state, trace)
         _, d_states = self._predict(layers, states, targets, slopes)
 
-        d_embedded, d_state = np.empty_like(d_states), np.zeros_like(state)
+        d_embedded, d_state = np.empty_like(states[:-1]), np.zeros(state.shape, state.dtype)
         d_gates = np.empty((3 * width, state.shape[1]), state.dtype)
         d_update, d_reset, d_candidate = np.split(d_gates, 3)
         for step in reversed(range(len(inputs))):
             embedded, continues, before, gates, recalled, candidate = trace.pop()
-            d_state += d_states[:, step]
+            d_state += d_states[step, :, :-1].T
             carried = d_state * gates[:width]
             np.multiply(d_state - carried, 1 - candidate * candidate, out=d_candidate)
             np.multiply(d_state, before - candidate, out=d_update)
@@ -139,12 +139,12 @@ class Network:
     ) -> np.ndarray:
         """The states as (unit, step, lane), with a last unit that is always 1."""
         width = self.width
-        states = np.ones((width + 1, *inputs.shape), state.dtype)
-        embedded = np.ones((*inputs.shape, width + 1), state.dtype)
-        embedded[..., :-1] = layers.embeddings.take(inputs, axis=0)
+        states = np.empty((width + 1, *inputs.shape), state.dtype)
+        states[-1] = 1
+        with_one = np.pad(layers.embeddings, ((0, 0), (0, 1)), constant_values=1)
         for step, continues in enumerate((inputs != END).astype(state.dtype)):
-            before = state * continues
-            given, recalled = layers.inputs @ embedded[step].T, layers.recurrent @ before
+            before, embedded = state * continues, with_one.take(inputs[step], axis=0)
+            given, recalled = layers.inputs @ embedded.T, layers.recurrent @ before
             gates, candidate = given[: 2 * width], given[2 * width :]
             gates += recalled[: 2 * width]
             candidate += _sigmoid(gates)[width:] * recalled[2 * width :]
@@ -152,50 +152,58 @@ class Network:
             state *= gates[:width]
             state = np.add(state, candidate, out=states[:-1, step])
             if trace is not None:
-                trace.append(
-                    (embedded[step], continues, before, gates, recalled[2 * width :], candidate)
-                )
+                trace.append((embedded, continues, before, gates, recalled[2 * width :], candidate))
         return states
 
     def _predict(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log-probabilities. With ``slopes`` to fill, also the slope of the states."""
-        order = np.argsort(self._classes[targets.ravel()], kind="stable")
-        features = states.reshape(self.width + 1, -1).take(order, axis=1)
+        order = np.argsort(self._classes.take(targets.ravel()), kind="stable")
+        features = states.reshape(self.width + 1, -1).T.take(order, axis=0)
         logs = np.zeros(len(order), states.dtype)
-        d_features = np.zeros_like(features[:-1]) if slopes else None
-        for layer, rows, columns, right in self._softmaxes(targets.ravel()[order]):
-            weights = getattr(layers, layer)[rows]
-            scores = weights @ features[:, columns]
-            if np.abs(weights).sum(axis=1).max() > _SAFE_SCORE:
-                scores -= scores.max(axis=0)
-            cells = right * len(right) + np.arange(len(right))
-            chosen = scores.take(cells)
-            totals = np.ones(len(weights), scores.dtype) @ np.exp(scores, out=scores)
-            logs[columns] += chosen - np.log(totals)
-            if slopes:
-                # Divided by the totals, these are the probabilities less the right answers.
-                scores.ravel()[cells] -= totals
-                getattr(slopes, layer)[rows] += scores @ (features[:, columns] / totals).T
-                d_features[:, columns] += weights[:, :-1].T @ scores / totals
+        d_features = np.zeros_like(features) if slopes else None
+        for layer, right, softmaxes in self._softmaxes(targets.take(order)):
+            all_weights = getattr(layers, layer)
+            ones = np.ones(max(all_weights.shape), states.dtype)
+            may_overflow = (np.abs(all_weights) @ ones[: self.width + 1]).max() > _SAFE_SCORE
+            chosen, totals = np.zeros_like(logs), np.ones_like(logs)
+            for rows, tokens in softmaxes:
+                weights = all_weights[rows]
+                scores = weights @ features[tokens].T
+                if may_overflow:
+                    scores -= scores.max(axis=0)
+                chosen[tokens] = scores.take(right[tokens])
+                np.dot(ones[: len(weights)], np.exp(scores, out=scores), out=totals[tokens])
+                if slopes:
+                    scores *= 1 / totals[tokens]
+                    scores.ravel()[right[tokens]] -= 1
+                    getattr(slopes, layer)[rows] += scores @ features[tokens]
+                    d_features[tokens] += scores.T @ weights
+            logs += chosen - np.log(totals)
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        d_states = d_features.take(back, axis=1).reshape(-1, *targets.shape) if slopes else None
-        return logs[back].reshape(targets.shape), d_states
-
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For targets sorted by class: each softmax's layer, rows, targets and right answers."""
-        classes = self._classes[targets].astype(np.int64)
-        for start in range(0, len(classes), _CACHED_TOKENS):
-            columns = slice(start, start + _CACHED_TOKENS)
-            yield "classes", slice(None), columns, classes[columns]
-        offsets = self.class_offsets.tolist()
-        cuts = np.searchsorted(classes, np.arange(len(offsets))).tolist()
-        for (first, last), (start, end) in zip(pairwise(offsets), pairwise(cuts)):
-            if last - first > 1 and end > start:
-                yield "symbols", slice(first, last), slice(start, end), targets[start:end] - first
+        d_states = d_features.take(back, axis=0).reshape(*targets.shape, -1) if slopes else None
+        return logs.take(back).reshape(targets.shape), d_states
+
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, np.ndarray, list]]:
+        """For targets sorted by class: each layer, its right cells, and its (rows, tokens)."""
+        classes, offsets = self._classes.take(targets), self.class_offsets
+        cuts = np.r_[0 : len(classes) : _CACHED_TOKENS, len(classes)]
+        parts = [(slice(None), slice(*tokens)) for tokens in pairwise(cuts.tolist())]
+        yield "classes", _cells(classes, cuts), parts
+
+        cuts = np.searchsorted(classes, np.arange(len(offsets), dtype=classes.dtype))
+        spans = zip(pairwise(offsets.tolist()), pairwise(cuts.tolist()))
+        parts = [(slice(*rows), slice(start, end)) for rows, (start, end) in spans if end > start]
+        yield "symbols", _cells(targets - offsets.take(classes), cuts), parts
+
+
+def _cells(rows: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each token's flat place in the matrix of scores of the tokens between the same two cuts."""
+    sizes = np.diff(cuts)
+    return rows * np.repeat(sizes, sizes) + np.arange(len(rows)) - np.repeat(cuts[:-1], sizes)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

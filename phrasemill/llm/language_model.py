@@ -1,7 +1,7 @@
 """Scoring whole documents with a recurrent language model that is trained on the corpus.
 
-Every word has a probability. A frequent word is a symbol of the network. Any other word belongs to
-a class by its ending: the network predicts the class, and the word gets its count's share of it.
+Every word has a probability. A frequent word is a symbol of the network. Any other word goes by
+its ending: the network predicts the ending, and the word gets its count's share of that.
 The counts stay a table, so the vocabulary need not fit on one machine.
 
 Training reads every training document once. In each of a few phases all tasks continue from the
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from phrasemill.llm import ragged
 from phrasemill.llm.gru import Network, Trainer
-from phrasemill.llm.tasks import Batches, Columns, id_and_text, map_partitions
-from phrasemill.llm.token_ids import from_binary
+from phrasemill.llm.tasks import Batches, Columns, id_and_text, map_batches, map_partitions
+from phrasemill.llm.token_ids import from_binary, to_binary
 from phrasemill.llm.words import mix, split_words
-from phrasemill.operators.joins import lookup
+from phrasemill.session import task_count
 from phrasemill.workspace import materialize_as_table
 
 SMOOTHING = 0.1
@@ -34,6 +34,7 @@ SMOOTHING = 0.1
 # No word is empty, so the empty string can stand for the end of a text.
 _END_TOKEN = ""
 _ENDINGS = 24
+_SYMBOL_TYPE = np.dtype("<u2")
 _MAX_SHARED_WORD_BYTES = 64
 
 # Where the phases of training end, in 64ths of the documents. Short early phases let the tasks
@@ -43,6 +44,13 @@ _PHASE_ENDS = (0, 4, 16, 64)
 _BATCH_BYTES = 4 << 20
 _POOL_TOKENS = 6_000_000
 _CHUNK_PARAMETERS = 1024
+_KEYS_PER_SHARD = 16
+
+_COUNTED = "shard int, words array<struct<word: string, ending: int, n: long>>"
+_ENCODED = (
+    "doc_id long, is_training boolean, symbols binary, n_tokens long, n_known long, "
+    "log_counts double, log_shares double, rare array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -61,6 +69,10 @@ class Settings:
     learning_rate: float = 0.2
     shared_words: int = 200_000
 
+    def __post_init__(self):
+        if not 0 < self.symbol_words <= np.iinfo(_SYMBOL_TYPE).max - _ENDINGS:
+            raise ValueError("symbol_words must be positive, and symbols must fit in 16 bits.")
+
 
 class Vocabulary:
     """The commonest ``words`` with their ``counts``, and the symbol of any word.
@@ -69,18 +81,20 @@ class Vocabulary:
     """
 
     def __init__(self, counts: DataFrame, settings: Settings):
-        is_end = F.col("word") == _END_TOKEN
-        short = counts.where(F.octet_length("word") <= _MAX_SHARED_WORD_BYTES)
+        totals = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
+        self.tokens, self.distinct = (sum(row[column] for row in totals) for column in (1, 2))
+
+        # At most ``contenders`` words can be this frequent, which bounds the search for the top.
+        contenders, is_end = 50 * settings.shared_words, F.col("word") == _END_TOKEN
+        is_common = is_end | (F.col("n") >= max(settings.min_count, self.tokens / contenders))
+        short = counts.where(is_common & (F.octet_length("word") <= _MAX_SHARED_WORD_BYTES))
         ordered = short.orderBy(is_end.desc(), F.desc("n"), "word").select("word", "n")
         common = ordered.limit(settings.shared_words).toArrow()
         if not common.num_rows:
             common = pa.table({"word": [_END_TOKEN], "n": [0]})
         self.words, self.counts = common["word"].combine_chunks(), common["n"].to_numpy()
-        frequent = self.counts[1 : settings.symbol_words] >= settings.min_count
-        self.own_symbols = 1 + np.count_nonzero(frequent)
+        self.own_symbols = min(len(self.words), settings.symbol_words)
 
-        totals = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
-        self.tokens, self.distinct = (sum(row[column] for row in totals) for column in (1, 2))
         # Each ending keeps room for one unknown word, and gives up the words that are symbols.
         own = self.counts[: self.own_symbols] + SMOOTHING
         by_ending = np.full(_ENDINGS, SMOOTHING)
@@ -90,50 +104,53 @@ class Vocabulary:
         self.frequencies = np.concatenate([own, by_ending])
 
     def class_offsets(self, classes: int) -> np.ndarray:
-        """Classes with equal sums of root frequencies, and one for the end and for each ending."""
+        """Classes with equal sums of root frequencies, one for the end and one for the endings."""
         mass = np.cumsum(np.sqrt(self.frequencies[: self.own_symbols]))
         cuts = np.searchsorted(mass, mass[-1] * np.arange(classes - 1) / (classes - 1))
-        return np.unique([0, 1, *cuts, *range(self.own_symbols, len(self.frequencies) + 1)])
+        return np.unique([0, 1, *cuts, self.own_symbols, len(self.frequencies)])
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of distinct ``words``, and their counts or -1 where only the table knows."""
+        """The symbols of distinct ``words``, and their counts or 0 where only the table knows."""
         matches = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         ranks = np.full(len(words), -1)
         ranks[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         is_symbol = (ranks >= 0) & (ranks < self.own_symbols)
         symbols = np.where(is_symbol, ranks, self.own_symbols + _endings(words))
-        return symbols.astype(np.int32), np.where(ranks >= 0, self.counts[ranks], -1)
+        return symbols.astype(_SYMBOL_TYPE), np.where(ranks >= 0, self.counts[ranks], 0)
 
 
 @dataclass
 class LanguageModel:
-    """The table of every training ``word`` with its count ``n``, and the network."""
+    """Every training ``word`` with its count ``n``, the network, and the corpus as symbols."""
 
     counts: DataFrame
     vocabulary: Vocabulary
     network: Network
+    corpus: DataFrame
 
 
-def fit_language_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
-    """Count all tokens of ``documents`` and train the network on all of them, once.
+def fit_language_model(
+    documents: DataFrame, settings: Settings = Settings(), held_out: Column | None = None
+) -> LanguageModel:
+    """Count all tokens of the documents that are not ``held_out``, and train on them all once.
 
     A-Z are lower-cased, words end at ASCII white space, and an end token follows each text. A null
     text is empty and repeated rows count again. The counts are exact; the network also depends on
     how the rows are partitioned.
     """
-    texts = id_and_text(documents)
-    partial_counts = map_partitions(texts, _count, "word string, ending int, n long", _BATCH_BYTES)
-    counts = materialize_as_table(
-        partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
-    )
+    is_training = F.lit(True) if held_out is None else held_out.eqNullSafe(False)
+    texts = id_and_text(documents, is_training.alias("is_training"))
+    counts = materialize_as_table(_word_counts(texts.where("is_training")))
     vocabulary = Vocabulary(counts, settings)
+    corpus = _encoded(texts, vocabulary)
+
     offsets = vocabulary.class_offsets(settings.classes)
     network = Network.from_frequencies(offsets, settings.width, vocabulary.frequencies)
-
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(_PHASE_ENDS[-1]))
     for start, end in pairwise(_PHASE_ENDS):
-        network = _train(texts.where(lot.between(start, end - 1)), vocabulary, network, settings)
-    return LanguageModel(counts, vocabulary, network)
+        phase = corpus.where(F.col("is_training") & lot.between(start, end - 1))
+        network = _train(phase.select("symbols"), network, settings)
+    return LanguageModel(counts, vocabulary, network, corpus)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,32 +162,53 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is the end token alone. Repeated rows and rows without an id are scored
     like any other. Other columns are ignored; no rows give no rows.
     """
-    vocabulary = model.vocabulary
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model.network))
-    scored = map_partitions(
-        id_and_text(documents),
-        lambda batches: _score(batches, *shared.value),
-        "doc_id long, n_tokens long, n_known long, log_counts double, score double, "
-        "rare array<string>",
+    texts = id_and_text(documents, F.lit(False).alias("is_training"))
+    return _scores(_encoded(texts, model.vocabulary), model)
+
+
+def score_corpus(model: LanguageModel) -> DataFrame:
+    """``score_documents`` for all that the fit was given, without reading the texts again."""
+    return _scores(model.corpus, model)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Tasks count their own words, and send each shard's counts as a single row."""
+    shards = task_count(texts.sparkSession)
+    counted = map_partitions(texts, lambda batches: _count(batches, shards), _COUNTED, _BATCH_BYTES)
+    gathered = counted.repartition(shards, "shard").select("shard", F.inline("words"))
+    return gathered.groupBy("shard", "word", "ending").agg(F.sum("n").alias("n")).drop("shard")
+
+
+def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    rows = map_batches(texts, lambda batch: _encode(batch, shared.value), _ENCODED, _BATCH_BYTES)
+    return materialize_as_table(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = encoded.sparkSession.sparkContext.broadcast(model.network)
+    predicted = map_partitions(
+        encoded.select("row", "symbols"),
+        lambda batches: _predict(batches, shared.value),
+        "row long, log_symbols double",
         _BATCH_BYTES,
     )
-    scored = materialize_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    rare = scored.select("row", F.explode("rare").alias("word"))
-    counted = lookup(rare, model.counts.select("word", "n"), "word", "left").groupBy("row")
-    log_count = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
-    sums = counted.agg(F.count("n").alias("rare_known"), F.sum(log_count).alias("rare_logs"))
 
-    def plus(total: str, part: str) -> Column:
-        return F.col(total) + F.coalesce(part, F.lit(0))
+    # A rare word enters as an unknown one, and is corrected here if the table has a count for it.
+    rare = encoded.select("row", F.explode("rare").alias("word"))
+    known = rare.join(model.counts.hint("shuffle_hash"), "word").repartition("row").groupBy("row")
+    gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING))
+    corrections = known.agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))
 
+    vocabulary = model.vocabulary
     log_total = float(np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1)))
-    return scored.join(sums, "row", "left").select(
+    parts = encoded.join(predicted, "row").join(corrections, "row", "left")
+    return parts.fillna(0, ["rare_known", "rare_gain"]).select(
         "doc_id",
         "n_tokens",
-        plus("n_known", "rare_known").alias("n_known"),
-        (plus("log_counts", "rare_logs") - F.col("n_tokens") * log_total).alias("base_score"),
-        plus("score", "rare_logs").alias("score"),
+        F.expr("n_known + rare_known AS n_known"),
+        (F.expr("log_counts + rare_gain") - F.col("n_tokens") * log_total).alias("base_score"),
+        F.expr("log_symbols + log_shares + rare_gain AS score"),
     )
 
 
@@ -204,7 +242,7 @@ def _pools(parts: Iterable[tuple[int, object]], size: int) -> Iterator[list]:
         yield pool
 
 
-def _count(batches: Batches) -> Iterator[Columns]:
+def _count(batches: Batches, shards: int) -> Iterator[Columns]:
     def by_batch() -> Iterator[tuple[int, pa.Table]]:
         for batch in batches:
             _, codes, words = _tokens(batch["text"])
@@ -214,14 +252,28 @@ def _count(batches: Batches) -> Iterator[Columns]:
         counts = pa.concat_tables(pool)
         coded = counts["word"].combine_chunks().dictionary_encode()
         totals = np.bincount(coded.indices, counts["n"]).astype(np.int64)
-        yield {"word": coded.dictionary, "ending": _endings(coded.dictionary), "n": totals}
+        words = coded.dictionary
+        shard = _word_keys(words) % np.uint64(_KEYS_PER_SHARD * shards)
+        order = np.argsort(shard)
+        fields = {"word": words.take(order), "ending": _endings(words)[order], "n": totals[order]}
+        offsets = ragged.run_offsets(shard[order])
+        listed = ragged.to_struct_lists(offsets, **fields)
+        yield {"shard": shard[order[offsets[:-1]]], "words": listed}
 
 
-def _train(texts: DataFrame, vocabulary: Vocabulary, start: Network, settings: Settings) -> Network:
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))
+def _word_keys(words: pa.Array) -> np.ndarray:
+    """A cheap hash of each word's length and of eight bytes spread over it."""
+    offsets, data = from_binary(words, np.dtype(np.uint8))
+    lengths, data = np.diff(offsets), np.append(data, np.uint8(0))
+    probes = np.column_stack([data[offsets[:-1] + lengths * part // 8] for part in range(8)])
+    return mix(probes.view(np.uint64).ravel() * lengths.astype(np.uint64))
+
+
+def _train(texts: DataFrame, start: Network, settings: Settings) -> Network:
+    shared = texts.sparkSession.sparkContext.broadcast(start)
     chunks = "chunk int, tokens long, weighted array<double>"
     learned = map_partitions(
-        texts, lambda batches: _learn(batches, *shared.value, settings), chunks, _BATCH_BYTES
+        texts, lambda batches: _learn(batches, shared.value, settings), chunks, _BATCH_BYTES
     )
     sums = map_partitions(learned.repartition("chunk"), _add_chunks, chunks).toArrow()
     shared.destroy()
@@ -231,17 +283,16 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, start: Network, settings: S
     return start.with_parameters(weighted / sums["tokens"][0].as_py())
 
 
-def _learn(
-    batches: Batches, vocabulary: Vocabulary, start: Network, settings: Settings
-) -> Iterator[Columns]:
-    def by_batch() -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            _, codes, words = _tokens(batch["text"])
-            yield len(codes), vocabulary.look_up(words)[0][codes]
+def _symbol_pools(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    sized = ((batch.nbytes // _SYMBOL_TYPE.itemsize, batch) for batch in batches)
+    for pool in map(pa.concat_batches, _pools(sized, _POOL_TOKENS)):
+        yield pool, *from_binary(pool["symbols"], _SYMBOL_TYPE)
+
 
+def _learn(batches: Batches, start: Network, settings: Settings) -> Iterator[Columns]:
     network, tokens = start.with_parameters(start.parameters), 0
     trainer = Trainer(network, settings.window, settings.learning_rate)
-    for symbols in map(np.concatenate, _pools(by_batch(), _POOL_TOKENS)):
+    for _, _, symbols in _symbol_pools(batches):
         # More text buys both more steps and wider, cheaper ones.
         trainer.learn(symbols, lanes=1 + int(len(symbols) ** 0.5 / 3))
         tokens += len(symbols)
@@ -262,30 +313,27 @@ def _add_chunks(batches: Batches) -> Iterator[Columns]:
     yield {"chunk": list(sums), "tokens": list(tokens.values()), "weighted": list(sums.values())}
 
 
-def _score(batches: Batches, vocabulary: Vocabulary, network: Network) -> Iterator[Columns]:
-    read = (_read(batch, vocabulary) for batch in batches)
-    sized = ((len(symbols) + rows.nbytes // 8, (symbols, rows)) for symbols, rows in read)
-    for pool in _pools(sized, _POOL_TOKENS):
-        symbols, rows = zip(*pool)
-        rows = pa.concat_batches(rows)
-        logs = network.log_likelihoods(np.concatenate(symbols), ragged.offsets_of(rows["n_tokens"]))
-        columns = dict(zip(rows.column_names, rows.columns))
-        yield columns | {"score": logs / np.log(10) + rows["within_endings"].to_numpy()}
+def _predict(batches: Batches, network: Network) -> Iterator[Columns]:
+    for pool, offsets, symbols in _symbol_pools(batches):
+        logs = network.log_likelihoods(symbols, offsets)
+        yield {"row": pool["row"], "log_symbols": logs / np.log(10)}
 
 
-def _read(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, pa.RecordBatch]:
-    """The batch's symbols, and each text's sums over all but the counts of its ``rare`` words."""
+def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
+    """Each text's symbols, the logs of its words' counts and of their shares of their symbols."""
     offsets, codes, words = _tokens(batch["text"])
     symbols, counts = vocabulary.look_up(words)
-    log_counts = np.log10(np.where(counts < 0, 1, counts + SMOOTHING))
-    shares = log_counts - np.log10(vocabulary.frequencies[symbols])
-    rare = np.flatnonzero((counts < 0)[codes])
-    rows = {
+    log_counts = np.log10(counts + SMOOTHING)
+    log_shares = log_counts - np.log10(vocabulary.frequencies[symbols])
+    rare = np.flatnonzero((counts == 0).take(codes))
+    rare_offsets = np.searchsorted(rare, offsets)
+    return {
         "doc_id": batch["doc_id"],
+        "is_training": batch["is_training"],
+        "symbols": to_binary(offsets, symbols.take(codes)),
         "n_tokens": np.diff(offsets),
-        "n_known": np.add.reduceat((counts > 0)[codes], offsets[:-1], dtype=np.int64),
-        "log_counts": np.add.reduceat(log_counts[codes], offsets[:-1]),
-        "within_endings": np.add.reduceat(shares[codes], offsets[:-1]),
-        "rare": ragged.to_lists(np.searchsorted(rare, offsets), words.take(codes[rare])),
+        "n_known": np.diff(offsets - rare_offsets),
+        "log_counts": np.add.reduceat(log_counts.take(codes), offsets[:-1]),
+        "log_shares": np.add.reduceat(log_shares.take(codes), offsets[:-1]),
+        "rare": ragged.to_lists(rare_offsets, words.take(codes[rare])),
     }
-    return symbols[codes], pa.record_batch(rows)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.llm import bpe, html_extraction, language_model, packing, simhash, toxicity
-from phrasemill.llm.crf import ChainField
 from phrasemill.llm.document_tokenizer import WordEndTokenizer
 from phrasemill.llm.embedding_dedup import near_duplicate_vectors
 from phrasemill.llm.license_scan import scan_licenses
@@ -39,7 +38,7 @@ def is_held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
-def toxicity_tagger(spark: SparkSession, folder: str) -> ChainField:
+def toxicity_tagger(spark: SparkSession, folder: str) -> toxicity.Tagger:
     """A tagger learned from two thirds of the folder's labels; the rest is there to test it."""
     labels = read_table(spark, folder, "labels").where(~is_held_out(3, 1))
     return toxicity.fit_tagger(read_table(spark, folder, "documents"), labels)
@@ -62,8 +61,8 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a model learned from nine tenths of them."""
     documents, held_out = read_documents(spark, folder), is_held_out(10, 0)
-    model = language_model.fit_language_model(documents.where(~held_out))
-    return language_model.score_documents(documents, model).select(
+    model = language_model.fit_language_model(documents, held_out=held_out)
+    return language_model.score_corpus(model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
