@@ -101,7 +101,9 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     builder = builder.config(map={**STARTUP_DEFAULTS, **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    share_package(spark)
+    return apply_defaults(spark)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -53,6 +53,10 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler or a spreading heap.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC -Xmn800m"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
