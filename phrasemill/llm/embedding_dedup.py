@@ -37,6 +37,9 @@ _STRIP_ROWS = 256
 # Covers the rounding of the bound's own single-precision arithmetic many times over.
 _ROUNDING = 1e-5
 
+# From this share of possible pairs on, one matrix product is faster than picking them out.
+_CROWDED_SHARE = 0.1
+
 
 class Quantised(NamedTuple):
     """Unit vectors as ``codes * scales``, with the lengths of the ``errors`` that this leaves."""
@@ -75,6 +78,13 @@ def possible_pairs(
         yield rows, np.triu(possible, start + 1) if left is right else possible
 
 
+def exact_products(left: np.ndarray, right: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows that the mask ``possible`` marks, in its order."""
+    if np.count_nonzero(possible) >= _CROWDED_SHARE * possible.size:
+        return (left @ right.T)[possible]
+    return np.concatenate([right[partners] @ vector for vector, partners in zip(left, possible)])
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = 8192
 ) -> DataFrame:
@@ -183,15 +193,15 @@ def _confirm(tile: pa.Table, min_cosine: float) -> pa.Table:
     blocks = [quantise(vectors[side]) for side in sides]
 
     n_links, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    left, right = vectors[sides[0]], vectors[sides[-1]]
     for rows, possible in possible_pairs(blocks[0], blocks[-1], min_cosine):
-        in_rows, in_columns = possible.any(axis=1), possible.any(axis=0)
+        in_rows, in_columns = np.nonzero(possible)
         a, b = sides[0][rows[in_rows]], sides[-1][in_columns]
-        cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
-        linked = possible[np.ix_(in_rows, in_columns)] & (cosines >= min_cosine)
-        n_links[a] += linked @ copies[b]
-        n_links[b] += copies[a] @ linked
-        ends_a, ends_b = np.nonzero(linked)
-        roots = merge_roots(roots, a[ends_a], b[ends_b])
+        linked = exact_products(left[rows], right, possible) / (norms[a] * norms[b]) >= min_cosine
+        a, b = a[linked], b[linked]
+        np.add.at(n_links, a, copies[b])
+        np.add.at(n_links, b, copies[a])
+        roots = merge_roots(roots, a, b)
     found = {"id": tile["id"], "root": tile["id"].take(roots), "least": tile["least"]}
     return pa.table(found | {"n_links": n_links}).filter(n_links > 0)
 
