@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StringType
 from phrasemill.functions.measures import on_scale
 from phrasemill.functions.text import is_blank
 from phrasemill.sources.exports import read_post_records
+from phrasemill.sources.mixed_exports import read_by_header
 from phrasemill.sources.schemas import POST_COLUMNS, require_columns
 from phrasemill.sources.store import Store
 from phrasemill.sources.tables import keep_cached, named, read_parquet
@@ -60,6 +61,22 @@ def load_posts(
     return store
 
 
+def load_posts_by_header(
+    spark: SparkSession, source: str, output: str, name: str = "numbered_posts", cache: bool = False
+) -> Store:
+    """Like ``load_posts``, for files that differ in their columns and need no ``post_id``.
+
+    The ``accepted`` records have a gapless ``row_id``, and keep their further values in a map, as
+    in ``SELECT other_columns['lang']``. ``skipped_files`` lists the files without a usable header.
+    """
+    store = Store(spark, output)
+    store.replace(read_by_header(spark, source)._asdict())
+    named(store.read("accepted"), name)
+    if cache:
+        keep_cached(spark.table(name))
+    return store
+
+
 def _publish(accepted: DataFrame, quarantine: DataFrame, output: str, name: str) -> Store:
     store = Store(accepted.sparkSession, output)
     store.replace({"accepted": accepted, "quarantine": quarantine})

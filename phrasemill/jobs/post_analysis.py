@@ -16,6 +16,7 @@ from phrasemill.reports import engagement, post_phrases
 from phrasemill.reports.features import feature_vectors
 from phrasemill.similarity import MIN_COSINE, Corpus, SampledTermSearch, Search, find_similar
 from phrasemill.sources.exports import read_valid_posts
+from phrasemill.sources.schemas import POST_COLUMNS
 from phrasemill.sources.store import Store
 from phrasemill.sources.tables import named
 from phrasemill.workspace import cached, materialize
@@ -41,8 +42,24 @@ def analyse_posts(
     become the session's table ``name``. A record that was exported twice counts twice, so the
     similarity reports identify a post by its ``overall_row`` in ``features``.
     """
-    text = TextPreparation.for_posts(stop_words)
     posts = named(materialize(read_valid_posts(spark, source)), name)
+    return analyse_loaded_posts(posts, output, stop_words, min_cosine, search)
+
+
+def analyse_loaded_posts(
+    posts: DataFrame,
+    output: str,
+    stop_words: Iterable[str],
+    min_cosine: float = MIN_COSINE,
+    search: Search = SampledTermSearch(),
+    id_column: str = "post_id",
+) -> Store:
+    """Publish the reports of ``analyse_posts`` for a stored table, which is read several times.
+
+    For the records of ``load_posts_by_header``, the ``id_column`` is ``row_id``.
+    """
+    text = TextPreparation.for_posts(stop_words)
+    posts = posts.select(F.col(id_column).alias("post_id"), *POST_COLUMNS[1:])
     top_phrases = post_phrases.top_by_author(posts, text)
     features = materialize(feature_vectors(posts, text))
 
@@ -54,7 +71,7 @@ def analyse_posts(
     def closest_first(condition: str) -> DataFrame:
         return sort_descending(pairs.where(condition), "score", "id_a", "id_b")
 
-    store = Store(spark, output)
+    store = Store(posts.sparkSession, output)
     with cached(top_phrases, pairs):
         reports = {
             "engagement": engagement.summary(posts),

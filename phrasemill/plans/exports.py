@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.jobs.loading import load_posts
+from phrasemill.jobs.loading import load_posts, load_posts_by_header
 from phrasemill.jobs.post_analysis import analyse_posts
 from phrasemill.operators.relational import tagged, union_all
 from phrasemill.sources.exports import export_id, infer_types, read_csv, read_fields, unpack_exports
@@ -40,6 +40,14 @@ def posts_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(export_id("file").alias("file_id"), "is_valid", *POST_COLUMNS)
 
 
+def posts_load_by_header(spark: SparkSession, folder: str, cache: bool = False) -> DataFrame:
+    """Load each export by its own header, as the numbered records of ``numbered_posts``."""
+    source = _export_folder(DataFolder(spark, folder))
+    loaded = load_posts_by_header(spark, source, new_folder(spark, "numbered-posts"), cache=cache)
+    file_id = export_id("file").alias("file_id")
+    return loaded.read("accepted").select("row_id", file_id, *POST_COLUMNS[1:])
+
+
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports as a stream, and return each distinct valid record."""
     source = _export_folder(DataFolder(spark, folder))

@@ -8,6 +8,7 @@ from phrasemill.operators.phrases import with_text_stages
 from phrasemill.operators.ranking import number_within_groups
 from phrasemill.operators.relational import tagged, union_all
 from phrasemill.reports import engagement, post_phrases
+from phrasemill.reports.slogans import slogans
 from phrasemill.sources.schemas import POST_COLUMNS
 from phrasemill.sources.tables import DataFolder, keep_cached, run_sql
 
@@ -115,3 +116,9 @@ def author_nearest_authors(spark: SparkSession, folder: str) -> DataFrame:
     """For each author, the three others whose overall vocabulary is closest."""
     data = DataFolder(spark, folder)
     return post_phrases.nearest_authors(data.posts, data.post_text)
+
+
+def author_slogans(spark: SparkSession, folder: str, min_posts: int = 3) -> DataFrame:
+    """Each author's recurring wordings at their full length."""
+    data = DataFolder(spark, folder)
+    return slogans(data.posts, data.post_text, min_posts)

@@ -114,6 +114,17 @@ def sampled_search_recall_audit(
     return search_quality.found_by_band(data.posts, data.post_text, search)
 
 
+def similar_reports_completeness(
+    spark: SparkSession,
+    folder: str,
+    min_cosine: float = MIN_COSINE,
+    search: Search = SampledTermSearch(),
+) -> DataFrame:
+    """How many of each author's truly similar pairs the two side-by-side reports find."""
+    data = DataFolder(spark, folder)
+    return search_quality.found_by_author(data.posts, data.post_text, min_cosine, search)
+
+
 def similarity_settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Recall and comparisons of the signature search across bits, neighbours and permutations."""
     data = DataFolder(spark, folder)

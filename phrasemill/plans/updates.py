@@ -14,6 +14,7 @@ from phrasemill.jobs.feed_tables import (
     PostTable,
     TopPostTable,
 )
+from phrasemill.jobs.linked_posts import MessageClusterTable, SimilarPairTable
 from phrasemill.models.naive_bayes import NaiveBayes
 from phrasemill.reports.review_phrases import labelled_texts
 from phrasemill.sources.schemas import POST_FEED, PRODUCT_FEEDBACK, REVIEWS
@@ -48,6 +49,15 @@ def idf_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table.refresh(data.table("post_feed"))
 
 
+def similar_posts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the similar pairs of posts, merge the feed under the saved IDF, and read them back."""
+    data = DataFolder(spark, folder)
+    table = SimilarPairTable(spark, new_folder(spark, "similar-pairs"), data.post_text)
+    table.build(data.posts)
+    table.merge(data.table("post_feed"))
+    return table.pairs()
+
+
 def stream_daily_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Daily review counts and mean ratings, kept current as reviews arrive."""
     reviews = DataFolder(spark, folder).stream("reviews", REVIEWS)
@@ -106,3 +116,12 @@ def stream_similar_post_alerts(spark: SparkSession, folder: str) -> DataFrame:
     job = RepeatAlerts(spark, new_folder(spark, "alerts"), index_path, data.post_text)
     job.follow(data.stream("post_feed", POST_FEED)).awaitTermination()
     return job.alerts()
+
+
+def stream_message_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's recurring message and its size, kept current as posts arrive and are edited."""
+    data = DataFolder(spark, folder)
+    table = MessageClusterTable(spark, new_folder(spark, "messages"), data.post_text)
+    table.build(data.posts)
+    follow_feed(table, data.stream("post_feed", POST_FEED)).awaitTermination()
+    return table.clusters()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import is_positive, on_scale, utc_date
+from phrasemill.operators.relational import union_all, where_present
 from phrasemill.operators.versions import each_once
 
 
@@ -45,6 +46,26 @@ def by_day(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reception_shift(reviews: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Per product, the positive shares of its reviews and its feedback, and the ``shift`` between.
+
+    ``feedback`` has each comment once, with ``product_id`` and a predicted ``is_positive``. Reviews
+    count once each if they have a rating and a text. A share of nothing is null.
+    """
+    label = is_positive().cast("int").alias("review")
+    rated = where_present(reviews, "rating", "review").select("review_id", "product_id", label)
+    verdict = F.col("is_positive").cast("int").alias("feedback")
+    judged = where_present(feedback, "is_positive").select("product_id", verdict)
+    opinions = where_present(union_all(rated.distinct(), judged), "product_id")
+    shares = opinions.groupBy("product_id").agg(
+        F.count("review").alias("n_reviews"),
+        F.count("feedback").alias("n_feedback"),
+        F.avg("review").alias("review_share"),
+        F.avg("feedback").alias("feedback_share"),
+    )
+    return shares.withColumn("shift", F.col("feedback_share") - F.col("review_share"))
+
+
 def _usable_ratings(reviews: DataFrame, *columns: str) -> DataFrame:
     usable_rating = F.when(on_scale(), F.col("rating")).alias("rating")
     return each_once(reviews.select("review_id", *columns, usable_rating), ["review_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,17 @@ from phrasemill.functions.expressions import array_literal
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.operators.relational import tagged, union_all
+from phrasemill.operators.tfidf import HASH_BUCKETS
 from phrasemill.reports.similar_texts import match_posts
-from phrasemill.similarity import MIN_COSINE, Matches, SampledTermSearch, Search, SignatureSearch
+from phrasemill.similarity import (
+    MIN_COSINE,
+    Matches,
+    SampledTermSearch,
+    Scope,
+    Search,
+    SignatureSearch,
+    find_similar,
+)
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.join import pair_count
 from phrasemill.similarity.outlines import may_reach
@@ -47,6 +57,37 @@ def found_by_band(
     return _by_band(links, F.col("is_found") | (F.col(PAIR[0]) == F.col(PAIR[1])), bands)
 
 
+def found_by_author(
+    posts: DataFrame,
+    text: TextPreparation,
+    min_cosine: float = MIN_COSINE,
+    search: Search = SampledTermSearch(),
+) -> DataFrame:
+    """How many of each author's similar pairs the reports within and across authors find.
+
+    A pair by two authors counts for both. Pairs are counted on links, and never listed.
+    """
+    truth = match_posts(posts, text, min_cosine, n_buckets=HASH_BUCKETS)
+    idf = truth.corpus.fit_idf()
+    idf = replace(idf, frequencies=materialize(idf.frequencies))
+
+    def pair_ends(matches: Matches, name: str) -> DataFrame:
+        return matches.neighbours().select(
+            F.col("group").alias("handle"),
+            (F.col("group") == F.col("other_group")).alias("same_author"),
+            (F.col("copies") * F.col("n_others")).alias(name),
+        )
+
+    found = (
+        pair_ends(find_similar(truth.corpus, idf, min_cosine, scope, search), "n_found")
+        for scope in (Scope.WITHIN_GROUPS, Scope.ACROSS_GROUPS)
+    )
+    counts = ["n_true", "n_found"]
+    ends = union_all(pair_ends(truth, "n_true"), *found).fillna(0, counts)
+    pairs = {name: F.expr(f"{name} div if(same_author, 2, 1)") for name in counts}
+    return _with_recall(ends, ["handle", "same_author"]).withColumns(pairs)
+
+
 def _by_band(links: DataFrame, is_found: Column, bands: Sequence[int]) -> DataFrame:
     every_band = array_literal(bands, "int")
     band = F.array_max(F.filter(every_band, lambda bound: bound / 100 <= F.col("score")))

@@ -31,6 +31,9 @@ _CELLS = 64 * len(_WORDS)
 _MAX_STEPS = 2 ** len(_PLANES) - 1
 _PLANE_NAMES = [f"plane{plane}_{word}" for plane, word in product(_PLANES, _WORDS)]
 
+# The columns of an outline.
+OUTLINE = ", ".join(["step double", *(f"{name} bigint" for name in _PLANE_NAMES)])
+
 # From the term hashes and weights of vectors, and where each one starts, to a row of keys for each.
 Sketch = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 

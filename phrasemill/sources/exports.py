@@ -34,6 +34,7 @@ _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _MISSHAPEN, _FILE, _SOURCE = "_misshapen", "_file", "_source"
+_RECORD_OPTIONS = {**CSV_DIALECT, "lineSep": "\n", "columnNameOfCorruptRecord": _MISSHAPEN}
 
 # Spark keeps the source text of a record only if it has another number of fields than the schema.
 _UNLIKELY_FIELDS = tuple(f"field{number}" for number in range(251))
@@ -72,6 +73,13 @@ def read_fields(spark: SparkSession, path: str, columns: Sequence[str] = POST_CO
     return records.where(~F.col(_MISSHAPEN)).drop(_MISSHAPEN, _FILE, _SOURCE)
 
 
+def read_split_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record in file order, headers too: its ``file``, ``raw_text`` and ``fields``."""
+    records = _with_fields(_sources(spark.read, path, header=False))
+    unquoted = records.select(_FILE, _SOURCE, F.transform("fields", _unquoted))
+    return unquoted.toDF("file", "raw_text", "fields")
+
+
 def read_post_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the exports at ``path``, checked and typed.
 
@@ -109,8 +117,8 @@ def value_kind(value: ColumnOrName) -> Column:
     value = as_column(value)
     return (
         F.when(~value.rlike(_DECIMAL), "string")
-        .when(_integer(value, "int").isNotNull(), "int")
-        .when(_integer(value, "bigint").isNotNull(), "bigint")
+        .when(integer(value, "int").isNotNull(), "int")
+        .when(integer(value, "bigint").isNotNull(), "bigint")
         .when(value.isNotNull(), "double")
     )
 
@@ -142,27 +150,35 @@ def _records(
     reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str]
 ) -> DataFrame:
     """Each record's file, source text and fields; misshapen if it has too few or too many."""
-    options = {**CSV_DIALECT, "lineSep": "\n", "columnNameOfCorruptRecord": _MISSHAPEN}
-    file = F.col("_metadata.file_path").alias(_FILE)
-    unsplit = reader.csv(path, _strings(_UNLIKELY_FIELDS), **options)
-    source = F.btrim(F.coalesce(_MISSHAPEN, _UNLIKELY_FIELDS[0]), F.lit("\r\n"))
-    sources = unsplit.select(file, source.alias(_SOURCE)).where(F.col(_SOURCE) != "")
+    sources = _sources(reader, path, header=True)
 
     # This read adds no rows. It has Spark compare each file's header with the expected columns.
-    strict = {"enforceSchema": False, "ignoreTrailingWhiteSpace": True}
-    checked = reader.csv(path, _strings([name.rstrip() for name in columns]), **options, **strict)
+    strict = {**_RECORD_OPTIONS, "enforceSchema": False, "ignoreTrailingWhiteSpace": True}
+    checked = reader.csv(path, _strings([name.rstrip() for name in columns]), **strict)
     first = column_named(checked.columns[0])
-    nothing = checked.where(F.length(first) < 0).select(file, first)
+    nothing = checked.where(F.length(first) < 0).select("_metadata.file_path", first)
 
-    # ``from_csv`` would take U+FFFF in a text for a line end.
-    split = F.regexp_extract_all(F.concat(F.lit(","), _SOURCE), F.lit(_FIELD), 1)
-    # As a generator's output, the fields are not split again for each use.
-    records = sources.union(nothing).select("*", F.explode(F.array(split)).alias("fields"))
+    records = _with_fields(sources.union(nothing))
     values = (_unquoted(F.get("fields", at)).alias(name) for at, name in enumerate(columns))
     is_misshapen = (F.size("fields") != len(columns)).alias(_MISSHAPEN)
     return records.select(_FILE, _SOURCE, is_misshapen, *values)
 
 
+def _sources(reader: DataFrameReader | DataStreamReader, path: str, header: bool) -> DataFrame:
+    """Each record's file and source text; with ``header``, all but the first of each file."""
+    unsplit = reader.csv(path, _strings(_UNLIKELY_FIELDS), **_RECORD_OPTIONS | {"header": header})
+    source = F.btrim(F.coalesce(_MISSHAPEN, _UNLIKELY_FIELDS[0]), F.lit("\r\n"))
+    file = F.col("_metadata.file_path").alias(_FILE)
+    return unsplit.select(file, source.alias(_SOURCE)).where(F.col(_SOURCE) != "")
+
+
+def _with_fields(sources: DataFrame) -> DataFrame:
+    # ``from_csv`` would take U+FFFF in a text for a line end.
+    split = F.regexp_extract_all(F.concat(F.lit(","), _SOURCE), F.lit(_FIELD), 1)
+    # As a generator's output, the fields are not split again for each use.
+    return sources.select("*", F.explode(F.array(split)).alias("fields"))
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"')
@@ -173,7 +189,7 @@ def _strings(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*columns, _MISSHAPEN)])
 
 
-def _integer(value: Column, data_type: str) -> Column:
+def integer(value: Column, data_type: str) -> Column:
     """Digits with an optional sign as a number; null for other text and on overflow."""
     return F.when(value.rlike(_INTEGER), value.try_cast(data_type))
 
@@ -181,7 +197,7 @@ def _integer(value: Column, data_type: str) -> Column:
 def _checked(records: DataFrame) -> DataFrame:
     numeric = {name: kind for name, kind in POST_TYPES.items() if kind != "string"}
     values = {name: F.col(name) for name in POST_COLUMNS}
-    values.update({name: _integer(F.col(name), kind) for name, kind in numeric.items()})
+    values.update({name: integer(F.col(name), kind) for name, kind in numeric.items()})
 
     problem = F.when(F.col(_MISSHAPEN), "wrong_field_count")
     problem = problem.when(F.isnull("post_id"), "no_post_id")

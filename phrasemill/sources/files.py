@@ -22,12 +22,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark's own file index and only the sizes from the scan.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    scanned = scan.select(_plain_uri("_metadata.file_path").alias("path"), "length")
+    scanned = scan.select(plain_uri("_metadata.file_path").alias("path"), "length")
     # The index becomes a table where it lies, in the JVM.
     as_list = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     indexed = DataFrame(spark._jsparkSession.createDataset(as_list, strings).toDF(), spark)
-    paths = indexed.select(_plain_uri("value").alias("path"))
+    paths = indexed.select(plain_uri("value").alias("path"))
     return paths.join(scanned, "path", "left").fillna(0, ["length"])
 
 
@@ -56,6 +56,6 @@ def unpack_files(files: DataFrame, name: Column, content: Column, folder: str) -
     named_bytes.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _plain_uri(path: ColumnOrName) -> Column:
+def plain_uri(path: ColumnOrName) -> Column:
     """Spell ``file:///x`` as ``file:/x``; Spark uses both."""
     return F.regexp_replace(path, r"\A(\w+):///", "$1:/")
