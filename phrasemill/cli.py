@@ -11,8 +11,8 @@ from phrasemill.catalog import all_queries
 from phrasemill.functions.measures import POSITIVE_FROM
 from phrasemill.functions.text import PHRASE_WORDS, TextPreparation
 from phrasemill.jobs.feed_tables import EngagementTable, PostTable, TopPostTable
-from phrasemill.jobs.loading import load_posts, load_reviews
-from phrasemill.jobs.post_analysis import analyse_posts
+from phrasemill.jobs.loading import load_posts, load_posts_by_header, load_reviews
+from phrasemill.jobs.post_analysis import analyse_loaded_posts, analyse_posts
 from phrasemill.jobs.review_analysis import analyse_reviews
 from phrasemill.session import build_session
 from phrasemill.similarity import MIN_COSINE, ExactSearch, SampledTermSearch
@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     posts.add_argument("--min-cosine", type=float, default=MIN_COSINE)
     posts.add_argument("--recall", type=float, default=0.99, help="the search effort; 1 is exact")
     posts.add_argument("--seed", type=int, default=0)
+    posts.add_argument("--by-header", action="store_true", help="the files differ in their columns")
 
     stream = command("stream", _stream, uses_stop_words=True)
     stream.add_argument("name", choices=_STREAMS)
@@ -102,7 +103,13 @@ def _analyse_posts(spark: SparkSession, options: argparse.Namespace) -> None:
     is_exact = options.recall == 1
     search = ExactSearch() if is_exact else SampledTermSearch(options.recall, options.seed)
     settings = (stop_words, options.min_cosine, search)
-    _print_tables(analyse_posts(spark, options.input, options.output, *settings))
+    if options.by_header:
+        loaded = load_posts_by_header(spark, options.input, f"{options.output}/loaded")
+        _print_tables(loaded)
+        reports = analyse_loaded_posts(loaded.read("accepted"), options.output, *settings, "row_id")
+    else:
+        reports = analyse_posts(spark, options.input, options.output, *settings)
+    _print_tables(reports)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

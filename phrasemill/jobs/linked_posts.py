@@ -17,7 +17,7 @@ from phrasemill.functions.text import TextPreparation
 from phrasemill.jobs.feed_tables import FeedTable
 from phrasemill.operators.graph import connected_components
 from phrasemill.operators.joins import lookup, smaller_first
-from phrasemill.operators.relational import no_rows
+from phrasemill.operators.relational import no_rows, tagged
 from phrasemill.operators.tfidf import IdfModel, to_bags
 from phrasemill.operators.versions import signed
 from phrasemill.reports.post_phrases import authored
@@ -27,7 +27,7 @@ from phrasemill.similarity.buckets import PAIR, Buckets, to_postings
 from phrasemill.similarity.join import scored
 from phrasemill.similarity.outlines import OUTLINE, may_reach
 from phrasemill.similarity.prefixes import prefix_buckets
-from phrasemill.sources.store import Appended, Replaced, Store, Summed
+from phrasemill.sources.store import Appended, Store, Summed
 from phrasemill.workspace import materialize_as_table
 
 # Like ``Store.read_for``: from a table's name, the wanted rows and their keys to stored rows.
@@ -39,7 +39,11 @@ _LINK_TABLES = {
         f"vector_id string, {OUTLINE}, bucket bigint, previous bigint", ["bucket"]
     ),
     "links": Appended("vector_id string, other_id string, score double", ["vector_id"]),
-    "members": Summed("vector_id string, post_id bigint, sign bigint", ["vector_id", "post_id"]),
+    "members": Summed(
+        "vector_id string, post_id bigint, sign bigint",
+        ["vector_id", "post_id"],
+        found_by=["vector_id"],
+    ),
 }
 
 _CHUNK_POSTS = 256
@@ -98,7 +102,7 @@ class LinkedPostTable(FeedTable):
         unseen = lookup(documents, known, "vector_id", "anti").withColumn("id", F.col("vector_id"))
         vectors = materialize_as_table(self._weighed(Corpus(unseen, is_grouped=True)))
         postings = to_postings(prefix_buckets(vectors, self._min_cosine, F.lit(0)))
-        postings = materialize_as_table(postings.drop("group", "copies", "at"))
+        postings = materialize_as_table(postings.drop("group", "at"))
         links = self._new_links(vectors, postings, stored)
 
         def links_of(wanted: DataFrame) -> DataFrame:
@@ -190,14 +194,24 @@ class SimilarPairTable(LinkedPostTable):
 class MessageClusterTable(LinkedPostTable):
     """Each post's message: all posts that a chain of similar pairs leads to, named by the first."""
 
-    derived = _LINK_TABLES | {
-        "clusters": Replaced("post_id bigint, vector_id string, cluster_id bigint", ["post_id"]),
+    _TOTALS = {
+        "clusters": Summed(
+            "cluster_id bigint, post_id bigint, vector_id string, n_posts bigint",
+            ["cluster_id", "post_id", "vector_id"],
+            found_by=["cluster_id"],
+        ),
+        "seats": Summed(
+            "vector_id string, cluster_id bigint, n_posts bigint",
+            ["vector_id", "cluster_id"],
+            found_by=["vector_id"],
+        ),
         "sizes": Summed("cluster_id bigint, n_posts bigint", ["cluster_id"]),
     }
+    derived = _LINK_TABLES | _TOTALS
 
     def clusters(self) -> DataFrame:
         """``post_id, cluster_id, n_posts`` for every post that has an author and a text."""
-        placed = self.store.read("clusters").where("cluster_id IS NOT NULL")
+        placed = self.store.read("clusters").drop("n_posts")
         sized = lookup(placed, self.store.read("sizes"), "cluster_id")
         return sized.select("post_id", "cluster_id", "n_posts")
 
@@ -207,7 +221,7 @@ class MessageClusterTable(LinkedPostTable):
         """Regroup the clusters that a post leaves or comes near; they may split or join up."""
         near = links_of(moves).select(F.col("other_id").alias("vector_id"))
         touched = materialize_as_table(near.union(moves.select("vector_id")).distinct())
-        seeds = lookup(stored("clusters", touched, ["vector_id"]), touched, "vector_id", "semi")
+        seeds = lookup(stored("seats", touched, ["vector_id"]), touched, "vector_id", "semi")
         affected = materialize_as_table(seeds.select("cluster_id").distinct())
         before = stored("clusters", affected, ["cluster_id"])
         before = materialize_as_table(lookup(before, affected, "cluster_id", "semi"))
@@ -215,16 +229,11 @@ class MessageClusterTable(LinkedPostTable):
         staying = before.join(moves, "post_id", "anti").select("post_id", "vector_id")
         posts = staying.unionByName(moves.where("sign > 0").drop("sign"))
         after = _clustered(materialize_as_table(posts), links_of)
-        old = before.selectExpr("post_id", "vector_id AS old_vector", "cluster_id AS old_cluster")
-        changed = after.join(old, "post_id", "full")
-        changed = changed.where("NOT (vector_id <=> old_vector AND cluster_id <=> old_cluster)")
-        changed = materialize_as_table(changed)
-        amounts = changed.selectExpr("cluster_id", "1 AS n_posts").union(
-            changed.selectExpr("old_cluster", "-1")
-        )
+        amounts = tagged(after, "n_posts", 1).unionByName(before.withColumn("n_posts", F.lit(-1)))
+        changed = materialize_as_table(self._TOTALS["clusters"].add_up(amounts))
         return {
-            "clusters": changed.select("post_id", "vector_id", "cluster_id"),
-            "sizes": self.derived["sizes"].add_up(amounts.where("cluster_id IS NOT NULL")),
+            name: kind.add_up(changed.select(*kind.keys, "n_posts"))
+            for name, kind in self._TOTALS.items()
         }
 
 

@@ -24,7 +24,8 @@ def write(rows: DataFrame, path: str, keys: Sequence[str]) -> StructType:
         return rows.schema
     n_shards = task_count(rows.sparkSession)
     name = f"shard_of_{n_shards}_by_{'_'.join(keys)}"
-    placed = rows.repartition(n_shards, *keys).withColumn(name, _shard(keys, n_shards))
+    # Unlike a plain shuffle, this splits the shard of a hot key over several tasks.
+    placed = rows.hint("rebalance", n_shards, *keys).withColumn(name, _shard(keys, n_shards))
     placed.sortWithinPartitions(name, *keys).write.partitionBy(name).parquet(path)
     # Without rows there would be no file to hold the schema.
     rows.limit(0).write.mode("ignore").parquet(f"{path}/{name}=0")
@@ -68,5 +69,5 @@ def pruning(
 
 
 def _shard(keys: Sequence[str], n_shards: int) -> Column:
-    """The task that a shuffle by ``keys`` chooses, so that each task writes a single file."""
+    """The task that a shuffle by ``keys`` chooses, so that a shard is mostly a single file."""
     return F.pmod(F.hash(*keys), F.lit(n_shards))

@@ -65,10 +65,14 @@ class Replaced:
 
 @dataclass(frozen=True)
 class Summed:
-    """A table of totals per key, whose changes add to them. A row of zeros disappears."""
+    """A table of totals per key, whose changes add to them. A row of zeros disappears.
+
+    If it is looked up by only some of its keys, ``found_by`` names those.
+    """
 
     schema: str
     keys: Sequence[str]
+    found_by: Sequence[str] = ()
 
     def merge(self, full: DataFrame, changes: DataFrame) -> DataFrame:
         """The current rows, given the last full state and all changes since."""
@@ -250,7 +254,7 @@ class Store:
         """Write the changes of the ``span`` updates up to ``version``, or else the full state."""
         extent = f"{_CHANGES}{span}" if span else _FULL
         folder = f"{version:08d}-{extent}-{uuid.uuid4().hex[:12]}-{label}".removesuffix("-")
-        keys = {**{name: kind.keys for name, kind in self._kinds.items()}, **(keys or {})}
+        keys = {**{name: _layout(kind) for name, kind in self._kinds.items()}, **(keys or {})}
 
         def write(name: str) -> None:
             location = f"{self.path}/{folder}/{name}"
@@ -267,6 +271,10 @@ class Store:
         Location(self.spark, f"{self.path}/{_MARKERS}/{folder}").create_empty_file()
 
 
+def _layout(kind: TableKind) -> Sequence[str]:
+    return kind.found_by if isinstance(kind, Summed) and kind.found_by else kind.keys
+
+
 def _parse(folder: str) -> _Write | None:
     parts = re.fullmatch(rf"(\d+)-(?:{_FULL}|{_CHANGES}(\d*))-[0-9a-f]+-?(.*)", folder)
     if parts is None:

@@ -3,14 +3,20 @@
 import csv
 import io
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
 
-from tests.brute_force import similar_pairs, tfidf
-from tests.compare import assert_same_rows
+from phrasemill.jobs.linked_posts import MessageClusterTable, SimilarPairTable
+from phrasemill.jobs.loading import load_posts_by_header
+from phrasemill.jobs.post_analysis import analyse_loaded_posts
+from phrasemill.reports.slogans import slogans
+from phrasemill.sources.tables import DataFolder
+from tests.brute_force import clusters_after_feed, pairs_after_feed, similar_pairs, tfidf
+from tests.compare import assert_same_rows, rows_of
 
 QUERIES = (
     "stream_message_clusters",
@@ -23,6 +29,7 @@ QUERIES = (
     "similar_posts_across_authors",
 )
 NEEDED = ["handle", "text", "time", "is_retweet", "retweet_count", "favorite_count"]
+POSTS = "post_id long, handle string, text string"
 
 
 @pytest.fixture(scope="module", params=["odd", "sample", "empty"])
@@ -32,39 +39,6 @@ def data(request):
     return results
 
 
-def weights_after_feed(tables):
-    """The weights of each post's latest version, under the archive's per-author IDF."""
-    archive = tables.authored.values()
-    sizes = Counter(post["handle"] for post in archive)
-    held = Counter((post["handle"], term) for post in archive for term in set(post["terms"]))
-    feed = sorted(tables.rows("post_feed"), key=lambda row: (row["fetched_at"], row["fetch_id"]))
-    latest = {row["post_id"]: (row["handle"], row["text"]) for row in tables.rows("posts") + feed}
-    return {
-        key: {
-            term: n * math.log((sizes[handle] + 1) / (held[handle, term] + 1))
-            for term, n in Counter(tables.terms(text, '!,?."')).items()
-        }
-        for key, (handle, text) in latest.items()
-        if handle is not None and text is not None
-    }
-
-
-def pairs_after_feed(tables):
-    before = similar_pairs(tfidf(tables.authored, "handle"))
-    after = similar_pairs(weights_after_feed(tables))
-    return [(*pair, score, pair not in before) for pair, score in after.items()]
-
-
-def clusters_after_feed(tables):
-    weights = weights_after_feed(tables)
-    groups = {key: {key} for key in weights}
-    for a, b in similar_pairs(weights):
-        if groups[a] is not groups[b]:
-            groups[a] |= groups[b]
-            groups.update(dict.fromkeys(groups[b], groups[a]))
-    return [(key, min(group), len(group)) for key, group in groups.items()]
-
-
 def slogans_of(posts, min_posts=3):
     """Lengthen all frequent runs a term at a time, and strike those that a longer one equals."""
     places = [(key, at) for key, post in posts.items() for at in range(len(post["terms"]))]
@@ -149,3 +123,70 @@ def test_records_by_header(data):
                 counts = [field and int(field) for field in fields[4:]]
                 expected.append((len(expected), file["file_id"], *fields[:4], *counts))
     assert_same_rows(data.table("posts_load_by_header"), expected)
+
+
+def test_long_and_self_repeating_slogans(spark, text):
+    chance, speech = random.Random(0), [f"w{number}" for number in range(300)]
+    wordings = [speech, speech, speech[:257], speech[1:], speech[44:], ["ha"] * 40, ["ha"] * 17]
+    wordings += [chance.choices(["ha", "ho"], k=chance.randrange(1, 35)) for _ in range(40)]
+    posts = {key: {"handle": "a", "terms": terms} for key, terms in enumerate(wordings)}
+    table = spark.createDataFrame([(n, "a", " ".join(w)) for n, w in enumerate(wordings)], POSTS)
+    assert_same_rows(slogans(table, text, min_posts=2), slogans_of(posts, min_posts=2))
+
+
+def test_pairs_from_pruned_lookups_survive_the_same_feed_twice(spark, odd, tmp_path):
+    folder = DataFolder(spark, odd.folder)
+    table = SimilarPairTable(spark, str(tmp_path), folder.post_text, small_bytes=0)
+    table.build(folder.posts)
+    for _ in range(2):
+        table.merge(folder.table("post_feed"))
+        assert_same_rows(table.pairs(), pairs_after_feed(odd.tables))
+
+
+def test_an_edit_splits_one_cluster_and_joins_up_two_others(spark, text, tmp_path):
+    def wording(start):
+        return " ".join(f"w{number}" for number in range(start, start + 20))
+
+    # Wordings three words apart are similar, and six apart they are not.
+    starts = [0, 3, 6, 100, 106, *range(200, 2200, 20)]
+    archive = spark.createDataFrame([(n, "a", wording(at)) for n, at in enumerate(starts)], POSTS)
+    table = MessageClusterTable(spark, str(tmp_path), text, small_bytes=0)
+    table.build(archive)
+    before = [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1), (4, 4, 1)]
+    assert_same_rows(table.clusters().where("post_id < 5"), before)
+
+    edit = spark.createDataFrame([(1, "a", wording(103))], POSTS)
+    table.merge(edit.selectExpr("*", "1L AS fetch_id", "current_timestamp() AS fetched_at"))
+    after = [(0, 0, 1), (1, 1, 3), (2, 2, 1), (3, 1, 3), (4, 1, 3)]
+    assert_same_rows(table.clusters().where("post_id < 5"), after)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up exports, some of them broken on purpose.
+    forth, back = ",".join(NEEDED), ",".join(reversed(NEEDED))
+    files = {
+        10: f'lang,{back},lang,\r\nen,2,1,False,,"two\n""lines""",bo,de,\r\n\r\nen,1K,1,,,x,bo,,',
+        9: f'{forth},"post_id"\nal, one ,t,False,,+3,none\nal,too few\nal, one ,t,False,,+3,none',
+        11: f"{forth},text\nal,twice,,,1,2,again\n",
+        12: "handle,text\nal,no counts\n",
+        13: "",
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, content in files.items():
+        (inbox / f"{number}.csv").write_bytes(content.encode())
+    loaded = load_posts_by_header(spark, str(inbox), str(tmp_path / "out"), "mixed", cache=True)
+
+    assert spark.catalog.isCached("mixed")
+    assert list(map(tuple, spark.table("mixed").drop("file").orderBy("row_id").collect())) == [
+        (0, "al", " one ", "t", "False", None, 3, {"post_id": "none"}),
+        (1, "al", " one ", "t", "False", None, 3, {"post_id": "none"}),
+        (2, "bo", 'two\n"lines"', None, "False", 1, 2, {"lang": "en"}),
+    ]
+    assert_same_rows(
+        loaded.read("quarantine").drop("file"),
+        [("wrong_field_count", "al,too few"), ("bad_favorite_count", "en,1K,1,,,x,bo,,")],
+    )
+    skipped = loaded.read("skipped_files").orderBy("file").select("problem")
+    assert rows_of(skipped) == [("bad_header",), ("bad_header",), ("empty_file",)]
+    reports = analyse_loaded_posts(spark.table("mixed"), f"{tmp_path}/r", [], id_column="row_id")
+    assert_same_rows(reports.read("authors").select("handle", "n_posts"), [("al", 2), ("bo", 1)])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from phrasemill.jobs.feed_tables import EngagementTable, TopPostTable
+from phrasemill.jobs.linked_posts import MessageClusterTable
 from phrasemill.models.naive_bayes import NaiveBayes
 from phrasemill.operators.versions import thin_repeats
 from phrasemill.plans import exports_sql, updates_sql
@@ -19,7 +20,8 @@ from phrasemill.sources.tables import DataFolder, stream_parquet
 from phrasemill.streaming.posts import ExportIngest, RepeatAlerts, TrendingPhrases, follow_feed
 from phrasemill.streaming.reviews import DailyRatings, FeedbackSentiment, LivePhraseCounts
 from tests import odd_tables
-from tests.compare import assert_matches_sql, rows_of
+from tests.brute_force import clusters_after_feed
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 SCHEMAS = {
     "reviews": schemas.REVIEWS,
@@ -117,6 +119,13 @@ def test_engagement(spark, odd, deliver, output):
     assert_matches_sql(table.engagement(), updates_sql.STREAM_AUTHOR_ENGAGEMENT, odd.folder)
 
 
+def test_message_clusters(spark, odd, folder, deliver, output):
+    table = MessageClusterTable(spark, output, folder.post_text, compact_after=2)
+    table.build(folder.posts)
+    deliver("post_feed", lambda feed: follow_feed(table, feed))
+    assert_same_rows(table.clusters(), clusters_after_feed(odd.tables))
+
+
 def test_top_posts(spark, odd, deliver, output):
     table = TopPostTable(spark, output)
     deliver("post_feed", lambda feed: follow_feed(table, feed))
