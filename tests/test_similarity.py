@@ -273,6 +273,30 @@ class TestTwentyThousandRewordings:
         assert sum(row.score >= fifth_best[row.post_id] - 1e-9 for row in found) >= 0.85 * 5 * 300
 
 
+@pytest.mark.parametrize("count, tile_side", [(300, 16), (20_000, buckets.TILE_SIDE)])
+def test_nearest_posts_in_a_crowd_equal_brute_force(spark, text, count, tile_side):
+    # Made-up rewordings, each without 5 of the same 30 words.
+    chance, held = random.Random(0), np.zeros((count, 30))
+    for words in held:
+        words[chance.sample(range(30), 25)] = 1
+    texts = [" ".join(f"w{n}" for n in np.flatnonzero(words)) for words in held]
+    texts += [f"unique{n}" for n in range(2 * count)]
+    posts = spark.createDataFrame(enumerate(texts), "post_id long, text string")
+    search = SampledTermSearch(recall=0.9, draws=64, tile_side=tile_side)
+    found = similar_texts.nearest_posts(posts, text, search=search).where("post_id < 300").collect()
+
+    weights = held * np.log((3 * count + 1) / (held.sum(0) + 1))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = (weights[:300] @ weights.T).round(9)
+    np.fill_diagonal(cosines, 0)
+    fifth_best = np.sort(cosines)[:, -5]
+    assert sum(row.score >= fifth_best[row.post_id] - 1e-9 for row in found) == 5 * 300
+    closest = np.argsort(-cosines, kind="stable")[:, :5]
+    assert {row[:3] for row in found} == {
+        (post_id, other, place + 1) for (post_id, place), other in np.ndenumerate(closest)
+    }
+
+
 class TestAThirdOfAllPostsAreCopies:
     """Listing the 200 million pairs among the copies would take hours; these take seconds."""
 
