@@ -12,9 +12,9 @@ nearly all windows empty, so nearly nothing is hashed or shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.expressions import array_literal, bind
@@ -46,10 +46,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id``, the sorted ``licenses`` found in its whole text, and the ``matches``.
 
-    A match has its ``containment`` and the numbers, from 0, of its first and last word. Words are
-    runs of letters and digits, in any case. Even the least favourable match is retrieved with the
-    probability ``recall``. Where licenses of one family match the same words, those that explain
-    the most of them stay, ties included.
+    Each place where a license stands is a match, with its ``containment`` and the numbers, from 0,
+    of its first and last word. Words are runs of letters and digits, in any case. Even the least
+    favourable match is retrieved with the probability ``recall``. Where licenses of one family
+    match the same words, those that explain the most of them stay, ties included.
 
     A null or empty text has no licenses. Repeated rows and rows without an id are scanned like any
     other. Other columns are ignored; no rows give no rows.
@@ -82,7 +82,8 @@ def scan_licenses(
     probes = windows.select("row", "held", "hits", F.explode(_band_keys("held")).alias("band"))
     retrieved = probes.join(F.broadcast(index), "band").drop("band").distinct()
     candidates = retrieved.join(F.broadcast(known), "template")
-    found = _best_matches(_verified(candidates, min_containment, shingle_words))
+    longest = max(window for window, _ in shapes) + shingle_words
+    found = _best_matches(_verified(candidates, min_containment, shingle_words), longest)
 
     matches = F.coalesce("matches", F.array().cast(f"array<{_MATCH}>"))
     return (
@@ -112,7 +113,7 @@ def _prepared(documents: DataFrame, templates: Sequence[Template], shingle_words
     rows = rows.select(*keys, F.transform(_word_runs(shingle_words), _hash).alias("shingles"))
     needed = F.greatest(F.size("shingles") * _OVERLAP / (_OVERLAP - 1), F.lit(_OVERLAP))
     window = F.pow(2, F.ceil(F.log2(needed))).cast("int").alias("window")
-    return rows.select(*keys, F.array_distinct("shingles").alias("wanted"), window)
+    return rows.select(*keys, "shingles", F.array_distinct("shingles").alias("wanted"), window)
 
 
 def _word_runs(shingle_words: int) -> Column:
@@ -159,30 +160,74 @@ def _band_keys(shingles: str) -> Column:
 
 
 def _verified(candidates: DataFrame, min_containment: float, shingle_words: int) -> DataFrame:
-    shared = F.size(F.array_intersect("held", "wanted"))
-    places = F.filter("hits", lambda hit: F.array_contains("wanted", hit.shingle)).place
+    """A match for each stretch of a window that follows the template and contains enough of it.
+
+    If only the window as a whole does, as when clauses were moved, that is the match.
+    """
+
+    def is_enough(hits: Column) -> Column:
+        return F.size(F.array_distinct(hits.shingle)) / F.size("wanted") >= min_containment
+
+    contained = F.size(F.array_intersect("held", "wanted")) / F.size("wanted") >= min_containment
+    own = F.filter("hits", lambda hit: F.array_contains("wanted", hit.shingle))
+    in_order = F.explode_outer(F.filter(bind(own, _stretches), is_enough))
+    places = candidates.where(contained).withColumn("stretch", in_order)
+    places = places.withColumn("hits", F.coalesce("stretch", own))
+
+    shared = F.size(F.array_distinct("hits.shingle"))
     match = F.struct(
         "license",
         "family",
         (shared / F.size("wanted")).alias("containment"),
         (2 * shared - F.size("wanted")).alias("explained"),
-        F.array_min(places).alias("first_word"),
-        (F.array_max(places) + shingle_words - 1).alias("last_word"),
+        F.array_min("hits.place").alias("first_word"),
+        (F.array_max("hits.place") + shingle_words - 1).alias("last_word"),
+        "template",
+        F.isnotnull("stretch").alias("in_order"),
     )
-    matches = candidates.select("row", match.alias("match"))
-    return matches.where(F.col("match.containment") >= min_containment)
+    return places.select("row", match.alias("match"))
+
+
+def _stretches(hits: Column) -> Column:
+    """The ``hits``, split wherever they go back in the template's ``shingles``."""
+
+    def is_edge(at: Column) -> Column:
+        before = F.array_position("shingles", F.get(hits, at - 1).shingle).cast("int")
+        later = F.slice("shingles", before + 1, F.size("shingles"))
+        return F.coalesce(~F.array_contains(later, F.get(hits, at).shingle), F.lit(True))
+
+    def between(edges: Column) -> Column:
+        starts = F.slice(edges, 1, F.size(edges) - 1)
+        return F.transform(starts, lambda start, n: F.slice(hits, start + 1, edges[n + 1] - start))
+
+    return bind(F.filter(F.sequence(F.lit(0), F.size(hits)), is_edge), between)
+
+
+def _best_matches(matches: DataFrame, longest: int) -> DataFrame:
+    """A text's matches, each place once, unless one of its family explains that place better.
+
+    No match has more than ``longest`` words, so only those that begin so near can overlap.
+    """
+    family = Window.partitionBy("row", "match.family").orderBy("match.first_word")
+    nearby = F.collect_list("match").over(family.rangeBetween(-longest, longest))
+    match = F.col("match")
+
+    def unbeaten(rows: DataFrame, beats: Callable[[Column], Column]) -> DataFrame:
+        def wins(rival: Column) -> Column:
+            overlaps = (rival.first_word <= match.last_word) & (match.first_word <= rival.last_word)
+            return overlaps & beats(rival)
 
+        return rows.withColumn("rivals", nearby).where(~F.exists("rivals", wins)).drop("rivals")
 
-def _best_matches(matches: DataFrame) -> DataFrame:
-    """Each license's best match in a text, unless one of its family explains that place better."""
-    merit = F.struct("match.explained", -F.col("match.first_word"), -F.col("match.last_word"))
-    best = matches.groupBy("row", "match.license").agg(F.max_by("match", merit).alias("match"))
-    listed = best.groupBy("row").agg(F.sort_array(F.collect_list("match")).alias("all"))
+    # A window with the end of one notice and the start of the next also holds a whole template.
+    def is_its_source(rival: Column) -> Column:
+        return (rival.template == match.template) & rival.in_order & ~match.in_order
 
-    def beats(rival: Column, match: Column) -> Column:
-        overlaps = (rival.first_word <= match.last_word) & (match.first_word <= rival.last_word)
-        return overlaps & (rival.family == match.family) & (rival.explained > match.explained)
+    def explains_more(rival: Column) -> Column:
+        theirs, ours = (F.array(m.first_word, m.last_word, m.template) for m in (rival, match))
+        is_twin = (rival.license == match.license) & (rival.explained == match.explained)
+        return (rival.explained > match.explained) | (is_twin & (theirs < ours))
 
-    unbeaten = F.filter("all", lambda match: ~F.exists("all", lambda rival: beats(rival, match)))
-    shown = F.transform(unbeaten, lambda match: match.dropFields("family", "explained"))
-    return listed.select("row", shown.alias("matches"))
+    best = unbeaten(unbeaten(matches.repartition("row").distinct(), is_its_source), explains_more)
+    shown = match.dropFields("family", "explained", "template", "in_order")
+    return best.groupBy("row").agg(F.sort_array(F.collect_list(shown)).alias("matches"))

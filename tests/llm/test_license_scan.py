@@ -1,6 +1,7 @@
 """Finding license wordings in made-up documents, with no Python in the plan."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -22,6 +23,35 @@ def test_every_wording_is_found_at_any_offset_and_told_from_its_relatives(spark)
     assert licenses(spark, texts) == [[template.license] for template, _ in cases]
 
 
+def test_relatives_side_by_side_each_keep_their_place(spark):
+    wordings = {template.license: template.text for template in TEMPLATES}
+    cases = [
+        *product(["BSD-2-Clause", "BSD-3-Clause"], repeat=2),
+        *product(["BSD-2-Clause", "BSD-3-Clause"], repeat=3),
+        *product(["GPL-2.0", "GPL-3.0", "LGPL-2.1"], repeat=2),
+        *product(["CC-BY-4.0", "CC-BY-NC-SA-3.0"], repeat=2),
+    ]
+    texts, expected = [], []
+    for names, gap in product(cases, (0, 1, 7, 40, 300)):
+        words, places = [], []
+        for name in names:
+            words += prose(1, gap).split()
+            notice = re.findall(r"[^\W_]+", wordings[name])
+            places.append((name, 1.0, len(words), len(words) + len(notice) - 1))
+            words += notice
+        texts.append(" ".join(words))
+        expected.append((sorted(set(names)), sorted(places)))
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [(row.licenses, row.matches) for row in found] == expected
+
+
+def test_a_wording_with_its_halves_swapped_is_one_match(spark):
+    head, tail = prose(5, 31), prose(6, 31)
+    templates = [Template("own", "own", f"{head} {tail}")]
+    found = scan_licenses(documents(spark, [(1, f"{tail} {head}")]), templates)
+    assert found.first().matches == [("own", 58 / 60, 0, 61)]
+
+
 def test_containment_decides_as_in_brute_force(spark):
     wording = prose(5, 62)
     texts = [
@@ -45,7 +75,11 @@ def test_odd_rows_and_the_places_of_matches(spark):
         *enumerate(AWKWARD_TEXTS), (3, "one"), (20, "all the rights were reserved; MIT license")
     ]
     found = scan_licenses(documents(spark, [*clean, (30, long), (30, long), (None, long)]))
-    matches = (("LicenseRef-All-Rights-Reserved", 1.0, 0, 2), ("MIT", 1.0, 100_003, 100_006))
+    matches = (
+        ("LicenseRef-All-Rights-Reserved", 1.0, 0, 2),
+        ("LicenseRef-All-Rights-Reserved", 1.0, 100_007, 100_009),
+        ("MIT", 1.0, 100_003, 100_006),
+    )
     expected = [(doc_id, ()) for doc_id, _ in clean] + [(n, matches) for n in (30, 30, None)]
     assert bag((row.doc_id, tuple(row.matches)) for row in found.collect()) == bag(expected)
 
