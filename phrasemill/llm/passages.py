@@ -27,9 +27,12 @@ _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int32(), "spans": pa.
 class RepeatRules:
     """What counts as a repeat. Nothing shorter than ``min_words`` does.
 
-    Paragraphs are the lines of a text. Two are alike if their sets of ``shingle_words``-word
-    shingles have a Jaccard similarity of ``min_jaccard``. There are as many bands of ``band_rows``
-    as it takes to find the share ``recall`` of the pairs right at that threshold.
+    A line of ``min_words`` is a paragraph. Consecutive shorter lines, as in wrapped text, form one
+    up to the next blank line, and consecutive blocks that are still too short form one together.
+
+    Two paragraphs are alike if their sets of ``shingle_words``-word shingles have a Jaccard
+    similarity of ``min_jaccard``. There are as many bands of ``band_rows`` as it takes to find the
+    share ``recall`` of the pairs right at that threshold.
     """
 
     min_words: int = 50
@@ -71,7 +74,13 @@ class _Texts:
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the length of each paragraph that is long enough."""
         line_feeds = np.flatnonzero(self._words.code_points == ord("\n"))
-        edges = np.r_[0, np.searchsorted(self._words.starts, line_feeds), self.offsets[-1]]
+        lines, feeds = np.unique_counts(np.searchsorted(self._words.starts, line_feeds))
+        edges = self.offsets
+        # Long lines are set apart first, then long blocks. What lies between them stays together.
+        for breaks in (lines, lines[feeds > 1]):
+            pieces = np.union1d(edges, breaks)
+            is_long = np.diff(pieces) >= self._rules.min_words
+            edges = np.unique(np.r_[edges, pieces[:-1][is_long], pieces[1:][is_long]])
         long_enough = np.diff(edges) >= self._rules.min_words
         return edges[:-1][long_enough], np.diff(edges)[long_enough]
 

@@ -1,7 +1,7 @@
 """Removing repeated paragraphs and passages, against brute force."""
 
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +11,29 @@ from phrasemill.llm.substring_dedup import remove_repeats, without_repeats
 from tests.llm.corpus import AWKWARD_TEXTS, bag, documents, prose, reworded, smallest_reachable
 
 
+def paragraphs(text):
+    """The words of each long line, long block of short lines, and run of short blocks."""
+    blocks = [[]]
+    for words in map(str.split, text.split("\n")):
+        if 0 < len(words) < 50:
+            blocks[-1] += words
+        else:
+            blocks += [words, []]
+    for is_long, run in groupby(blocks, lambda words: len(words) >= 50):
+        yield from run if is_long else [sum(run, [])]
+
+
+def wrapped(text, width, line_end="\n"):
+    words = text.split()
+    return line_end.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 def remaining_words(texts):
     """Each text's words without later members of paragraph clusters and repeated 50-word runs."""
     shingles, goes = {}, [set() for _ in texts]
     for doc_id, text in enumerate(texts):
         start = 0
-        for words in map(str.split, text.split("\n")):
+        for words in paragraphs(text):
             if len(words) >= 50:
                 shingles[doc_id, start, len(words)] = set(zip(*(words[n:] for n in range(5))))
             start += len(words)
@@ -54,6 +71,25 @@ def test_removals_equal_brute_force(spark, block_rows):
         assert text == row.text
 
 
+def test_near_copies_made_of_short_lines_go(spark):
+    # Made-up copies with an edit in every 50 words, which the exact check cannot find.
+    passage = prose(1, 196)
+    copies = [reworded(passage, *range(first, 196, 49)) for first in range(4, 49, 8)]
+    head, tail, line = wrapped(prose(2, 80), 9), wrapped(prose(3, 30), 9), prose(4, 60)
+    kept = {
+        wrapped(passage, 10): wrapped(passage, 10),
+        wrapped(copies[0], 10): "",
+        wrapped(copies[1], 13, "\r\n"): "",
+        wrapped(copies[2], 20, "\n\n"): "",
+        copies[3]: "",
+        f"{head}\n \n{wrapped(copies[4], 9)}\n\n{tail}": f"{head}\n \n{tail}",
+        f"{line}\n{wrapped(copies[5], 1)}": line,
+    }
+    found = sorted(remove_repeats(documents(spark, enumerate(kept))).collect())
+    assert [row.text for row in found] == list(kept.values())
+    assert [row.text.split() for row in found] == list(remaining_words(list(kept)))
+
+
 def test_odd_rows_and_the_gaps_around_a_cut(spark):
     shared, own, long = prose(1, 98), prose(2, 60), prose(3, 120_000)
     untouched = [*enumerate(2 * AWKWARD_TEXTS), (30, shared), (30, shared), (None, shared)]
