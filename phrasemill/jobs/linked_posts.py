@@ -27,6 +27,7 @@ from phrasemill.similarity.buckets import PAIR, Buckets, to_postings
 from phrasemill.similarity.join import scored
 from phrasemill.similarity.outlines import OUTLINE, may_reach
 from phrasemill.similarity.prefixes import prefix_buckets
+from phrasemill.similarity.sifting import sifted
 from phrasemill.sources.store import Appended, Store, Summed
 from phrasemill.workspace import materialize_as_table
 
@@ -126,13 +127,14 @@ class LinkedPostTable(FeedTable):
         """The links of new vectors with themselves, each other and stored ones, from both ends."""
         keep = may_reach(self._min_cosine)
         indexed = Buckets.of(stored("postings", postings, ["bucket"]))
-        among_new = ExactSearch().candidates(vectors, self._min_cosine, F.lit(0), keep)
+        among_new = ExactSearch().candidates(vectors, self._min_cosine, F.lit(0), F.lit(True))
         with_stored = Buckets.of(postings).pairs_with(indexed, keep)
         candidates = materialize_as_table(among_new.union(with_stored))
 
         new = vectors.select("vector_id", "weights")
         partners = candidates.select(F.col(PAIR[1]).alias("vector_id"))
-        pairs = scored(candidates, new, stored("vectors", partners, ["vector_id"]).unionByName(new))
+        known = stored("vectors", partners, ["vector_id"]).unionByName(new)
+        pairs = scored(sifted(candidates, known, self._min_cosine), new, known)
         similar = pairs.where(comparable("score") >= self._min_cosine).select(*PAIR, "score")
         forth = materialize_as_table(similar).toDF("vector_id", "other_id", "score")
         back = forth.select("other_id", "vector_id", "score")

@@ -55,11 +55,13 @@ class IdfModel:
     """Document frequencies, fitted separately within each ``by`` group or over all documents.
 
     ``frequencies`` has the columns ``*by, term, doc_freq`` and ``sizes`` has ``*by, n_docs``.
+    A model that has just been fitted knows the documents that it was ``fitted_on``.
     """
 
     frequencies: DataFrame
     sizes: DataFrame
     by: tuple[str, ...] = ()
+    fitted_on: DataFrame | None = None
 
     @classmethod
     def fit(cls, bags: DataFrame, by: Sequence[str] = ()) -> IdfModel:
@@ -69,6 +71,7 @@ class IdfModel:
             frequencies=held.groupBy(*by, "term").agg(F.count("*").alias("doc_freq")),
             sizes=bags.groupBy(*by).agg(F.count("*").alias("n_docs")),
             by=tuple(by),
+            fitted_on=bags,
         )
 
     @classmethod

@@ -27,7 +27,8 @@ from phrasemill.similarity import (
     Search,
     find_similar,
 )
-from phrasemill.similarity.join import LINK, expand, scored
+from phrasemill.similarity.buckets import PAIR
+from phrasemill.similarity.join import expand, scored
 from phrasemill.similarity.neighbours import closest_vectors
 from phrasemill.workspace import materialize
 
@@ -120,15 +121,19 @@ def idf_scopes(
     corpus = by_author.corpus
     overall = find_similar(corpus, corpus.fit_idf(per_group=False), min_cosine)
 
-    links = by_author.links.select(*LINK).union(overall.links.select(*LINK)).distinct()
-    for matches, name in ((by_author, "score_by_author"), (overall, "score_overall")):
-        vectors = matches.vectors.select("vector_id", "weights")
-        links = scored(links, vectors, vectors, "left").withColumnRenamed("score", name)
+    links = by_author.candidates.union(overall.candidates).distinct()
+    for matches, name in ((by_author, "by_author"), (overall, "overall")):
+        vectors = matches.vectors.select("vector_id", F.col("copies").alias(name), "weights")
+        links = scored(links, vectors, vectors, "left").withColumnRenamed("score", f"score_{name}")
         links = links.drop("weights_a", "weights_b")
+    # A post can have a vector under just one of the two.
+    copies = (F.expr(f"coalesce(by_author_{end}, overall_{end}) AS copies_{end}") for end in "ab")
+    links = links.select(*PAIR, *copies, "score_by_author", "score_overall")
 
     author_finds = comparable("score_by_author") >= min_cosine
     overall_finds = comparable("score_overall") >= min_cosine
     found_by = F.when(author_finds & overall_finds, "both").when(author_finds, "author")
+    links = links.where(author_finds | overall_finds)
     return expand(links.withColumn("found_by", found_by.otherwise("overall")), corpus)
 
 

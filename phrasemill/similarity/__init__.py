@@ -4,7 +4,7 @@ A join has four steps:
 
 1. ``corpus``: documents with equal contents share one vector, so copies are never compared.
 2. ``prefixes``, ``sampling`` or ``signatures``: vectors that may be similar meet, and become
-   candidates if their ``outlines`` allow it.
+   candidates if their ``suffixes`` or ``outlines`` allow it.
 3. ``join``: each candidate pair gets its true cosine, so no reported pair is ever wrong.
 4. ``Matches``: reports count on the linked vectors, or expand them to pairs of documents.
 """

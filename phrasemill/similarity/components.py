@@ -37,8 +37,9 @@ def similar_components(
         return labelled.withColumn("component", F.coalesce("component", "vector_id"))
 
     if buckets.crowded is None:
-        return labels(confirmed(buckets.pairs(keep)))
-    links = materialize(confirmed(buckets.thinned(group_size=8, deals=2).pairs(keep)))
+        return labels(confirmed(buckets.candidates(min_cosine, F.lit(True))))
+    likely = buckets.likely.select(*PAIR).distinct()
+    links = materialize(confirmed(likely.union(buckets.thinned(group_size=8, deals=2).pairs(keep))))
     return labels(links.union(confirmed(_still_apart(buckets, labels(links), keep))))
 
 

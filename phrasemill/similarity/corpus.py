@@ -12,6 +12,7 @@ from phrasemill.functions.expressions import ColumnOrName
 from phrasemill.functions.vectors import vector_as_bag
 from phrasemill.operators.joins import lookup
 from phrasemill.operators.tfidf import IdfModel, to_bags
+from phrasemill.similarity.weighing import own_vectors
 from phrasemill.workspace import materialize
 
 
@@ -81,6 +82,8 @@ class Corpus:
         With ``rarest_first``, all vectors list their terms in one order, from rare to common.
         Otherwise only those that share an IDF are sure to.
         """
+        if idf is not None and idf.fitted_on is self.documents:
+            return own_vectors(self.documents, bool(idf.by), rarest_first)
         bags = self.distinct_bags()
         if idf is None and not rarest_first:
             length = F.sqrt(F.aggregate("bag.count", F.lit(0.0), lambda total, x: total + x * x))

@@ -1,6 +1,8 @@
 """Exactly each vector's earliest similar vector of another group, without scoring all pairs.
 
-The members of every bucket are met in order of time, in blocks that grow from pass to pass. A
+Of its likely partners, a vector scores the earliest first, and the others only if that one fails.
+
+The members of the remaining buckets are met in order of time, in blocks that grow with each pass. A
 vector leaves a bucket as soon as nothing in the rest of it is earlier than its best match, so in a
 crowd of near copies nearly all leave after the first few members.
 """
@@ -11,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
-from phrasemill.operators.joins import lookup
-from phrasemill.operators.ranking import number_within_groups
+from phrasemill.operators.joins import lookup, with_suffix
+from phrasemill.operators.ranking import number_within_groups, top_k
 from phrasemill.similarity import join
-from phrasemill.similarity.buckets import Buckets
+from phrasemill.similarity.buckets import PAIR, Buckets
 from phrasemill.similarity.outlines import may_reach
 from phrasemill.similarity.prefixes import ExactSearch
 from phrasemill.workspace import materialize_as_table
@@ -30,8 +32,17 @@ def earliest_matches(
     The ``vectors`` list rare terms first, and have the moments ``first`` and ``last`` of any
     ordered type. A match counts only if its ``first`` lies before the vector's ``last``.
     """
-    moments = vectors.select("vector_id", "first", "last")
-    postings = lookup(search.buckets(vectors, min_cosine, F.lit(0)).postings, moments, "vector_id")
+    buckets = search.buckets(vectors, min_cosine, F.lit(0))
+    a, b = PAIR
+    across = buckets.likely.where("group_a <> group_b")
+    likely = across.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS ({a}, {b})")
+    met = buckets.postings.select("vector_id").union(likely.select(a)).distinct()
+    vectors = materialize_as_table(lookup(vectors, met, "vector_id", "semi"))
+    found = _earliest_among(likely.distinct(), vectors, min_cosine)
+    if buckets.postings.isEmpty():
+        return found
+
+    postings = lookup(buckets.postings, vectors.select("vector_id", "first", "last"), "vector_id")
     is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
     mixed = postings.groupBy("bucket").agg(is_mixed).where("is_mixed")
     members = materialize_as_table(lookup(postings, mixed, "bucket", "semi"))
@@ -39,16 +50,12 @@ def earliest_matches(
     members = materialize_as_table(members.withColumn("previous", F.lit(None).cast("long")))
     keep = F.expr("group_a <> group_b AND first_b < last_a") & may_reach(min_cosine)
 
-    seekers, found, start, end = members, None, 0, _GROWTH
+    seekers, start, end = members, 0, _GROWTH
     while True:
         block = members.where(F.col("place").between(start, end - 1))
         sides = (Buckets.of(side, search.tile_side) for side in (seekers, block))
-        links = join.scored(Buckets.pairs_with(*sides, keep), vectors, vectors)
-        offers = links.where(comparable("score") >= min_cosine).selectExpr(
-            "vector_id_a AS vector_id", "struct(first_b AS first, group_b AS group, score) AS match"
-        )
-        offers = offers if found is None else offers.union(found)
-        found = materialize_as_table(offers.groupBy("vector_id").agg(F.min("match").alias("match")))
+        offers = _offers(Buckets.pairs_with(*sides, keep), vectors, min_cosine)
+        found = _earliest(offers.union(found))
 
         next_up = members.where(F.col("place") == end).selectExpr("bucket", "first AS next")
         informed = lookup(lookup(seekers, next_up, "bucket"), found, "vector_id", "left")
@@ -58,3 +65,25 @@ def earliest_matches(
         if seekers.isEmpty():
             return found
         start, end = end, end * _GROWTH
+
+
+def _earliest_among(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    for side, moment in (("_a", "last"), ("_b", "first")):
+        moments = with_suffix(vectors.select("vector_id", moment), side)
+        pairs = lookup(pairs, moments, "vector_id" + side)
+    pairs = materialize_as_table(pairs.where("first_b < last_a").drop("last_a"))
+    leading = top_k(pairs, [PAIR[0]], ["first_b"], 1)
+    found = _earliest(_offers(leading, vectors, min_cosine))
+    unmatched = lookup(pairs, found.select(F.col("vector_id").alias(PAIR[0])), PAIR[0], "anti")
+    return _earliest(_offers(unmatched, vectors, min_cosine).union(found))
+
+
+def _offers(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    links = join.scored(pairs.select(*PAIR), vectors, vectors)
+    return links.where(comparable("score") >= min_cosine).selectExpr(
+        "vector_id_a AS vector_id", "struct(first_b AS first, group_b AS group, score) AS match"
+    )
+
+
+def _earliest(offers: DataFrame) -> DataFrame:
+    return materialize_as_table(offers.groupBy("vector_id").agg(F.min("match").alias("match")))

@@ -16,7 +16,6 @@ from phrasemill.operators.tfidf import IdfModel
 from phrasemill.session import task_count
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.corpus import Corpus
-from phrasemill.similarity.outlines import may_reach
 from phrasemill.similarity.prefixes import ExactSearch
 from phrasemill.similarity.search import Search
 from phrasemill.workspace import materialize
@@ -44,11 +43,14 @@ class Matches:
     with the suffix ``_a`` or ``_b``. It stands for every pair of a copy of one end and a copy of
     the other; a vector with several copies is linked to itself. Counts, clusters and rankings
     work on links directly, so a million copies cost them no more than two.
+
+    ``candidates`` has the ids of all pairs that are scored to find the links.
     """
 
     corpus: Corpus
     vectors: DataFrame
     links: DataFrame
+    candidates: DataFrame
 
     def pairs(self, *columns: ColumnOrName) -> DataFrame:
         """Every pair of documents ``id_a < id_b``, with its link's ``columns`` and ``score``."""
@@ -83,22 +85,23 @@ def find_similar(
     scope: Scope = Scope.ALL,
     search: Search = ExactSearch(),
     min_terms: int = 1,
+    vectors: DataFrame | None = None,
 ) -> Matches:
     """Link the documents whose cosine under ``idf`` is at least ``min_cosine``.
 
     Documents with only zero weights, or with fewer than ``min_terms`` distinct terms, are never
     linked. An approximate ``search`` may miss links, but each one it returns has its true score.
+    The ``vectors`` of an earlier exact join of all documents under ``idf`` save weighing again.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"min_cosine must be above 0 and at most 1, not {min_cosine}.")
     within = scope is Scope.WITHIN_GROUPS
-    in_order_anyway = within and idf is not None
-    vectors = corpus.vectors(idf, rarest_first=search.needs_term_order and not in_order_anyway)
-    vectors = materialize(vectors).where(F.size("weights") >= min_terms)
+    if vectors is None:
+        in_order_anyway = within and idf is not None
+        vectors = materialize(corpus.vectors(idf, search.needs_term_order and not in_order_anyway))
+    vectors = vectors.where(F.size("weights") >= min_terms)
 
-    keep = may_reach(min_cosine)
-    if scope is Scope.ACROSS_GROUPS:
-        keep &= F.col("group_a") != F.col("group_b")
+    keep = F.col("group_a") != F.col("group_b") if scope is Scope.ACROSS_GROUPS else F.lit(True)
     arena = F.col("group") if within else F.lit(0)
     candidates = search.candidates(vectors, min_cosine, arena, keep)
     if scope is not Scope.ACROSS_GROUPS:
@@ -107,7 +110,7 @@ def find_similar(
     links = scored(candidates, vectors, vectors).where(comparable("score") >= min_cosine)
     if within:
         links = links.where(F.col("group_a").eqNullSafe(F.col("group_b")))
-    return Matches(corpus, vectors, links)
+    return Matches(corpus, vectors, links, candidates)
 
 
 def scored(pairs: DataFrame, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -27,7 +27,7 @@ BOUND_SLACK = 1e-6
 
 _WORDS = range(3)
 _PLANES = range(3)
-_CELLS = 64 * len(_WORDS)
+CELLS = 64 * len(_WORDS)
 _MAX_STEPS = 2 ** len(_PLANES) - 1
 _PLANE_NAMES = [f"plane{plane}_{word}" for plane, word in product(_PLANES, _WORDS)]
 
@@ -62,6 +62,11 @@ def outlined(vectors: DataFrame, *keep: ColumnOrName, sketch: Sketch | None = No
     return rows.mapInArrow(describe, ", ".join(fields + ["sketch array<long>"] * bool(sketch)))
 
 
+def outline_struct() -> Column:
+    """The columns of an outline as one."""
+    return F.struct("step", *_PLANE_NAMES)
+
+
 def scrambled(values: np.ndarray, salt: int) -> np.ndarray:
     """Unsigned 64-bit numbers that look unrelated for each ``salt``, by the SplitMix64 steps."""
     values = values + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
@@ -80,11 +85,47 @@ def may_reach(min_cosine: float) -> Column:
     return F.expr(f"({in_steps}) * step_a * step_b") >= min_cosine - BOUND_SLACK
 
 
+class Outlines:
+    """The outlines of a batch of rows, for the test of ``may_reach`` inside a task."""
+
+    def __init__(self, rows: pa.RecordBatch, min_cosine: float):
+        planes = np.array([rows[name].to_numpy() for name in _PLANE_NAMES]).view(np.uint64)
+        self._planes = planes.reshape(len(_PLANES), len(_WORDS), len(rows))
+        self._filled = np.bitwise_or.reduce(self._planes)
+        self._step = rows["step"].to_numpy()
+        self._bar = min_cosine - BOUND_SLACK
+        self._longest = (self._step * _MAX_STEPS).astype(np.float32)
+        self._needed = (self._bar - BOUND_SLACK) / self._longest
+
+    def lengths(self) -> np.ndarray:
+        """Each row's length in each cell, rounded up."""
+        words = np.ascontiguousarray(self._planes.transpose(0, 2, 1))
+        bits = np.unpackbits(words.view(np.uint8), axis=2)
+        return sum(bits[plane] << plane for plane in _PLANES) * self._step[:, None]
+
+    def share_enough(self, a: np.ndarray | slice, b: np.ndarray | slice) -> np.ndarray:
+        """A quick first test, which takes each common cell to be the longest of both rows."""
+        common = sum(np.bitwise_count(word[a] & word[b]) for word in self._filled)
+        return common * self._longest[a] >= self._needed[b]
+
+    def may_reach(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the outlines allow the cosine, for each pair of a row in ``a`` and in ``b``."""
+        allowed = self.share_enough(a, b)
+        a, b = a[allowed], b[allowed]
+        left, right = self._planes[:, :, a], self._planes[:, :, b]
+        in_steps = sum(
+            np.bitwise_count(left[i] & right[j]).sum(axis=0) << i + j
+            for i, j in product(_PLANES, _PLANES)
+        )
+        allowed[allowed.copy()] = in_steps * self._step[a] * self._step[b] >= self._bar
+        return allowed
+
+
 def _outlines(terms: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> dict[str, np.ndarray]:
-    cells, places = np.unique(owners * _CELLS + (terms % _CELLS).astype(int), return_inverse=True)
-    lengths, rows = np.sqrt(np.bincount(places, weights * weights)), cells // _CELLS
+    cells, places = np.unique(owners * CELLS + (terms % CELLS).astype(int), return_inverse=True)
+    lengths, rows = np.sqrt(np.bincount(places, weights * weights)), cells // CELLS
     step = np.maximum.reduceat(lengths, np.flatnonzero(np.diff(rows, prepend=-1))) / _MAX_STEPS
-    steps = np.zeros((len(step), _CELLS), np.uint8)
+    steps = np.zeros((len(step), CELLS), np.uint8)
     steps.ravel()[cells] = np.minimum(np.ceil(lengths / step[rows]), _MAX_STEPS)
     planes = [np.packbits(steps >> plane & 1, axis=1).view(np.int64) for plane in _PLANES]
     return {"step": step, **dict(zip(_PLANE_NAMES, np.hstack(planes).T))}

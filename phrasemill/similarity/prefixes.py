@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators.joins import lookup
 from phrasemill.similarity.buckets import TILE_SIDE, Buckets, to_postings
-from phrasemill.similarity.outlines import BOUND_SLACK, outlined
+from phrasemill.similarity.outlines import BOUND_SLACK, outline_struct, outlined
+from phrasemill.similarity.screening import Screened, screen
 from phrasemill.similarity.search import POSTED
+from phrasemill.similarity.sifting import sifted
+from phrasemill.similarity.suffixes import meetings, packed_entries
 from phrasemill.workspace import materialize, materialize_as_table
 
 # Shuffling one more posting costs about as much as this many comparisons of outlines.
@@ -28,8 +32,8 @@ class ExactSearch:
 
     In a very large collection even rare terms have crowded buckets. The same bound limits which
     term two similar vectors can share next, so such a bucket is split by that term, again and
-    again up to keys of ``max_key_terms`` terms. A bucket that would not shrink, because it is
-    full of near copies, stays as it is and is tiled.
+    again up to keys of ``max_key_terms`` terms: inside a task if it fits, and otherwise by joins.
+    A bucket that would not shrink, because it is full of near copies, stays as it is and is tiled.
     """
 
     tile_side: int = TILE_SIDE
@@ -40,11 +44,29 @@ class ExactSearch:
         self, vectors: DataFrame, min_cosine: float, arena: Column, keep: Column
     ) -> DataFrame:
         """See ``Search``."""
-        return self.buckets(vectors, min_cosine, arena).pairs(keep)
-
-    def buckets(self, vectors: DataFrame, min_cosine: float, arena: Column) -> Buckets:
-        """Buckets such that any two similar vectors of one ``arena`` share one."""
-        postings = to_postings(materialize(prefix_buckets(vectors, min_cosine, arena)))
+        return self.buckets(vectors, min_cosine, arena).candidates(min_cosine, keep)
+
+    def buckets(self, vectors: DataFrame, min_cosine: float, arena: Column) -> Screened:
+        """Any two similar vectors of one ``arena`` are a likely pair, or share a bucket."""
+        entries = packed_entries("weights").alias("entries")
+        described = materialize(prefix_buckets(vectors, min_cosine, arena, entries))
+        suffix = F.slice("entries", F.col("at") + 1, F.array_size("entries")).alias("suffix")
+        outline = F.when(F.isnull("entries"), outline_struct()).alias("outline")
+        likely, handed_back = screen(
+            to_postings(described).select("bucket", *POSTED, suffix, outline),
+            partial(meetings, min_cosine, self.max_key_terms, self.tile_side),
+            described.count(),
+            self.tile_side,
+        )
+        likely = sifted(likely, vectors, min_cosine)
+        postings = to_postings(described.drop("entries"))
+        if handed_back is None:
+            return Screened(postings.limit(0), None, self.tile_side, likely)
+        postings = materialize_as_table(lookup(postings, handed_back, "bucket", "semi"))
+        rest = self._split(postings, vectors, min_cosine)
+        return Screened(rest.postings, rest.crowded, self.tile_side, likely)
+
+    def _split(self, postings: DataFrame, vectors: DataFrame, min_cosine: float) -> Buckets:
         buckets = Buckets.of(postings.withColumn("earlier_mass", F.lit(0.0)), self.tile_side)
         for _ in range(1, self.max_key_terms):
             if buckets.crowded is None:
@@ -60,12 +82,14 @@ class ExactSearch:
         return buckets
 
 
-def prefix_buckets(vectors: DataFrame, min_cosine: float, arena: Column) -> DataFrame:
-    """Each vector's outline and ``buckets``: one for each term of its prefix."""
+def prefix_buckets(
+    vectors: DataFrame, min_cosine: float, arena: Column, *more: Column
+) -> DataFrame:
+    """Each vector's outline, ``more`` columns and ``buckets``: one for each term of its prefix."""
     n_terms = _terms_to_cover(F.map_values("weights"), 1 - min_cosine**2 + BOUND_SLACK)
     prefix = F.slice(F.map_keys("weights"), 1, n_terms)
     buckets = F.transform(prefix, lambda term: F.xxhash64(arena, term))
-    return outlined(vectors, *POSTED, buckets.alias("buckets"))
+    return outlined(vectors, *POSTED, buckets.alias("buckets"), *more)
 
 
 def _terms_to_cover(weights: Column, mass: Column | float) -> Column:

@@ -21,5 +21,5 @@ class Search(Protocol):
         """Distinct pairs ``vector_id_a < vector_id_b`` that are worth scoring.
 
         Only vectors with an equal ``arena`` need meet. ``keep`` is a condition on the posted
-        columns and outlines of both, with the suffixes ``_a`` and ``_b``, that every pair meets.
+        columns of both, with the suffixes ``_a`` and ``_b``, that every pair meets.
         """
