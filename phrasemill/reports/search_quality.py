@@ -25,7 +25,6 @@ from phrasemill.similarity import (
 )
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.join import pair_count
-from phrasemill.similarity.outlines import may_reach
 from phrasemill.workspace import materialize
 
 SCORE_BANDS = (75, 80, 85, 90, 95)
@@ -52,7 +51,7 @@ def found_by_band(
     """Like ``recall_by_band`` for any search, by running it beside the exact one."""
     min_cosine = min(bands) / 100
     truth = match_posts(posts, text, min_cosine)
-    proposed = search.candidates(truth.vectors, min_cosine, F.lit(0), may_reach(min_cosine))
+    proposed = search.candidates(truth.vectors, min_cosine, F.lit(0), F.lit(True))
     links = _true_links(truth).join(tagged(proposed, "is_found", True), list(PAIR), "left")
     return _by_band(links, F.col("is_found") | (F.col(PAIR[0]) == F.col(PAIR[1])), bands)
 
