@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,8 @@ def recall_by_band(
 ) -> DataFrame:
     """The recall of ``search`` per score band, which is named by its lowest cosine in percent."""
     truth = match_posts(posts, text, min(bands) / 100)
-    links = search.distances(materialize(search.sign(truth.vectors)), _true_links(truth))
+    signed = materialize(search.sign(truth.vectors))
+    links = search.distances(signed, materialize(_true_links(truth)))
     return _by_band(links, F.array_min("distances") <= search.neighbours, bands)
 
 
@@ -68,7 +68,9 @@ def found_by_author(
     """
     truth = match_posts(posts, text, min_cosine, n_buckets=HASH_BUCKETS)
     idf = truth.corpus.fit_idf()
-    idf = replace(idf, frequencies=materialize(idf.frequencies))
+
+    def reported(scope: Scope) -> Matches:
+        return find_similar(truth.corpus, idf, min_cosine, scope, search, vectors=truth.vectors)
 
     def pair_ends(matches: Matches, name: str) -> DataFrame:
         return matches.neighbours().select(
@@ -78,7 +80,7 @@ def found_by_author(
         )
 
     found = (
-        pair_ends(find_similar(truth.corpus, idf, min_cosine, scope, search), "n_found")
+        pair_ends(reported(scope), "n_found")
         for scope in (Scope.WITHIN_GROUPS, Scope.ACROSS_GROUPS)
     )
     counts = ["n_true", "n_found"]
