@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.functions.measures import comparable
+from phrasemill.functions.measures import SCORE_DECIMALS, comparable
 from phrasemill.functions.text import TextPreparation
-from phrasemill.operators.joins import broadcast_if_few, lookup, overall
+from phrasemill.llm import ragged
+from phrasemill.llm.tasks import Columns
+from phrasemill.operators.blocks import block_of, in_blocks, map_blocks, portions
+from phrasemill.operators.joins import broadcast_if_few, lookup, narrowing, overall
 from phrasemill.operators.ranking import top_k
 from phrasemill.operators.relational import union_all
-from phrasemill.workspace import materialize, materialize_as_table
+from phrasemill.workspace import materialize_as_table
+
+# The votes that are sent to one block of posts, and those that it counts at a time.
+_BLOCK_VOTES = 4_000_000
+_VOTES_AT_ONCE = 1 << 18
+
+# Looking up one author's votes for a post costs about as much as reading this much deeper.
+_DEPTH_PER_CONTENDER = 4
 
 
 @dataclass(frozen=True)
@@ -31,7 +45,7 @@ class AuthorModel:
         """Learn from ``handle`` and ``text``. ``smoothing`` adds uses by nobody to every term."""
         authors = broadcast_if_few(training.groupBy("handle").agg(F.count("*").alias("n_posts")))
         held = training.select("handle", _each_term(text))
-        uses = materialize(held.groupBy("term", "handle").agg(F.count("*").alias("n")))
+        uses = materialize_as_table(held.groupBy("term", "handle").agg(F.count("*").alias("n")))
         totals = uses.groupBy("term").agg(F.sum("n").alias("n_all"))
 
         # A share counts for as much as it surprises, or the busiest author would win on any text.
@@ -39,51 +53,122 @@ class AuthorModel:
         vote = F.col("n") / (F.col("n_all") + smoothing) * surprise
         rated = lookup(lookup(uses, authors, "handle"), totals, "term")
         busiest = authors.orderBy(F.desc("n_posts"), "handle").first()
-        votes = materialize(rated.select("term", "handle", vote.alias("vote")))
+        votes = materialize_as_table(rated.select("term", "handle", vote.alias("vote")))
         return cls(text, votes, busiest and busiest.handle)
 
     def predict(self, posts: DataFrame, depth: int = 8) -> DataFrame:
         """Add ``predicted_handle``, exactly the winner among all authors; ties go by handle.
 
         Only each term's ``depth`` largest votes are counted at first (Fagin, Lotem and Naor, 2003).
-        A post is settled if the rest cannot overturn its leader, and the others look deeper.
+        Where that leaves a few authors who can win, their other votes are looked up. The remaining
+        posts look deeper.
         """
-        pending, verdicts = posts.select("post_id", _each_term(self.text)), []
+        terms = F.array_distinct(self.text.terms("text")).alias("terms")
+        pending, decided = materialize_as_table(posts.select("post_id", terms)), []
         while True:
             standings = materialize_as_table(self._standings(pending, depth))
-            verdicts.append(standings.where("is_settled").select("post_id", "winner"))
-            unsettled = standings.where("NOT is_settled")
-            if unsettled.isEmpty():
+            decided.append(standings.where("contenders IS NOT NULL"))
+            pending, depth = standings.where("contenders IS NULL").drop("contenders"), 8 * depth
+            if pending.isEmpty():
                 break
-            pending, depth = materialize(pending.join(unsettled, "post_id", "semi")), 8 * depth
         winner = F.coalesce("winner", F.lit(self.busiest).cast("string"))
-        predicted = posts.join(union_all(*verdicts), "post_id", "left")
+        predicted = posts.join(self._winners(union_all(*decided)), "post_id", "left")
         return predicted.select(*posts.columns, winner.alias("predicted_handle"))
 
-    def _standings(self, held: DataFrame, depth: int) -> DataFrame:
-        leading = top_k(self.votes, ["term"], [F.desc("vote"), "handle"], depth + 1)
+    def _standings(self, posts: DataFrame, depth: int) -> DataFrame:
+        """Each post's ``contenders``, null if they are too many, and its ``terms`` if needed."""
+        held = posts.select("post_id", F.explode("terms").alias("term"))
+        uses = materialize_as_table(held.groupBy("term").agg(F.count("*").alias("n_uses")))
+        votes = narrowing(uses, ["term"])(self.votes)
+        leading = top_k(votes, ["term"], [F.desc("vote"), "handle"], depth + 1)
         is_listed = F.col("rank") <= depth
-        cutoff = F.max(F.when(~is_listed, F.col("vote")).otherwise(0.0))
-        # The first vote that is not listed stands, without a handle, for all the others.
-        lists = leading.withColumn("cutoff", cutoff.over(Window.partitionBy("term"))).select(
-            "term", F.when(is_listed, F.col("handle")).alias("handle"), "vote", "cutoff"
-        )
-        tallies = lookup(held, lists, "term").groupBy("post_id", "handle")
-        tallies = tallies.agg(F.sum("vote").alias("sure"), F.expr("sum(vote - cutoff) AS lead"))
-
-        # An author can reach at most their lead over the cutoffs plus all cutoffs.
-        order = [F.isnotnull("handle"), comparable("lead").desc(), "handle"]
-        entry = F.when(F.isnotnull("handle"), F.struct("rank", "handle", "sure", "lead"))
-        best = top_k(tallies, ["post_id"], order, 3).groupBy("post_id")
-        best = best.agg(
-            F.sort_array(F.collect_list(entry)).alias("best"),
-            F.expr("max(if(handle IS NULL, sure, 0D)) AS cutoffs"),
-        )
-        return best.selectExpr(
-            "post_id",
-            "best[0].handle AS winner",
-            "cutoffs = 0 OR best[0].sure > cutoffs + nvl(get(best, 1).lead, 0) + 1e-9 is_settled",
+        lists = leading.groupBy("term").agg(
+            F.collect_list(F.when(is_listed, F.struct("handle", "vote"))).alias("listed"),
+            # The first vote that is not listed stands for all the others.
+            F.max(F.when(~is_listed, F.col("vote")).otherwise(0.0)).alias("cutoff"),
         )
+        lists = lists.select("term", "listed.handle", "listed.vote", "cutoff").join(uses, "term")
+        lists = materialize_as_table(lists)
+
+        n_blocks = _blocks_needed(lists)
+        block = block_of("post_id", n_blocks)
+        sent = lookup(held.select(block, "term").distinct(), lists.drop("n_uses"), "term")
+        sides = (in_blocks(side, n_blocks) for side in (posts.select("*", block), sent))
+        schema = f"post_id {posts.dtypes[0][1]}, terms array<string>, contenders array<string>"
+        return map_blocks(*sides, partial(_count, max(depth // _DEPTH_PER_CONTENDER, 1)), schema)
+
+    def _winners(self, standings: DataFrame) -> DataFrame:
+        alone = standings.where("size(contenders) = 1").selectExpr("post_id", "contenders[0]")
+        rivals = standings.select("post_id", "terms", F.explode("contenders").alias("handle"))
+        asked = rivals.select("post_id", "handle", F.explode("terms").alias("term"))
+        tallies = lookup(asked, self.votes, ["term", "handle"]).groupBy("post_id", "handle")
+        tallies = tallies.agg(comparable(F.sum("vote")).alias("votes"))
+        best = top_k(tallies, ["post_id"], [F.desc("votes"), "handle"], 1)
+        return alone.union(best.select("post_id", "handle")).toDF("post_id", "winner")
+
+
+def _blocks_needed(lists: DataFrame) -> int:
+    """A term's list goes to every block that uses it, so rare terms thin out as blocks multiply."""
+    cores = lists.sparkSession.sparkContext.defaultParallelism
+    options = [cores << doublings for doublings in range(16)]
+    volumes = lists.selectExpr(*(f"sum(size(vote) * least(n_uses / {n}, 1))" for n in options))
+    fitting = (n for n, volume in zip(options, volumes.first()) if (volume or 0) <= _BLOCK_VOTES)
+    return next(fitting, options[-1])
+
+
+def _count(max_contenders: int, posts: pa.RecordBatch, lists: pa.RecordBatch) -> Columns:
+    """The standings of a block of posts. Those without any vote are left out."""
+    posts = posts.sort_by("post_id")
+    ids, terms = posts["post_id"].dictionary_encode("encode"), posts["terms"].flatten()
+    owners = ids.indices.to_numpy()[posts["terms"].value_parent_indices().to_numpy()]
+    known = pc.index_in(terms, lists["term"])
+    owners, known = owners[np.asarray(known.is_valid())], known.drop_null().to_numpy()
+    offsets = ragged.run_offsets(owners)
+    ids, n_terms = ids.dictionary.take(owners[offsets[:-1]]), np.diff(offsets)
+    owners = ragged.owners(n_terms)
+
+    handles = lists["handle"].flatten().unique().sort()
+    authors = pc.index_in(lists["handle"].flatten(), handles).to_numpy()
+    (sizes, votes), cutoffs = ragged.from_lists(lists["vote"]), lists["cutoff"].to_numpy()
+    starts, unlisted = ragged.offsets_of(sizes), np.bincount(owners, cutoffs[known])
+
+    found = [np.zeros(0, np.int64)]
+    for part in portions(np.bincount(owners, sizes[known]), _VOTES_AT_ONCE):
+        held = slice(offsets[part.start], offsets[part.stop])
+        n_votes = sizes[known[held]]
+        at = ragged.ranges(starts[known[held]], n_votes)
+        cast = np.repeat(owners[held] * len(handles), n_votes) + authors[at]
+        tallies, places = np.unique(cast, return_inverse=True)
+        sure = np.bincount(places, votes[at])
+        lead = sure - np.bincount(places, np.repeat(cutoffs[known[held]], n_votes))
+        found.append(tallies[_can_win(tallies // len(handles), sure, lead, unlisted)])
+    posts_of, contenders = np.divmod(np.concatenate(found), max(len(handles), 1))
+
+    n_contenders = np.bincount(posts_of, minlength=len(ids))
+    n_contenders[n_contenders > max_contenders] = 0
+    is_open, needs_terms = n_contenders == 0, n_contenders != 1
+    terms = lists["term"].take(known[needs_terms[owners]])
+    named = ragged.offsets_of(n_contenders), handles.take(contenders[~is_open[posts_of]])
+    return {
+        "post_id": ids,
+        "terms": ragged.to_lists(ragged.offsets_of(n_terms * needs_terms), terms),
+        "contenders": pa.ListArray.from_arrays(*named, mask=pa.array(is_open)),
+    }
+
+
+def _can_win(
+    posts: np.ndarray, sure: np.ndarray, lead: np.ndarray, unlisted: np.ndarray
+) -> np.ndarray:
+    """Which tallies, sorted by post and handle, can win; none where an unlisted author could."""
+    runs = ragged.run_offsets(posts)
+    best = np.repeat(np.maximum.reduceat(sure, runs[:-1]), np.diff(runs))
+    cutoffs = unlisted[posts]
+    # An author can reach at most their lead over the cutoffs plus all cutoffs.
+    can_win = (lead + cutoffs >= best - 2e-9) & (best > cutoffs + 2e-9) & (cutoffs > 0)
+    is_best = sure.round(SCORE_DECIMALS) == best.round(SCORE_DECIMALS)
+    final = np.flatnonzero(is_best & (cutoffs == 0))
+    can_win[final[ragged.run_offsets(posts[final])[:-1]]] = True
+    return can_win
 
 
 def accuracy_by_author(predictions: DataFrame) -> DataFrame:
