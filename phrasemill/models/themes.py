@@ -13,7 +13,7 @@ from phrasemill.functions.measures import comparable
 from phrasemill.models.term_space import TermSpace
 from phrasemill.operators.matrix import column_sums
 from phrasemill.operators.ranking import top_k
-from phrasemill.workspace import materialize_as_table
+from phrasemill.workspace import cached, materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,13 @@ def find_themes(
     grows by the relative ``tolerance``. Plain steps follow, until at most the share ``unsettled``
     of posts has a centre that is closer than its own.
     """
+    with cached(space.matrix.rows):
+        return _settled_themes(space, n_themes, tolerance, unsettled, seed)
+
+
+def _settled_themes(
+    space: TermSpace, n_themes: int, tolerance: float, unsettled: float, seed: int
+) -> Themes:
     # Single posts are too sparse to attract a fair share, so the start is random directions.
     state = space.times_random(n_themes, seed).select(
         "vector_id", _closest("values").alias("theme")
@@ -63,7 +70,7 @@ def find_themes(
 
         cosines = _cosines(squares, F.col("copies") if is_exploring else F.lit(0))
         own = F.col("cosines")[F.col("theme")]
-        compared = space.times(sums, n_themes).join(state, "vector_id")
+        compared = space.times(sums, n_themes, carried=state)
         state = materialize_as_table(
             compared.withColumn("cosines", cosines).select(
                 "vector_id",
