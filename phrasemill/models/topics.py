@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
+from phrasemill.llm import ragged
+from phrasemill.operators.block_matrix import Block, BlockMatrix
+from phrasemill.operators.blocks import portions
 from phrasemill.operators.joins import lookup
-from phrasemill.operators.matrix import column_sums, multiply, random_values
+from phrasemill.operators.matrix import column_sums, random_values
 from phrasemill.operators.ranking import top_k
 from phrasemill.operators.relational import where_present
-from phrasemill.session import share_package
 from phrasemill.similarity import Corpus
-from phrasemill.workspace import materialize, materialize_as_table
+from phrasemill.workspace import cached, loop_state, materialize
 
 # The Dirichlet priors: what every topic counts in a post, and every word in a topic, beforehand.
 _TOPIC_PRIOR = 0.1
@@ -27,8 +29,7 @@ _WORD_PRIOR = 0.02
 # A post's mix is settled once no share moves by more than this.
 _SETTLED_SHARE = 1e-3
 
-_RECOUNTED = "term string, weight double, values array<double>"
-_MIXES = "vector_id long, shares array<double>"
+_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -97,46 +98,40 @@ def learn_topics(
 ) -> Topics:
     """Fit LDA to every word of every post, by smoothed EM (Asuncion and others, 2009).
 
-    The words' expected counts per topic are a table. Each step joins it to all posts, infers their
+    The words' expected counts per topic are a table. Each step sends it to all posts, infers their
     mixes and counts again, until the log-likelihood grows by less than the relative ``tolerance``.
     Copies are inferred once and count each time. Only a post without words gets an even mix.
     """
-    share_package(posts.sparkSession)
     words = text.words("text")
     corpus = Corpus.from_terms(where_present(posts, "text"), "post_id", words, carry=["handle"])
-    entries = materialize_as_table(
-        corpus.distinct_bags().select("vector_id", "copies", F.inline("bag"))
-    )
-
-    uses = entries.groupBy("term").agg(F.expr("sum(count * copies) AS n"))
-    even = F.col("n") / n_topics
-    start = F.transform(random_values("term", n_topics, seed), lambda noise: even * (1 + noise / 2))
-    counts = materialize_as_table(uses.select("term", start.alias("values")))
-    totals, vocabulary, fit = column_sums(counts, n_topics), counts.count(), -np.inf
-    while vocabulary:
-        step = _Inference(totals + _WORD_PRIOR * vocabulary)
-        partial = _with_counts(entries, counts).mapInArrow(step.recount, _RECOUNTED)
-        # One more column carries each word's part of the log-likelihood.
-        recounted = materialize_as_table(multiply(partial, ["term"], n_topics + 1))
-        counts = recounted.withColumn("values", F.slice("values", 1, n_topics))
-        sums = column_sums(recounted, n_topics + 1)
-        totals, gain, fit = sums[:-1], sums[-1] - fit, sums[-1]
-        if gain <= tolerance * abs(fit):
-            break
-
-    step = _Inference(totals + _WORD_PRIOR * vocabulary)
-    inferred = _with_counts(entries, counts).mapInArrow(step.mixes, _MIXES)
-    shares = F.coalesce("shares", F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("shares")
-    mixes = lookup(corpus.members(), inferred, "vector_id", "left")
-    mixes = mixes.select(F.col("id").alias("post_id"), "handle", shares)
-    return Topics(
-        materialize(mixes), materialize(_leading_words(counts, n_topics, n_words)), n_topics
-    )
-
-
-def _with_counts(entries: DataFrame, counts: DataFrame) -> DataFrame:
-    joined = lookup(entries, counts, "term").repartition("vector_id").groupBy("vector_id", "copies")
-    return joined.agg(F.collect_list(F.struct("term", "count", "values")).alias("words"))
+    bags = corpus.distinct_bags().where("size(bag) > 0")
+    weights = F.col("bag.count").cast("array<double>").alias("weights")
+    matrix = BlockMatrix.of(bags.select("vector_id", "copies", F.expr("bag.term terms"), weights))
+
+    with cached(matrix.rows), loop_state() as store:
+        entries = matrix.rows.select("copies", F.inline(F.arrays_zip("terms", "weights")))
+        uses = entries.groupBy(F.expr("terms AS term")).agg(F.expr("sum(weights * copies) AS n"))
+        even, noise = F.col("n") / n_topics, random_values("term", n_topics, seed)
+        start = F.transform(noise, lambda noise: even * (1 + noise / 2))
+        counts = store(uses.select("term", start.alias("values")))
+        totals, vocabulary, fit = column_sums(counts, n_topics), counts.count(), -np.inf
+        while vocabulary:
+            step = _Inference(totals + _WORD_PRIOR * vocabulary)
+            # One more column carries each word's part of the log-likelihood.
+            recounted = store(matrix.per_term(step.recount, n_topics + 1, counts))
+            counts = recounted.withColumn("values", F.slice("values", 1, n_topics))
+            sums = column_sums(recounted, n_topics + 1)
+            totals, gain, fit = sums[:-1], sums[-1] - fit, sums[-1]
+            if gain <= tolerance * abs(fit):
+                break
+
+        inferred = matrix.per_row(_Inference(totals + _WORD_PRIOR * vocabulary).mixes, counts)
+        shares = F.coalesce("values", F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("shares")
+        mixes = lookup(corpus.members(), inferred.drop("copies"), "vector_id", "left")
+        mixes = mixes.select(F.col("id").alias("post_id"), "handle", shares)
+        return Topics(
+            materialize(mixes), materialize(_leading_words(counts, n_topics, n_words)), n_topics
+        )
 
 
 def _leading_words(counts: DataFrame, n_topics: int, n_words: int) -> DataFrame:
@@ -150,59 +145,65 @@ def _leading_words(counts: DataFrame, n_topics: int, n_words: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Inference:
-    """What tasks do with posts whose ``words`` carry their counts, given the topics' sizes."""
+    """What a task does with a block of posts and its words' counts, given the topics' sizes."""
 
     topic_sizes: np.ndarray
 
-    def mixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, owners, uses, counts = self._words(batch)
-            shares = _settle(owners, uses, (counts + _WORD_PRIOR) / self.topic_sizes)
-            yield pa.record_batch({"vector_id": batch["vector_id"], "shares": _lists(shares)})
-
-    def recount(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, owners, uses, counts = self._words(batch)
-            chances = (counts + _WORD_PRIOR) / self.topic_sizes
-            all_uses = uses * batch["copies"].to_numpy()[owners, None]
+    def mixes(self, block: Block) -> np.ndarray:
+        chances = (block.by_term(len(self.topic_sizes)) + _WORD_PRIOR) / self.topic_sizes
+        shares = np.empty((len(block.ids), len(self.topic_sizes)))
+        for posts, words in _of_equal_length(block.sizes):
+            shares[posts] = _settle(block.weights[words], chances[block.columns[words]])
+        return shares
+
+    def recount(self, block: Block) -> np.ndarray:
+        counts = block.by_term(len(self.topic_sizes))
+        totals, all_chances = counts.sum(axis=1), (counts + _WORD_PRIOR) / self.topic_sizes
+        means, sums = all_chances.mean(axis=1), np.zeros((counts.shape[1] + 1, len(counts)))
+        for posts, words in _of_equal_length(block.sizes):
+            uses, columns = block.weights[words], block.columns[words]
+            chances, all_uses = all_chances[columns], uses * block.copies[posts, None]
             # A word is evidence only as far as other posts have shaped its counts. Otherwise rare
             # words would hold each post in the topic that it happened to start in.
-            own = np.minimum(all_uses / counts.sum(axis=1, keepdims=True), 1)
-            evidence = (1 - own) * chances + own * chances.mean(axis=1, keepdims=True)
-            shares = _settle(owners, uses, evidence)[owners]
-            logs = np.log((shares * chances).sum(axis=1, keepdims=True))
-            amounts = all_uses * np.hstack([_normalised(shares * evidence), logs])
-
-            coded = terms.dictionary_encode()
-            sums = np.column_stack([np.bincount(coded.indices, column) for column in amounts.T])
-            weights = np.ones(len(sums))
-            yield pa.record_batch(
-                {"term": coded.dictionary, "weight": weights, "values": _lists(sums)}
-            )
-
-    def _words(self, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        terms, uses, values = batch["words"].flatten().flatten()
-        owners = batch["words"].value_parent_indices().to_numpy()
-        counts = values.flatten().to_numpy().reshape(-1, len(self.topic_sizes))
-        return terms, owners, uses.to_numpy()[:, None], counts
-
-
-def _settle(owners: np.ndarray, uses: np.ndarray, chances: np.ndarray) -> np.ndarray:
+            own = np.minimum(all_uses / totals[columns], 1)
+            evidence = (1 - own)[..., None] * chances + (own * means[columns])[..., None]
+            shares = _settle(uses, evidence)
+            scales = all_uses / _mixed(evidence, shares)
+            for topic, share in enumerate(shares.T):
+                amounts = scales * share[:, None] * evidence[..., topic]
+                np.add.at(sums[topic], columns.ravel(), amounts.ravel())
+            logs = all_uses * np.log(_mixed(chances, shares))
+            np.add.at(sums[-1], columns.ravel(), logs.ravel())
+        return sums.T
+
+
+def _of_equal_length(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of posts with as many words, and the places of these words as a row for each post."""
+    starts, by_size = ragged.offsets_of(sizes), np.argsort(sizes, kind="stable")
+    for first, end in pairwise(ragged.run_offsets(sizes[by_size])):
+        alike = by_size[first:end]
+        for part in portions(sizes[alike], _WORDS_AT_ONCE):
+            yield alike[part], starts[alike[part], None] + np.arange(sizes[alike[0]])
+
+
+def _settle(uses: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Each post's topic shares, given the chances of its words under each topic."""
-    shares = _normalised(np.ones((owners[-1] + 1, chances.shape[1])))
-    while len(owners):
-        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-        claimed = np.add.reduceat(uses * _normalised(shares[owners] * chances), firsts)
-        before, shares = shares, shares.copy()
-        shares[owners[firsts]] = _normalised(claimed + _TOPIC_PRIOR)
-        moving = (np.abs(shares - before).max(axis=1) > _SETTLED_SHARE)[owners]
-        owners, uses, chances = owners[moving], uses[moving], chances[moving]
+    shares = _normalised(np.ones((len(uses), chances.shape[2])))
+    posts = np.arange(len(uses))
+    while len(posts):
+        before = shares[posts]
+        claimed = before * ((uses / _mixed(chances, before))[:, None] @ chances)[:, 0]
+        shares[posts] = after = _normalised(claimed + _TOPIC_PRIOR)
+        moving = (np.abs(after - before) > _SETTLED_SHARE).any(axis=1)
+        if not moving.all():
+            posts, uses, chances = posts[moving], uses[moving], chances[moving]
     return shares
 
 
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+def _mixed(chances: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The chance of each word under its post's mix of topics."""
+    return (chances @ shares[..., None])[..., 0]
 
 
-def _lists(rows: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1]), rows.ravel())
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
