@@ -148,7 +148,7 @@ def _counts_in_other_folds(n_folds: int) -> Column:
 
 
 def _fold_models(held: DataFrame, n_folds: int) -> DataFrame:
-    """Per ``n_words`` and ``phrase``, its ``evidence`` in each fold's model; null where unseen."""
+    """Per ``n_words`` and ``phrase`` of several folds, its ``evidence`` in each fold's model."""
 
     def smoothed(n: Column) -> Column:
         both = F.struct((n.positive + 1).alias("positive"), (n.negative + 1).alias("negative"))
@@ -160,5 +160,7 @@ def _fold_models(held: DataFrame, n_folds: int) -> DataFrame:
     per_fold = (f"sum(counts[{at}].negative) / sum(counts[{at}].positive)" for at in range(n_folds))
     balances = counts.groupBy("n_words").agg(F.array(*map(F.expr, per_fold)).alias("balances"))
     evidence = F.zip_with("counts", "balances", lambda n, by: F.log(n.positive / n.negative * by))
-    balanced = counts.join(F.broadcast(balances), "n_words")
+    # A phrase of a single fold is unseen by the only model that would be asked about it.
+    in_several_folds = counts.where(F.forall("counts", lambda n: n.isNotNull()))
+    balanced = in_several_folds.join(F.broadcast(balances), "n_words")
     return balanced.select("n_words", "phrase", evidence.alias("evidence"))
