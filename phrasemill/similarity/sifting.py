@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from phrasemill.llm import ragged
 from phrasemill.llm.tasks import Columns
 from phrasemill.operators.blocks import map_blocks
-from phrasemill.operators.joins import broadcast_if_few, lookup, narrowing, with_suffix
+from phrasemill.operators.joins import broadcast_if_few, lookup, with_suffix
 from phrasemill.session import task_count
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.outlines import BOUND_SLACK
@@ -42,7 +42,7 @@ def sifted(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame
     doubtful = materialize_as_table(marked.where(~is_short).select(*pairs.columns).distinct())
 
     end = F.explode(F.array(*PAIR)).alias("vector_id")
-    needed = narrowing(doubtful.select(end), ["vector_id"])(vectors)
+    needed = lookup(vectors, broadcast_if_few(doubtful.select(end).distinct()), "vector_id", "semi")
     needed = materialize_as_table(
         needed.selectExpr("vector_id", "map_keys(weights) terms", "map_values(weights) weights")
     )
