@@ -77,8 +77,8 @@ def first_sources(
     spans = timed.groupBy("vector_id").agg(
         F.min(moment).alias("first"), F.max(moment).alias("last")
     )
-    vectors = corpus.vectors(corpus.fit_idf(), rarest_first=True).join(spans, "vector_id")
-    sources = earliest_matches(materialize(vectors), min_cosine)
+    vectors = materialize(corpus.vectors(corpus.fit_idf(), rarest_first=True))
+    sources = earliest_matches(vectors, spans, min_cosine)
     echoes = lookup(timed, sources, "vector_id").selectExpr(
         "id AS post_id",
         "`group` AS handle",

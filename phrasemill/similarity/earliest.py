@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
-from phrasemill.operators.joins import lookup, with_suffix
+from phrasemill.operators.joins import lookup, sieved, with_suffix
 from phrasemill.operators.ranking import number_within_groups, top_k
 from phrasemill.similarity import join
 from phrasemill.similarity.buckets import PAIR, Buckets
@@ -25,20 +25,22 @@ _GROWTH = 8
 
 
 def earliest_matches(
-    vectors: DataFrame, min_cosine: float, search: ExactSearch = ExactSearch()
+    vectors: DataFrame, spans: DataFrame, min_cosine: float, search: ExactSearch = ExactSearch()
 ) -> DataFrame:
     """Each ``vector_id`` with its ``match``, a struct of ``first``, ``group`` and ``score``.
 
-    The ``vectors`` list rare terms first, and have the moments ``first`` and ``last`` of any
-    ordered type. A match counts only if its ``first`` lies before the vector's ``last``.
+    The ``vectors`` list rare terms first. Only those take part that ``spans`` gives the moments
+    ``first`` and ``last``, of any ordered type. A match counts only if its ``first`` lies before
+    the vector's ``last``.
     """
     buckets = search.buckets(vectors, min_cosine, F.lit(0))
     a, b = PAIR
     across = buckets.likely.where("group_a <> group_b")
+    across = materialize_as_table(across.select(*PAIR).distinct())
     likely = across.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS ({a}, {b})")
-    met = buckets.postings.select("vector_id").union(likely.select(a)).distinct()
-    vectors = materialize_as_table(lookup(vectors, met, "vector_id", "semi"))
-    found = _earliest_among(likely.distinct(), vectors, min_cosine)
+    met = buckets.postings.select("vector_id").union(likely.select(a))
+    vectors = materialize_as_table(sieved(vectors, met).join(spans, "vector_id"))
+    found = _earliest_among(likely, vectors, min_cosine)
     if buckets.postings.isEmpty():
         return found
 
@@ -75,7 +77,9 @@ def _earliest_among(pairs: DataFrame, vectors: DataFrame, min_cosine: float) ->
     leading = top_k(pairs, [PAIR[0]], ["first_b"], 1)
     found = _earliest(_offers(leading, vectors, min_cosine))
     unmatched = lookup(pairs, found.select(F.col("vector_id").alias(PAIR[0])), PAIR[0], "anti")
-    return _earliest(_offers(unmatched, vectors, min_cosine).union(found))
+    unmatched = materialize_as_table(unmatched.select(*PAIR))
+    needed = sieved(vectors, unmatched.select(F.explode(F.array(*PAIR)).alias("vector_id")))
+    return _earliest(_offers(unmatched, needed, min_cosine).union(found))
 
 
 def _offers(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:

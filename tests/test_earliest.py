@@ -2,7 +2,9 @@
 
 from phrasemill.reports import messages
 from phrasemill.similarity import join
+from phrasemill.similarity.earliest import earliest_matches
 from tests.compare import assert_same_rows
+from tests.costs import lonely_vectors, measured
 
 
 def test_only_the_earliest_likely_source_is_scored(spark, text, monkeypatch):
@@ -20,3 +22,11 @@ def test_only_the_earliest_likely_source_is_scored(spark, text, monkeypatch):
     found = messages.first_sources(posts, text).select("post_id", "source_id")
     assert_same_rows(found, [(post_id, 0) for post_id in range(1, 30)])
     assert sum(counts) == 29
+
+
+def test_vectors_without_a_likely_source_are_not_shuffled(spark):
+    spans = spark.range(2000).selectExpr("id AS vector_id", "id AS first", "id AS last")
+    with measured(spark) as costs:
+        found = earliest_matches(lonely_vectors(spark, 2000), spans, 0.75)
+    assert_same_rows(found.select("vector_id", "match.first"), [(1, 0)])
+    assert costs["bytes"] < 2000 * 20 * 128 / 2
