@@ -12,22 +12,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.jobs.feed_tables import FeedTable
 from phrasemill.operators.graph import connected_components
-from phrasemill.operators.joins import lookup, smaller_first
+from phrasemill.operators.joins import lookup, sieved, smaller_first
 from phrasemill.operators.relational import no_rows, tagged
 from phrasemill.operators.tfidf import IdfModel, to_bags
 from phrasemill.operators.versions import signed
 from phrasemill.reports.post_phrases import authored
 from phrasemill.session import task_count
 from phrasemill.similarity import MIN_COSINE, Corpus, ExactSearch
-from phrasemill.similarity.buckets import PAIR, Buckets, to_postings
-from phrasemill.similarity.join import scored
-from phrasemill.similarity.outlines import OUTLINE, may_reach
-from phrasemill.similarity.prefixes import prefix_buckets
-from phrasemill.similarity.sifting import sifted
+from phrasemill.similarity.buckets import PAIR
+from phrasemill.similarity.join import similar_among
+from phrasemill.similarity.prefixes import prefix_keys
 from phrasemill.sources.store import Appended, Store, Summed
 from phrasemill.workspace import materialize_as_table
 
@@ -35,13 +32,13 @@ from phrasemill.workspace import materialize_as_table
 Reader = Callable[[str, DataFrame, Sequence[str]], DataFrame]
 
 _LINK_TABLES = {
-    "vectors": Appended("vector_id string, weights map<string, double>", ["vector_id"]),
-    "postings": Appended(
-        f"vector_id string, {OUTLINE}, bucket bigint, previous bigint", ["bucket"]
+    "vectors": Appended(
+        "vector_id bigint, content struct<half0: bigint, half1: bigint>,"
+        " weights map<string, double>, buckets array<bigint>"
     ),
-    "links": Appended("vector_id string, other_id string, score double", ["vector_id"]),
+    "links": Appended("vector_id bigint, other_id bigint, score double", ["vector_id"]),
     "members": Summed(
-        "vector_id string, post_id bigint, sign bigint",
+        "vector_id bigint, post_id bigint, sign bigint",
         ["vector_id", "post_id"],
         found_by=["vector_id"],
     ),
@@ -85,57 +82,68 @@ class LinkedPostTable(FeedTable):
         raise NotImplementedError
 
     def _effects(self, revised: DataFrame) -> dict[str, DataFrame]:
-        return self._changes(revised, self.store.read_for)
+        return self._changes(revised, self.store.read("vectors"), self.store.read_for)
 
     def _first_contents(self, all_new: DataFrame) -> dict[str, DataFrame]:
-        spark = self.store.spark
-        return self._changes(all_new, lambda name, *_: no_rows(spark, self.derived[name].schema))
+        def nothing(name: str, *_) -> DataFrame:
+            return no_rows(self.store.spark, self.derived[name].schema)
 
-    def _changes(self, revised: DataFrame, stored: Reader) -> dict[str, DataFrame]:
+        return self._changes(all_new, nothing("vectors"), nothing)
+
+    def _changes(
+        self, revised: DataFrame, known: DataFrame, stored: Reader
+    ) -> dict[str, DataFrame]:
         posts = authored(signed(revised, ["post_id", *self.columns]))
         corpus = Corpus.from_terms(posts, "post_id", self._text.terms("text"), "handle", ["sign"])
-        name = F.concat_ws("-", F.hex("content.half0"), F.hex("content.half1"))
-        documents = corpus.documents.withColumns({"post_id": F.col("id"), "vector_id": name})
-        moves = documents.select("vector_id", "post_id", "sign")
+        last_id = known.agg(F.max("vector_id")).first()[0]
+        seen, unseen = known.select("content", "vector_id"), corpus.documents
+        if last_id is not None:
+            seen = materialize_as_table(sieved(seen, unseen.select("content")))
+            unseen = lookup(unseen, seen.select("content"), "content", "anti")
+        vectors = self._weighed(Corpus(unseen, is_grouped=True), (last_id or 0) + 1)
+        links = self._new_links(vectors, None if last_id is None else known)
+
+        ids = seen.union(vectors.select(*seen.columns))
+        # Posts without weights have no vector. Negative ids spread them out, and have no links.
+        vector_id = F.coalesce("vector_id", F.col("content.half0").bitwiseOR(-(2**63)))
+        moves = lookup(corpus.documents, ids, "content", "left")
+        moves = moves.select(vector_id.alias("vector_id"), F.col("id").alias("post_id"), "sign")
         moves = materialize_as_table(_LINK_TABLES["members"].add_up(moves))
 
-        known = stored("vectors", moves, ["vector_id"]).select("vector_id")
-        unseen = lookup(documents, known, "vector_id", "anti").withColumn("id", F.col("vector_id"))
-        vectors = materialize_as_table(self._weighed(Corpus(unseen, is_grouped=True)))
-        postings = to_postings(prefix_buckets(vectors, self._min_cosine, F.lit(0)))
-        postings = materialize_as_table(postings.drop("group", "at"))
-        links = self._new_links(vectors, postings, stored)
-
         def links_of(wanted: DataFrame) -> DataFrame:
             both = stored("links", wanted, ["vector_id"]).unionByName(links)
             return lookup(both, wanted.select("vector_id").distinct(), "vector_id", "semi")
 
         return {
-            "vectors": vectors.select("vector_id", "weights"),
-            "postings": postings,
+            "vectors": vectors,
             "links": links,
             "members": moves,
             **self._follow(moves, links_of, stored),
         }
 
-    def _weighed(self, corpus: Corpus) -> DataFrame:
+    def _weighed(self, corpus: Corpus, first_id: int) -> DataFrame:
+        """The rows for the table of vectors, numbered with gaps from ``first_id``."""
         terms = corpus.documents.select(F.explode("bag.term").alias("term"))
         frequencies = self._idf.read_for("frequencies", terms, ["term"])
-        return corpus.later_vectors(IdfModel(frequencies, self._idf.read("sizes"), ("group",)))
-
-    def _new_links(self, vectors: DataFrame, postings: DataFrame, stored: Reader) -> DataFrame:
-        """The links of new vectors with themselves, each other and stored ones, from both ends."""
-        keep = may_reach(self._min_cosine)
-        indexed = Buckets.of(stored("postings", postings, ["bucket"]))
-        among_new = ExactSearch().candidates(vectors, self._min_cosine, F.lit(0), F.lit(True))
-        with_stored = Buckets.of(postings).pairs_with(indexed, keep)
-        candidates = materialize_as_table(among_new.union(with_stored))
-
-        new = vectors.select("vector_id", "weights")
-        partners = candidates.select(F.col(PAIR[1]).alias("vector_id"))
-        known = stored("vectors", partners, ["vector_id"]).unionByName(new)
-        pairs = scored(sifted(candidates, known, self._min_cosine), new, known)
-        similar = pairs.where(comparable("score") >= self._min_cosine).select(*PAIR, "score")
+        idf = IdfModel(frequencies, self._idf.read("sizes"), ("group",))
+        named = Corpus(corpus.documents.withColumn("id", F.col("content")), is_grouped=True)
+        vectors = named.later_vectors(idf).withColumnRenamed("vector_id", "content")
+        vector_id = (F.monotonically_increasing_id() + first_id).alias("vector_id")
+        buckets = prefix_keys(self._min_cosine, F.lit(0)).alias("buckets")
+        return materialize_as_table(vectors.select(vector_id, "content", "weights", buckets))
+
+    def _new_links(self, vectors: DataFrame, known: DataFrame | None) -> DataFrame:
+        """The links of new vectors with themselves, each other and known ones, from both ends."""
+        met = new = vectors.select("vector_id", "weights")
+        search, min_cosine = ExactSearch(), self._min_cosine
+        if known is None:
+            pairs = search.candidates(tagged(new, "group", 0), min_cosine, F.lit(0), F.lit(True))
+        else:
+            bucket = F.explode("buckets").alias("bucket")
+            near = sieved(known.select("vector_id", bucket), vectors.select(bucket))
+            old = sieved(known.select(*new.columns), materialize_as_table(near.select("vector_id")))
+            pairs, met = search.candidates_of_new(new, old, min_cosine), new.union(old)
+        similar = similar_among(materialize_as_table(pairs), met, min_cosine).select(*PAIR, "score")
         forth = materialize_as_table(similar).toDF("vector_id", "other_id", "score")
         back = forth.select("other_id", "vector_id", "score")
         return forth.union(back).union(new.select("vector_id", "vector_id", F.lit(1.0)))
@@ -198,12 +206,12 @@ class MessageClusterTable(LinkedPostTable):
 
     _TOTALS = {
         "clusters": Summed(
-            "cluster_id bigint, post_id bigint, vector_id string, n_posts bigint",
+            "cluster_id bigint, post_id bigint, vector_id bigint, n_posts bigint",
             ["cluster_id", "post_id", "vector_id"],
             found_by=["cluster_id"],
         ),
         "seats": Summed(
-            "vector_id string, cluster_id bigint, n_posts bigint",
+            "vector_id bigint, cluster_id bigint, n_posts bigint",
             ["vector_id", "cluster_id"],
             found_by=["vector_id"],
         ),
@@ -244,11 +252,13 @@ def _clustered(posts: DataFrame, links_of: Callable[[DataFrame], DataFrame]) ->
     held = posts.select(F.col("vector_id").alias("other_id")).distinct()
     links = lookup(links_of(posts), held, "other_id", "semi").select("vector_id", "other_id")
     links = materialize_as_table(links)
-    components = connected_components(links).toDF("vector_id", "component")
+    components = connected_components(links.where("vector_id < other_id"))
+    components = components.toDF("vector_id", "component")
     labels = links.where("vector_id = other_id").join(components, "vector_id", "left")
 
     # A post without weights has no link even to its own copies.
-    component = F.coalesce("component", "other_id", F.format_string("post %d", "post_id"))
+    linked = F.coalesce("component", "other_id").cast("string")
+    component = F.coalesce(linked, F.format_string("post %d", "post_id"))
     labelled = lookup(posts, labels, "vector_id", "left").withColumn("component", component)
     labelled = materialize_as_table(labelled.drop("other_id"))
     firsts = labelled.groupBy("component").agg(F.min("post_id").alias("cluster_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.expressions import ColumnOrName
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.vectors import dot
-from phrasemill.operators.joins import lookup, smaller_first, with_suffix
+from phrasemill.operators.joins import lookup, sieved, smaller_first, with_suffix
 from phrasemill.operators.tfidf import IdfModel
 from phrasemill.session import task_count
 from phrasemill.similarity.buckets import PAIR
@@ -113,6 +113,12 @@ def find_similar(
     return Matches(corpus, vectors, links, candidates)
 
 
+def similar_among(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """The stored ``pairs`` that reach ``min_cosine``, scored. Unpaired vectors stay in place."""
+    sides = (sieved(vectors, pairs.select(F.col(end).alias("vector_id"))) for end in PAIR)
+    return scored(pairs, *sides).where(comparable("score") >= min_cosine)
+
+
 def scored(pairs: DataFrame, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join pairs of vector ids to their vectors and add the cosine as ``score``."""
     for vectors, suffix in ((left, "_a"), (right, "_b")):

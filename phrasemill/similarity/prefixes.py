@@ -9,9 +9,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.operators.joins import lookup
-from phrasemill.similarity.buckets import TILE_SIDE, Buckets, to_postings
-from phrasemill.similarity.outlines import BOUND_SLACK, outline_struct, outlined
+from phrasemill.operators.joins import lookup, sieved, smaller_first
+from phrasemill.operators.relational import tagged
+from phrasemill.similarity.buckets import PAIR, TILE_SIDE, Buckets, to_postings
+from phrasemill.similarity.outlines import BOUND_SLACK, may_reach, outline_struct, outlined
 from phrasemill.similarity.screening import Screened, screen
 from phrasemill.similarity.search import POSTED
 from phrasemill.similarity.sifting import sifted
@@ -46,14 +47,32 @@ class ExactSearch:
         """See ``Search``."""
         return self.buckets(vectors, min_cosine, arena).candidates(min_cosine, keep)
 
-    def buckets(self, vectors: DataFrame, min_cosine: float, arena: Column) -> Screened:
-        """Any two similar vectors of one ``arena`` are a likely pair, or share a bucket."""
+    def candidates_of_new(self, new: DataFrame, old: DataFrame, min_cosine: float) -> DataFrame:
+        """The candidates that have a ``new`` end. Two ``old`` vectors are never compared."""
+        new, old = (side.select("vector_id", "weights") for side in (new, old))
+        vectors = tagged(new, "group", True).union(tagged(old, "group", False))
+        buckets = self.buckets(vectors, min_cosine, F.lit(0), is_new=F.col("group"))
+        seekers = Buckets.of(buckets.postings.where(F.col("group")), self.tile_side)
+        once = ~F.col("group_b") | (F.col(PAIR[0]) < F.col(PAIR[1]))
+        tiled = seekers.pairs_with(buckets, once & may_reach(min_cosine))
+        return buckets.likely.select(*PAIR).union(tiled.select(*smaller_first(*PAIR))).distinct()
+
+    def buckets(
+        self, vectors: DataFrame, min_cosine: float, arena: Column, is_new: Column | None = None
+    ) -> Screened:
+        """Any two similar vectors of one ``arena`` are a likely pair, or share a bucket.
+
+        Given a condition ``is_new`` on the posted columns, that holds only where one is new.
+        """
         entries = packed_entries("weights").alias("entries")
         described = materialize(prefix_buckets(vectors, min_cosine, arena, entries))
         suffix = F.slice("entries", F.col("at") + 1, F.array_size("entries")).alias("suffix")
         outline = F.when(F.isnull("entries"), outline_struct()).alias("outline")
+        sent = to_postings(described).select("bucket", *POSTED, suffix, outline)
+        if is_new is not None:
+            sent = sieved(sent, sent.where(is_new).select("bucket")).withColumn("is_new", is_new)
         likely, handed_back = screen(
-            to_postings(described).select("bucket", *POSTED, suffix, outline),
+            sent,
             partial(meetings, min_cosine, self.max_key_terms, self.tile_side),
             described.count(),
             self.tile_side,
@@ -86,10 +105,14 @@ def prefix_buckets(
     vectors: DataFrame, min_cosine: float, arena: Column, *more: Column
 ) -> DataFrame:
     """Each vector's outline, ``more`` columns and ``buckets``: one for each term of its prefix."""
+    return outlined(vectors, *POSTED, prefix_keys(min_cosine, arena).alias("buckets"), *more)
+
+
+def prefix_keys(min_cosine: float, arena: Column) -> Column:
+    """The buckets of a vector's ``weights``. Two similar vectors have one in common."""
     n_terms = _terms_to_cover(F.map_values("weights"), 1 - min_cosine**2 + BOUND_SLACK)
     prefix = F.slice(F.map_keys("weights"), 1, n_terms)
-    buckets = F.transform(prefix, lambda term: F.xxhash64(arena, term))
-    return outlined(vectors, *POSTED, buckets.alias("buckets"), *more)
+    return F.transform(prefix, lambda term: F.xxhash64(arena, term))
 
 
 def _terms_to_cover(weights: Column, mass: Column | float) -> Column:

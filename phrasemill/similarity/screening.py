@@ -65,7 +65,10 @@ def screen(
     n_vectors: int,
     tile_side: int,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The likely pairs, and each ``bucket`` that is handed back, if any."""
+    """The likely pairs, and each ``bucket`` that is handed back, if any.
+
+    If the postings have the flag ``is_new``, two that both lack it do not meet.
+    """
     large = Buckets.of(postings, _TILES_PER_BUCKET * tile_side).crowded
     if large is not None:
         postings = lookup(postings, large, "bucket", "anti")
@@ -88,11 +91,18 @@ def _screen(meet: Callable[[pa.RecordBatch], Meetings], postings: pa.RecordBatch
     buckets = postings["bucket"].to_numpy()
     handed_back = np.unique(buckets[crowded])
     partners = np.where(np.isin(buckets, handed_back)[rows], 0, partners)
+    others, starts = rows, np.arange(len(rows)) + 1
+    if "is_new" in postings.column_names:
+        # An old row finds its partners in a second list, which holds only the new rows.
+        is_new = np.asarray(postings["is_new"])[rows]
+        others, places = np.concatenate([rows, rows[is_new]]), len(rows) + ragged.offsets_of(is_new)
+        partners = np.where(is_new, partners, places[starts + partners] - places[starts])
+        starts = np.where(is_new, starts, places[starts])
 
     found = [np.zeros(0, np.int64)]
     for part in portions(partners, _PAIRS_AT_ONCE):
         a = np.repeat(rows[part], partners[part])
-        b = rows[ragged.ranges(np.arange(part.start, part.stop) + 1, partners[part])]
+        b = others[ragged.ranges(starts[part], partners[part])]
         kept = is_likely(a, b) & (a != b)
         found.append(np.minimum(a, b)[kept] * len(postings) + np.maximum(a, b)[kept])
     a, b = np.divmod(np.unique(np.concatenate(found)), len(postings))
