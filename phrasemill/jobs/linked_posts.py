@@ -25,8 +25,9 @@ from phrasemill.similarity import MIN_COSINE, Corpus, ExactSearch
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.join import similar_among
 from phrasemill.similarity.prefixes import prefix_keys
+from phrasemill.similarity.weighing import later_vectors, rarity_grades
 from phrasemill.sources.store import Appended, Store, Summed
-from phrasemill.workspace import materialize_as_table
+from phrasemill.workspace import materialize, materialize_as_table
 
 # Like ``Store.read_for``: from a table's name, the wanted rows and their keys to stored rows.
 Reader = Callable[[str, DataFrame, Sequence[str]], DataFrame]
@@ -72,8 +73,9 @@ class LinkedPostTable(FeedTable):
         """Save the archive's per-author IDF in the subfolder ``idf``, and link the archive."""
         author = F.col("handle").alias("group")
         idf = IdfModel.fit(to_bags(authored(posts), self._text.terms("text"), [author]), ["group"])
-        tables = {"frequencies": idf.frequencies, "sizes": idf.sizes}
-        self._idf.replace(tables, keys={"frequencies": ["term"]})
+        frequencies = materialize_as_table(idf.frequencies)
+        rarity = rarity_grades(frequencies)
+        self._idf.replace({"frequencies": frequencies, "sizes": idf.sizes, "rarity": rarity})
         super().build(posts)
 
     def _follow(
@@ -97,10 +99,13 @@ class LinkedPostTable(FeedTable):
         corpus = Corpus.from_terms(posts, "post_id", self._text.terms("text"), "handle", ["sign"])
         last_id = known.agg(F.max("vector_id")).first()[0]
         seen, unseen = known.select("content", "vector_id"), corpus.documents
+        frequencies = self._idf.read("frequencies")
         if last_id is not None:
             seen = materialize_as_table(sieved(seen, unseen.select("content")))
-            unseen = lookup(unseen, seen.select("content"), "content", "anti")
-        vectors = self._weighed(Corpus(unseen, is_grouped=True), (last_id or 0) + 1)
+            unseen = materialize(lookup(unseen, seen.select("content"), "content", "anti"))
+            used = unseen.select("group", F.explode("bag.term").alias("term"))
+            frequencies = materialize_as_table(sieved(frequencies, used))
+        vectors = self._weighed(unseen, frequencies, (last_id or 0) + 1)
         links = self._new_links(vectors, None if last_id is None else known)
 
         ids = seen.union(vectors.select(*seen.columns))
@@ -121,13 +126,10 @@ class LinkedPostTable(FeedTable):
             **self._follow(moves, links_of, stored),
         }
 
-    def _weighed(self, corpus: Corpus, first_id: int) -> DataFrame:
+    def _weighed(self, documents: DataFrame, frequencies: DataFrame, first_id: int) -> DataFrame:
         """The rows for the table of vectors, numbered with gaps from ``first_id``."""
-        terms = corpus.documents.select(F.explode("bag.term").alias("term"))
-        frequencies = self._idf.read_for("frequencies", terms, ["term"])
         idf = IdfModel(frequencies, self._idf.read("sizes"), ("group",))
-        named = Corpus(corpus.documents.withColumn("id", F.col("content")), is_grouped=True)
-        vectors = named.later_vectors(idf).withColumnRenamed("vector_id", "content")
+        vectors = later_vectors(documents, idf, self._idf.read("rarity"))
         vector_id = (F.monotonically_increasing_id() + first_id).alias("vector_id")
         buckets = prefix_keys(self._min_cosine, F.lit(0)).alias("buckets")
         return materialize_as_table(vectors.select(vector_id, "content", "weights", buckets))

@@ -98,16 +98,6 @@ class Corpus:
         idf = replace(idf, frequencies=lookup(idf.frequencies, everywhere, "term"))
         return _pack(idf.weigh(bags), F.col("total_freq"))
 
-    def later_vectors(self, idf: IdfModel) -> DataFrame:
-        """Like ``vectors`` with ``rarest_first``, for documents that ``idf`` was not fitted on.
-
-        A term that is new to one group keeps the place that the other groups give it, so vectors
-        made at any time from the same model list their terms in one order.
-        """
-        everywhere = idf.frequencies.groupBy("term").agg(F.sum("doc_freq").alias("total_freq"))
-        entries = lookup(idf.weigh(self.distinct_bags()), everywhere, "term", "left")
-        return _pack(entries, F.zeroifnull("total_freq"))
-
 
 def _pack(entries: DataFrame, order: Column) -> DataFrame:
     """Gather ``(term, weight)`` rows into unit vectors whose terms ascend by ``order``."""
