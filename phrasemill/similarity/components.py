@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.functions.measures import comparable
 from phrasemill.operators.graph import connected_components
 from phrasemill.operators.joins import lookup
 from phrasemill.similarity.buckets import PAIR, Buckets
-from phrasemill.similarity.join import scored
+from phrasemill.similarity.join import similar_among
 from phrasemill.similarity.outlines import may_reach
 from phrasemill.similarity.prefixes import ExactSearch
-from phrasemill.workspace import materialize
+from phrasemill.workspace import materialize, materialize_as_table
 
 
 def similar_components(
@@ -28,8 +27,7 @@ def similar_components(
     buckets, keep = search.buckets(vectors, min_cosine, F.lit(0)), may_reach(min_cosine)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        similar = scored(pairs, vectors, vectors).where(comparable("score") >= min_cosine)
-        return similar.select(*PAIR)
+        return similar_among(materialize_as_table(pairs), vectors, min_cosine).select(*PAIR)
 
     def labels(links: DataFrame) -> DataFrame:
         components = connected_components(links).toDF("vector_id", "component")
