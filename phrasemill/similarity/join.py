@@ -18,7 +18,7 @@ from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.corpus import Corpus
 from phrasemill.similarity.prefixes import ExactSearch
 from phrasemill.similarity.search import Search
-from phrasemill.workspace import materialize
+from phrasemill.workspace import materialize, materialize_as_table
 
 MIN_COSINE = 0.75
 LINK = (*PAIR, "copies_a", "copies_b")
@@ -107,7 +107,8 @@ def find_similar(
     if scope is not Scope.ACROSS_GROUPS:
         copied = vectors.where(F.col("copies") > 1)
         candidates = candidates.union(copied.select("vector_id", "vector_id"))
-    links = scored(candidates, vectors, vectors).where(comparable("score") >= min_cosine)
+    candidates = materialize_as_table(candidates)
+    links = similar_among(candidates, vectors, min_cosine)
     if within:
         links = links.where(F.col("group_a").eqNullSafe(F.col("group_b")))
     return Matches(corpus, vectors, links, candidates)

@@ -1,5 +1,6 @@
 """Vectors, postings and texts that have no partner stay where they are."""
 
+from phrasemill.similarity import Scope, find_similar
 from phrasemill.similarity.components import similar_components
 from tests.compare import assert_same_rows
 from tests.costs import lonely_vectors, measured
@@ -14,3 +15,11 @@ def test_components_shuffle_only_the_weights_of_candidates(spark):
     sizes = labels.groupBy("component").count().selectExpr("count AS size")
     assert_same_rows(sizes.groupBy("size").count(), [(1, N_VECTORS - 2), (2, 1)])
     assert costs["bytes"] < TERM_BYTES / 2
+
+
+def test_a_join_shuffles_only_the_weights_of_candidates(spark):
+    vectors = lonely_vectors(spark, N_VECTORS)
+    with measured(spark) as costs:
+        links = find_similar(None, None, scope=Scope.ACROSS_GROUPS, vectors=vectors).links
+        assert_same_rows(links.select("vector_id_a", "vector_id_b", "score"), [(0, 1, 1.0)])
+    assert costs["bytes"] < TERM_BYTES / 2
