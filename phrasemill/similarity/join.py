@@ -141,8 +141,13 @@ def expand(links: DataFrame, corpus: Corpus, chunk_ids: int = _CHUNK_IDS) -> Dat
 
     This is only for results that list the pairs themselves. The copies of a vector are split
     into chunks, and the pairs of chunks are dealt out to tasks before they are multiplied out.
+    A link between two vectors without copies is a pair already, and is not shuffled.
     """
     carried = [name for name in links.columns if name not in LINK]
+    links = materialize_as_table(links)
+    is_pair = (F.col("copies_a") == 1) & (F.col("copies_b") == 1)
+    ready = links.where(is_pair).withColumns({"id_a": F.col(PAIR[0]), "id_b": F.col(PAIR[1])})
+    links = links.where(~is_pair)
 
     def n_chunks(copies: str) -> Column:
         return F.ceil(F.col(copies) / chunk_ids).cast("int")
@@ -162,4 +167,5 @@ def expand(links: DataFrame, corpus: Corpus, chunk_ids: int = _CHUNK_IDS) -> Dat
         ids = F.when(alone, F.array("vector_id" + side)).otherwise(F.col("ids" + side))
         links = links.withColumn("id" + side, F.explode(ids))
     once = (F.col(PAIR[0]) != F.col(PAIR[1])) | (F.col("id_a") < F.col("id_b"))
-    return links.where(once).select(*smaller_first("id_a", "id_b"), *carried)
+    pairs = links.select(*ready.columns).union(ready)
+    return pairs.where(once).select(*smaller_first("id_a", "id_b"), *carried)
