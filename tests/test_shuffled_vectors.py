@@ -1,5 +1,6 @@
 """Vectors, postings and texts that have no partner stay where they are."""
 
+from phrasemill.operators.joins import enrich_pairs
 from phrasemill.similarity import Scope, find_similar
 from phrasemill.similarity.components import similar_components
 from tests.compare import assert_same_rows
@@ -23,3 +24,12 @@ def test_a_join_shuffles_only_the_weights_of_candidates(spark):
         links = find_similar(None, None, scope=Scope.ACROSS_GROUPS, vectors=vectors).links
         assert_same_rows(links.select("vector_id_a", "vector_id_b", "score"), [(0, 1, 1.0)])
     assert costs["bytes"] < TERM_BYTES / 2
+
+
+def test_only_the_texts_of_pairs_are_shuffled(spark):
+    rows = spark.range(N_VECTORS).selectExpr("nullif(id, 0) AS key", "string(id) AS text")
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (None, 3), (4, -1)], "id_a long, id_b long")
+    with measured(spark) as costs:
+        shown = enrich_pairs(pairs, rows, "key", ["text"]).select("text_a", "text_b").collect()
+    assert sorted(shown) == [("0", "3"), ("1", "2"), ("1", "2")]
+    assert costs["rows"] < N_VECTORS / 10
