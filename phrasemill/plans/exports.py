@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasemill.jobs.loading import load_posts, load_posts_by_header
 from phrasemill.jobs.post_analysis import analyse_posts
 from phrasemill.operators.relational import tagged, union_all
+from phrasemill.session import LISTING_DEFAULTS, temporary_defaults
 from phrasemill.sources.exports import export_id, infer_types, read_csv, read_fields, unpack_exports
 from phrasemill.sources.files import list_files
 from phrasemill.sources.schemas import POST_COLUMNS
@@ -52,7 +53,8 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports as a stream, and return each distinct valid record."""
     source = _export_folder(DataFolder(spark, folder))
     ingest = ExportIngest(spark, new_folder(spark, "ingest"))
-    ingest.follow(source).awaitTermination()
+    with temporary_defaults(spark, LISTING_DEFAULTS):
+        ingest.follow(source).awaitTermination()
     return ingest.accepted()
 
 

@@ -12,6 +12,7 @@ from phrasemill.operators.joins import lookup
 from phrasemill.operators.phrases import held_phrases, most_frequent
 from phrasemill.operators.relational import where_present
 from phrasemill.operators.versions import digest, each_once
+from phrasemill.session import task_count
 from phrasemill.similarity import Corpus
 from phrasemill.similarity.index import SimilarityIndex
 from phrasemill.sources.exports import stream_post_records
@@ -47,7 +48,9 @@ class ExportIngest:
 
         records = stream_post_records(self.store.spark, folder)
         valid = records.where("is_valid").withColumn("digest", digest(*POST_COLUMNS))
-        kept = each_once(valid, ["digest"]).drop("digest").union(records.where("NOT is_valid"))
+        # Unshuffled, the bad records would cost each use of the batch a task for every few files.
+        bad = records.where("NOT is_valid").repartition(task_count(self.store.spark), "file")
+        kept = each_once(valid, ["digest"]).drop("digest").union(bad)
         return write_stream(kept, self.store, write, every)
 
     def accepted(self) -> DataFrame:
