@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from phrasemill.llm import ragged
 from phrasemill.llm.tasks import Columns, map_groups
 from phrasemill.operators.blocks import portions
-from phrasemill.operators.joins import broadcast_if_few, lookup, with_suffix
+from phrasemill.operators.joins import broadcast_if_few, lookup, sieved, with_suffix
 from phrasemill.similarity.buckets import PAIR, Buckets
 from phrasemill.similarity.outlines import may_reach
 from phrasemill.similarity.search import POSTED
@@ -69,18 +69,19 @@ def screen(
 
     If the postings have the flag ``is_new``, two that both lack it do not meet.
     """
-    large = Buckets.of(postings, _TILES_PER_BUCKET * tile_side).crowded
-    if large is not None:
-        postings = lookup(postings, large, "bucket", "anti")
+    sizes = postings.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = materialize_as_table(sizes.where("size > 1"))
+    large = shared.where(F.col("size") > _TILES_PER_BUCKET * tile_side).select("bucket")
+    # A posting that is alone in its bucket has nobody to meet.
+    postings = sieved(postings, shared.select("bucket"))
+    if not large.isEmpty():
+        postings = lookup(postings, broadcast_if_few(large), "bucket", "anti")
     ends = [end for side in ("_a", "_b") for end in with_suffix(postings[[*POSTED]], side).dtypes]
     schema = ", ".join(["bucket long", *map(" ".join, ends)])
     work, n_tasks = partial(_screen, meet), n_vectors // _VECTORS_PER_TASK
     found = materialize_as_table(map_groups(postings, "bucket", work, schema, n_tasks))
 
-    handed_back = found.select("bucket").dropna()
-    if large is not None:
-        handed_back = handed_back.union(large.select("bucket"))
-    handed_back = broadcast_if_few(handed_back)
+    handed_back = broadcast_if_few(found.select("bucket").dropna().union(large))
     likely = found.where("bucket IS NULL").drop("bucket")
     return likely, None if handed_back.isEmpty() else handed_back
 

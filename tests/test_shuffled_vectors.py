@@ -33,3 +33,11 @@ def test_only_the_texts_of_pairs_are_shuffled(spark):
         shown = enrich_pairs(pairs, rows, "key", ["text"]).select("text_a", "text_b").collect()
     assert sorted(shown) == [("0", "3"), ("1", "2"), ("1", "2")]
     assert costs["rows"] < N_VECTORS / 10
+
+
+def test_postings_that_are_alone_in_their_bucket_are_only_counted(spark):
+    vectors = lonely_vectors(spark, N_VECTORS)
+    with measured(spark) as costs:
+        assert_same_rows(find_similar(None, None, vectors=vectors).candidates, [(0, 1)])
+    n_postings = 9 * N_VECTORS
+    assert costs["rows"] < 1.5 * n_postings
