@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.measures import comparable
 from phrasemill.functions.text import TextPreparation
 from phrasemill.llm import ragged
+from phrasemill.llm.tasks import Columns, map_batches
 from phrasemill.operators.block_matrix import Block, BlockMatrix
 from phrasemill.operators.blocks import portions
 from phrasemill.operators.joins import lookup
-from phrasemill.operators.matrix import column_sums, random_values
+from phrasemill.operators.matrix import as_matrix, column_sums, random_values
 from phrasemill.operators.ranking import top_k
 from phrasemill.operators.relational import where_present
 from phrasemill.similarity import Corpus
@@ -29,7 +31,10 @@ _WORD_PRIOR = 0.02
 # A post's mix is settled once no share moves by more than this.
 _SETTLED_SHARE = 1e-3
 
-_WORDS_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 14
+
+# Settled posts are carried along until only this share still moves, as dropping them takes a copy.
+_WORTH_DROPPING = 0.7
 
 
 @dataclass(frozen=True)
@@ -109,11 +114,9 @@ def learn_topics(
     matrix = BlockMatrix.of(bags.select("vector_id", "copies", F.expr("bag.term terms"), weights))
 
     with cached(matrix.rows), loop_state() as store:
-        entries = matrix.rows.select("copies", F.inline(F.arrays_zip("terms", "weights")))
-        uses = entries.groupBy(F.expr("terms AS term")).agg(F.expr("sum(weights * copies) AS n"))
-        even, noise = F.col("n") / n_topics, random_values("term", n_topics, seed)
+        even, noise = F.col("total") / n_topics, random_values("term", n_topics, seed)
         start = F.transform(noise, lambda noise: even * (1 + noise / 2))
-        counts = store(uses.select("term", start.alias("values")))
+        counts = store(matrix.holders.select("term", start.alias("values")))
         totals, vocabulary, fit = column_sums(counts, n_topics), counts.count(), -np.inf
         while vocabulary:
             step = _Inference(totals + _WORD_PRIOR * vocabulary)
@@ -135,7 +138,15 @@ def learn_topics(
 
 
 def _leading_words(counts: DataFrame, n_topics: int, n_words: int) -> DataFrame:
-    weights = counts.select("term", F.posexplode("values").alias("topic", "weight"))
+    def contenders(batch: pa.RecordBatch) -> Columns:
+        values = as_matrix(batch["values"], n_topics)
+        bars = np.sort(values, axis=0)[-n_words:][0]
+        # The margin keeps the words that tie once they are rounded.
+        kept = batch.filter((values >= bars - 1e-5).any(axis=1))
+        return dict(zip(kept.column_names, kept.columns))
+
+    heaviest = map_batches(counts, contenders, "term string, values array<double>")
+    weights = heaviest.select("term", F.posexplode("values").alias("topic", "weight"))
     leading = top_k(weights, ["topic"], [F.round("weight", 6).desc(), "term"], n_words)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     topics = counts.sparkSession.range(n_topics).selectExpr("int(id) AS topic")
@@ -153,7 +164,7 @@ class _Inference:
         chances = (block.by_term(len(self.topic_sizes)) + _WORD_PRIOR) / self.topic_sizes
         shares = np.empty((len(block.ids), len(self.topic_sizes)))
         for posts, words in _of_equal_length(block.sizes):
-            shares[posts] = _settle(block.weights[words], chances[block.columns[words]])
+            shares[posts] = _settle(block.weights[words], _of(chances, block.columns[words])).T
         return shares
 
     def recount(self, block: Block) -> np.ndarray:
@@ -162,15 +173,16 @@ class _Inference:
         means, sums = all_chances.mean(axis=1), np.zeros((counts.shape[1] + 1, len(counts)))
         for posts, words in _of_equal_length(block.sizes):
             uses, columns = block.weights[words], block.columns[words]
-            chances, all_uses = all_chances[columns], uses * block.copies[posts, None]
+            chances, all_uses = _of(all_chances, columns), uses * block.copies[posts]
             # A word is evidence only as far as other posts have shaped its counts. Otherwise rare
             # words would hold each post in the topic that it happened to start in.
             own = np.minimum(all_uses / totals[columns], 1)
-            evidence = (1 - own)[..., None] * chances + (own * means[columns])[..., None]
+            evidence = (1 - own)[:, None] * chances
+            evidence += (own * means[columns])[:, None]
             shares = _settle(uses, evidence)
             scales = all_uses / _mixed(evidence, shares)
-            for topic, share in enumerate(shares.T):
-                amounts = scales * share[:, None] * evidence[..., topic]
+            for topic, share in enumerate(shares):
+                amounts = scales * share * evidence[:, topic]
                 np.add.at(sums[topic], columns.ravel(), amounts.ravel())
             logs = all_uses * np.log(_mixed(chances, shares))
             np.add.at(sums[-1], columns.ravel(), logs.ravel())
@@ -178,32 +190,37 @@ class _Inference:
 
 
 def _of_equal_length(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of posts with as many words, and the places of these words as a row for each post."""
+    """Groups of posts with as many words, and the places of these words, a column for each post."""
     starts, by_size = ragged.offsets_of(sizes), np.argsort(sizes, kind="stable")
     for first, end in pairwise(ragged.run_offsets(sizes[by_size])):
         alike = by_size[first:end]
         for part in portions(sizes[alike], _WORDS_AT_ONCE):
-            yield alike[part], starts[alike[part], None] + np.arange(sizes[alike[0]])
+            yield alike[part], starts[alike[part]] + np.arange(sizes[alike[0]])[:, None]
+
+
+def _of(by_term: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The terms' values by word, topic and post. With posts last, NumPy's inner loops are long."""
+    return np.ascontiguousarray(by_term.take(columns, axis=0).transpose(0, 2, 1))
 
 
 def _settle(uses: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Each post's topic shares, given the chances of its words under each topic."""
-    shares = _normalised(np.ones((len(uses), chances.shape[2])))
-    posts = np.arange(len(uses))
+    """Each post's topic shares as a column, given the chances of its words under each topic."""
+    _, n_topics, n_posts = chances.shape
+    settled, shares = np.empty((n_topics, n_posts)), np.full((n_topics, n_posts), 1 / n_topics)
+    posts, moving = np.arange(n_posts), np.ones(n_posts, bool)
     while len(posts):
-        before = shares[posts]
-        claimed = before * ((uses / _mixed(chances, before))[:, None] @ chances)[:, 0]
-        shares[posts] = after = _normalised(claimed + _TOPIC_PRIOR)
-        moving = (np.abs(after - before) > _SETTLED_SHARE).any(axis=1)
-        if not moving.all():
-            posts, uses, chances = posts[moving], uses[moving], chances[moving]
-    return shares
+        before, shares = shares, np.einsum("wp,wtp->tp", uses / _mixed(chances, shares), chances)
+        shares *= before
+        shares += _TOPIC_PRIOR
+        shares /= shares.sum(axis=0)
+        done = np.flatnonzero(moving & ~(np.abs(shares - before) > _SETTLED_SHARE).any(axis=0))
+        settled[:, posts[done]], moving[done] = shares[:, done], False
+        if np.count_nonzero(moving) <= _WORTH_DROPPING * len(posts):
+            kept, state = np.flatnonzero(moving), (posts, moving, uses, chances, shares)
+            posts, moving, uses, chances, shares = (part.take(kept, axis=-1) for part in state)
+    return settled
 
 
 def _mixed(chances: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The chance of each word under its post's mix of topics."""
-    return (chances @ shares[..., None])[..., 0]
-
-
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+    return np.einsum("wtp,tp->wp", chances, shares)
