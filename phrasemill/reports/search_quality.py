@@ -137,7 +137,7 @@ def settings_sweep(
 
 def _true_links(truth: Matches) -> DataFrame:
     score = comparable("score").alias("score")
-    return truth.links.select(*PAIR, pair_count().alias("n_true"), score)
+    return truth.scores.select(*PAIR, pair_count().alias("n_true"), score)
 
 
 def _with_recall(counted: DataFrame, keys: Sequence[str]) -> DataFrame:

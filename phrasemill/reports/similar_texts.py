@@ -94,7 +94,8 @@ def by_phrases(
 ) -> DataFrame:
     """Every pair of posts that is similar in its three-word phrases, and so in its wording."""
     n_shared = F.size(products("weights_a", "weights_b")).alias("n_shared")
-    return match_posts(posts, text, min_cosine, n_words=3).pairs(_same_author(), n_shared)
+    matches = match_posts(posts, text, min_cosine, n_words=3)
+    return matches.pairs(_same_author(), n_shared, from_weights=True)
 
 
 def shared_terms(
@@ -107,7 +108,8 @@ def shared_terms(
         lambda part: F.struct((-comparable(part.value)).alias("order"), part.alias("part")),
     )
     leading = F.slice(F.sort_array(sortable), 1, k)["part"].alias("leading")
-    pairs = match_posts(posts, text, min_cosine, Scope.ACROSS_GROUPS).pairs(leading)
+    matches = match_posts(posts, text, min_cosine, Scope.ACROSS_GROUPS)
+    pairs = matches.pairs(leading, from_weights=True)
     return pairs.select("id_a", "id_b", F.posexplode("leading")).selectExpr(
         "id_a", "id_b", "pos + 1 AS rank", "col.key AS term", "col.value AS contribution"
     )

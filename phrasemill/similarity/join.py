@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from phrasemill.operators.tfidf import IdfModel
 from phrasemill.session import task_count
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.corpus import Corpus
+from phrasemill.similarity.pair_tiles import dot_products
 from phrasemill.similarity.prefixes import ExactSearch
 from phrasemill.similarity.search import Search
 from phrasemill.workspace import materialize, materialize_as_table
@@ -44,17 +46,31 @@ class Matches:
     the other; a vector with several copies is linked to itself. Counts, clusters and rankings
     work on links directly, so a million copies cost them no more than two.
 
-    ``candidates`` has the ids of all pairs that are scored to find the links.
+    ``candidates`` has the ids of all pairs that are scored, and ``is_link`` tells the links.
     """
 
     corpus: Corpus
     vectors: DataFrame
-    links: DataFrame
     candidates: DataFrame
+    is_link: Column
 
-    def pairs(self, *columns: ColumnOrName) -> DataFrame:
-        """Every pair of documents ``id_a < id_b``, with its link's ``columns`` and ``score``."""
-        return expand(self.links.select(*LINK, *columns, "score"), self.corpus)
+    @cached_property
+    def scores(self) -> DataFrame:
+        """The links without their weights, which are then not copied for each pair."""
+        return _at_most_one(dot_products(self.candidates, self.vectors)).where(self.is_link)
+
+    @property
+    def links(self) -> DataFrame:
+        """The links with the weights of both ends."""
+        return _scored_among(self.candidates, self.vectors).where(self.is_link)
+
+    def pairs(self, *columns: ColumnOrName, from_weights: bool = False) -> DataFrame:
+        """Every pair of documents ``id_a < id_b``, with its link's ``columns`` and ``score``.
+
+        Only with ``from_weights`` can the columns use the weights.
+        """
+        links = self.links if from_weights else self.scores
+        return expand(links.select(*LINK, *columns, "score"), self.corpus)
 
     def neighbours(self) -> DataFrame:
         """The links as seen from each end, a link to itself once.
@@ -75,7 +91,7 @@ class Matches:
 
         forth, back = seen_from("_a", "_b"), seen_from("_b", "_a")
         views = F.when(to_itself, F.array(forth)).otherwise(F.array(forth, back))
-        return self.links.select(F.inline(views))
+        return self.scores.select(F.inline(views))
 
 
 def find_similar(
@@ -107,17 +123,20 @@ def find_similar(
     if scope is not Scope.ACROSS_GROUPS:
         copied = vectors.where(F.col("copies") > 1)
         candidates = candidates.union(copied.select("vector_id", "vector_id"))
-    candidates = materialize_as_table(candidates)
-    links = similar_among(candidates, vectors, min_cosine)
+    is_link = comparable("score") >= min_cosine
     if within:
-        links = links.where(F.col("group_a").eqNullSafe(F.col("group_b")))
-    return Matches(corpus, vectors, links, candidates)
+        is_link &= F.col("group_a").eqNullSafe(F.col("group_b"))
+    return Matches(corpus, vectors, materialize_as_table(candidates), is_link)
 
 
 def similar_among(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The stored ``pairs`` that reach ``min_cosine``, scored. Unpaired vectors stay in place."""
+    return _scored_among(pairs, vectors).where(comparable("score") >= min_cosine)
+
+
+def _scored_among(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     sides = (sieved(vectors, pairs.select(F.col(end).alias("vector_id"))) for end in PAIR)
-    return scored(pairs, *sides).where(comparable("score") >= min_cosine)
+    return scored(pairs, *sides)
 
 
 def scored(pairs: DataFrame, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -126,6 +145,10 @@ def scored(pairs: DataFrame, left: DataFrame, right: DataFrame, how: str = "inne
         pairs = lookup(pairs, with_suffix(vectors, suffix), "vector_id" + suffix, how)
     # A filter is not pushed past a generator, so the product is not computed again for one.
     multiplied = pairs.withColumn("score", F.explode(F.array(dot("weights_a", "weights_b"))))
+    return _at_most_one(multiplied)
+
+
+def _at_most_one(multiplied: DataFrame) -> DataFrame:
     return multiplied.withColumn("score", F.when(F.col("score") > 1, 1.0).otherwise(F.col("score")))
 
 

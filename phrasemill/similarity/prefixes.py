@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from phrasemill.operators.joins import lookup, sieved, smaller_first
 from phrasemill.operators.relational import tagged
 from phrasemill.similarity.buckets import PAIR, TILE_SIDE, Buckets, to_postings
+from phrasemill.similarity.long_vectors import FEW_LONG, long_pairs
 from phrasemill.similarity.outlines import BOUND_SLACK, may_reach, outline_struct, outlined
 from phrasemill.similarity.screening import Screened, screen
 from phrasemill.similarity.search import POSTED
@@ -45,7 +47,10 @@ class ExactSearch:
         self, vectors: DataFrame, min_cosine: float, arena: Column, keep: Column
     ) -> DataFrame:
         """See ``Search``."""
-        return self.buckets(vectors, min_cosine, arena).candidates(min_cosine, keep)
+        buckets = self.buckets(vectors, min_cosine, arena, most_long=FEW_LONG)
+        long = long_pairs(vectors, prefix_keys(min_cosine, arena), min_cosine, arena)
+        buckets = replace(buckets, likely=buckets.likely.unionByName(long))
+        return buckets.candidates(min_cosine, keep)
 
     def candidates_of_new(self, new: DataFrame, old: DataFrame, min_cosine: float) -> DataFrame:
         """The candidates that have a ``new`` end. Two ``old`` vectors are never compared."""
@@ -58,27 +63,35 @@ class ExactSearch:
         return buckets.likely.select(*PAIR).union(tiled.select(*smaller_first(*PAIR))).distinct()
 
     def buckets(
-        self, vectors: DataFrame, min_cosine: float, arena: Column, is_new: Column | None = None
+        self,
+        vectors: DataFrame,
+        min_cosine: float,
+        arena: Column,
+        is_new: Column | None = None,
+        most_long: float = math.inf,
     ) -> Screened:
         """Any two similar vectors of one ``arena`` are a likely pair, or share a bucket.
 
         Given a condition ``is_new`` on the posted columns, that holds only where one is new.
+        The caller pairs the long vectors of a bucket that has over ``most_long`` of them.
         """
-        entries = F.when(F.size("weights") <= MAX_TERMS, packed_entries("weights")).alias("entries")
-        described = materialize(prefix_buckets(vectors, min_cosine, arena, entries))
+        is_long = F.size("weights") > MAX_TERMS
+        entries = F.when(~is_long, packed_entries("weights")).alias("entries")
+        fewest = F.when(is_long, _fewest_shared(min_cosine)).alias("fewest")
+        described = materialize(prefix_buckets(vectors, min_cosine, arena, entries, fewest))
         suffix = F.slice("entries", F.col("at") + 1, F.array_size("entries")).alias("suffix")
         outline = F.when(F.isnull("entries"), outline_struct()).alias("outline")
-        sent = to_postings(described).select("bucket", *POSTED, suffix, outline)
+        sent = to_postings(described).select("bucket", *POSTED, suffix, outline, "fewest")
         if is_new is not None:
             sent = sieved(sent, sent.where(is_new).select("bucket")).withColumn("is_new", is_new)
         likely, handed_back = screen(
             sent,
-            partial(meetings, min_cosine, self.max_key_terms, self.tile_side),
+            partial(meetings, min_cosine, self.max_key_terms, self.tile_side, most_long),
             described.count(),
             self.tile_side,
         )
         likely = sifted(likely, vectors, min_cosine)
-        postings = to_postings(described.drop("entries"))
+        postings = to_postings(described.drop("entries", "fewest"))
         if handed_back is None:
             return Screened(postings.limit(0), None, self.tile_side, likely)
         postings = materialize_as_table(lookup(postings, handed_back, "bucket", "semi"))
@@ -116,6 +129,12 @@ def prefix_keys(min_cosine: float, arena: Column) -> Column:
     return F.transform(prefix, lambda term: F.xxhash64(arena, term))
 
 
+def _fewest_shared(min_cosine: float) -> Column:
+    """How many terms a vector shares with a similar one at least, were they its heaviest."""
+    heaviest_first = F.sort_array(F.transform(F.map_values("weights"), F.abs), asc=False)
+    return _terms_to_cover(heaviest_first, min_cosine**2 - BOUND_SLACK)
+
+
 def _terms_to_cover(weights: Column, mass: Column | float) -> Column:
     """How many leading ``weights`` it takes for their squares to add up to ``mass``."""
 

@@ -33,7 +33,7 @@ _PAIRS_AT_ONCE = 1 << 15
 
 
 class Meetings(NamedTuple):
-    """Who meets whom in a batch: each of ``rows`` the next ``partners`` of them.
+    """Who meets whom in a batch: each of ``rows`` the next ``partners`` after the ``skipped``.
 
     ``is_likely`` tests pairs of rows. The buckets of the rows in ``crowded`` are handed back.
     """
@@ -42,6 +42,7 @@ class Meetings(NamedTuple):
     partners: np.ndarray
     is_likely: Callable[[np.ndarray, np.ndarray], np.ndarray]
     crowded: np.ndarray
+    skipped: np.ndarray | int = 0
 
 
 @dataclass(frozen=True)
@@ -94,11 +95,11 @@ def screen(
 
 def _screen(meet: Callable[[pa.RecordBatch], Meetings], postings: pa.RecordBatch) -> Columns:
     """A row for each likely pair, followed by one for each bucket that is handed back."""
-    rows, partners, is_likely, crowded = meet(postings)
+    rows, partners, is_likely, crowded, skipped = meet(postings)
     buckets = postings["bucket"].to_numpy()
     handed_back = np.unique(buckets[crowded])
     partners = np.where(np.isin(buckets, handed_back)[rows], 0, partners)
-    others, starts = rows, np.arange(len(rows)) + 1
+    others, starts = rows, np.arange(len(rows)) + 1 + skipped
     if "is_new" in postings.column_names:
         # An old row finds its partners in a second list, which holds only the new rows.
         is_new = np.asarray(postings["is_new"])[rows]

@@ -6,7 +6,6 @@ into tiles, and a vector travels once to each tile that needs it, with four byte
 
 from __future__ import annotations
 
-import math
 from functools import partial
 from itertools import pairwise
 
@@ -18,11 +17,11 @@ from pyspark.sql import functions as F
 
 from phrasemill.llm import ragged
 from phrasemill.llm.tasks import Columns
-from phrasemill.operators.blocks import map_blocks, portions
-from phrasemill.operators.joins import broadcast_if_few, lookup, sieved, with_suffix
-from phrasemill.session import task_count
+from phrasemill.operators.blocks import portions
+from phrasemill.operators.joins import broadcast_if_few, lookup, with_suffix
 from phrasemill.similarity.buckets import PAIR
 from phrasemill.similarity.outlines import BOUND_SLACK
+from phrasemill.similarity.pair_tiles import map_pair_tiles
 from phrasemill.similarity.suffixes import CODES, packed_entries, unpacked
 from phrasemill.workspace import materialize_as_table
 
@@ -43,17 +42,9 @@ def sifted(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame
     is_short = F.isnull(F.coalesce("is_long_a", "is_long_b"))
     doubtful = materialize_as_table(marked.where(~is_short).select(*pairs.columns).distinct())
 
-    end = F.explode(F.array(*PAIR)).alias("vector_id")
-    needed = sieved(vectors, doubtful.select(end))
-    entries = packed_entries("weights").alias("entries")
-    needed = materialize_as_table(needed.select("vector_id", entries))
-    n_entries = needed.agg(F.sum(F.size("entries"))).first()[0] or 1
-    n_blocks = math.ceil(n_entries / _BLOCK_ENTRIES)
-    blocks = [F.pmod(F.xxhash64(name), F.lit(n_blocks)) for name in PAIR]
-    tiled = doubtful.withColumn("block", F.least(*blocks) * n_blocks + F.greatest(*blocks))
-    sent = lookup(tiled.select("block", end).distinct(), needed, "vector_id")
-    sides = (side.repartition(task_count(pairs.sparkSession), "block") for side in (tiled, sent))
-    similar = map_blocks(*sides, partial(_similar, min_cosine), pairs.schema.toDDL())
+    entries, work = packed_entries("weights"), partial(_similar, min_cosine)
+    schema = pairs.schema.toDDL()
+    similar = map_pair_tiles(doubtful, vectors, entries, [], work, schema, _BLOCK_ENTRIES)
     return marked.where(is_short).select(*pairs.columns).union(materialize_as_table(similar))
 
 
