@@ -15,10 +15,15 @@ from phrasemill.operators.graph import page_rank
 from phrasemill.operators.joins import lookup
 from phrasemill.reports.post_phrases import authored
 from phrasemill.reports.similar_texts import match_posts
+from phrasemill.session import task_count
 from phrasemill.similarity import MIN_COSINE, Corpus, Scope
 from phrasemill.similarity.components import similar_components
 from phrasemill.similarity.earliest import earliest_matches
-from phrasemill.workspace import materialize
+from phrasemill.workspace import materialize, materialize_as_table
+
+_AUTHORS = ("group_a", "group_b")
+_AUTHOR_CELLS = 1 << 13
+_TASK_LINKS = 500_000
 
 
 def repetition(
@@ -42,25 +47,47 @@ def repetition(
 
 def overlap(posts: DataFrame, text: TextPreparation, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Per two authors with similar posts: how many pairs, how many posts, and how close."""
-    links = match_posts(posts, text, min_cosine, Scope.ACROSS_GROUPS).neighbours()
-    n_pairs = F.col("copies") * F.col("n_others")
-    per_vector = links.groupBy("group", "other_group", "vector_id", "copies").agg(
-        F.sum(n_pairs).alias("n_pairs"), F.sum(n_pairs * F.col("score")).alias("score_sum")
+    links = match_posts(posts, text, min_cosine, Scope.ACROSS_GROUPS).scores
+    in_order = F.col("group_a") < F.col("group_b")
+    ends = [
+        F.when(in_order, F.col(name + near)).otherwise(F.col(name + far)).alias(name + near)
+        for near, far in (("_a", "_b"), ("_b", "_a"))
+        for name in ("group", "vector_id", "copies")
+    ]
+    links = materialize_as_table(links.select(*ends, "score"))
+
+    # Most pairs of authors have a link or two, so sums before a shuffle would not shrink it. Their
+    # links are shuffled once and summed in place. Only busy pairs are summed over many tasks.
+    cell = F.pmod(F.xxhash64(*_AUTHORS), F.lit(_AUTHOR_CELLS))
+    sizes = dict(links.groupBy(cell).count().collect())
+    is_busy = cell.isin([number for number, size in sizes.items() if size > _TASK_LINKS])
+    n_tasks = max(task_count(posts.sparkSession), sum(sizes.values()) // _TASK_LINKS)
+    gathered = links.where(~is_busy).repartition(n_tasks, *_AUTHORS)
+    return _per_authors(gathered).union(_per_authors(links.where(is_busy)))
+
+
+def _per_authors(links: DataFrame) -> DataFrame:
+    ends = [
+        F.expr(f"struct({is_first} is_first, vector_id_{end} vector_id, copies_{end} copies)")
+        for is_first, end in ((True, "a"), (False, "b"))
+    ]
+    n_pairs = F.expr("copies_a * copies_b AS n_pairs")
+    seen = links.select(*_AUTHORS, n_pairs, "score", F.inline(F.array(*ends)))
+    per_vector = seen.groupBy(*_AUTHORS, "is_first", "vector_id", "copies").agg(
+        F.sum("n_pairs").alias("n_pairs"), F.expr("sum(n_pairs * score) AS score_sum")
     )
-    is_first = F.col("group") < F.col("other_group")
+    is_first = F.col("is_first")
 
     def total(column: str, side: Column = is_first) -> Column:
         return F.sum(F.when(side, F.col(column)))
 
-    return per_vector.groupBy(
-        F.least("group", "other_group").alias("handle_a"),
-        F.greatest("group", "other_group").alias("handle_b"),
-    ).agg(
+    totals = per_vector.groupBy(*_AUTHORS).agg(
         total("n_pairs").alias("n_pairs"),
         total("copies").alias("n_posts_a"),
         total("copies", ~is_first).alias("n_posts_b"),
         (total("score_sum") / total("n_pairs")).alias("mean_score"),
     )
+    return totals.withColumnsRenamed({"group_a": "handle_a", "group_b": "handle_b"})
 
 
 def first_sources(

@@ -157,8 +157,9 @@ def _with_next_terms(crowd: DataFrame, vectors: DataFrame, min_cosine: float) ->
     reachable = F.aggregate(later, key_mass, lambda mass, weight: mass + weight * weight)
     may_skip = reachable - min_cosine**2 + 2 * BOUND_SLACK
     n_next = _terms_to_cover(F.array_append(later, 1.0), F.col("may_skip"))
+    needed = sieved(vectors.select("vector_id", "weights"), crowd.select("vector_id"))
     return (
-        lookup(crowd, vectors.select("vector_id", "weights"), "vector_id")
+        lookup(crowd, needed, "vector_id")
         # As a generator's output, the sum is not copied into the loop that uses it.
         .withColumn("may_skip", F.explode(F.array(may_skip)))
         .withColumns({"parent": F.col("bucket"), "earlier_mass": key_mass})
